@@ -46,10 +46,18 @@ class RatingMatrix:
         centred = lookup(self.ratings, self.users.drop("varied"), "user_id")
         return centred.withColumn("deviation", deviation_of(F.col("rating"), F.col("mean_rating")))
 
+    def vectors(self) -> DataFrame:
+        """The ratings with their `deviation`, their `unit` value and their user's `n_ratings`."""
+        return with_unit(self.deviations, "user_id").drop("mean_rating")
+
     @cached_property
     def entries(self) -> DataFrame:
-        """The staged table that similarities start from: ratings with `deviation`, `unit` and `n_ratings`."""
-        return stage(with_unit(self.deviations, "user_id").drop("mean_rating"))
+        """The `vectors` as a staged table, from which all similarities start."""
+        return stage(self.vectors())
+
+    def varied_pairs(self) -> DataFrame:
+        """Who rated what among the users who can have a cosine: those whose ratings are not all equal."""
+        return lookup(self.ratings.select(*PAIR), self.users.where("varied"), "user_id", "left_semi")
 
     def user_profiles(self) -> DataFrame:
         """Each user's `n_ratings`, `mean_rating` and the `norm` of their deviations."""

@@ -20,6 +20,8 @@ from tastemesh.plans.product import Product
 from tastemesh.plans.skew import lookup
 from tastemesh.plans.staging import stage
 
+VOTERS_LANE = 1
+
 
 class Baseline(Enum):
     """Predictors that need no similarities."""
@@ -94,18 +96,25 @@ def weighted_deviations(
     targets: DataFrame,
     neighborhoods: Mapping[str, Neighborhood],
     newcomers: bool = False,
+    voters: DataFrame | None = None,
 ) -> DataFrame:
     """Per target pair and neighbourhood, sum(s * d) / sum(|s|) over the neighbours who rated the movie.
 
     A tile computes its users' similarities and at once applies them to the raters of their target
-    movies, so no table of similarities is written or shuffled.
+    movies, so no table of similarities is written or shuffled. Similarities compare the entries
+    of `askers` with those of `raters`; deviations come from `voters`, by default the raters.
     """
     columns = sorted({neighborhood.measure.column for neighborhood in neighborhoods.values()})
     probes = as_rows_of_users(targets).withColumn("role", F.lit(PROBE))
+    right = as_raters(raters, "deviation", *columns)
+    if voters is not None:
+        probes = probes.withColumn("lane", F.lit(VOTERS_LANE))
+        ballots = as_raters(voters, "deviation").withColumn("lane", F.lit(VOTERS_LANE))
+        right = right.unionByName(ballots, allowMissingColumns=True)
     left = as_rows_of_users(askers, *columns).unionByName(probes, allowMissingColumns=True)
     # A vote needs both a term and a probe, so a user may defer either kind, but not both.
     one_kind = F.col("role") == F.min("role").over(Window.partitionBy("row"))
-    product = Product(left, as_raters(raters, "deviation", *columns)).deferring(one_kind)
+    product = Product(left, right).deferring(one_kind)
 
     partial_rows = product.partial_rows()
     last_places = None

@@ -53,6 +53,15 @@ def unnest(lists: DataFrame, **arrays: str) -> DataFrame:
     return rows.select(*kept, (F.col("place") + 1).alias("rank"), F.col("element").alias(first_name), *elements)
 
 
+def merge_lists(lists: DataFrame, k: int) -> DataFrame:
+    """Keep the best k places of each owner's lists; the columns are ordered as `best_cells` gives them."""
+    owner, *arrays = lists.columns
+    ids, scores = arrays[:2]
+    best = top_per_group(unnest(lists, **{name: name for name in arrays}), [owner], [F.desc(scores), ids], k)
+    packed = best.groupBy(owner).agg(F.sort_array(F.collect_list(F.struct("rank", *arrays))).alias("best"))
+    return packed.select(owner, *(F.col("best")[name].alias(name) for name in arrays))
+
+
 def best_cells(
     product: Product, scorer: Scorer, k: int, details: Sequence[str] = (), queues: Queues | None = None
 ) -> DataFrame:
@@ -94,14 +103,8 @@ def _rank_tiles(product: Product, scorer: Scorer, k: int, details: Sequence[str]
         lists = {name: pa.ListArray.from_arrays(offsets, columns[name][best]) for name in values}
         return {"row": cells.row[best[starts]], **lists}
 
-    def best_of_slices(lists: DataFrame) -> DataFrame:
-        cells = unnest(lists, **{name: name for name in values})
-        best = top_per_group(cells, ["row"], [F.desc("score"), "col"], k)
-        packed = best.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("rank", *values))).alias("best"))
-        return packed.select("row", *(F.col("best")[name].alias(name) for name in values))
-
     schema = ", ".join(["row bigint", "col array<bigint>", *(f"{name} array<double>" for name in values[1:])])
-    return product.reduce(best_of_rows, schema, merge=best_of_slices)
+    return product.reduce(best_of_rows, schema, merge=lambda parts: merge_lists(parts, k))
 
 
 def _heads(entries: DataFrame, stride: int) -> tuple[DataFrame, DataFrame]:

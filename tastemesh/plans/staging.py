@@ -6,14 +6,20 @@ true size, so that only tables which really are small get broadcast.
 
 import re
 import tempfile
-from functools import cache
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tastemesh.sources import filesystem
 
+_run_folders: dict[tuple[str, str], str] = {}
+_run_folders_lock = Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -27,14 +33,13 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
-def _run_folder(spark: SparkSession, parent: str) -> str:
-    return filesystem.make_temporary_folder(spark, parent)
-
-
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in the shared folder, for data that is needed until the application ends."""
-    return f"{_run_folder(spark, shared_folder(spark))}/{uuid4().hex}"
+    with _run_folders_lock:
+        run = (spark.sparkContext.applicationId, shared_folder(spark))
+        if run not in _run_folders:
+            _run_folders[run] = filesystem.make_temporary_folder(spark, shared_folder(spark))
+    return f"{_run_folders[run]}/{uuid4().hex}"
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -51,3 +56,10 @@ def stage_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, di
     named = [column.alias(name) for name, column in aggregates.items()]
     staged = stage(rows.observe(observation, F.count("*").alias("count"), *named))
     return staged, observation.get
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Submit independent steps at the same time, so that one fills the cores that another leaves idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

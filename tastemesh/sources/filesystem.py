@@ -16,9 +16,9 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
+def make_folder(spark: SparkSession, path: str) -> None:
     filesystem, location = _open(spark, path)
-    return filesystem.exists(location)
+    filesystem.mkdirs(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
