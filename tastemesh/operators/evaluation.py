@@ -13,7 +13,7 @@ from tastemesh.functions.shapes import as_rows, record, total
 from tastemesh.operators.checks import require_one_prediction
 from tastemesh.operators.features import RatingMatrix, rating_counts
 from tastemesh.operators.measures import COSINE, Measure, Neighborhood
-from tastemesh.operators.prediction import STANDARD_METHODS, Baseline, Method, by_method, predict
+from tastemesh.operators.prediction import STANDARD_METHODS, Baseline, Method, by_method, predict, weighted_deviations
 from tastemesh.operators.ratings import PAIR, latest_ratings, with_split
 from tastemesh.operators.sizing import SWEEP_KS, overlap_histogram
 from tastemesh.plans.skew import lookup, top_per_group
@@ -44,6 +44,13 @@ def abs_error(method: str) -> Column:
     return F.abs(F.col(method) - F.col("rating"))
 
 
+def covered_deviations(split: Split, neighborhood: Neighborhood) -> DataFrame:
+    """The `weighted_deviation` of the test pairs whose movie a neighbour with some weight rated."""
+    entries = split.train.entries
+    votes = weighted_deviations(entries, entries, split.test, {"weighted": neighborhood}).dropna()
+    return votes.select(*PAIR, rounded(F.col("weighted")).alias("weighted_deviation"))
+
+
 def mean_errors(split: Split, methods: Mapping[str, Method]) -> DataFrame:
     """One row with `n_test` and, under each method's name, its mean absolute error."""
     errors = (F.avg(abs_error(name)).alias(name) for name in methods)
