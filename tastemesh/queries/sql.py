@@ -108,9 +108,9 @@ MODEL = model()
 
 
 def neighbors(measure: str = "cosine", k: int | None = 30, min_overlap: int = 1) -> str:
-    return f"""(
+    return f"""(FROM (
     SELECT user_id, {ranked("user_id", f"{measure} DESC, neighbor_id")} AS rank, neighbor_id, {measure} AS similarity
-    FROM pairs WHERE {measure} IS NOT NULL AND n_corated >= {min_overlap} {f"QUALIFY rank <= {k}" if k else ""})"""
+    FROM pairs WHERE {measure} IS NOT NULL AND n_corated >= {min_overlap}) {f"WHERE rank <= {k}" if k else ""})"""
 
 
 _PREDICTION = """coalesce(mean_rating + coalesce(w, 0) * if(w > 0, 5 - mean_rating, mean_rating - 1),
@@ -169,9 +169,9 @@ def candidates(k: int = 30) -> str:
 
 
 def top_five(condition: str = "true", k: int = 30) -> str:
-    return f"""(
+    return f"""(FROM (
     SELECT user_id, {ranked("user_id", "prediction DESC, item_id")} AS rank, item_id, title, prediction, support
-    FROM {candidates(k)} WHERE {condition} QUALIFY rank <= 5)"""
+    FROM {candidates(k)} WHERE {condition}) WHERE rank <= 5)"""
 
 
 CORATED_STATS = """(
