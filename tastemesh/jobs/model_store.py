@@ -37,7 +37,7 @@ def build_model(ratings: DataFrame, folder: str, build: str, k: int = STORED_K)
     spark = ratings.sparkSession
     parts = _parts(spark, folder, build)
     if not parts["deviations"].exists():
-        parts["deviations"].replace(RatingMatrix(ratings).vectors())
+        parts["deviations"].replace(RatingMatrix(ratings).entries)
     entries = parts["deviations"].read()
 
     def writer(name: str, compute):

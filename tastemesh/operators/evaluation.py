@@ -11,7 +11,7 @@ from tastemesh.functions.dates import utc_month
 from tastemesh.functions.formulas import LIKED_RATING, N_FOLDS, band_of, rounded
 from tastemesh.functions.shapes import as_rows, record, total
 from tastemesh.operators.checks import require_one_prediction
-from tastemesh.operators.features import RatingMatrix, rating_counts
+from tastemesh.operators.features import RatingMatrix, rating_counts, varied
 from tastemesh.operators.measures import COSINE, Measure, Neighborhood
 from tastemesh.operators.prediction import STANDARD_METHODS, Baseline, Method, by_method, predict, weighted_deviations
 from tastemesh.operators.ratings import PAIR, latest_ratings, with_split
@@ -37,7 +37,7 @@ class Split:
 
     def checked_predictions(self, methods: Mapping[str, Method]) -> DataFrame:
         """Predictions that fail unless every test pair has exactly one per method."""
-        return require_one_prediction(self.test, self.predictions(methods), methods, self.train.n_ratings > 0)
+        return require_one_prediction(self.test, self.predictions(methods), methods, self.train.n_users > 0)
 
 
 def abs_error(method: str) -> Column:
@@ -197,7 +197,7 @@ def sweep_min_overlap(split: Split, overlaps: Sequence[int] = (1, 2, 3, 5, 10))
     errors = mean_errors(split, methods).select(
         as_rows(record(min_overlap=method.min_overlap, mae=F.col(name)) for name, method in methods.items())
     )
-    histogram = overlap_histogram(split.train.entries.where("unit IS NOT NULL"))
+    histogram = overlap_histogram(varied(split.train.entries))
 
     def remaining(overlap: int) -> Column:
         others = F.when(F.col("n_corated") >= overlap, F.col("n_pairs") - F.col("n_self_pairs"))

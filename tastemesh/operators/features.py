@@ -7,28 +7,33 @@ from pyspark.sql import functions as F
 
 from tastemesh.functions.formulas import deviation_of, rounded
 from tastemesh.operators.ratings import PAIR
-from tastemesh.plans.skew import lookup
+from tastemesh.plans.skew import enriched, lookup
 from tastemesh.plans.staging import stage, stage_measured
 
 
-def user_means(ratings: DataFrame) -> DataFrame:
-    """Each user's `n_ratings` and `mean_rating`, and whether their ratings are `varied`."""
-    varied = F.min("rating") < F.max("rating")
-    # A float average of equal ratings can miss their value, which would invent deviations.
-    mean = F.when(varied, F.avg("rating")).otherwise(F.min("rating"))
-    return ratings.groupBy("user_id").agg(
-        F.count("*").alias("n_ratings"), mean.alias("mean_rating"), varied.alias("varied")
-    )
+def rating_counts(ratings: DataFrame, key: str, name: str = "n_ratings") -> DataFrame:
+    """The number of ratings of each user or movie."""
+    return ratings.groupBy(key).agg(F.count("*").alias(name))
+
 
+def _deviation() -> Column:
+    return deviation_of(F.col("rating"), F.col("mean_rating"))
 
-def _norm() -> Column:
-    return F.sqrt(F.sum(F.col("deviation") * F.col("deviation"))).alias("norm")
 
+def user_means(ratings: DataFrame) -> DataFrame:
+    """Each user's `n_ratings` and `mean_rating`."""
+    # A float average of equal ratings can miss their value, which would invent deviations.
+    mean = F.when(F.min("rating") < F.max("rating"), F.avg("rating")).otherwise(F.min("rating"))
+    return ratings.groupBy("user_id").agg(F.count("*").alias("n_ratings"), mean.alias("mean_rating"))
 
-def with_unit(deviations: DataFrame, owner: str) -> DataFrame:
-    """Add `unit`: the deviation divided by the length of its owner's vector, null if that is 0."""
-    norms = deviations.groupBy(owner).agg(_norm())
-    return lookup(deviations, norms, owner).withColumn("unit", F.try_divide("deviation", "norm")).drop("norm")
+
+def user_profiles(ratings: DataFrame) -> DataFrame:
+    """From staged ratings: the `user_means` with the `norm` of the deviations, 0 if all ratings are equal."""
+    # Equal ratings have equal deviations, so even a bulk account comes down to a few rows.
+    levels = ratings.groupBy("user_id", "rating").count()
+    norm = F.sqrt(F.sum(F.col("count") * _deviation() * _deviation())).alias("norm")
+    centred = lookup(levels, user_means(ratings).hint("merge"), "user_id")
+    return centred.groupBy("user_id", "n_ratings", "mean_rating").agg(norm)
 
 
 class RatingMatrix:
@@ -36,52 +41,46 @@ class RatingMatrix:
 
     def __init__(self, ratings: DataFrame):
         self.ratings, totals = stage_measured(ratings.select(*PAIR, "rating"), mean=F.avg("rating"))
-        self.n_ratings: int = totals["count"]
+        self.users, user_totals = stage_measured(user_profiles(self.ratings))
         self.global_mean: float | None = totals["mean"]
-        self.users = user_means(self.ratings)
-
-    @cached_property
-    def deviations(self) -> DataFrame:
-        """The ratings with their `deviation` and their user's `n_ratings` and `mean_rating`."""
-        centred = lookup(self.ratings, self.users.drop("varied"), "user_id")
-        return centred.withColumn("deviation", deviation_of(F.col("rating"), F.col("mean_rating")))
-
-    def vectors(self) -> DataFrame:
-        """The ratings with their `deviation`, their `unit` value and their user's `n_ratings`."""
-        return with_unit(self.deviations, "user_id").drop("mean_rating")
+        self.n_users: int = user_totals["count"]
 
     @cached_property
     def entries(self) -> DataFrame:
-        """The `vectors` as a staged table, from which all similarities start."""
-        return stage(self.vectors())
+        """The ratings with their user's `n_ratings` and `mean_rating`, their `deviation` and their `unit` value.
 
-    def varied_pairs(self) -> DataFrame:
-        """Who rated what among the users who can have a cosine: those whose ratings are not all equal."""
-        return lookup(self.ratings.select(*PAIR), self.users.where("varied"), "user_id", "left_semi")
+        The unit value is the deviation divided by the user's norm, and null if that is 0.
+        """
+        features = (_deviation().alias("deviation"), F.try_divide(_deviation(), "norm").alias("unit"))
+        return enriched(self.ratings, self.users, "user_id", *PAIR, "rating", "n_ratings", "mean_rating", *features)
 
-    def user_profiles(self) -> DataFrame:
-        """Each user's `n_ratings`, `mean_rating` and the `norm` of their deviations."""
-        norms = self.deviations.groupBy("user_id", "n_ratings", "mean_rating").agg(_norm())
-        return norms.withColumn("norm", rounded(F.col("norm")))
+    def rounded_profiles(self) -> DataFrame:
+        return self.users.withColumn("norm", rounded(F.col("norm")))
 
     def item_means(self) -> DataFrame:
         """Each rated movie's `n_ratings`, `mean_rating` and `mean_deviation`."""
-        return self.deviations.groupBy("item_id").agg(
+        return self.entries.groupBy("item_id").agg(
             F.count("*").alias("n_ratings"),
             F.avg("rating").alias("mean_rating"),
             F.avg("deviation").alias("mean_deviation"),
         )
 
+    def transposed_units(self) -> DataFrame:
+        """The movies' `unit` vectors of deviations, with the movie as `user_id` and the rater as `item_id`."""
+        norms = self.entries.groupBy("item_id").agg(F.sqrt(F.sum(F.col("deviation") ** 2)).alias("norm"))
+        ids = (F.col("item_id").alias("user_id"), F.col("user_id").alias("item_id"))
+        return enriched(self.entries, stage(norms), "item_id", *ids, F.try_divide("deviation", "norm").alias("unit"))
 
-def rating_counts(ratings: DataFrame, key: str, name: str = "n_ratings") -> DataFrame:
-    """The number of ratings of each user or movie."""
-    return ratings.groupBy(key).agg(F.count("*").alias(name))
+
+def varied(entries: DataFrame) -> DataFrame:
+    """The entries of the users who can have a cosine: those whose ratings are not all equal."""
+    return entries.where(F.col("unit").isNotNull())
 
 
 def with_sizes(pairs: DataFrame) -> DataFrame:
-    """Stage who rated what with each user's `n_ratings`, which is all that set similarities need."""
+    """Who rated what with each user's `n_ratings`, which is all that set similarities need."""
     pairs = stage(pairs)
-    return stage(lookup(pairs, rating_counts(pairs, "user_id"), "user_id"))
+    return enriched(pairs, stage(rating_counts(pairs, "user_id")), "user_id", *PAIR, "n_ratings")
 
 
 def item_profiles(matrix: RatingMatrix, movies: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemesh.operators.features import RatingMatrix, with_unit
+from tastemesh.operators.features import RatingMatrix
 from tastemesh.operators.measures import COSINE, Measure, Neighborhood
 from tastemesh.plans.cells import PROBE, Cells
 from tastemesh.plans.product import Product
@@ -93,9 +93,7 @@ def neighbor_rows(lists: DataFrame) -> DataFrame:
 
 def similar_movies(matrix: RatingMatrix, n: int = 10, min_raters: int = 3) -> DataFrame:
     """Each movie's `n` most similar movies: positive cosines that rest on `min_raters` common raters."""
-    vectors = with_unit(matrix.deviations, "item_id")
-    transposed = stage(vectors.select(F.col("item_id").alias("user_id"), F.col("user_id").alias("item_id"), "unit"))
-    nearest = neighbor_rows(neighbor_lists(transposed, Neighborhood(COSINE, n, min_raters)))
+    nearest = neighbor_rows(neighbor_lists(matrix.transposed_units(), Neighborhood(COSINE, n, min_raters)))
     return nearest.where("similarity > 0").withColumnsRenamed({"user_id": "item_id", "neighbor_id": "similar_item_id"})
 
 

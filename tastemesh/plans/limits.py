@@ -17,15 +17,17 @@ class Limits:
     hub_ratio: how many times a hub's multiplications must also outnumber the input rows.
     hot_rows: rows of one join key above which the key is salted.
     small_bytes: input size up to which a join needs no search for hot keys.
+    broadcast_bytes: file size up to which a staged table of per-key values is broadcast.
     task_edges: links up to which a contracted graph is finished in one task.
     """
 
     tile_terms: int = 8_000_000
-    row_terms: int = 250_000
+    row_terms: int = 1_000_000
     hub_terms: int = 100_000_000
-    hub_ratio: int = 16
+    hub_ratio: int = 64
     hot_rows: int = 500_000
     small_bytes: int = 64 * 2**20
+    broadcast_bytes: int = 4 * 2**20
     task_edges: int = 200_000
 
     @classmethod

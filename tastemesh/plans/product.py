@@ -55,8 +55,8 @@ def _postings(right: DataFrame, *more_keys: str) -> DataFrame:
     """Pack right entries into one row of parallel arrays per link."""
     keys = [*LINK, "hub", *more_keys]
     values = [name for name in right.columns if name not in keys]
-    packed = right.groupBy(*keys).agg(F.collect_list(F.struct(*values)).alias("entries"))
-    return packed.select(*keys, *(F.col("entries")[name].alias(name) for name in values))
+    entries = F.collect_list(F.struct(*values))
+    return right.groupBy(*keys).agg(*(entries[name].alias(name) for name in values))
 
 
 def _expanded(entries: DataFrame) -> DataFrame:
@@ -175,6 +175,7 @@ class Product:
         links, totals = stage_measured(
             links.withColumn("terms", F.col("n_left").cast("double") * F.col("n_right")),
             entries=F.sum(F.col("n_left") + F.col("n_right")),
+            right_entries=F.sum("n_right"),
             terms=F.sum("terms"),
             busiest=F.max("terms"),
         )
@@ -182,8 +183,9 @@ class Product:
 
     @property
     def _fits_one_tile(self) -> bool:
-        """Whether the whole input is so small that no choice of blocks can overfill a tile."""
-        return self._links[1]["entries"] <= self._limits.tile_terms
+        """Whether a tile could take all postings and a row on all links, so that any blocks will do."""
+        totals = self._links[1]
+        return totals["right_entries"] + totals["count"] <= self._limits.tile_terms
 
     @property
     def _has_slices(self) -> bool:

@@ -65,6 +65,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     return salted_join(rows, table, keys, hot_keys(rows, keys), how)
 
 
+def enriched(rows: DataFrame, table: DataFrame, key: str, *columns: Column | str) -> DataFrame:
+    """The `columns` of staged `rows` joined to a staged `table`, in a form that is cheap to read repeatedly.
+
+    A table of checked size is broadcast at each reading; beyond that size the join is staged.
+    """
+    if _input_bytes(table) <= Limits.of(rows.sparkSession).broadcast_bytes:
+        return rows.join(F.broadcast(table), key).select(*columns)
+    return stage(lookup(rows, table, key).select(*columns))
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
     """The first `n` rows of each group, with their `rank`.
 

@@ -81,7 +81,7 @@ USER_PROFILES_SQL = f"{sql.MODEL} SELECT user_id, n_ratings, mean_rating, round(
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's number of ratings, mean rating and deviation norm."""
-    return inputs.matrix(spark, data_dir).user_profiles()
+    return inputs.matrix(spark, data_dir).rounded_profiles()
 
 
 USER_NORM_SQL = f"{sql.MODEL} SELECT user_id, round(norm, 9) AS norm FROM users"
@@ -98,8 +98,8 @@ SELECT user_id, item_id, rating, mean_rating, round(deviation, 9) AS deviation F
 
 def normalized_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rating as a deviation from its user's mean, between -1 and 1."""
-    deviations = inputs.matrix(spark, data_dir).deviations
-    return deviations.select(*PAIR, "rating", "mean_rating", rounded(F.col("deviation")).alias("deviation"))
+    entries = inputs.matrix(spark, data_dir).entries
+    return entries.select(*PAIR, "rating", "mean_rating", rounded(F.col("deviation")).alias("deviation"))
 
 
 NORMALIZED_RATING_SQL = f"""{sql.MODEL}
@@ -108,7 +108,7 @@ SELECT user_id, item_id, round(unit, 9) AS normalized_rating FROM vectors WHERE
 
 def normalized_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's deviations scaled to length 1."""
-    vectors = inputs.matrix(spark, data_dir).vectors().where("unit IS NOT NULL")
+    vectors = features.varied(inputs.matrix(spark, data_dir).entries)
     return vectors.select(*PAIR, rounded(F.col("unit")).alias("normalized_rating"))
 
 

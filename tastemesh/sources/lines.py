@@ -13,6 +13,7 @@ from tastemesh.functions.fields import parse_id, parse_rating, parse_title
 from tastemesh.sources import filesystem
 
 LINE_SCHEMA = "line string"
+LINES_PER_WRITER = 1_000_000
 
 # Movie, title and optional rating. A title is quoted, with inner quotes doubled, or has no comma.
 PERSONAL_LINE = r'\A([^,]*+),( *+"(?:[^"]++|"")*+" *+| *+(?!")[^,]*+)(?:,([^,]*+))?\z'
@@ -49,6 +50,9 @@ def read_personal_lines(spark: SparkSession, path: str, owner: int | None = None
 
 def restore_files(lines: DataFrame, folder: str, labels: Sequence[str] = ()) -> str:
     """Write archived lines, unchanged, as text files into a new folder, so that a file job can be replayed."""
+    if labels:
+        writers = lines.sparkSession.sparkContext.defaultParallelism
+        lines = lines.repartition(writers, *labels, F.floor(F.col("line_no") / LINES_PER_WRITER))
     lines.select("line", *labels).write.partitionBy(*labels).text(folder)
     return filesystem.escape_glob(folder)
 

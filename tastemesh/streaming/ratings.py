@@ -71,13 +71,13 @@ class UserProfiles(StreamJob):
         schema = "user_id bigint, n_ratings bigint, mean_rating double, norm double"
         self.profiles = self.table("profiles", schema, ["user_id"])
         if not self.profiles.exists():
-            self.profiles.replace(RatingMatrix(self.store.ratings()).user_profiles())
+            self.profiles.replace(RatingMatrix(self.store.ratings()).rounded_profiles())
 
     def apply(self, batch: DataFrame, label: str) -> None:
         # A new mean moves all of a user's deviations, so their profile is computed afresh.
         senders = updates.valid_changes(batch).select("user_id").distinct()
         ratings = lookup(self.store.merge(batch).ratings(), senders, "user_id", "left_semi")
-        self.profiles.upsert(RatingMatrix(ratings).user_profiles(), deleted=senders, label=label)
+        self.profiles.upsert(RatingMatrix(ratings).rounded_profiles(), deleted=senders, label=label)
 
     def result(self) -> DataFrame:
         return self.profiles.read()
