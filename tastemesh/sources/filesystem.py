@@ -21,9 +21,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
+def is_file(spark: SparkSession, path: str) -> bool:
     filesystem, location = _open(spark, path)
-    return filesystem.getFileStatus(location).isDirectory()
+    return filesystem.isFile(location)
+
+
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    filesystem, location = _open(spark, pattern)
+    return len(filesystem.globStatus(location) or []) > 0
 
 
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:

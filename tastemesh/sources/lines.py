@@ -20,7 +20,9 @@ PERSONAL_LINE = r'\A([^,]*+),( *+"(?:[^"]++|"")*+" *+| *+(?!")[^,]*+)(?:,([^,]*+
 
 
 def _with_file_name(lines: DataFrame) -> DataFrame:
-    return lines if "file_name" in lines.columns else lines.withColumn("file_name", F.col("_metadata.file_name"))
+    named = lines if "file_name" in lines.columns else lines.withColumn("file_name", F.col("_metadata.file_name"))
+    # Spark reads the folder of an empty label as null.
+    return named.fillna("")
 
 
 def read_lines(spark: SparkSession, path: str, labels: Sequence[str] = ()) -> DataFrame:
@@ -28,7 +30,12 @@ def read_lines(spark: SparkSession, path: str, labels: Sequence[str] = ()) -> Da
 
     `labels`, such as `"user_id bigint"`, are columns whose values stand in `name=value` folders.
     """
-    return _with_file_name(spark.read.schema(", ".join([LINE_SCHEMA, *labels])).text(path))
+    schema = ", ".join([LINE_SCHEMA, *labels])
+    if not labels or filesystem.any_match(spark, f"{path}/*=*"):
+        return _with_file_name(spark.read.schema(schema).text(path))
+    if read_lines(spark, path).inputFiles():
+        raise ValueError(f"The files in {path} must lie in name=value folders for: {', '.join(labels)}.")
+    return spark.createDataFrame([], schema).withColumn("file_name", F.lit(""))
 
 
 def stream_lines(
@@ -42,10 +49,13 @@ def stream_lines(
 
 
 def read_personal_lines(spark: SparkSession, path: str, owner: int | None = None) -> DataFrame:
-    """The lines of one `owner`'s files, or of many owners' files in `user_id=<owner>` folders."""
-    if owner is None:
+    """The lines of one `owner`'s files, or of many owners' files in `user_id=<owner>` folders.
+
+    A single file needs no owner; it then belongs to user 0.
+    """
+    if owner is None and not filesystem.is_file(spark, path):
         return read_lines(spark, path, ["user_id bigint"])
-    return read_lines(spark, path).withColumn("user_id", F.lit(owner).cast("bigint"))
+    return read_lines(spark, path).withColumn("user_id", F.lit(owner or 0).cast("bigint"))
 
 
 def restore_files(lines: DataFrame, folder: str, labels: Sequence[str] = ()) -> str:

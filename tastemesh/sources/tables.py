@@ -31,4 +31,4 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = f"{data_dir}/{name}.parquet"
     # A file stream needs a folder or a pattern, so a single file is named by a pattern.
-    return reader.parquet(path if filesystem.is_folder(spark, path) else f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}" if filesystem.is_file(spark, path) else path)

@@ -86,8 +86,8 @@ def awkward_rows() -> dict[str, list[tuple]]:
         "rating_updates": [(*change, LATER) for change in changes],
         "movies": [(LOWEST, None), (-5, ""), (0, ' "Quoted", back\\slash\n🎬 '), (HIGHEST, "null"), (-9, "\x00\t")],
         "rating_lines": [
-            (f"007 {dataset}=%2F.tsv", dataset, number, line)
-            for dataset in ("train", "test", "Train ")
+            (f"007 {dataset}=%2F+ü🎬.tsv", dataset, number, line)
+            for dataset in ("train", "test", "Train ", "")
             for number, line in enumerate(rating_lines, 1)
         ],
         "personal_lines": [

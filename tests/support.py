@@ -3,12 +3,16 @@
 import inspect
 import math
 import sys
+from contextlib import contextmanager
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 
 from tastemesh.plans.limits import PREFIX
 from tastemesh.queries import files, learning, maintenance, prediction, ratings, recommendation, similarity, streams
+from tastemesh.sources.store import StoredTable
 from tastemesh.sources.tables import SCHEMAS
 
 # One step in the ninth decimal, where two engines may round a value differently.
@@ -48,6 +52,20 @@ def with_limits(spark, **limits: int):
     return session
 
 
+@contextmanager
+def stopping_at(table_name: str):
+    """Make the enclosed job stop just before it writes to the stored table of this name."""
+    write = StoredTable._write
+
+    def write_or_stop(table, *arguments):
+        if table.path.endswith(f"/{table_name}"):
+            raise InterruptedError("stopped by the test")
+        return write(table, *arguments)
+
+    with patch.object(StoredTable, "_write", write_or_stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def tuples(frame) -> list[tuple]:
     return sorted(map(tuple, frame.collect()), key=lambda row: [(value is not None, value) for value in row])
 
