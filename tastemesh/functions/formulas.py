@@ -44,8 +44,8 @@ def rounded_array(values: np.ndarray) -> np.ndarray:
 
 def deviation_of(rating: Column, mean: Column) -> Column:
     """How far a rating lies from its user's mean, as a share of the room on that side of the scale."""
-    offset = rating - mean
-    return F.when(offset > 0, offset / (MAX_RATING - mean)).when(offset < 0, offset / (mean - MIN_RATING)).otherwise(0.0)
+    room = F.when(rating > mean, MAX_RATING - mean).otherwise(mean - MIN_RATING)
+    return F.when(rating == mean, 0.0).otherwise((rating - mean) / room)
 
 
 def rating_at(mean: Column, deviation: Column) -> Column:

@@ -1,8 +1,8 @@
-"""Small helpers for reports that have a fixed set of rows."""
+"""Small helpers that arrange values as structs, rows and columns."""
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,6 +16,11 @@ def as_rows(records: Iterable[Column]) -> Column:
     return F.inline(F.array(*records))
 
 
+def with_costly(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are computed once per row. Catalyst would copy plain ones into every later filter."""
+    return rows.select("*", as_rows([record(**columns)]))
+
+
 def total(value: Column | str) -> Column:
     """A sum that is 0, not null, over no rows."""
     return F.coalesce(F.sum(value), F.lit(0))

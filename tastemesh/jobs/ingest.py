@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +25,8 @@ POOLED_RATINGS = "user_id bigint, item_id bigint, rating double, source string,
 def admit(parsed: DataFrame, what: str, quarantine_path: str, expected_lines: int | None = None) -> DataFrame:
     """Stage parsed lines, fail unless there are as many as expected, and put the rejected ones in quarantine."""
     rejected = ~F.col("accepted")
-    staged, counts = stage_measured(parsed.withColumn("line", F.when(rejected, F.col("line"))), bad=F.count_if(rejected))
+    slim = parsed.withColumn("line", F.when(rejected, F.col("line")))
+    staged, counts = stage_measured(slim, bad=F.count_if(rejected))
     expect_count(what, counts["count"], expected_lines)
     StoredTable(parsed.sparkSession, quarantine_path, REJECTED_LINES).replace(lines.rejected_lines(staged))
     logger.info("%s: %d of %d lines set aside in %s", what, counts["bad"], counts["count"], quarantine_path)
@@ -54,7 +54,7 @@ def publish_current_ratings(log: DataFrame, folder: str) -> DataFrame:
     spark = log.sparkSession
     ratings = StoredTable(spark, f"{folder}/ratings", RATING_LOG)
     quarantine = StoredTable(spark, f"{folder}/quarantine", f"{RATING_LOG}, reason string")
-    concurrently(spark, partial(ratings.replace, latest_ratings(log)), partial(quarantine.replace, invalid_ratings(log)))
+    concurrently(spark, lambda: ratings.replace(latest_ratings(log)), lambda: quarantine.replace(invalid_ratings(log)))
     return ratings.read()
 
 

@@ -59,4 +59,5 @@ def load_model(spark: SparkSession, folder: str) -> KnnModel:
     if published is None:
         raise FileNotFoundError(f"No model has been published in {folder}.")
     parts = {name: table.read() for name, table in _parts(spark, folder, published.build).items()}
-    return KnnModel(users_with_lists(parts["user_means"], parts["neighbors"]), parts["deviations"], published.global_mean)
+    users = users_with_lists(parts["user_means"], parts["neighbors"])
+    return KnnModel(users, parts["deviations"], published.global_mean)

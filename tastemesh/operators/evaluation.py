@@ -16,7 +16,7 @@ from tastemesh.operators.measures import COSINE, Measure, Neighborhood
 from tastemesh.operators.prediction import STANDARD_METHODS, Baseline, Method, by_method, predict, weighted_deviations
 from tastemesh.operators.ratings import PAIR, latest_ratings, with_split
 from tastemesh.operators.sizing import SWEEP_KS, overlap_histogram
-from tastemesh.plans.skew import lookup, top_per_group
+from tastemesh.plans.skew import lookup_each, top_per_group
 from tastemesh.plans.staging import concurrently, stage
 
 # The fixed error that neighbourhood predictors are expected to beat.
@@ -112,10 +112,9 @@ def error_quantiles(split: Split, methods: Mapping[str, Method], percents: Seque
 def error_by_segment(split: Split, method: Method = Neighborhood()) -> DataFrame:
     """The error by how many train ratings the user and the movie have."""
     rows = stage(split.predictions({"prediction": method}).select(*PAIR, "rating", "prediction"))
-    for key, band in (("user_id", "user_band"), ("item_id", "item_band")):
-        rows = lookup(rows, rating_counts(split.train.ratings, key, band), key, "left")
-        rows = rows.withColumn(band, band_of(F.col(band)))
-    return rows.groupBy("user_band", "item_band").agg(
+    rows = lookup_each(rows, {key: rating_counts(split.train.ratings, key, f"{key}_count") for key in PAIR}, "left")
+    bands = (band_of(F.col(f"{kind}_id_count")).alias(f"{kind}_band") for kind in ("user", "item"))
+    return rows.groupBy(*bands).agg(
         F.count("*").alias("n_test"),
         F.avg(abs_error("prediction")).alias("mae"),
         F.avg("rating").alias("mean_rating"),

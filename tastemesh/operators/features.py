@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastemesh.functions.formulas import deviation_of, rounded
 from tastemesh.operators.ratings import PAIR
-from tastemesh.plans.skew import enriched, lookup
+from tastemesh.plans.skew import enriched, hot_keys, salted_join
 from tastemesh.plans.staging import stage, stage_measured
 
 
@@ -32,7 +32,8 @@ def user_profiles(ratings: DataFrame) -> DataFrame:
     # Equal ratings have equal deviations, so even a bulk account comes down to a few rows.
     levels = ratings.groupBy("user_id", "rating").count()
     norm = F.sqrt(F.sum(F.col("count") * _deviation() * _deviation())).alias("norm")
-    centred = lookup(levels, user_means(ratings).hint("merge"), "user_id")
+    # A merge join leaves the rows partitioned by user, which the next aggregate reuses.
+    centred = salted_join(levels, user_means(ratings).hint("merge"), ["user_id"], hot_keys(ratings, ["user_id"]))
     return centred.groupBy("user_id", "n_ratings", "mean_rating").agg(norm)
 
 

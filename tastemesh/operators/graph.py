@@ -1,6 +1,7 @@
 """The graph that neighbour lists span: hubs, communities and influence; and the dense core of the ratings."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 from itertools import count
 
 import pyarrow as pa
@@ -15,6 +16,8 @@ from tastemesh.plans.limits import Limits
 from tastemesh.plans.skew import hot_keys, lookup, salted_join
 from tastemesh.plans.staging import stage, stage_measured
 
+STEPS_PER_STAGE = 5
+
 
 def mutual_links(neighbors: DataFrame) -> DataFrame:
     """The pairs of users (`a` below `b`) who list each other."""
@@ -110,28 +113,45 @@ def _finish_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def influence(users: DataFrame, lists: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
-    """PageRank over the neighbour lists, with positive similarities as weights."""
+    """PageRank over the neighbour lists, with positive similarities as weights.
+
+    In each step everyone also gets an even share of what was not passed along a link. That share
+    is a global sum, which would force a job per step. But the process is linear: it suffices to
+    follow one unit from every user for all steps, and to weigh the stages of that walk afterwards.
+    """
     positive = F.filter(F.arrays_zip("neighbor_ids", "similarities"), lambda link: link["similarities"] > 0)
-    nodes = users.select("user_id").join(lists, "user_id", "left").select("user_id", positive.alias("links"))
     weight = F.aggregate("links.similarities", F.lit(0.0), lambda a, b: a + b)
-    nodes, size = stage_measured(nodes.withColumn("weight", weight))
-    n_users = max(size["count"], 1)
-
-    # A user's influence is `even`, which everyone gets, plus the damped sum that their followers pass on.
-    received, even = nodes.select("user_id", F.lit(0.0).alias("received")).limit(0), 1 / n_users
-
-    def current() -> DataFrame:
-        value = even + damping * F.coalesce("received", F.lit(0.0))
-        return nodes.join(received, "user_id", "left").withColumn("influence", value)
-
-    for _ in range(steps):
-        shares = current().select(F.try_divide("influence", "weight").alias("per_weight"), F.inline("links"))
-        passed = shares.groupBy(F.col("neighbor_ids").alias("user_id")).agg(
-            F.sum(F.col("per_weight") * F.col("similarities")).alias("received")
+    nodes = stage(lists.select("user_id", positive.alias("links")).withColumn("weight", weight))
+
+    start, size = stage_measured(users.select("user_id", F.lit(1.0).alias("step0")))
+    walks, masses = [start], [size["count"] or 1]
+    for first in range(1, steps + 1, STEPS_PER_STAGE):
+        names = [f"step{step}" for step in range(first, min(first + STEPS_PER_STAGE, steps + 1))]
+        walk = _walk(nodes, walks[-1].select("user_id", f"step{first - 1}"), names, damping)
+        walk, sums = stage_measured(walk, **{name: total(name) for name in names})
+        walks.append(walk)
+        masses += [sums[name] for name in names]
+
+    # What is handed out evenly in a step brings the total back to 1; the latest share comes first.
+    shares: list[float] = []
+    for _ in masses:
+        shares.insert(0, (1 - sum(share * mass for share, mass in zip(shares, masses[1:]))) / masses[0])
+    stages = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), walks)
+    weighed = sum(share * total(f"step{step}") for step, share in enumerate(shares))
+    return stages.groupBy("user_id").agg(weighed.alias("influence"))
+
+
+def _walk(nodes: DataFrame, held: DataFrame, names: Sequence[str], damping: float) -> DataFrame:
+    """Pass the last column of `held` along the links once per name, keeping what arrives under that name."""
+    for done, name in enumerate(names):
+        # A last, empty link leads back to the user and carries the earlier steps.
+        moves = held.join(nodes, "user_id", "left").select(
+            "*", F.inline_outer(F.array_append("links", F.lit(None))).alias("target", "similarity")
         )
-        received, sums = stage_measured(passed, passed=total("received"))
-        even = (1 - damping * sums["passed"]) / n_users
-    return current().select("user_id", "influence")
+        passed = damping * F.col(held.columns[-1]) * F.try_divide("similarity", "weight")
+        kept = (F.sum(F.when(F.col("target").isNull(), F.col(earlier))).alias(earlier) for earlier in names[:done])
+        held = moves.groupBy(F.coalesce("target", "user_id").alias("user_id")).agg(*kept, F.sum(passed).alias(name))
+    return held
 
 
 def dense_core(ratings: DataFrame, min_user_ratings: int = 20, min_item_ratings: int = 5) -> DataFrame:

@@ -28,7 +28,8 @@ def catalogue_exposure(lists: DataFrame, ratings: DataFrame, movies: DataFrame)
 def hit_rates(lists: Mapping[str, DataFrame], test: DataFrame) -> DataFrame:
     """Precision, recall and hit rate of each set of lists, over the users who like some test movie."""
     sources = {"liked": test.where(F.col("rating") >= LIKED_RATING)} | dict(lists)
-    rows = reduce(DataFrame.union, (pairs.select(*PAIR, F.lit(name).alias("source")) for name, pairs in sources.items()))
+    tagged = (pairs.select(*PAIR, F.lit(name).alias("source")) for name, pairs in sources.items())
+    rows = reduce(DataFrame.union, tagged)
     pairs = rows.groupBy(*PAIR).agg(*(F.bool_or(F.col("source") == name).alias(name) for name in sources))
 
     def outcome(name: str) -> Column:

@@ -71,7 +71,7 @@ class Jaccard(Measure):
     def similarity(self, terms: Pairs) -> np.ndarray:
         sizes = np.ones(terms.n_cells)
         sizes[terms.cell] = terms.left("n_ratings") + terms.right("n_ratings")
-        shared = terms.count()
+        shared = terms.counts
         return shared / (sizes - shared)
 
     def queues(self, hub_entries: DataFrame, deferred: DataFrame) -> Queues:
@@ -104,7 +104,7 @@ class Neighborhood:
 
         Rows that are `newcomers` differ from every col, even if the ids agree.
         """
-        eligible = cells.terms.count() >= self.min_overlap
+        eligible = cells.terms.counts >= self.min_overlap
         if not newcomers:
             eligible &= cells.row != cells.col
         return np.where(eligible, self.measure.similarity(cells.terms), np.nan)

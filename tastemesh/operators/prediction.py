@@ -17,7 +17,7 @@ from tastemesh.operators.ratings import PAIR
 from tastemesh.operators.similarity import as_raters, as_rows_of_users, neighbor_lists
 from tastemesh.plans.cells import PROBE, Cells
 from tastemesh.plans.product import Product
-from tastemesh.plans.skew import lookup
+from tastemesh.plans.skew import lookup, lookup_each
 from tastemesh.plans.staging import stage
 
 VOTERS_LANE = 1
@@ -57,10 +57,10 @@ def predict(
     that matrix and compared with the train users only.
     """
     askers = newcomers or train
-    rows = lookup(targets, askers.users.select("user_id", "mean_rating"), "user_id", "left")
+    means = {"user_id": askers.users.select("user_id", "mean_rating")}
     if Baseline.ITEM_DEVIATION in methods.values():
-        item_deviations = train.item_means().select("item_id", "mean_deviation")
-        rows = lookup(rows, item_deviations, "item_id", "left")
+        means["item_id"] = train.item_means().select("item_id", "mean_deviation")
+    rows = lookup_each(targets, means, "left")
     neighborhoods = {name: method for name, method in methods.items() if isinstance(method, Neighborhood)}
     if neighborhoods:
         votes = weighted_deviations(askers.entries, train.entries, targets, neighborhoods, newcomers is not None)
@@ -185,6 +185,6 @@ def _vote_counter(neighborhoods: Mapping[str, Neighborhood], newcomers: bool, ha
                 votes = np.where(np.isnan(worst), votes, listed)
             weights = np.where(votes, weights, 0.0)
             sums |= {f"{name}_votes": weights * deviations, f"{name}_weight": np.abs(weights)}
-        return probes.sum_by_entry(**sums)
+        return probes.sum_by_entry(["row", "via"], **sums)
 
     return count_votes

@@ -39,7 +39,7 @@ def corated_counts(pairs: DataFrame) -> DataFrame:
     """`n_corated` for every ordered pair of users who share a movie, self pairs included."""
 
     def counts(cells: Cells) -> dict:
-        return {"user_id": cells.row, "neighbor_id": cells.col, "n_corated": cells.terms.count()}
+        return {"user_id": cells.row, "neighbor_id": cells.col, "n_corated": cells.terms.counts}
 
     return co_raters(pairs, pairs).reduce(counts, "user_id bigint, neighbor_id bigint, n_corated bigint")
 
@@ -99,7 +99,7 @@ def similar_movies(matrix: RatingMatrix, n: int = 10, min_raters: int = 3) -> Da
 
 def side_by_side(candidates: DataFrame, entries: DataFrame, *values: str) -> Product:
     """The product that lays the ratings of a user's candidates (terms) over the user's own (probes)."""
-    terms = candidates.withColumnsRenamed({"user_id": "row", "neighbor_id": "via"})
+    terms = candidates.withColumnRenamed("user_id", "row").withColumn("via", F.col("neighbor_id"))
     own = terms.select("row").distinct().withColumns({"via": F.col("row"), "role": F.lit(PROBE)})
     left = stage(terms.unionByName(own, allowMissingColumns=True))
     return Product(left, as_rated_movies(entries, *values)).deferring()
@@ -110,11 +110,11 @@ def dot_products(candidates: DataFrame, entries: DataFrame, column: str) -> Data
 
     def dots(cells: Cells) -> dict:
         own = cells.probes.sum(cells.probes.right(column))
-        return cells.terms.sum_by_entry(dot=own[cells.terms.cell] * cells.terms.right(column))
+        return cells.terms.sum_by_entry(["row", "neighbor_id"], dot=own[cells.terms.cell] * cells.terms.right(column))
 
     scored = side_by_side(candidates, entries, column).reduce(
         dots,
-        "row bigint, via bigint, dot double",
-        merge=lambda parts: parts.groupBy("row", "via").agg(F.sum("dot").alias("dot")),
+        "row bigint, neighbor_id bigint, dot double",
+        merge=lambda parts: parts.groupBy("row", "neighbor_id").agg(F.sum("dot").alias("dot")),
     )
-    return scored.withColumnsRenamed({"row": "user_id", "via": "neighbor_id"})
+    return scored.withColumnRenamed("row", "user_id")

@@ -4,8 +4,9 @@ Spark decides which rows and postings meet in a tile (see `product`). This modul
 a few rows at a time, so that the pairs are reduced where they arise and never become Spark rows.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -82,7 +83,7 @@ class Tile:
 
 @dataclass(frozen=True)
 class Pairs:
-    """Meetings of a left and a right entry, each falling into one cell."""
+    """Meetings of a left and a right entry, each in one cell. An entry with `copies` counts that often."""
 
     tile: Tile
     n_cells: int
@@ -96,19 +97,24 @@ class Pairs:
     def right(self, name: str) -> np.ndarray:
         return self.tile.right[name][self.right_entry]
 
-    def count(self) -> np.ndarray:
+    @cached_property
+    def counts(self) -> np.ndarray:
         """The number of pairs in each cell."""
-        return np.bincount(self.cell, minlength=self.n_cells)
+        copies = self.left("copies") if "copies" in self.tile.left else None
+        return np.bincount(self.cell, copies, self.n_cells).astype(np.int64, copy=False)
 
     def sum(self, values: np.ndarray) -> np.ndarray:
         """One value per pair, added up by cell."""
-        return np.bincount(self.cell, values, self.n_cells).astype(float, copy=False)
+        return np.bincount(self.cell, self._for_all_copies(values), self.n_cells).astype(float, copy=False)
 
-    def sum_by_entry(self, **values: np.ndarray) -> dict[str, np.ndarray]:
-        """Values per pair, added up by left entry, with the entry's `row` and `via`."""
+    def sum_by_entry(self, keys: Sequence[str], **values: np.ndarray) -> dict[str, np.ndarray]:
+        """Values per pair, added up by left entry, with the entry's `keys`."""
         starts = np.flatnonzero(run_starts(self.left_entry))
-        keys = {name: self.tile.left[name][self.left_entry[starts]] for name in ("row", "via")}
-        return keys | {name: np.add.reduceat(column, starts) for name, column in values.items()}
+        entries = {name: self.tile.left[name][self.left_entry[starts]] for name in keys}
+        return entries | {name: np.add.reduceat(self._for_all_copies(part), starts) for name, part in values.items()}
+
+    def _for_all_copies(self, values: np.ndarray) -> np.ndarray:
+        return values * self.left("copies") if "copies" in self.tile.left else values
 
 
 class Cells:

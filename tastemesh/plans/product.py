@@ -5,9 +5,11 @@ and reduce the pairs of each row. A plain join would shuffle every pair. Here Sp
 the inputs: rows are packed into blocks, each block receives the postings (the right entries of
 one `via`) that it needs, and a task reduces the block's pairs as they arise.
 
-Two kinds of skew are handled without changing the result:
+Three kinds of skew are handled without changing the result:
 
 * A heavy row, such as an account that rated most movies, is sliced by `col` over many tiles.
+* Where such a row meets an equally long col, a single cell has too many terms. Spark then counts
+  the terms with equal values, of which a rating scale allows few, and each kind enters once.
 * A hub is a `via` with so many entries on both sides that its pairs outweigh the input, such as
   a movie that everyone rated. Left entries can defer it: they then reach no cells of their own
   and only add to the cells that the row's other entries reach.
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tastemesh.plans.cells import EXPANDED, TERM, Cells, Tile
+from tastemesh.plans.cells import EXPANDED, PROBE, TERM, Cells, Tile
 from tastemesh.plans.limits import Limits
 from tastemesh.plans.skew import lookup, salt_table, salted_join
 from tastemesh.plans.staging import stage, stage_measured
@@ -32,6 +34,7 @@ Reducer = Callable[[Cells], dict]
 
 # Entries meet when both columns agree. Lanes let one id stand for several postings.
 LINK = ["via", "lane"]
+FOLDED_LANE = -1
 
 # Only the busiest links are treated as hubs; all others are multiplied out in tiles.
 MAX_HUBS = 10
@@ -108,6 +111,17 @@ class Product:
         on_hubs = self.left.where(hub != EXPANDED).withColumn("hub", F.when(defers, hub).otherwise(EXPANDED))
         return Product(self.left.where(hub == EXPANDED).unionByName(on_hubs), self.right, product.hubs)
 
+    def extended(self, left: DataFrame, right: DataFrame, slightly: bool = False) -> "Product":
+        """The product with more entries. A small one that grows only `slightly` is not measured again."""
+        product = Product(
+            self.left.unionByName(left, allowMissingColumns=True),
+            self.right.unionByName(right, allowMissingColumns=True),
+            self.hubs,
+        )
+        if slightly and not self.hubs and self._fits_one_tile:
+            product._links = self._links
+        return product
+
     @property
     def deferred(self) -> DataFrame:
         """The left entries that defer their hub."""
@@ -137,11 +151,13 @@ class Product:
         """Hand every cell to `reducer` once; it returns the columns of `schema` as arrays.
 
         `merge` combines what the reducer gave for the slices of heavy rows. The columns of
-        `per_row` are added to the left entries of their `row`.
+        `per_row` are added to the left entries of their `row`. A reducer must not read the link
+        of a term. If rows have several probes it must report per probe, because a very long
+        cell is shown again to each part of them.
         """
         left = self.left if per_row is None else lookup(self.left, per_row, "row", "left")
         if self._fits_one_tile:
-            blocked = left.withColumn("block", _bucket(self._n_blocks, "row").cast("int"))
+            blocked = left.withColumn("block", self._block_of("row"))
             return self._reduce_whole_rows(blocked, self._shipped, reducer, schema)
 
         left = stage(lookup(left, self._blocks[0], "row"))
@@ -149,7 +165,7 @@ class Product:
         short_postings = lookup(self._shipped, long_links, LINK, "left_anti")
         result = self._reduce_whole_rows(left.where("slices = 1"), short_postings, reducer, schema)
         if self._has_slices:
-            result = result.unionByName(merge(self._reduce_sliced_rows(left.where("slices > 1"), reducer, schema)))
+            result = result.unionByName(merge(self._reduce_heavy_rows(left.where("slices > 1"), reducer, schema)))
         return result
 
     def _hub_number(self) -> Column:
@@ -189,7 +205,7 @@ class Product:
 
     @property
     def _has_slices(self) -> bool:
-        return not self._fits_one_tile and (self._blocks[1]["most_slices"] or 1) > 1
+        return not self._fits_one_tile and (self._blocks[1]["slices"] or 1) > 1
 
     @cached_property
     def _n_blocks(self) -> int:
@@ -199,6 +215,9 @@ class Product:
         needed = math.ceil(work / self._limits.tile_terms)
         return max(1, needed, min(cores * math.ceil(needed / cores), math.ceil(work / MIN_TASK_TERMS)))
 
+    def _block_of(self, *keys: Column | str) -> Column:
+        return _bucket(self._n_blocks, *keys).cast("int")
+
     @cached_property
     def _blocks(self) -> tuple[DataFrame, dict]:
         """Each row's `block` and number of `slices`.
@@ -208,6 +227,7 @@ class Product:
         """
         sized = lookup(_expanded(self.left).select("row", *LINK), self._links[0], LINK)
         rows = sized.groupBy("row").agg(
+            F.count("*").alias("length"),
             F.sum(F.col("n_right") + 1.0).alias("work"),
             F.max_by("via", "terms").alias("anchor"),
             F.max_by("n_left", "terms").alias("peers"),
@@ -217,8 +237,11 @@ class Product:
 
         tiles_for_peers = F.col("peers") * F.col("work") / F.col("slices") / self._limits.tile_terms
         groups = F.ceil(tiles_for_peers * F.when(F.col("slices") == 1, GROUPS_PER_BLOCK).otherwise(1))
-        block = _bucket(self._n_blocks, "anchor", _bucket(groups, "row")).cast("int")
-        return stage_measured(rows.select("row", "slices", block.alias("block")), most_slices=F.max("slices"))
+        block = self._block_of("anchor", _bucket(groups, "row"))
+        rows, extremes = stage_measured(
+            rows.select("row", "length", "slices", block.alias("block")), slices=F.max("slices"), length=F.max("length")
+        )
+        return rows.drop("length"), extremes
 
     @cached_property
     def _widely_copied(self) -> DataFrame | None:
@@ -236,11 +259,36 @@ class Product:
         left, postings = (side.repartitionById(partitions, "block") for side in (left, postings))
         return _reduce_tiles(left, postings, ["block"], reducer, schema)
 
-    def _reduce_sliced_rows(self, left: DataFrame, reducer: Reducer, schema: str) -> DataFrame:
+    def _reduce_heavy_rows(self, left: DataFrame, reducer: Reducer, schema: str) -> DataFrame:
+        if self._blocks[1]["length"] <= self._limits.row_terms:
+            return self._reduce_sliced_rows(left, self._shipped, reducer, schema)
+        long_cols = stage(self.right.groupBy("col").count().where(F.col("count") > self._limits.row_terms))
+        short = self._reduce_sliced_rows(left, lookup(self._shipped, long_cols, "col", "left_anti"), reducer, schema)
+        long = self._reduce_long_cells(left, lookup(self.right, long_cols, "col", "left_semi"), reducer, schema)
+        return short.unionByName(long)
+
+    def _reduce_long_cells(self, left: DataFrame, right: DataFrame, reducer: Reducer, schema: str) -> DataFrame:
+        """Replace equal terms by one with a number of `copies`, and spread the probes by their link."""
+
+        def packed(entries: DataFrame, name: str) -> DataFrame:
+            return entries.select(*LINK, F.struct(*entries.drop(*LINK, "hub", "block").columns).alias(name))
+
+        is_probe, expanded = F.col("role") == PROBE, F.lit(EXPANDED)
+        pairs = packed(left.where(~is_probe), "left").join(packed(right, "right"), LINK)
+        own_link = {"via": F.monotonically_increasing_id(), "lane": F.lit(FOLDED_LANE), "hub": expanded}
+        folded = stage(pairs.groupBy("left", "right").agg(F.count("*").alias("copies")).withColumns(own_link))
+
+        probes = left.where(is_probe).withColumns({"hub": expanded, "copies": F.lit(1), "block": self._block_of("via")})
+        terms = folded.select(*own_link, "copies", "left.*").join(probes["row", "block"].distinct(), "row", "left")
+        terms = terms.withColumn("block", F.coalesce("block", self._block_of("row")))
+        right = right.unionByName(folded.select(*own_link, "right.*"))
+        return self._reduce_whole_rows(terms.unionByName(probes), right, reducer, schema)
+
+    def _reduce_sliced_rows(self, left: DataFrame, right: DataFrame, reducer: Reducer, schema: str) -> DataFrame:
         """Cut the postings by `col`, and send a left entry only to the slices in which it has pairs."""
         cut, tile = [*LINK, "slices"], ["block", "slices", "slice"]
         routes = _expanded(left).select(*cut, "block").distinct()
-        right = lookup(self._shipped, _expanded(left).select(*cut).distinct(), LINK)
+        right = lookup(right, _expanded(left).select(*cut).distinct(), LINK)
         pieces = stage(_postings(right.withColumn("slice", _bucket(F.col("slices"), "col")), "slices", "slice"))
 
         postings = salted_join(routes, pieces, cut, self._widely_copied)

@@ -71,22 +71,18 @@ def best_cells(
     if queues is None:
         return _rank_tiles(product, scorer, k, details)
 
-    left, readers, settled = product.left, queues.readers, []
+    readers, settled = queues.readers, []
     stride = math.ceil(2 * k / HEAD_SAMPLES)
     while True:
         heads, frontiers = _heads(queues.entries, stride)
-        seeds = readers.select(*(name for name in readers.columns if name in left.columns and name != "hub"))
-        seeded = Product(
-            left.unionByName(seeds.withColumn("role", F.lit(SEED)), allowMissingColumns=True),
-            product.right.unionByName(heads, allowMissingColumns=True),
-            product.hubs,
-        )
+        seeds = readers.select(*(name for name in readers.columns if name in product.left.columns)).drop("hub")
+        seeded = product.extended(seeds.withColumn("role", F.lit(SEED)), heads, slightly=not settled)
         lists = stage(_rank_tiles(seeded, scorer, k, details))
         uncertain, found = stage_measured(_uncertain_rows(lists, k, readers, frontiers, queues.ceiling))
         if not found["count"]:
             return reduce(DataFrame.unionByName, settled, lists)
         settled.append(lists.join(uncertain, "row", "left_anti"))
-        left = stage(lookup(left, uncertain, "row", "left_semi"))
+        product = Product(stage(lookup(product.left, uncertain, "row", "left_semi")), product.right, product.hubs)
         readers = queues.readers.join(uncertain, "row", "left_semi")
         stride *= HEAD_GROWTH
 

@@ -1,6 +1,6 @@
 """Joins, rankings and numberings that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,7 +51,9 @@ def salted_join(
         return side.join(F.broadcast(hot), hot.columns[:-1], "left").withColumn("salt", salt).drop("salts")
 
     salts = F.coalesce("salts", F.lit(1))
-    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+    # A recomputed float may differ in its last bit, and a retried task must deal its rows as before.
+    exact = [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
+    dealt = salted(rows, F.pmod(F.xxhash64(*exact), salts))
     copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*keys, "salt"], how).drop("salt")
 
@@ -65,6 +67,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     return salted_join(rows, table, keys, hot_keys(rows, keys), how)
 
 
+def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
+    """A `lookup` in several tables, each under the name of its key."""
+    joined = rows
+    for key, table in tables.items():
+        joined = salted_join(joined, table, [key], hot_keys(rows, [key]), how)
+    return joined
+
+
 def enriched(rows: DataFrame, table: DataFrame, key: str, *columns: Column | str) -> DataFrame:
     """The `columns` of staged `rows` joined to a staged `table`, in a form that is cheap to read repeatedly.
 

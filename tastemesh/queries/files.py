@@ -109,8 +109,8 @@ FROM (SELECT *, true AS announced FROM deliveries) FULL JOIN (
 
 def row_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each file has the number of lines that its sender announced."""
-    ratings, owners = (read_table(spark, data_dir, f"{kind}_lines").select("file_name") for kind in ("rating", "personal"))
-    return check_deliveries(read_table(spark, data_dir, "deliveries"), ratings.union(owners))
+    names = [read_table(spark, data_dir, table).select("file_name") for table in ("rating_lines", "personal_lines")]
+    return check_deliveries(read_table(spark, data_dir, "deliveries"), names[0].union(names[1]))
 
 
 PERSONAL_FILE_CHECK_SQL = f"""

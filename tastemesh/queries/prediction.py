@@ -168,7 +168,8 @@ def jaccard_knn_mae_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOWEST_K_BEATING_BASELINE_SQL = f"""{sql.MODEL}
-SELECT baseline, baseline_mae, min(k) AS lowest_k, min_by(e.mae, k) AS mae, min_by(e.mae, k) - baseline_mae AS difference
+SELECT baseline, baseline_mae, min(k) AS lowest_k, min_by(e.mae, k) AS mae,
+       min_by(e.mae, k) - baseline_mae AS difference
 FROM (SELECT 'fixed' AS baseline, 0.7669::DOUBLE AS baseline_mae
       UNION ALL SELECT 'user_mean', {sql.MAE} FROM {sql.MEAN_PREDICTIONS["user_mean"]}
       UNION ALL SELECT 'item_deviation', {sql.MAE} FROM {sql.PREDICTIONS["baseline"]})

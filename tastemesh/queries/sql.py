@@ -31,7 +31,8 @@ def _id(field: str) -> str:
 
 def _rating(field: str) -> str:
     value = f"try_cast(trim({field}) AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({field}, ' *[0-9]+([.][0-9]+)? *') AND {value} BETWEEN 1 AND 5 THEN {value} END"
+    is_decimal = f"regexp_full_match({field}, ' *[0-9]+([.][0-9]+)? *')"
+    return f"CASE WHEN {is_decimal} AND {value} BETWEEN 1 AND 5 THEN {value} END"
 
 
 TRAIN = latest("train_ratings")
@@ -74,7 +75,8 @@ MERGED = f"""(
 
 def file_ratings(condition: str = "true") -> str:
     return f"""(
-    SELECT user_id, item_id, max(rating) AS rating FROM {RATING_LINES} WHERE status = 'ok' AND {condition} GROUP BY ALL)"""
+    SELECT user_id, item_id, max(rating) AS rating FROM {RATING_LINES}
+    WHERE status = 'ok' AND {condition} GROUP BY ALL)"""
 
 
 def _vectors(ratings: str) -> str:
@@ -165,7 +167,8 @@ def candidates(k: int = 30) -> str:
         LEFT JOIN (
             SELECT n.user_id, item_id, sum(similarity * deviation) / nullif(sum(abs(similarity)), 0) AS w,
                    count(*) FILTER (similarity > 0) AS support
-            FROM {neighbors(k=k)} n JOIN vectors v ON v.user_id = n.neighbor_id GROUP BY ALL) USING (user_id, item_id)))"""
+            FROM {neighbors(k=k)} n JOIN vectors v ON v.user_id = n.neighbor_id
+            GROUP BY ALL) USING (user_id, item_id)))"""
 
 
 def top_five(condition: str = "true", k: int = 30) -> str:

@@ -4,12 +4,13 @@ A rating file has `user<TAB>movie<TAB>rating` and any further fields. A personal
 one owner and has `movie,title` or `movie,title,rating`, where the rating may be empty.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemesh.functions.fields import parse_id, parse_rating, parse_title
+from tastemesh.functions.shapes import with_costly
 from tastemesh.sources import filesystem
 
 LINE_SCHEMA = "line string"
@@ -69,7 +70,7 @@ def restore_files(lines: DataFrame, folder: str, labels: Sequence[str] = ()) ->
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
     """Add `user_id`, `item_id`, `rating`, a `status` and `accepted`; rejected lines get no values."""
-    fields = F.split("line", "\t", 4)
+    fields = F.col("fields")
     values = {
         "user_id": parse_id(F.get(fields, 0)),
         "item_id": parse_id(F.get(fields, 1)),
@@ -81,16 +82,21 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("rating").isNull(), "bad_rating")
         .otherwise("ok")
     )
-    judged = lines.withColumns(values).withColumn("status", status).withColumn("accepted", F.col("status") == "ok")
-    return judged.withColumns({name: F.when(F.col("accepted"), F.col(name)) for name in values})
+    parsed = with_costly(with_costly(lines, fields=F.split("line", "\t", 4)), **values)
+    return _judged(parsed.withColumn("status", status), F.col("status") == "ok", values).drop("fields")
 
 
 def parse_personal_lines(lines: DataFrame) -> DataFrame:
     """Add `item_id`, `title`, `rating` and `accepted`; rejected lines get no values."""
-    item, title, rating = (F.regexp_extract("line", PERSONAL_LINE, group) for group in (1, 2, 3))
+    fields = F.array(*(F.regexp_extract("line", PERSONAL_LINE, group) for group in (1, 2, 3)))
+    item, title, rating = (F.col("fields")[place] for place in range(3))
     values = {"item_id": parse_id(item), "title": parse_title(title), "rating": parse_rating(rating)}
     accepted = F.col("item_id").isNotNull() & (F.col("rating").isNotNull() | (F.trim(rating) == ""))
-    judged = lines.withColumns(values).withColumn("accepted", accepted)
+    return _judged(with_costly(with_costly(lines, fields=fields), **values), accepted, values).drop("fields")
+
+
+def _judged(parsed: DataFrame, accepted: Column, values: Iterable[str]) -> DataFrame:
+    judged = parsed.withColumn("accepted", accepted)
     return judged.withColumns({name: F.when(F.col("accepted"), F.col(name)) for name in values})
 
 

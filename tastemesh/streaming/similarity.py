@@ -9,7 +9,8 @@ from tastemesh.operators.features import rating_counts
 from tastemesh.operators.ratings import PAIR, rated_pairs
 from tastemesh.operators.similarity import co_raters
 from tastemesh.plans.cells import Cells
-from tastemesh.plans.skew import lookup
+from tastemesh.plans.skew import lookup, lookup_each
+from tastemesh.plans.staging import stage
 from tastemesh.streaming.job import StreamJob
 
 USERS = ["user_id", "neighbor_id"]
@@ -19,7 +20,7 @@ COUNTS = "user_id bigint, neighbor_id bigint, n_corated bigint"
 def _gains(cells: Cells) -> dict:
     """The movies that a pair has come to share. Two new ratings meet twice, so one of their rows skips them."""
     both_new = cells.terms.sum(cells.terms.right("is_new")).astype(np.int64)
-    gain = cells.terms.count() - both_new * (cells.row >= cells.col)
+    gain = cells.terms.counts - both_new * (cells.row >= cells.col)
     row, col = cells.row[gain > 0], cells.col[gain > 0]
     return {"user_id": np.minimum(row, col), "neighbor_id": np.maximum(row, col), "n_corated": gain[gain > 0]}
 
@@ -51,8 +52,7 @@ class JaccardSimilarities(StreamJob):
         self.rated.append(batch.select(*PAIR), label)
 
     def result(self) -> DataFrame:
-        pairs, sizes = self.counts.read(), rating_counts(self.rated.read(), "user_id")
-        for user in USERS:
-            pairs = lookup(pairs, sizes.toDF(user, f"{user}_size"), user)
+        sizes = stage(rating_counts(self.rated.read(), "user_id"))
+        pairs = lookup_each(self.counts.read(), {user: sizes.toDF(user, f"{user}_size") for user in USERS})
         similarity = jaccard_of(F.col("n_corated"), F.col("user_id_size"), F.col("neighbor_id_size"))
         return pairs.select(*USERS, "n_corated", similarity.alias("similarity"))

@@ -10,7 +10,8 @@ def test_a_deviation_lies_within_one_and_leads_back_to_its_rating(spark):
     scale = [1.0, 1.0000001, 1.5, 3.0, 3.3, 4.9999999, 5.0]
     pairs = spark.createDataFrame([(rating, mean) for rating in scale for mean in scale], "rating double, mean double")
     deviation = formulas.deviation_of(F.col("rating"), F.col("mean"))
-    for rating, found, restored in pairs.select("rating", deviation, formulas.rating_at(F.col("mean"), deviation)).collect():
+    rows = pairs.select("rating", deviation, formulas.rating_at(F.col("mean"), deviation))
+    for rating, found, restored in rows.collect():
         assert -1 <= found <= 1
         assert abs(restored - rating) < 1e-12
 

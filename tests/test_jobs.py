@@ -97,7 +97,8 @@ def test_split_files_read_back_exactly(spark, tables, tmp_path):
 
 def test_no_file_is_appended_twice(spark, tables, tmp_path):
     base, owners = inputs.rating_lines(spark, tables["awkward"]), inputs.personal_lines(spark, tables["awkward"])
-    for parsed, source in ((base, "base"), (owners.where("user_id = 7"), "personal"), (base, "base"), (owners, "personal")):
+    first_owner = owners.where("user_id = 7")
+    for parsed, source in ((base, "base"), (first_owner, "personal"), (base, "base"), (owners, "personal")):
         pool = ingest.append_files(parsed, source, str(tmp_path))
     assert_same_rows(pool.drop("file_name").toArrow(), run_sql(files.APPEND_RATINGS_SQL, tables["awkward"]))
 

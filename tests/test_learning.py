@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from tastemesh.learning.blend import Blend
-from tastemesh.learning.neighbor_weights import learn_weights
+from tastemesh.learning.neighbor_weights import APPEAL_SHRINKAGE, learn_weights
 from tastemesh.operators.approximate import predict_from_sampled_raters
 from tastemesh.queries import inputs, prediction, similarity, sql
 from tests.support import assert_same_rows, run_sql, with_limits
@@ -20,21 +20,24 @@ def test_the_blend_is_least_squares_even_with_equal_inputs(spark, tmp_path):
 
     design = rows[["a", "b", "constant"]].to_numpy()
     expected = np.clip(design @ np.linalg.lstsq(design, rows["rating"])[0], 1, 5)
-    assert [value for (value,) in frame.select(Blend.load(spark, path).prediction()).collect()] == pytest.approx(expected)
+    blended = frame.select(Blend.load(spark, path).prediction())
+    assert [value for (value,) in blended.collect()] == pytest.approx(expected)
 
 
 def test_neighbor_weights_solve_each_users_ridge_regression(spark, tables):
     folder, k, ridge, prior = tables["skewed"], 4, 2.0, 0.5
     session = with_limits(spark, tile_terms=1500, row_terms=300)
-    found = learn_weights(inputs.model(session, folder), k, ridge, prior).toPandas().set_index(["user_id", "neighbor_id"])
+    weights = learn_weights(inputs.model(session, folder), k, ridge, prior)
+    found = weights.toPandas().set_index(["user_id", "neighbor_id"])
 
     vectors = run_sql(f"{sql.MODEL} FROM vectors", folder).to_pandas()
     deviations = vectors.pivot(index="item_id", columns="user_id", values="deviation")
+    residuals = deviations.sub(deviations.sum(axis=1) / (deviations.count(axis=1) + APPEAL_SHRINKAGE), axis=0)
     neighbors = run_sql(similarity.KNN_NEIGHBORS_SQL, folder).to_pandas().query(f"rank <= {k}")
     assert len(found) == len(neighbors)
     for user, listed in neighbors.groupby("user_id"):
-        own = deviations[user].dropna()
-        design = deviations.loc[own.index, listed["neighbor_id"]].fillna(0).to_numpy()
+        own = residuals[user].dropna()
+        design = residuals.loc[own.index, listed["neighbor_id"]].fillna(0).to_numpy()
         gram = design.T @ design + ridge * np.eye(len(listed))
         expected = np.linalg.solve(gram, design.T @ own + ridge * prior * listed["similarity"].to_numpy())
         assert found.loc[user].loc[listed["neighbor_id"], "weight"].tolist() == pytest.approx(expected, abs=1e-8)

@@ -24,7 +24,7 @@ def test_rating_lines(spark):
     rejected = {
         "too_few_fields": ["", "1\t2", "1 2 3"],
         "bad_id": ["\t\t", "user\titem\trating", "1.0\t2\t3", f"{HIGHEST + 1}\t2\t3", "1\t٢\t3", "1 \t2\t9", "-\t2\t3"],
-        "bad_rating": [f"1\t2\t{rating}" for rating in ("", "0.99", "5.01", "3,5", "NaN", "+3", "3.", "3e0", "3d", "3\n")],
+        "bad_rating": [f"1\t2\t{text}" for text in ("", "0.99", "5.01", "3,5", "NaN", "+3", "3.", "3e0", "3d", "3\n")],
     }
     expected = {line: (*values, "ok") for line, values in accepted.items()}
     expected |= {line: (None, None, None, status) for status, texts in rejected.items() for line in texts}
@@ -44,7 +44,7 @@ def test_personal_lines(spark):
         '7,"",5': (7, None, 5.0),
         '7,"' + many_quotes.replace('"', '""') + '",2': (7, many_quotes, 2.0),
     }
-    rejected = ["", "7", "item,title,rating", "7;Title;4", '7, "Open,4', '7,"A"B,4', "7,A,B,4", "7,A,4,", "7,A,7", ",A,4"]
+    rejected = ["", "7", "item,title,rating", "7;A;4", '7, "Open,4', '7,"A"B,4', "7,A,B,4", "7,A,4,", "7,A,7", ",A,4"]
     expected = {line: (*values, True) for line, values in accepted.items()}
     expected |= dict.fromkeys(rejected, (None, None, None, False))
     assert parsed(spark, lines.parse_personal_lines, expected, "item_id", "title", "rating", "accepted") == expected

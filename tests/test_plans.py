@@ -71,7 +71,7 @@ def test_no_tile_gets_a_whole_hot_user_or_movie(spark):
 
     def load(cells) -> dict:
         tile = cells.terms.tile
-        return {"entries": [len(tile.left["row"]) + len(tile.right["col"])], "terms": [len(cells.terms.cell)]}
+        return {"entries": [len(tile.left["row"]) + len(tile.right["col"])], "terms": [cells.terms.counts.sum()]}
 
     loads = co_raters(pairs.where("user_id <= 3"), pairs).reduce(load, "entries bigint, terms bigint")
     largest, terms = loads.agg(F.max("entries"), F.sum("terms")).first()
