@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
-from itertools import count
+from itertools import count, cycle
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tastemesh.functions.formulas import jaccard_of
 from tastemesh.functions.shapes import as_rows, record, total
 from tastemesh.operators.features import rating_counts
+from tastemesh.operators.ratings import PAIR
 from tastemesh.operators.similarity import neighbor_rows
 from tastemesh.plans.limits import Limits
-from tastemesh.plans.skew import hot_keys, lookup, salted_join
+from tastemesh.plans.skew import lookup, lookup_each
 from tastemesh.plans.staging import stage, stage_measured
 
 STEPS_PER_STAGE = 5
@@ -155,16 +156,19 @@ def _walk(nodes: DataFrame, held: DataFrame, names: Sequence[str], damping: floa
 
 
 def dense_core(ratings: DataFrame, min_user_ratings: int = 20, min_item_ratings: int = 5) -> DataFrame:
-    """The largest part of the ratings in which every user and every movie has enough of them."""
-    minimums = {"user_id": min_user_ratings, "item_id": min_item_ratings}
-    core, size = stage_measured(ratings)
-    hot = {key: hot_keys(core, [key]) for key in minimums}
-    while True:
-        peeled = core
-        for key, minimum in minimums.items():
-            sparse = rating_counts(peeled, key).where(F.col("n_ratings") < minimum)
-            peeled = salted_join(peeled, sparse, [key], hot[key], "left_anti")
-        core, remaining = stage_measured(peeled)
-        if remaining == size:
-            return core.select(*ratings.columns)
-        size = remaining
+    """The largest part of the ratings in which every user and every movie has enough of them.
+
+    Users and movies drop out in turn. Only the counts are rewritten, never the ratings: those of
+    the dropped side are looked up once and taken off the counts of the other side.
+    """
+    ratings = stage(ratings)
+    enough = {"user_id": F.col("n_ratings") >= min_user_ratings, "item_id": F.col("n_ratings") >= min_item_ratings}
+    counts = {key: rating_counts(ratings, key) for key in PAIR}
+    for turn, (key, other) in enumerate(cycle([PAIR, PAIR[::-1]])):
+        staged, found = stage_measured(counts[key], dropped=F.count_if(~enough[key]))
+        counts[key] = staged.where(enough[key])
+        if turn and not found["dropped"]:
+            return lookup_each(ratings, counts, "left_semi").select(*ratings.columns)
+        lost = rating_counts(lookup(ratings, stage(staged.where(~enough[key])), key, "left_semi"), other, "lost")
+        remaining = (F.col("n_ratings") - F.coalesce("lost", F.lit(0))).alias("n_ratings")
+        counts[other] = counts[other].join(lost, other, "left").select(other, remaining)

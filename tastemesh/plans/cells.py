@@ -1,6 +1,6 @@
 """The arithmetic inside one tile of a sparse product, on NumPy arrays.
 
-Spark decides which rows and postings meet in a tile (see `product`). This module pairs them up
+Spark decides which rows and postings meet in a tile (see `tiling`). This module pairs them up
 a few rows at a time, so that the pairs are reduced where they arise and never become Spark rows.
 """
 

@@ -1,48 +1,30 @@
-"""The product of two sparse tables, cut into tiles of bounded size.
+"""The product of two sparse tables, reduced without shuffling its pairs.
 
 Similarities, predictions and recommendations all pair `left(row, via)` with `right(via, col)`
-and reduce the pairs of each row. A plain join would shuffle every pair. Here Spark shuffles only
-the inputs: rows are packed into blocks, each block receives the postings (the right entries of
-one `via`) that it needs, and a task reduces the block's pairs as they arise.
-
-Three kinds of skew are handled without changing the result:
-
-* A heavy row, such as an account that rated most movies, is sliced by `col` over many tiles.
-* Where such a row meets an equally long col, a single cell has too many terms. Spark then counts
-  the terms with equal values, of which a rating scale allows few, and each kind enters once.
-* A hub is a `via` with so many entries on both sides that its pairs outweigh the input, such as
-  a movie that everyone rated. Left entries can defer it: they then reach no cells of their own
-  and only add to the cells that the row's other entries reach.
+and reduce the pairs of each row. For user similarities `row` and `col` are users and `via` is a
+movie; for recommendations `row` is a user, `via` a neighbour and `col` a movie. A plain join
+would shuffle every pair. Here Spark shuffles only the inputs, into tiles (see `tiling`), and a
+task reduces a tile's pairs as they arise (see `cells`).
+
+A hub is a `via` with so many entries on both sides that its pairs outweigh the whole input, such
+as a movie that everyone rated. Left entries can defer a hub: they then reach no cells of their
+own, and only add to the cells that the row's other entries reach.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from tastemesh.plans.cells import EXPANDED, PROBE, TERM, Cells, Tile
+from tastemesh.plans.cells import EXPANDED, TERM, Cells
 from tastemesh.plans.limits import Limits
-from tastemesh.plans.skew import lookup, salt_table, salted_join
-from tastemesh.plans.staging import stage, stage_measured
-
-Reducer = Callable[[Cells], dict]
-
-# Entries meet when both columns agree. Lanes let one id stand for several postings.
-LINK = ["via", "lane"]
-FOLDED_LANE = -1
+from tastemesh.plans.skew import lookup
+from tastemesh.plans.staging import stage
+from tastemesh.plans.tiling import LINK, Links, Reduction, Tiling, deferred, expanded
 
 # Only the busiest links are treated as hubs; all others are multiplied out in tiles.
 MAX_HUBS = 10
-MAX_PARTITIONS = 200_000
-MIN_TASK_TERMS = 250_000
-
-# A block is filled with about this many groups of related rows, which evens out its size.
-GROUPS_PER_BLOCK = 8
 
 
 def _with_defaults(entries: DataFrame, **defaults: int) -> DataFrame:
@@ -50,36 +32,12 @@ def _with_defaults(entries: DataFrame, **defaults: int) -> DataFrame:
     return entries.withColumns(missing).fillna(defaults)
 
 
-def _bucket(count: Column | int, *keys: Column | str) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(count))
-
-
-def _postings(right: DataFrame, *more_keys: str) -> DataFrame:
-    """Pack right entries into one row of parallel arrays per link."""
-    keys = [*LINK, "hub", *more_keys]
-    values = [name for name in right.columns if name not in keys]
-    entries = F.collect_list(F.struct(*values))
-    return right.groupBy(*keys).agg(*(entries[name].alias(name) for name in values))
-
-
-def _expanded(entries: DataFrame) -> DataFrame:
-    return entries.where(F.col("hub") == EXPANDED)
-
+def _is_on(vias: Sequence[int]) -> Column:
+    return (F.col("lane") == 0) & F.col("via").isin(list(vias))
 
-def _deferred(entries: DataFrame) -> DataFrame:
-    return entries.where(F.col("hub") != EXPANDED)
 
-
-def _reduce_tiles(left: DataFrame, postings: DataFrame, tile: list[str], reducer: Reducer, schema: str) -> DataFrame:
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-
-    def reduce_tile(entries: pa.Table, lists: pa.Table) -> pa.Table:
-        batches = Tile(entries, lists).batches() if entries.num_rows and lists.num_rows else []
-        return pa.Table.from_batches([pa.record_batch(reducer(cells), arrow_schema) for cells in batches], arrow_schema)
-
-    # Fresh attributes: both sides descend from `left`, which would make the keys ambiguous.
-    postings = postings.toDF(*postings.columns)
-    return left.groupBy(*tile).cogroup(postings.groupBy(*tile)).applyInArrow(reduce_tile, schema)
+def _number_in(vias: Sequence[int]) -> Column:
+    return (F.array_position(F.lit(list(vias)).cast("array<bigint>"), F.col("via")) - 1).cast("int")
 
 
 class Product:
@@ -93,23 +51,21 @@ class Product:
         self.left = _with_defaults(left, lane=0, role=TERM, hub=EXPANDED)
         self.right = _with_defaults(right, lane=0, hub=EXPANDED)
         self.hubs = list(hubs)
-        self._limits = Limits.of(left.sparkSession)
 
     def deferring(self, condition: Column | None = None) -> "Product":
         """The product in which left entries that meet `condition` (by default, terms) defer their hub.
 
         The condition sees the entries on hubs only, so it may use a window over `row`.
         """
-        links, totals = self._links
-        threshold = max(self._limits.hub_terms, self._limits.hub_ratio * totals["entries"])
-        if totals["busiest"] <= threshold:
+        limits = Limits.of(self.left.sparkSession)
+        threshold = max(limits.hub_terms, limits.hub_ratio * self._links.entries)
+        if self._links.busiest <= threshold:
             return self
-        busiest = links.where((F.col("lane") == 0) & (F.col("terms") > threshold)).orderBy(F.desc("terms"), "via")
-        product = Product(self.left, self.right, [link.via for link in busiest.limit(MAX_HUBS).collect()])
+        busy = self._links.table.where((F.col("lane") == 0) & (F.col("terms") > threshold))
+        hubs = [link.via for link in busy.orderBy(F.desc("terms"), "via").take(MAX_HUBS)]
         defers = F.col("role") == TERM if condition is None else condition
-        hub = product._hub_number()
-        on_hubs = self.left.where(hub != EXPANDED).withColumn("hub", F.when(defers, hub).otherwise(EXPANDED))
-        return Product(self.left.where(hub == EXPANDED).unionByName(on_hubs), self.right, product.hubs)
+        on_hubs = self.left.where(_is_on(hubs)).withColumn("hub", F.when(defers, _number_in(hubs)).otherwise(EXPANDED))
+        return Product(self.left.where(~_is_on(hubs)).unionByName(on_hubs), self.right, hubs)
 
     def extended(self, left: DataFrame, right: DataFrame, slightly: bool = False) -> "Product":
         """The product with more entries. A small one that grows only `slightly` is not measured again."""
@@ -118,32 +74,31 @@ class Product:
             self.right.unionByName(right, allowMissingColumns=True),
             self.hubs,
         )
-        if slightly and not self.hubs and self._fits_one_tile:
+        if slightly and not self.hubs and self._links.fit_one_tile():
             product._links = self._links
         return product
 
     @property
     def deferred(self) -> DataFrame:
         """The left entries that defer their hub."""
-        return _deferred(self.left)
+        return deferred(self.left)
 
     @property
     def hub_entries(self) -> DataFrame:
         """The right entries of the hubs, with the number of their `hub`."""
-        return _deferred(self.right.withColumn("hub", self._hub_number()))
+        return self.right.where(_is_on(self.hubs)).withColumn("hub", _number_in(self.hubs))
 
     def partial_rows(self) -> DataFrame | None:
         """The rows of which no single tile sees all cells; None if there can be none."""
-        if not self.hubs and not self._has_slices:
-            return None
+        heavy = self._tiling.heavy_rows
+        if not self.hubs:
+            return heavy
         rows = self.deferred.select("row")
-        if self._has_slices:
-            rows = rows.union(self._blocks[0].where("slices > 1").select("row"))
-        return rows.distinct()
+        return (rows if heavy is None else rows.union(heavy)).distinct()
 
     def reduce(
         self,
-        reducer: Reducer,
+        reducer: Callable[[Cells], dict],
         schema: str,
         merge: Callable[[DataFrame], DataFrame] = lambda parts: parts,
         per_row: DataFrame | None = None,
@@ -156,145 +111,22 @@ class Product:
         cell is shown again to each part of them.
         """
         left = self.left if per_row is None else lookup(self.left, per_row, "row", "left")
-        if self._fits_one_tile:
-            blocked = left.withColumn("block", self._block_of("row"))
-            return self._reduce_whole_rows(blocked, self._shipped, reducer, schema)
-
-        left = stage(lookup(left, self._blocks[0], "row"))
-        long_links = self._links[0].where(F.col("n_right") > self._limits.row_terms).select(*LINK)
-        short_postings = lookup(self._shipped, long_links, LINK, "left_anti")
-        result = self._reduce_whole_rows(left.where("slices = 1"), short_postings, reducer, schema)
-        if self._has_slices:
-            result = result.unionByName(merge(self._reduce_heavy_rows(left.where("slices > 1"), reducer, schema)))
-        return result
-
-    def _hub_number(self) -> Column:
-        position = F.array_position(F.lit(self.hubs).cast("array<bigint>"), F.col("via"))
-        return F.when((F.col("lane") == 0) & (position > 0), position - 1).otherwise(EXPANDED).cast("int")
+        return self._tiling.reduce(left, self._shipped, Reduction(reducer, schema), merge)
 
     @cached_property
     def _shipped(self) -> DataFrame:
-        """The right entries, each accompanied by what the hubs hold for its `col`."""
+        """The right entries; those that tiles will get are accompanied by what the hubs hold for their `col`."""
         if not self.hubs:
             return self.right
-        riders = lookup(self.right.select(*LINK, "col"), self.hub_entries.drop(*LINK), "col")
-        return stage(self.right.unionByName(riders))
-
-    @cached_property
-    def _links(self) -> tuple[DataFrame, dict]:
-        """The number of entries and pairs on each link, and their totals."""
-        sides = _expanded(self.left).select(*LINK, F.lit(True).alias("is_left"))
-        sides = sides.union(self._shipped.select(*LINK, F.lit(False)))
-        links = sides.groupBy(*LINK).agg(
-            F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right")
-        )
-        links, totals = stage_measured(
-            links.withColumn("terms", F.col("n_left").cast("double") * F.col("n_right")),
-            entries=F.sum(F.col("n_left") + F.col("n_right")),
-            right_entries=F.sum("n_right"),
-            terms=F.sum("terms"),
-            busiest=F.max("terms"),
-        )
-        return links, {name: value or 0 for name, value in totals.items()}
-
-    @property
-    def _fits_one_tile(self) -> bool:
-        """Whether a tile could take all postings and a row on all links, so that any blocks will do."""
-        totals = self._links[1]
-        return totals["right_entries"] + totals["count"] <= self._limits.tile_terms
-
-    @property
-    def _has_slices(self) -> bool:
-        return not self._fits_one_tile and (self._blocks[1]["slices"] or 1) > 1
-
-    @cached_property
-    def _n_blocks(self) -> int:
-        """Enough blocks to respect the tile size and, given enough work, to fill every wave of tasks."""
-        work = self._links[1]["terms"] + self._links[1]["entries"]
-        cores = self.left.sparkSession.sparkContext.defaultParallelism
-        needed = math.ceil(work / self._limits.tile_terms)
-        return max(1, needed, min(cores * math.ceil(needed / cores), math.ceil(work / MIN_TASK_TERMS)))
-
-    def _block_of(self, *keys: Column | str) -> Column:
-        return _bucket(self._n_blocks, *keys).cast("int")
+        still_expanded = expanded(self.left).where(_is_on(self.hubs)).select("via").distinct()
+        idle = set(self.hubs) - {link.via for link in still_expanded.collect()}
+        reached = self.right.where(~_is_on(sorted(idle))).select(*LINK, "col")
+        return stage(self.right.unionByName(lookup(reached, self.hub_entries.drop(*LINK), "col")))
 
     @cached_property
-    def _blocks(self) -> tuple[DataFrame, dict]:
-        """Each row's `block` and number of `slices`.
-
-        Rows with the same busiest link, their anchor, tend to need the same postings, so they
-        stay together in groups of bounded work.
-        """
-        sized = lookup(_expanded(self.left).select("row", *LINK), self._links[0], LINK)
-        rows = sized.groupBy("row").agg(
-            F.count("*").alias("length"),
-            F.sum(F.col("n_right") + 1.0).alias("work"),
-            F.max_by("via", "terms").alias("anchor"),
-            F.max_by("n_left", "terms").alias("peers"),
-        )
-        doublings = F.ceil(F.log2(F.col("work") / self._limits.row_terms))
-        rows = rows.withColumn("slices", F.pow(2, F.greatest(doublings, F.lit(0))).cast("int"))
-
-        tiles_for_peers = F.col("peers") * F.col("work") / F.col("slices") / self._limits.tile_terms
-        groups = F.ceil(tiles_for_peers * F.when(F.col("slices") == 1, GROUPS_PER_BLOCK).otherwise(1))
-        block = self._block_of("anchor", _bucket(groups, "row"))
-        rows, extremes = stage_measured(
-            rows.select("row", "length", "slices", block.alias("block")), slices=F.max("slices"), length=F.max("length")
-        )
-        return rows.drop("length"), extremes
+    def _links(self) -> Links:
+        return Links.measure(self.left, self._shipped)
 
     @cached_property
-    def _widely_copied(self) -> DataFrame | None:
-        """Salts for the links whose postings go to more tiles than one task should serve."""
-        links, totals = self._links
-        if totals["busiest"] <= self._limits.tile_terms:
-            return None
-        copies = F.least("n_left", F.lit(self._n_blocks))
-        return salt_table(links, LINK, copies / self._limits.tile_terms * F.col("n_right"))
-
-    def _reduce_whole_rows(self, left: DataFrame, right: DataFrame, reducer: Reducer, schema: str) -> DataFrame:
-        routes = _expanded(left).select(*LINK, "block").distinct()
-        postings = salted_join(routes, _postings(right), LINK, self._widely_copied)
-        partitions = min(self._n_blocks, MAX_PARTITIONS)
-        left, postings = (side.repartitionById(partitions, "block") for side in (left, postings))
-        return _reduce_tiles(left, postings, ["block"], reducer, schema)
-
-    def _reduce_heavy_rows(self, left: DataFrame, reducer: Reducer, schema: str) -> DataFrame:
-        if self._blocks[1]["length"] <= self._limits.row_terms:
-            return self._reduce_sliced_rows(left, self._shipped, reducer, schema)
-        long_cols = stage(self.right.groupBy("col").count().where(F.col("count") > self._limits.row_terms))
-        short = self._reduce_sliced_rows(left, lookup(self._shipped, long_cols, "col", "left_anti"), reducer, schema)
-        long = self._reduce_long_cells(left, lookup(self.right, long_cols, "col", "left_semi"), reducer, schema)
-        return short.unionByName(long)
-
-    def _reduce_long_cells(self, left: DataFrame, right: DataFrame, reducer: Reducer, schema: str) -> DataFrame:
-        """Replace equal terms by one with a number of `copies`, and spread the probes by their link."""
-
-        def packed(entries: DataFrame, name: str) -> DataFrame:
-            return entries.select(*LINK, F.struct(*entries.drop(*LINK, "hub", "block").columns).alias(name))
-
-        is_probe, expanded = F.col("role") == PROBE, F.lit(EXPANDED)
-        pairs = packed(left.where(~is_probe), "left").join(packed(right, "right"), LINK)
-        own_link = {"via": F.monotonically_increasing_id(), "lane": F.lit(FOLDED_LANE), "hub": expanded}
-        folded = stage(pairs.groupBy("left", "right").agg(F.count("*").alias("copies")).withColumns(own_link))
-
-        probes = left.where(is_probe).withColumns({"hub": expanded, "copies": F.lit(1), "block": self._block_of("via")})
-        terms = folded.select(*own_link, "copies", "left.*").join(probes["row", "block"].distinct(), "row", "left")
-        terms = terms.withColumn("block", F.coalesce("block", self._block_of("row")))
-        right = right.unionByName(folded.select(*own_link, "right.*"))
-        return self._reduce_whole_rows(terms.unionByName(probes), right, reducer, schema)
-
-    def _reduce_sliced_rows(self, left: DataFrame, right: DataFrame, reducer: Reducer, schema: str) -> DataFrame:
-        """Cut the postings by `col`, and send a left entry only to the slices in which it has pairs."""
-        cut, tile = [*LINK, "slices"], ["block", "slices", "slice"]
-        routes = _expanded(left).select(*cut, "block").distinct()
-        right = lookup(right, _expanded(left).select(*cut).distinct(), LINK)
-        pieces = stage(_postings(right.withColumn("slice", _bucket(F.col("slices"), "col")), "slices", "slice"))
-
-        postings = salted_join(routes, pieces, cut, self._widely_copied)
-        entries = salted_join(_expanded(left), _expanded(pieces).select(*cut, "slice"), cut, self._widely_copied)
-        every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-        entries = entries.unionByName(_deferred(left).withColumn("slice", every_slice))
-        partitions = min(self._n_blocks, MAX_PARTITIONS)
-        entries, postings = (side.repartition(partitions, *tile) for side in (entries, postings))
-        return _reduce_tiles(entries, postings, tile, reducer, schema)
+    def _tiling(self) -> Tiling:
+        return Tiling(self.left, self._links)

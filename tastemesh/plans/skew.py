@@ -22,6 +22,11 @@ def _input_bytes(rows: DataFrame) -> int:
     return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
 
 
+def _is_broadcastable(table: DataFrame) -> bool:
+    """Whether the files behind a table, which filters or aggregates them, are small enough to broadcast it."""
+    return _input_bytes(table) <= Limits.of(table.sparkSession).broadcast_bytes
+
+
 def salt_table(loads: DataFrame, keys: Sequence[str], tasks: Column) -> DataFrame | None:
     """The keys whose load needs several `tasks`, with that number as `salts`; None without any."""
     salts = F.ceil(F.least(tasks, F.lit(MAX_SALTS))).alias("salts")
@@ -61,28 +66,33 @@ def salted_join(
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join possibly skewed `rows` to a `table` with few rows per key.
 
-    Large inputs are read once more to find their hot keys, so `rows` should be cheap or staged.
+    A table of checked size is broadcast. Otherwise large `rows` are read once more to find and
+    salt their hot keys, so they should be cheap or staged.
     """
-    keys = [keys] if isinstance(keys, str) else keys
-    return salted_join(rows, table, keys, hot_keys(rows, keys), how)
+    return _lookup(rows, table, [keys] if isinstance(keys, str) else list(keys), how, keys_from=rows)
 
 
 def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
     """A `lookup` in several tables, each under the name of its key."""
     joined = rows
     for key, table in tables.items():
-        joined = salted_join(joined, table, [key], hot_keys(rows, [key]), how)
+        joined = _lookup(joined, table, [key], how, keys_from=rows)
     return joined
 
 
+def _lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str, keys_from: DataFrame) -> DataFrame:
+    if _is_broadcastable(table):
+        return rows.join(F.broadcast(table), keys, how)
+    return salted_join(rows, table, keys, hot_keys(keys_from, keys), how)
+
+
 def enriched(rows: DataFrame, table: DataFrame, key: str, *columns: Column | str) -> DataFrame:
     """The `columns` of staged `rows` joined to a staged `table`, in a form that is cheap to read repeatedly.
 
     A table of checked size is broadcast at each reading; beyond that size the join is staged.
     """
-    if _input_bytes(table) <= Limits.of(rows.sparkSession).broadcast_bytes:
-        return rows.join(F.broadcast(table), key).select(*columns)
-    return stage(lookup(rows, table, key).select(*columns))
+    joined = lookup(rows, table, key).select(*columns)
+    return joined if _is_broadcastable(table) else stage(joined)
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:

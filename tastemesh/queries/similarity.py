@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemesh.operators import approximate, graph, similarity, sizing
+from tastemesh.operators.duplicates import near_duplicate_users
 from tastemesh.operators.features import with_sizes
 from tastemesh.operators.measures import COSINE, JACCARD, Neighborhood
 from tastemesh.operators.similarity import neighbor_lists
@@ -163,9 +164,14 @@ def approx_cosine_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate.approximate_neighbors(inputs.matrix(spark, data_dir).entries)
 
 
+APPROX_JACCARD_PAIRS_SQL = f"""{sql.MODEL}, active AS (SELECT user_id FROM users WHERE n_ratings >= 5)
+SELECT user_id, neighbor_id, n_corated, jaccard AS similarity FROM pairs
+WHERE user_id < neighbor_id AND jaccard >= 0.5 AND user_id IN (FROM active) AND neighbor_id IN (FROM active)"""
+
+
 def approx_jaccard_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that rated nearly the same movies, such as copied or colluding profiles."""
-    return approximate.near_duplicate_users(inputs.train_pairs(spark, data_dir))
+    return near_duplicate_users(inputs.train_pairs(spark, data_dir))
 
 
 def approx_neighbor_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,5 +119,6 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> "StoredTable":
         if not self.has(label):
-            rows.write.save(next_version_path(self.spark, self.path, kind, label), self.file_format)
+            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer.save(next_version_path(self.spark, self.path, kind, label), self.file_format)
         return self
