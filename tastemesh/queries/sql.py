@@ -1,6 +1,7 @@
 """Pieces of DuckDB SQL from which the `*_SQL` statements are put together."""
 
-VALID = "(user_id IS NOT NULL AND item_id IS NOT NULL AND coalesce(rating BETWEEN 1 AND 5, false))"
+# Parquet statistics ignore NaN, so DuckDB may skip a range check that only NaN would fail.
+VALID = "(user_id IS NOT NULL AND item_id IS NOT NULL AND coalesce(isfinite(rating) AND rating BETWEEN 1 AND 5, false))"
 FOLD = "(((31 * user_id::HUGEINT + 17 * item_id::HUGEINT) % 5 + 5) % 5)::INT"
 SWEEP = "10, 30, 50, 100, 200, 300, 400, 800, 943"
 WHOLE_LOG = "(FROM train_ratings UNION ALL FROM test_ratings)"
