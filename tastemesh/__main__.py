@@ -1,15 +1,31 @@
-"""The command line: `python -m tastemesh <job> ...` runs one of the end-to-end jobs."""
+"""The command line: `python -m tastemesh <job> ...` runs an end-to-end job or a ready-made query."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame, SparkSession
+
 from tastemesh.jobs import reports
+from tastemesh.queries.catalog import QUERIES
 from tastemesh.session import build_session
+from tastemesh.sources.store import StoredTable
 
 SHOWN_ROWS = 20
 
 
+def run_query(spark: SparkSession, name: str, tables: str, output: str | None = None) -> DataFrame:
+    """Run a ready-made query; with an output folder, keep its tables and its `result` there."""
+    query = QUERIES[name]
+    keeps_tables = "output" in inspect.signature(query).parameters
+    result = query(spark, tables, output) if keeps_tables else query(spark, tables)
+    if output is None:
+        return result
+    schema = ", ".join(f"{column} {kind}" for column, kind in result.dtypes)
+    return StoredTable(spark, f"{output}/result", schema).replace(result).read()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tastemesh", description="Neighbourhood collaborative filtering on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
@@ -17,25 +33,34 @@ def _parser() -> argparse.ArgumentParser:
     def add_job(name: str, job) -> argparse.ArgumentParser:
         summary = job.__doc__.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=summary, argument_default=argparse.SUPPRESS)
+        command.set_defaults(job=job)
+        return command
+
+    def add_report(name: str, job) -> argparse.ArgumentParser:
+        command = add_job(name, job)
         command.add_argument("--json", dest="report_path", help="where to write the JSON report")
         command.add_argument("--quarantine", dest="quarantine_path", help="where to keep rejected lines")
-        command.set_defaults(job=job)
         return command
 
     for name, job in (("similarity", reports.similarity_report), ("knn", reports.knn_report)):
-        command = add_job(name, job)
+        command = add_report(name, job)
         command.add_argument("--train", dest="train_path", required=True, help="rating file or folder to learn from")
         command.add_argument("--test", dest="test_path", required=True, help="rating file or folder to predict")
         command.add_argument("--train-lines", type=int, help="fail unless train has this many lines")
         command.add_argument("--test-lines", type=int, help="fail unless test has this many lines")
         command.add_argument("--baseline-mae", type=float, help="the error to beat")
 
-    command = add_job("recommend", reports.personal_recommender)
+    command = add_report("recommend", reports.personal_recommender)
     command.add_argument("--data", dest="ratings_path", required=True, help="rating file or folder")
     command.add_argument("--personal", dest="personal_path", required=True, help="personal file or folder")
     command.add_argument("--owner", type=int, help="user id for personal files outside of user_id=<id> folders")
     command.add_argument("--data-lines", dest="rating_lines", type=int, help="fail unless data has this many lines")
     command.add_argument("--personal-lines", type=int, help="fail unless the personal files have this many lines")
+
+    command = add_job("query", run_query)
+    command.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
+    command.add_argument("--tables", required=True, help="folder of the input tables")
+    command.add_argument("--output", help="folder for the result and for the tables that the query keeps")
     return parser
 
 

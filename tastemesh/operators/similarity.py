@@ -102,7 +102,7 @@ def side_by_side(candidates: DataFrame, entries: DataFrame, *values: str) -> Pro
     terms = candidates.withColumnRenamed("user_id", "row").withColumn("via", F.col("neighbor_id"))
     own = terms.select("row").distinct().withColumns({"via": F.col("row"), "role": F.lit(PROBE)})
     left = stage(terms.unionByName(own, allowMissingColumns=True))
-    return Product(left, as_rated_movies(entries, *values)).deferring()
+    return Product(left, as_rated_movies(entries, *values), kinship=as_rows_of_users(entries)).deferring()
 
 
 def dot_products(candidates: DataFrame, entries: DataFrame, column: str) -> DataFrame:

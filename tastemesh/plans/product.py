@@ -44,13 +44,17 @@ class Product:
     """`left` has `row`, `via`, optionally `lane` and `role`; `right` has `via`, `col`, optionally `lane`.
 
     Further columns must be numbers and are handed to the reducer. Both sides are read several
-    times, so they should be cheap views of staged tables.
+    times, so they should be cheap views of staged tables. Rows are kept together if they have
+    links in common, or if they do in `kinship` (`row`, `via`), where that is the better guide.
     """
 
-    def __init__(self, left: DataFrame, right: DataFrame, hubs: Sequence[int] = ()):
+    def __init__(self, left: DataFrame, right: DataFrame, hubs: Sequence[int] = (), kinship: DataFrame | None = None):
         self.left = _with_defaults(left, lane=0, role=TERM, hub=EXPANDED)
         self.right = _with_defaults(right, lane=0, hub=EXPANDED)
-        self.hubs = list(hubs)
+        self.hubs, self._kinship = list(hubs), kinship
+
+    def with_left(self, left: DataFrame) -> "Product":
+        return Product(left, self.right, self.hubs, self._kinship)
 
     def deferring(self, condition: Column | None = None) -> "Product":
         """The product in which left entries that meet `condition` (by default, terms) defer their hub.
@@ -58,14 +62,14 @@ class Product:
         The condition sees the entries on hubs only, so it may use a window over `row`.
         """
         limits = Limits.of(self.left.sparkSession)
-        threshold = max(limits.hub_terms, limits.hub_ratio * self._links.entries)
+        threshold = max(limits.hub_terms, limits.hub_ratio * (self._links.left_entries + self._links.right_entries))
         if self._links.busiest <= threshold:
             return self
         busy = self._links.table.where((F.col("lane") == 0) & (F.col("terms") > threshold))
         hubs = [link.via for link in busy.orderBy(F.desc("terms"), "via").take(MAX_HUBS)]
         defers = F.col("role") == TERM if condition is None else condition
         on_hubs = self.left.where(_is_on(hubs)).withColumn("hub", F.when(defers, _number_in(hubs)).otherwise(EXPANDED))
-        return Product(self.left.where(~_is_on(hubs)).unionByName(on_hubs), self.right, hubs)
+        return Product(self.left.where(~_is_on(hubs)).unionByName(on_hubs), self.right, hubs, self._kinship)
 
     def extended(self, left: DataFrame, right: DataFrame, slightly: bool = False) -> "Product":
         """The product with more entries. A small one that grows only `slightly` is not measured again."""
@@ -73,6 +77,7 @@ class Product:
             self.left.unionByName(left, allowMissingColumns=True),
             self.right.unionByName(right, allowMissingColumns=True),
             self.hubs,
+            self._kinship,
         )
         if slightly and not self.hubs and self._links.fit_one_tile():
             product._links = self._links
@@ -129,4 +134,5 @@ class Product:
 
     @cached_property
     def _tiling(self) -> Tiling:
-        return Tiling(self.left, self._links)
+        kinship = expanded(self.left) if self._kinship is None else self._kinship
+        return Tiling(self.left, self._links, kinship.select("row", "via"))

@@ -82,7 +82,7 @@ def best_cells(
         if not found["count"]:
             return reduce(DataFrame.unionByName, settled, lists)
         settled.append(lists.join(uncertain, "row", "left_anti"))
-        product = Product(stage(lookup(product.left, uncertain, "row", "left_semi")), product.right, product.hubs)
+        product = product.with_left(stage(lookup(product.left, uncertain, "row", "left_semi")))
         readers = queues.readers.join(uncertain, "row", "left_semi")
         stride *= HEAD_GROWTH
 

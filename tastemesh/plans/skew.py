@@ -1,6 +1,7 @@
 """Joins, rankings and numberings that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,9 +14,6 @@ MAX_HOT_KEYS = 100_000
 MAX_SALTS = 100_000
 SAMPLES_PER_HOT_KEY = 100
 
-# monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
-ROW_NUMBER_BITS = 33
-
 
 def _input_bytes(rows: DataFrame) -> int:
     leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
@@ -86,12 +84,12 @@ def _lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str, keys_f
     return salted_join(rows, table, keys, hot_keys(keys_from, keys), how)
 
 
-def enriched(rows: DataFrame, table: DataFrame, key: str, *columns: Column | str) -> DataFrame:
+def enriched(rows: DataFrame, table: DataFrame, key: str, *columns: Column | str, how: str = "inner") -> DataFrame:
     """The `columns` of staged `rows` joined to a staged `table`, in a form that is cheap to read repeatedly.
 
     A table of checked size is broadcast at each reading; beyond that size the join is staged.
     """
-    joined = lookup(rows, table, key).select(*columns)
+    joined = lookup(rows, table, key, how).select(*columns)
     return joined if _is_broadcastable(table) else stage(joined)
 
 
@@ -105,17 +103,17 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("rank", rank).where(F.col("rank") <= n)
 
 
+def running_total(rows: DataFrame, order: Sequence[Column | str], amount: Column, name: str) -> DataFrame:
+    """Add the sum of an integer `amount` up to each row of a total order, without sorting in a single task."""
+    ranges = rows.repartitionByRange(*order).withColumn("part", F.spark_partition_id())
+    so_far = Window.partitionBy("part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranges = stage(ranges.withColumn(name, F.sum(amount).over(so_far)))
+
+    sums = dict(ranges.groupBy("part").agg(F.max(name)).collect())
+    starts = accumulate((sums.get(part, 0) for part in range(max(sums, default=0))), initial=0)
+    return ranges.withColumn(name, F.col(name) + F.lit(list(starts))[F.col("part")]).drop("part")
+
+
 def numbered(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add each row's `position` in a total order, from 1, without sorting in a single task."""
-    serial = F.monotonically_increasing_id()
-    ranges = stage(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"part": F.spark_partition_id(), "position": serial % 2**ROW_NUMBER_BITS + 1})
-    )
-    starts, total = [], 0
-    for part, size in sorted(ranges.groupBy("part").count().collect()):
-        starts += [total] * (part + 1 - len(starts))
-        total += size
-    start = F.from_json(F.lit(str(starts)), "array<bigint>")[F.col("part")]
-    return ranges.withColumn("position", F.col("position") + start).drop("part")
+    """Add each row's `position` in a total order, from 1."""
+    return running_total(rows, order, F.lit(1), "position")

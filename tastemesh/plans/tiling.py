@@ -21,7 +21,8 @@ from pyspark.sql.types import StructType
 
 from tastemesh.plans.cells import EXPANDED, PROBE, Cells, Tile
 from tastemesh.plans.limits import Limits
-from tastemesh.plans.skew import lookup, salt_table, salted_join
+from tastemesh.plans.locality import homes
+from tastemesh.plans.skew import enriched, lookup, running_total, salt_table, salted_join
 from tastemesh.plans.staging import stage, stage_measured
 
 # Entries meet when both columns agree. Lanes let one id stand for several postings.
@@ -31,8 +32,10 @@ FOLDED_LANE = -1
 MAX_PARTITIONS = 200_000
 MIN_TASK_TERMS = 250_000
 
-# A block is filled with about this many groups of related rows, which evens out its size.
-GROUPS_PER_BLOCK = 8
+# Finding related rows pays off only with many tiles, and postings that many rows use.
+MIN_TILES_TO_GROUP = 48
+MIN_USES_TO_GROUP = 24
+WORK_TIERS = 16
 
 
 def expanded(entries: DataFrame) -> DataFrame:
@@ -43,8 +46,8 @@ def deferred(entries: DataFrame) -> DataFrame:
     return entries.where(F.col("hub") != EXPANDED)
 
 
-def _bucket(count: Column | int, *keys: Column | str) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(count))
+def _bucket(count: Column | int, key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(count))
 
 
 def _postings(right: DataFrame, *more_keys: str) -> DataFrame:
@@ -81,7 +84,7 @@ class Links:
     table: DataFrame
     count: int
     used: int
-    entries: int
+    left_entries: int
     right_entries: int
     used_right_entries: int
     longest: int
@@ -98,7 +101,7 @@ class Links:
         table, totals = stage_measured(
             links.withColumn("terms", n_left.cast("double") * n_right),
             used=F.count_if(n_left > 0),
-            entries=F.sum(n_left + n_right),
+            left_entries=F.sum(n_left),
             right_entries=F.sum(n_right),
             used_right_entries=F.sum(F.when(n_left > 0, n_right)),
             longest=F.max(n_right),
@@ -107,6 +110,10 @@ class Links:
         )
         return cls(table, **{name: value or 0 for name, value in totals.items()})
 
+    @property
+    def work(self) -> float:
+        return self.terms + self.left_entries
+
     def fit_one_tile(self) -> bool:
         """Whether one tile could take all postings and a row on all links, so that any blocks will do."""
         limits = Limits.of(self.table.sparkSession)
@@ -114,59 +121,61 @@ class Links:
 
 
 class Tiling:
-    """The tiles for the `left` side of a product with these `links`."""
+    """The tiles for the `left` side of a product; rows with similar links in `kinship` stay together."""
 
-    def __init__(self, left: DataFrame, links: Links):
+    def __init__(self, left: DataFrame, links: Links, kinship: DataFrame):
         self._links, self._limits = links, Limits.of(left.sparkSession)
         self._n_blocks = self._count_blocks(left.sparkSession.sparkContext.defaultParallelism)
         self._partitions = min(self._n_blocks, MAX_PARTITIONS)
-        self._rows: DataFrame | None = None
+        self._placement: DataFrame | None = None
         self.heavy_rows: DataFrame | None = None
-        if not links.fit_one_tile():
-            self._rows, most = stage_measured(self._place_rows(left), slices=F.max("slices"), length=F.max("length"))
+
+        many_tiles = links.terms > MIN_TILES_TO_GROUP * self._limits.tile_terms
+        worth_grouping = many_tiles and links.terms > MIN_USES_TO_GROUP * links.used_right_entries
+        if worth_grouping or not links.fit_one_tile():
+            rows = self._sized_rows(left)
+            if worth_grouping:
+                rows = rows.join(homes(kinship, math.isqrt(self._limits.tile_terms)), "row", "left")
+            rows, most = stage_measured(rows, slices=F.max("slices"), length=F.max("length"))
+            self._placement = self._packed(rows) if worth_grouping else rows.withColumn("block", self._block_of("row"))
             self._has_long_rows = (most["length"] or 0) > self._limits.row_terms
             if (most["slices"] or 0) > 1:
-                self.heavy_rows = self._rows.where("slices > 1").select("row")
+                self.heavy_rows = rows.where("slices > 1").select("row")
 
     def reduce(
         self, left: DataFrame, right: DataFrame, reduction: Reduction, merge: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
-        if self._rows is None:
+        if self._placement is None:
             return self._reduce_whole(left.withColumn("block", self._block_of("row")), self._packable(right), reduction)
-        left = stage(lookup(left, self._rows.drop("length"), "row"))
+        left = enriched(left, self._placement.select("row", "slices", "block"), "row", "*")
         result = self._reduce_whole(left.where("slices = 1"), self._packable(right), reduction)
         if self.heavy_rows is None:
             return result
-        return result.unionByName(merge(self._reduce_heavy(left.where("slices > 1"), right, reduction)))
+        return result.unionByName(merge(self._reduce_heavy(stage(left.where("slices > 1")), right, reduction)))
 
     def _count_blocks(self, cores: int) -> int:
         """Enough blocks to respect the tile size and, given enough work, to fill every wave of tasks."""
-        work = self._links.terms + self._links.entries
-        needed = math.ceil(work / self._limits.tile_terms)
-        return max(1, needed, min(cores * math.ceil(needed / cores), math.ceil(work / MIN_TASK_TERMS)))
+        needed = math.ceil(self._links.work / self._limits.tile_terms)
+        return max(1, needed, min(cores * math.ceil(needed / cores), math.ceil(self._links.work / MIN_TASK_TERMS)))
 
-    def _block_of(self, *keys: Column | str) -> Column:
-        return _bucket(self._n_blocks, *keys).cast("int")
+    def _block_of(self, key: str) -> Column:
+        return _bucket(self._n_blocks, key).cast("int")
 
-    def _place_rows(self, left: DataFrame) -> DataFrame:
-        """Each row's `length`, its number of `slices` and its `block`.
+    def _sized_rows(self, left: DataFrame) -> DataFrame:
+        """Each row's `length`, its `work`, and the number of `slices` that this needs, a power of two."""
+        sized = lookup(expanded(left).select("row", *LINK), self._links.table.select(*LINK, "n_right"), LINK)
+        rows = sized.groupBy("row").agg(F.count("*").alias("length"), F.sum(F.col("n_right") + 1).alias("work"))
+        doublings = F.greatest(F.ceil(F.log2(F.col("work") / self._limits.row_terms)), F.lit(0))
+        return rows.withColumn("slices", F.lit(1) if self._links.fit_one_tile() else F.pow(2, doublings).cast("int"))
 
-        Rows with the same busiest link, their anchor, tend to need the same postings, so they
-        stay together in groups of bounded work.
-        """
-        sized = lookup(expanded(left).select("row", *LINK), self._links.table, LINK)
-        rows = sized.groupBy("row").agg(
-            F.count("*").alias("length"),
-            F.sum(F.col("n_right") + 1.0).alias("work"),
-            F.max_by("via", "terms").alias("anchor"),
-            F.max_by("n_left", "terms").alias("peers"),
-        )
-        doublings = F.ceil(F.log2(F.col("work") / self._limits.row_terms))
-        rows = rows.withColumn("slices", F.pow(2, F.greatest(doublings, F.lit(0))).cast("int"))
+    def _packed(self, rows: DataFrame) -> DataFrame:
+        """Line the rows up by `home` and cut the line into blocks of equal work.
 
-        tiles_for_peers = F.col("peers") * F.col("work") / F.col("slices") / self._limits.tile_terms
-        groups = F.ceil(tiles_for_peers * F.when(F.col("slices") == 1, GROUPS_PER_BLOCK).otherwise(1))
-        return rows.select("row", "length", "slices", self._block_of("anchor", _bucket(groups, "row")).alias("block"))
+        Raters of one blockbuster have about the same, large work, so that comes first in the order.
+        """
+        tier = F.floor(F.col("work") * WORK_TIERS / self._limits.row_terms)
+        lined_up = running_total(rows, [tier, "home", "row"], F.ceil(F.col("work") / F.col("slices")), "filled")
+        return lined_up.withColumn("block", ((F.col("filled") - 1) / self._links.work * self._n_blocks).cast("int"))
 
     def _packable(self, right: DataFrame) -> DataFrame:
         """The right entries on links that a whole row can use, found by the shorter list of links."""

@@ -1,6 +1,6 @@
 """Ready-made queries: functions of a session and the folder that holds the input tables.
 
 Where plain SQL can state a result, a `*_SQL` constant beside the query does so in DuckDB's
-dialect, by brute force. Queries that write tables do so in scratch space; the functions in
-`jobs` and `streaming` take the paths for lasting output.
+dialect, by brute force. Queries that keep tables, reports or checkpoints take an `output` folder;
+without one they work in scratch space that goes away with the application.
 """

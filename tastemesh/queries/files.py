@@ -42,9 +42,10 @@ FROM {sql.CORATED_STATS}, (SELECT {sql.MAE} AS cosine_mae FROM {sql.PREDICTIONS[
      (SELECT {sql.MAE} AS jaccard_mae FROM {sql.PREDICTIONS["jaccard"]})"""
 
 
-def similarity_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def similarity_report_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """From train and test files to a report on cosine and Jaccard error and on the cost of similarities."""
-    return reports.similarity_report(spark, *_restored_split(spark, data_dir), f"{scratch_path(spark)}.json")
+    report_path = f"{output or scratch_path(spark)}/report.json"
+    return reports.similarity_report(spark, *_restored_split(spark, data_dir), report_path)
 
 
 KNN_REPORT_JOB_SQL = f"""{_FILE_MODEL}, errors AS {sql.sweep("cosine")}
@@ -54,9 +55,10 @@ FROM errors, (SELECT min(k) AS lowest_k, min_by(mae, k) - 0.7669 AS lowest_k_min
               FROM errors WHERE mae < 0.7669)"""
 
 
-def knn_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def knn_report_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """From train and test files to a report on the error and storage of each neighbourhood size."""
-    return reports.knn_report(spark, *_restored_split(spark, data_dir), f"{scratch_path(spark)}.json")
+    report_path = f"{output or scratch_path(spark)}/report.json"
+    return reports.knn_report(spark, *_restored_split(spark, data_dir), report_path)
 
 
 PERSONAL_RECOMMENDER_JOB_SQL = _PERSONAL_MODEL + sql.union(
@@ -67,33 +69,34 @@ PERSONAL_RECOMMENDER_JOB_SQL = _PERSONAL_MODEL + sql.union(
 )
 
 
-def personal_recommender_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def personal_recommender_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """From rating files and personal files to each owner's five best unrated movies, for two values of k."""
     paths = concurrently(
         spark,
         partial(_restored, spark, data_dir, "rating_lines"),
         partial(_restored, spark, data_dir, "personal_lines", "user_id"),
     )
-    return reports.personal_recommender(spark, *paths, scratch_path(spark))
+    return reports.personal_recommender(spark, *paths, f"{output or scratch_path(spark)}/report")
 
 
 READ_RATINGS_TSV_SQL = f"FROM {sql.RATING_LINES}"
 
 
-def read_ratings_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_ratings_tsv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every line of the rating files as a typed rating, or with the reason why it is none."""
     path = _restored(spark, data_dir, "rating_lines", "dataset", "file_name")
-    return ingest.import_rating_files(spark, path, scratch_path(spark), ["dataset string", "file_name string"])
+    labels = ["dataset string", "file_name string"]
+    return ingest.import_rating_files(spark, path, output or scratch_path(spark), labels)
 
 
 READ_OPTIONAL_RATINGS_CSV_SQL = f"SELECT * EXCLUDE (line) FROM {sql.PERSONAL_LINES}"
 
 
-def read_optional_ratings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_optional_ratings_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every line of the personal files as movie, title and optional rating, or marked as not accepted."""
     path = _restored(spark, data_dir, "personal_lines", "user_id", "file_name")
     lines = read_lines(spark, path, ["user_id bigint", "file_name string"])
-    return ingest.import_personal_files(lines, scratch_path(spark))
+    return ingest.import_personal_files(lines, output or scratch_path(spark))
 
 
 ROW_COUNT_CHECK_SQL = """
@@ -132,9 +135,9 @@ APPEND_RATINGS_SQL = sql.union(
 )
 
 
-def append_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored base ratings after the owners' own ratings have been appended."""
-    pool = scratch_path(spark)
+    pool = f"{output or scratch_path(spark)}/ratings"
     ingest.append_files(inputs.rating_lines(spark, data_dir), "base", pool)
     return ingest.append_files(inputs.personal_lines(spark, data_dir), "personal", pool).drop("file_name")
 

@@ -15,9 +15,9 @@ from tastemesh.sources.tables import read_table
 CURRENT_RATINGS_SQL = f"FROM {sql.TRAIN}"
 
 
-def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The latest valid rating of each user and movie, as stored next to a quarantine of invalid rows."""
-    return ingest.publish_current_ratings(read_table(spark, data_dir, "train_ratings"), scratch_path(spark))
+    return ingest.publish_current_ratings(read_table(spark, data_dir, "train_ratings"), output or scratch_path(spark))
 
 
 SPLIT_RATINGS_SQL = f"""
@@ -25,9 +25,9 @@ SELECT user_id, item_id, rating, {sql.FOLD} AS fold, if(fold = 0, 'test', 'train
 FROM {sql.latest(sql.WHOLE_LOG)}"""
 
 
-def split_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A repeatable 80/20 split of all ratings, which is also written as train and test files."""
-    return ingest.export_split(inputs.whole_log(spark, data_dir), scratch_path(spark))[0]
+    return ingest.export_split(inputs.whole_log(spark, data_dir), output or scratch_path(spark))[0]
 
 
 SPLIT_AUDIT_SQL = f"""{sql.MODEL}

@@ -35,18 +35,19 @@ SELECT user_id, item_id, update_id, rated_at, rating IS NULL AS removed, rating,
 FROM {sql.CHANGES} QUALIFY {sql.WINS}"""
 
 
-def stream_rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rating_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The latest state of every rating that the feed touches, withdrawals included."""
-    return RatingChanges(spark, scratch_path(spark)).catch_up(stream_table(spark, data_dir, "rating_updates"))
+    job = RatingChanges(spark, output or scratch_path(spark))
+    return job.catch_up(stream_table(spark, data_dir, "rating_updates"))
 
 
 STREAM_USER_PROFILES_SQL = f"""{sql.model(sql.MERGED)}
 SELECT user_id, n_ratings, mean_rating, round(norm, 9) AS norm FROM users"""
 
 
-def stream_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_user_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """User profiles that start from the train ratings and follow the feed."""
-    job = UserProfiles(spark, scratch_path(spark), inputs.train(spark, data_dir))
+    job = UserProfiles(spark, output or scratch_path(spark), inputs.train(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "rating_updates"))
 
 
@@ -54,9 +55,10 @@ STREAM_JACCARD_SIMILARITY_SQL = f"""{sql.MODEL}
 SELECT user_id, neighbor_id, n_corated, jaccard AS similarity FROM pairs WHERE user_id < neighbor_id"""
 
 
-def stream_jaccard_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_jaccard_similarity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Co-rated counts and Jaccard similarities, kept current as ratings arrive."""
-    return JaccardSimilarities(spark, scratch_path(spark)).catch_up(stream_table(spark, data_dir, "train_ratings"))
+    job = JaccardSimilarities(spark, output or scratch_path(spark))
+    return job.catch_up(stream_table(spark, data_dir, "train_ratings"))
 
 
 STREAM_PREDICTIONS_SQL = f"""{sql.model(test=f"(SELECT DISTINCT user_id, item_id FROM {_REQUESTS})")}
@@ -65,10 +67,11 @@ SELECT user_id, item_id, rated_at, prediction,
 FROM {_REQUESTS} JOIN {sql.PREDICTIONS["knn"]} USING (user_id, item_id)"""
 
 
-def stream_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Answers from a stored neighbour model to a stream of requests."""
-    model = build_model(inputs.train(spark, data_dir), scratch_path(spark), "serving", DEFAULT_K)
-    return Predictions(spark, scratch_path(spark), model).catch_up(stream_table(spark, data_dir, "test_ratings"))
+    folder = output or scratch_path(spark)
+    model = build_model(inputs.train(spark, data_dir), f"{folder}/model", "serving", DEFAULT_K)
+    return Predictions(spark, folder, model).catch_up(stream_table(spark, data_dir, "test_ratings"))
 
 
 STREAM_DAILY_MAE_SQL = f"""{sql.model(test=f"(SELECT DISTINCT user_id, item_id FROM {_DATED_RATINGS})")}
@@ -77,18 +80,18 @@ SELECT {_UTC_DAY} AS rated_on, count(*) AS n_ratings, count(*) FILTER (mean_rati
 FROM {_DATED_RATINGS} JOIN {sql.PREDICTIONS["knn"]} USING (user_id, item_id) GROUP BY ALL"""
 
 
-def stream_daily_mae(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_mae(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The daily error of a fixed neighbour model on incoming ratings."""
-    job = DailyErrors(spark, scratch_path(spark), inputs.model(spark, data_dir))
+    job = DailyErrors(spark, output or scratch_path(spark), inputs.model(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "rating_updates"))
 
 
 STREAM_PERSONAL_RECOMMENDATIONS_SQL = RECOMMEND_WITH_TITLES_SQL
 
 
-def stream_personal_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_personal_recommendations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each owner's top five, revised whenever more of their lines arrive."""
-    job = PersonalRecommendations(spark, scratch_path(spark), inputs.base_matrix(spark, data_dir))
+    job = PersonalRecommendations(spark, output or scratch_path(spark), inputs.base_matrix(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "personal_lines"))
 
 
@@ -99,7 +102,7 @@ FROM (SELECT {_UTC_DAY} - back::INT AS period_start, item_id, count(DISTINCT use
 JOIN movies USING (item_id) QUALIFY rank <= 5"""
 
 
-def stream_trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trending_movies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A rolling weekly chart of the most liked movies."""
-    job = TrendingMovies(spark, scratch_path(spark), inputs.movies(spark, data_dir))
+    job = TrendingMovies(spark, output or scratch_path(spark), inputs.movies(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "rating_updates"))

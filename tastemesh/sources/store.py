@@ -48,6 +48,12 @@ def next_version_path(spark: SparkSession, path: str, kind: str = FULL, label: s
     return f"{path}/{name}"
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """A label that depends on the rows but not on their order, so that the same input is recognised again."""
+    count, checksum = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38, 0)"))).first()
+    return f"{count}.{int(checksum or 0) % 2**64:x}"
+
+
 class StoredTable:
     """A table with a fixed `schema` under `path`; upserts replace all rows that share its `keys`.
 

@@ -115,6 +115,8 @@ def skewed_rows() -> dict[str, list[tuple]]:
     held_out = [(user, movie, stars()) for user in users for movie in (rng.choice([1, 2]), rng.choice(movies))]
     held_out += [(5, movie, stars()) for movie in movies[::3]]
     changes = [(user, movie, rng.choice(["rate", "remove"]), stars()) for user, movie, _ in rng.sample(ratings, 25)]
+    changes += [(user, movie, "remove", None) for user, movie, _ in ratings if 10 <= user < 14]
+    changes += [(1000, 1, "rate", 5.0), (1000, 3, "rate", 1.0)]
     offers = [(owner, movie) for owner in (5, 10, 999) for movie in movies[:90]]
     return {
         "train_ratings": [(*rating, MIDNIGHT) for rating in ratings],

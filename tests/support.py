@@ -1,6 +1,5 @@
 """Running SQL on a data folder with DuckDB, and comparing tables."""
 
-import inspect
 import math
 import sys
 from contextlib import contextmanager
@@ -11,20 +10,12 @@ import pyarrow as pa
 import pytest
 
 from tastemesh.plans.limits import PREFIX
-from tastemesh.queries import files, learning, maintenance, prediction, ratings, recommendation, similarity, streams
-from tastemesh.sources.store import StoredTable
+from tastemesh.sources.store import FULL, StoredTable
 from tastemesh.sources.tables import SCHEMAS
 
 # One step in the ninth decimal, where two engines may round a value differently.
 TOLERANCE = 1.5e-9
 
-QUERIES = [
-    function
-    for module in (files, ratings, similarity, prediction, recommendation, maintenance, streams, learning)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-]
-
 
 def sql_of(query) -> str | None:
     return getattr(sys.modules[query.__module__], f"{query.__name__.upper()}_SQL", None)
@@ -53,14 +44,14 @@ def with_limits(spark, **limits: int):
 
 
 @contextmanager
-def stopping_at(table_name: str):
-    """Make the enclosed job stop just before it writes to the stored table of this name."""
+def stopping_at(table_name: str, stopped_kind: str = FULL):
+    """Make the enclosed job stop just before this kind of write to the stored table of this name."""
     write = StoredTable._write
 
-    def write_or_stop(table, *arguments):
-        if table.path.endswith(f"/{table_name}"):
+    def write_or_stop(table, rows, kind, label):
+        if table.path.endswith(f"/{table_name}") and kind == stopped_kind:
             raise InterruptedError("stopped by the test")
-        return write(table, *arguments)
+        return write(table, rows, kind, label)
 
     with patch.object(StoredTable, "_write", write_or_stop), pytest.raises(Exception, match="stopped by the test"):
         yield

@@ -8,13 +8,11 @@ import pytest
 from tastemesh.__main__ import main
 from tastemesh.jobs import ingest, model_store, refresh, reports
 from tastemesh.operators.checks import DeliveryError
-from tastemesh.operators.features import RatingMatrix
 from tastemesh.operators.similarity import neighbor_rows
-from tastemesh.operators.updates import ratings_after
 from tastemesh.queries import files, inputs, maintenance, sql
 from tastemesh.sources import lines
 from tastemesh.sources.reports import export_recommendations
-from tastemesh.sources.store import StoredTable
+from tastemesh.sources.store import UPSERT, StoredTable
 from tastemesh.sources.tables import read_table
 from tests.support import assert_same_rows, run_sql, sql_row, stopping_at, tuples
 from tests.test_worked_example import TEST, TRAIN, close_to
@@ -126,31 +124,27 @@ def test_feeds_may_be_merged_in_any_order_and_again(spark, tables, tmp_path):
     assert_same_rows(store.quarantine.read().select("update_id").toArrow(), run_sql(invalid, tables["awkward"]))
 
 
-@pytest.fixture(scope="module")
-def old_and_new(spark, tables):
-    old = inputs.train(spark, tables["skewed"])
-    return RatingMatrix(old), RatingMatrix(ratings_after(old, read_table(spark, tables["skewed"], "rating_updates")))
-
-
-def test_refreshed_similarities_equal_a_rebuild(spark, tables, old_and_new, tmp_path):
-    store = refresh.SimilarityStore(spark, str(tmp_path)).build(old_and_new[0])
-    for _ in range(2):
-        store.refresh(*old_and_new)
+def test_similarities_refreshed_feed_by_feed_equal_a_rebuild(spark, tables, tmp_path):
+    feed = read_table(spark, tables["skewed"], "rating_updates")
+    for part in ("update_id < 10", "update_id >= 10", "update_id < 10"):
+        store = refresh.SimilarityStore(spark, str(tmp_path)).open(inputs.train(spark, tables["skewed"]))
+        store.refresh(feed.where(part))
     rebuilt = f"""{sql.model(sql.MERGED)}
         SELECT user_id, neighbor_id, cosine AS similarity FROM pairs WHERE user_id < neighbor_id AND cosine NOT NULL"""
     assert_same_rows(store.table.read().toArrow(), run_sql(rebuilt, tables["skewed"]))
 
 
-def test_a_stopped_refresh_of_recommendations_ends_like_a_rebuild(spark, tables, old_and_new, tmp_path):
+def test_a_stopped_refresh_of_recommendations_ends_like_a_rebuild(spark, tables, tmp_path):
     folder = tables["skewed"]
-    movies = inputs.movies(spark, folder)
-    store = refresh.RecommendationStore(spark, str(tmp_path)).build(old_and_new[0], movies)
-    with stopping_at("lists"):
-        store.refresh(*old_and_new, movies, "feed")
-    changes = store.refresh(*old_and_new, movies, "feed")
+    command = ("query", "refresh_recommendations", "--tables", folder, "--output", str(tmp_path))
+    with stopping_at("lists", UPSERT):
+        run_command(spark, *command)
+    run_command(spark, *command)
 
+    changes = spark.read.parquet(f"{tmp_path}/result/*")
     assert_same_rows(changes.toArrow(), run_sql(maintenance.REFRESH_RECOMMENDATIONS_SQL, folder))
+    stored = refresh.RecommendationStore(spark, str(tmp_path), inputs.movies(spark, folder))
     rebuilt = f"{sql.model(sql.MERGED)} SELECT * EXCLUDE (support) FROM {sql.top_five()}"
-    assert_same_rows(store.lists.read().toArrow(), run_sql(rebuilt, folder))
-    neighbors = neighbor_rows(store.neighbors.read().drop("mean_rating"))
+    assert_same_rows(stored.lists.read().toArrow(), run_sql(rebuilt, folder))
+    neighbors = neighbor_rows(stored.neighbors.read().drop("mean_rating"))
     assert_same_rows(neighbors.toArrow(), run_sql(f"{sql.model(sql.MERGED)} FROM {sql.neighbors()}", folder))

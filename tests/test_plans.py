@@ -62,6 +62,20 @@ def test_neighbours_are_ranked_without_shuffling_pairs(spark, tables):
     assert "Exchange" not in above_tiles
 
 
+def test_users_of_one_market_share_their_tiles(spark):
+    session = with_limits(spark, tile_terms=200_000)
+    ratings = session.range(200_000).selectExpr("id div 10 AS user_id", "pmod(hash(id), 1000) / 1000 AS draw")
+    movie = "user_id % 50 * 1000 + floor(100 * draw * draw * draw) AS item_id"
+    pairs = staging.stage(ratings.selectExpr("user_id", movie).distinct())
+
+    def shipped(cells) -> dict:
+        tile = cells.terms.tile
+        return {"tile": tile.left["row"][:1], "entries": [len(tile.right["col"])]}
+
+    tiles = co_raters(pairs, pairs).reduce(shipped, "tile bigint, entries bigint").distinct()
+    assert tiles.agg(F.sum("entries")).first()[0] < 4 * pairs.count()
+
+
 def test_no_tile_gets_a_whole_hot_user_or_movie(spark):
     session = with_limits(spark, tile_terms=2000, row_terms=500)
     ids = session.range(1, 10_001)

@@ -2,7 +2,8 @@
 
 import pytest
 
-from tests.support import QUERIES, assert_same_rows, run_sql, sql_of
+from tastemesh.queries.catalog import QUERIES
+from tests.support import assert_same_rows, run_sql, sql_of
 
 
 @pytest.fixture(scope="module")
@@ -15,7 +16,7 @@ def compute(spark, tables):
     return run
 
 
-@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("query", QUERIES.values())
 @pytest.mark.parametrize("folder", ["awkward", "empty"])
 def test_query(query, folder, outcome):
     actual, plan, expected = outcome
