@@ -55,6 +55,11 @@ class RatingMatrix:
         features = (_deviation().alias("deviation"), F.try_divide(_deviation(), "norm").alias("unit"))
         return enriched(self.ratings, self.users, "user_id", *PAIR, "rating", "n_ratings", "mean_rating", *features)
 
+    def prepared(self) -> "RatingMatrix":
+        """Derive the entries now, so that they outlast any scratch scope in which the matrix is used later."""
+        _ = self.entries
+        return self
+
     def rounded_profiles(self) -> DataFrame:
         return self.users.withColumn("norm", rounded(F.col("norm")))
 

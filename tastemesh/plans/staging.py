@@ -6,8 +6,10 @@ true size, so that only tables which really are small get broadcast.
 
 import re
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from threading import Lock
 from uuid import uuid4
 
@@ -19,6 +21,7 @@ from tastemesh.sources import filesystem
 
 _run_folders: dict[tuple[str, str], str] = {}
 _run_folders_lock = Lock()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,13 +36,28 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """An unused path in the shared folder, for data that is needed until the application ends."""
+def _run_folder(spark: SparkSession) -> str:
     with _run_folders_lock:
         run = (spark.sparkContext.applicationId, shared_folder(spark))
         if run not in _run_folders:
             _run_folders[run] = filesystem.make_temporary_folder(spark, shared_folder(spark))
-    return f"{_run_folders[run]}/{uuid4().hex}"
+        return _run_folders[run]
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder, which lasts as long as the application or the `scratch_scope`."""
+    return f"{_scope_folder.get() or _run_folder(spark)}/{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free whatever the enclosed code stages when it ends, so that long-running jobs don't pile up tables."""
+    with filesystem.temporary_folder(spark, _run_folder(spark)) as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -61,5 +79,5 @@ def stage_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, di
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent steps at the same time, so that one fills the cores that another leaves idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

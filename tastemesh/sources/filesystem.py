@@ -1,6 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -46,6 +48,18 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder in `parent` that goes away at the end of the block."""
+    path = make_temporary_folder(spark, parent)
+    filesystem, location = _open(spark, path)
+    try:
+        yield path
+    finally:
+        filesystem.delete(location, True)
+        filesystem.cancelDeleteOnExit(location)
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file under a draft name and rename it, so that nobody reads half of it."""
     hadoop = spark._jvm.org.apache.hadoop.fs

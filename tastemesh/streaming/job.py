@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tastemesh.plans.staging import stage
+from tastemesh.plans.staging import scratch_scope, stage
 from tastemesh.sources.store import StoredTable
 
 
@@ -42,7 +42,8 @@ class StreamJob(ABC):
         """Look for new input at every `interval`, such as '1 minute'; without one, stop when none is left."""
 
         def handle(batch: DataFrame, number: int) -> None:
-            self.apply(stage(batch), f"batch{number}")
+            with scratch_scope(self.spark):
+                self.apply(stage(batch), f"batch{number}")
 
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(handle)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

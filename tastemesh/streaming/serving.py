@@ -75,7 +75,7 @@ class PersonalRecommendations(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, base: RatingMatrix, k: int = DEFAULT_K):
         super().__init__(spark, folder)
-        self.base, self.k = base, k
+        self.base, self.k = base.prepared(), k
         self.listed = self.table("listed", "user_id bigint, item_id bigint, title string, rating double", ["user_id"])
         self.lists = self.table("lists", RECOMMENDATIONS, ["user_id"])
         self.quarantine = self.table("quarantine", REJECTED_LINES)

@@ -42,12 +42,13 @@ class JaccardSimilarities(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         earlier = lookup(self.rated.read(before=label), batch.select("item_id").distinct(), "item_id", "left_semi")
-        raters = batch.withColumn("is_new", F.lit(1)).unionByName(earlier.withColumn("is_new", F.lit(0)))
-        counts = co_raters(raters.where("is_new = 1"), raters, "is_new").reduce(_gains, COUNTS)
+        new = batch.withColumn("is_new", F.lit(1))
+        raters = new.unionByName(stage(earlier).withColumn("is_new", F.lit(0)))
+        counts = co_raters(new, raters, "is_new").reduce(_gains, COUNTS)
         if self.counts.exists(before=label):
-            gains = counts.groupBy(*USERS).agg(F.sum("n_corated").alias("gain"))
-            joined = gains.join(self.counts.read(before=label), USERS, "left")
-            counts = joined.withColumn("n_corated", F.col("gain") + F.coalesce("n_corated", F.lit(0)))
+            gains = stage(counts)
+            stored = self.counts.read(before=label).join(gains, USERS, "left_semi")
+            counts = stored.union(gains).groupBy(*USERS).agg(F.sum("n_corated").alias("n_corated"))
         self.counts.upsert(counts, label=label)
         self.rated.append(batch.select(*PAIR), label)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tastemesh.operators.similarity import co_raters
 from tastemesh.plans import skew, staging
 from tastemesh.queries import inputs, similarity
+from tastemesh.sources import filesystem
 from tests.support import tuples, with_limits
 
 
@@ -21,6 +22,15 @@ def test_staged_tables_lie_in_the_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in staged.inputFiles())
 
 
+def test_a_scope_frees_only_what_was_staged_inside_it(spark):
+    outside = staging.stage(spark.range(1))
+    with staging.scratch_scope(spark):
+        (inside,) = staging.concurrently(spark, lambda: staging.stage(outside))
+        assert inside.count() == 1
+    assert not filesystem.is_file(spark, inside.inputFiles()[0])
+    assert outside.count() == 1
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
