@@ -125,11 +125,12 @@ def predictions(voters: str, targets: str = "test") -> str:
     return f"""(
     SELECT t.*, mean_rating, w, support, {_PREDICTION}
     FROM {targets} t LEFT JOIN users USING (user_id) LEFT JOIN (
-        SELECT t.user_id, t.item_id, sum(similarity * deviation) / nullif(sum(abs(similarity)), 0) AS w,
+        WITH raters AS MATERIALIZED (
+            SELECT t.user_id, item_id, v.user_id AS neighbor_id, deviation
+            FROM {targets} t JOIN vectors v USING (item_id))
+        SELECT user_id, item_id, sum(similarity * deviation) / nullif(sum(abs(similarity)), 0) AS w,
                count(*) FILTER (similarity > 0) AS support
-        FROM {targets} t, vectors v, {voters} n
-        WHERE v.item_id = t.item_id AND n.user_id = t.user_id AND n.neighbor_id = v.user_id
-        GROUP BY ALL) USING (user_id, item_id))"""
+        FROM raters LEFT JOIN {voters} USING (user_id, neighbor_id) GROUP BY ALL) USING (user_id, item_id))"""
 
 
 PREDICTIONS = {
