@@ -59,7 +59,8 @@ class Product:
     def deferring(self, condition: Column | None = None) -> "Product":
         """The product in which left entries that meet `condition` (by default, terms) defer their hub.
 
-        The condition sees the entries on hubs only, so it may use a window over `row`.
+        The condition sees the entries on hubs only, with `hub` counting from the busiest, so it
+        may use a window over `row`.
         """
         limits = Limits.of(self.left.sparkSession)
         threshold = max(limits.hub_terms, limits.hub_ratio * (self._links.left_entries + self._links.right_entries))
@@ -68,9 +69,16 @@ class Product:
         busy = self._links.table.where((F.col("lane") == 0) & (F.col("terms") > threshold))
         hubs = [link.via for link in busy.orderBy(F.desc("terms"), "via").take(MAX_HUBS)]
         defers = F.col("role") == TERM if condition is None else condition
-        on_hubs = self.left.where(_is_on(hubs)).withColumn("hub", F.when(defers, _number_in(hubs)).otherwise(EXPANDED))
+        on_hubs = self.left.where(_is_on(hubs)).withColumn("hub", _number_in(hubs))
+        on_hubs = on_hubs.withColumn("hub", F.when(defers, F.col("hub")).otherwise(EXPANDED))
         return Product(self.left.where(~_is_on(hubs)).unionByName(on_hubs), self.right, hubs, self._kinship)
 
+    def marking_deferred(self) -> "Product":
+        """The same product, whose left entries tell the reducer by `is_deferred` whether they defer a hub."""
+        product = self.with_left(self.left.withColumn("is_deferred", (F.col("hub") != EXPANDED).cast("tinyint")))
+        product._shipped, product._links = self._shipped, self._links
+        return product
+
     def extended(self, left: DataFrame, right: DataFrame, slightly: bool = False) -> "Product":
         """The product with more entries. A small one that grows only `slightly` is not measured again."""
         product = Product(

@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.plans.cells import SEED, Cells
-from tastemesh.plans.product import LINK, Product
+from tastemesh.plans.product import Product
 from tastemesh.plans.skew import lookup, top_per_group
 from tastemesh.plans.staging import stage, stage_measured
+from tastemesh.plans.tiling import LINK
 
 # Gives `score` (NaN for cells that don't qualify) and any details, one value per cell.
 Scorer = Callable[[Cells], dict[str, np.ndarray]]

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemesh.operators import approximate, graph, similarity, sizing
+from tastemesh.operators import approximate, distribution, graph, similarity, sizing
 from tastemesh.operators.duplicates import near_duplicate_users
 from tastemesh.operators.features import with_sizes
 from tastemesh.operators.measures import COSINE, JACCARD, Neighborhood
@@ -106,7 +106,7 @@ FROM pairs WHERE user_id < neighbor_id AND cosine IS NOT NULL GROUP BY ALL"""
 
 def similarity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """A histogram of the cosines, with the number of shared movies behind them."""
-    return sizing.similarity_distribution(inputs.matrix(spark, data_dir).entries)
+    return distribution.similarity_distribution(inputs.matrix(spark, data_dir).entries)
 
 
 NEIGHBOR_HUBS_SQL = f"""{sql.MODEL}, nearest AS {sql.neighbors()}

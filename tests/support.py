@@ -13,7 +13,7 @@ from tastemesh.plans.limits import PREFIX
 from tastemesh.sources.store import FULL, StoredTable
 from tastemesh.sources.tables import SCHEMAS
 
-# One step in the ninth decimal, where two engines may round a value differently.
+# One step in the ninth decimal, by which the float sums of two engines may differ.
 TOLERANCE = 1.5e-9
 
 

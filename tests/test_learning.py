@@ -2,12 +2,17 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tastemesh.learning.blend import Blend
+from tastemesh.learning.clusters import taste_clusters
 from tastemesh.learning.neighbor_weights import APPEAL_SHRINKAGE, learn_weights
+from tastemesh.learning.next_movies import likely_next_movies
 from tastemesh.operators.approximate import predict_from_sampled_raters
-from tastemesh.queries import inputs, prediction, similarity, sql
+from tastemesh.operators.features import RatingMatrix
+from tastemesh.queries import inputs, learning, prediction, similarity, sql
+from tests.sample_data import HIGHEST, LOWEST
 from tests.support import assert_same_rows, run_sql, with_limits
 
 
@@ -24,6 +29,41 @@ def test_the_blend_is_least_squares_even_with_equal_inputs(spark, tmp_path):
     assert [value for (value,) in blended.collect()] == pytest.approx(expected)
 
 
+def test_the_blend_is_fitted_on_even_users_and_applied_to_odd_ones(spark, tables):
+    names = list(sql.PREDICTIONS)
+    joins = (
+        f"JOIN (SELECT user_id, item_id, prediction AS {name} FROM {rows}) USING (user_id, item_id)"
+        for name, rows in sql.PREDICTIONS.items()
+    )
+    rows = run_sql(f"{sql.MODEL} SELECT *, 1 AS one FROM test {' '.join(joins)}", tables["awkward"]).to_pandas()
+    even, odd = (rows[rows["user_id"] % 2 == remainder] for remainder in (0, 1))
+    weights = np.linalg.lstsq(even[[*names, "one"]], even["rating"])[0]
+    expected = odd[["user_id", "item_id", "rating"]].assign(prediction=np.clip(odd[[*names, "one"]] @ weights, 1, 5))
+    found = learning.blended_predictions(spark, tables["awkward"]).toArrow()
+    assert_same_rows(found, pa.Table.from_pandas(expected, preserve_index=False))
+
+
+def test_next_movies_stay_in_the_users_circle_and_end_only_with_the_candidates(spark):
+    circles = [(user, user % 2 * 10 + movie) for user in range(40) for movie in range(10) if (user // 2 + movie) % 5]
+    bulk = [(HIGHEST, movie) for movie in range(2, 20)]
+    pairs = spark.createDataFrame([*circles, *bulk, (LOWEST, -1)], "user_id bigint, item_id bigint")
+    lists = likely_next_movies(pairs, spark.range(25).toDF("item_id"), rank=2).toPandas().sort_values("rank")
+
+    movies = lists.groupby("user_id")["item_id"].agg(list).to_dict()
+    assert sorted(movies.pop(HIGHEST)) == [0, 1]
+    assert [len(set(listed)) for listed in movies.values()] == [5] * 41
+    assert all(movie // 10 == user % 2 for user in range(40) for movie in movies[user][:2])
+    assert set(zip(lists["user_id"], lists["item_id"])).isdisjoint(circles)
+    assert lists.groupby("user_id")["score"].is_monotonic_decreasing.all()
+
+
+def test_clusters_part_opposite_tastes_and_leave_out_users_without_one(spark):
+    fans = [(user, movie, 5.0 if (user + movie) % 2 else 1.0) for user in range(-3, 3) for movie in (LOWEST, 1, 2)]
+    ratings = spark.createDataFrame([*fans, (9, 1, 3.3), (9, 2, 3.3)], "user_id bigint, item_id bigint, rating double")
+    clusters = taste_clusters(RatingMatrix(ratings).entries, iterations=1).toPandas()
+    assert sorted(clusters.groupby("cluster_id")["user_id"].agg(sorted)) == [[-3, -1, 1], [-2, 0, 2]]
+
+
 def test_neighbor_weights_solve_each_users_ridge_regression(spark, tables):
     folder, k, ridge, prior = tables["skewed"], 4, 2.0, 0.5
     session = with_limits(spark, tile_terms=1500, row_terms=300)
