@@ -158,6 +158,7 @@ def _last_places(
 
 def _vote_counter(neighborhoods: Mapping[str, Neighborhood], newcomers: bool, has_last_places: bool):
     """The reducer that adds up, for each probe, the votes and weights of the neighbours it reaches."""
+    largest_k = max(neighborhood.k or 0 for neighborhood in neighborhoods.values())
 
     def count_votes(cells: Cells) -> dict:
         probes = cells.probes
@@ -169,7 +170,7 @@ def _vote_counter(neighborhoods: Mapping[str, Neighborhood], newcomers: bool, ha
 
         @cache
         def voter_ranks(ranking: Neighborhood) -> np.ndarray:
-            order, places = cells.ranked(similarity(ranking))
+            order, places = cells.best(similarity(ranking), largest_k)
             ranks = np.full(len(cells.row), np.inf)
             ranks[order] = places
             return ranks[probes.cell]

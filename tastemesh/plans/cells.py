@@ -22,6 +22,7 @@ EXPANDED = -1
 
 # A batch of this many pairs stays within the processor's cache.
 BATCH_TERMS = 100_000
+RANK_CHUNK = 8
 
 
 def _values(column: pa.ChunkedArray) -> np.ndarray:
@@ -42,6 +43,13 @@ def _stable_order(keys: np.ndarray) -> np.ndarray:
     return np.sort(keys << bits | np.arange(len(keys))) & (2**bits - 1)
 
 
+def _ranked(rows: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order by row and falling score, and the rank within its row of each place in it."""
+    levels = np.unique(-scores, return_inverse=True)[1]
+    sizes = np.bincount(rows)
+    return _stable_order(rows * len(rows) + levels), _ranges(np.ones_like(sizes), sizes)
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """True where a run of equal values begins."""
     starts = np.ones(len(values), bool)
@@ -158,10 +166,19 @@ class Cells:
         """For each cell, a left value that all entries of its row share."""
         return self._tile.left[name][self._tile.row_starts[self._row_codes]]
 
-    def ranked(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The cells whose score is not NaN, by row, falling score and col, and their ranks from 1."""
-        scored = np.flatnonzero(~np.isnan(scores))
-        rows = self._row_codes[scored] - self._row_codes[0]
-        levels = np.unique(-scores[scored], return_inverse=True)[1]
+    def best(self, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's `k` cells with the highest score, NaN aside and ties by col, and their ranks from 1."""
+        rows = self._row_codes - self._row_codes[0]
         sizes = np.bincount(rows)
-        return scored[_stable_order(rows * len(scored) + levels)], _ranges(np.ones_like(sizes), sizes)
+        bars = np.full(len(sizes), -np.inf)
+        if len(rows) > 2 * RANK_CHUNK * k * len(sizes):
+            # The k-th best of a row's chunk maxima is a bar that its best k cells all reach.
+            is_start = run_starts(rows)
+            is_start[::RANK_CHUNK] = True
+            starts = np.flatnonzero(is_start)
+            maxima = np.fmax(np.fmax.reduceat(scores, starts), -np.inf)
+            order, ranks = _ranked(rows[starts], maxima)
+            bars[rows[starts[order[ranks == k]]]] = maxima[order[ranks == k]]
+        contenders = np.flatnonzero(scores >= np.repeat(bars, sizes))
+        order, ranks = _ranked(rows[contenders], scores[contenders])
+        return contenders[order[ranks <= k]], ranks[ranks <= k]

@@ -93,9 +93,8 @@ def _rank_tiles(product: Product, scorer: Scorer, k: int, details: Sequence[str]
 
     def best_of_rows(cells: Cells) -> dict:
         columns = scorer(cells) | {"col": cells.col}
-        order, ranks = cells.ranked(columns["score"])
-        best = order[ranks <= k]
-        starts = np.flatnonzero(ranks[ranks <= k] == 1)
+        best, ranks = cells.best(columns["score"], k)
+        starts = np.flatnonzero(ranks == 1)
         offsets = np.append(starts, len(best))
         lists = {name: pa.ListArray.from_arrays(offsets, columns[name][best]) for name in values}
         return {"row": cells.row[best[starts]], **lists}

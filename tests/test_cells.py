@@ -27,8 +27,8 @@ def tile_of(left: dict, right: dict) -> Tile:
 
 
 @settings(deadline=None, database=None)
-@given(SPARSE, SPARSE, st.sampled_from([1, 10, 1000]))
-def test_sums_and_ranks_match_nested_loops(left, right, batch_terms):
+@given(SPARSE, SPARSE, st.sampled_from([1, 10, 1000]), st.sampled_from([1, 2, 9]))
+def test_sums_and_ranks_match_nested_loops(left, right, batch_terms, k):
     sums = defaultdict(float)
     for (row, via), x in left.items():
         for (other, col), y in right.items():
@@ -39,12 +39,24 @@ def test_sums_and_ranks_match_nested_loops(left, right, batch_terms):
         expected.append((row, col, -score, 1 + sum(earlier[0] == row for earlier in expected)))
 
     found = []
-    with patch.object(cells, "BATCH_TERMS", batch_terms):
+    with patch.object(cells, "BATCH_TERMS", batch_terms, k):
         for batch in tile_of(left, right).batches():
             scores = batch.terms.sum(batch.terms.left("x") * batch.terms.right("y"))
-            order, ranks = batch.ranked(np.where(batch.row == batch.col, np.nan, scores))
+            order, ranks = batch.best(np.where(batch.row == batch.col, np.nan, scores), k)
             found += zip(batch.row[order], batch.col[order], scores[order], ranks)
-    assert found == expected
+    assert found == [place for place in expected if place[-1] <= k]
+
+
+@settings(deadline=None, database=None)
+@given(st.integers(0, 1000), st.integers(1, 6), st.sampled_from([0.0, 0.5, 0.99]))
+def test_the_best_cells_of_long_rows_match_a_full_sort(seed, k, unscored_share):
+    postings = {(via, col): 1.0 for via, length in enumerate((700, 3, 101)) for col in range(length)}
+    (batch,) = tile_of({(row, row): 1.0 for row in range(3)}, postings).batches()
+    rng = np.random.default_rng(seed)
+    scores = np.where(rng.random(len(postings)) < unscored_share, np.nan, rng.integers(-40, 40, len(postings)))
+    scored = sorted(np.flatnonzero(~np.isnan(scores)), key=lambda cell: -scores[cell])
+    expected = [[cell for cell in scored if batch.row[cell] == row][:k] for row in range(3)]
+    assert batch.best(scores, k)[0].tolist() == sum(expected, [])
 
 
 @settings(deadline=None, database=None)
