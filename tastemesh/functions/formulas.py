@@ -22,6 +22,9 @@ COUNT_BANDS = (0, 1, 5, 20, 100)
 # Scores are compared at nine decimals, so that the order of a sum cannot decide a ranking.
 PRECISION = 1e9
 
+# Values closer than this differ only by the order in which their sums were taken.
+FLOAT_NOISE = 1e-12
+
 
 def is_rating(value: Column) -> Column:
     """Whether a value lies on the scale; false for null, NaN and infinity."""

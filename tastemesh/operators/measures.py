@@ -7,16 +7,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemesh.functions.formulas import jaccard_of, rounded, rounded_array
+from tastemesh.functions.formulas import FLOAT_NOISE, jaccard_of, rounded, rounded_array
 from tastemesh.functions.shapes import as_rows, record
 from tastemesh.plans.cells import Cells, Pairs
 from tastemesh.plans.ranking import Queues
 
 DEFAULT_K = 30
 
-# Unit values closer than this differ by float noise only and share a place in a queue.
-UNIT_NOISE = 1e-12
-
 
 def signed_queues(hub_entries: DataFrame, value: Column) -> DataFrame:
     """Three queues per hub, for readers that multiply `value` by a negative, zero or positive number."""
@@ -57,10 +54,10 @@ class Cosine(Measure):
         readers = deferred.withColumns({"lane": signed_lane(unit), "all_hubs": all_hubs})
 
         def ceiling(key: Column) -> Column:
-            best = key + UNIT_NOISE
+            best = key + FLOAT_NOISE
             return rounded(best * F.when(best > 0, F.col("all_hubs")).otherwise(F.abs(unit)))
 
-        return Queues(signed_queues(hub_entries, F.rint(unit / UNIT_NOISE) * UNIT_NOISE), readers, ceiling)
+        return Queues(signed_queues(hub_entries, F.rint(unit / FLOAT_NOISE) * FLOAT_NOISE), readers, ceiling)
 
 
 class Jaccard(Measure):

@@ -112,13 +112,17 @@ def weighted_deviations(
         ballots = as_raters(voters, "deviation").withColumn("lane", F.lit(VOTERS_LANE))
         right = right.unionByName(ballots, allowMissingColumns=True)
     left = as_rows_of_users(askers, *columns).unionByName(probes, allowMissingColumns=True)
+    product = Product(left, right)
+    ks = [neighborhood.k for neighborhood in neighborhoods.values()]
+    if all(ks):
+        product = product.without_surplus_copies(columns, max(ks) + 1)
     # A vote needs both a term and a probe, so a user may defer either kind, but not both.
     one_kind = F.col("role") == F.min("role").over(Window.partitionBy("row"))
-    product = Product(left, right).deferring(one_kind)
+    product = product.deferring(one_kind)
 
     partial_rows = product.partial_rows()
     last_places = None
-    if partial_rows is not None and any(neighborhood.k for neighborhood in neighborhoods.values()):
+    if partial_rows is not None and any(ks):
         last_places = _last_places(stage(partial_rows), askers, raters, neighborhoods, newcomers)
 
     sums = [f"{name}_{part}" for name in neighborhoods for part in ("votes", "weight")]

@@ -72,7 +72,8 @@ def neighbor_lists(
     measure = neighborhood.measure
     usable = F.col(measure.column).isNotNull()
     others = entries if among is None else among
-    product = co_raters(entries.where(usable), others.where(usable), measure.column).deferring()
+    product = co_raters(entries.where(usable), others.where(usable), measure.column)
+    product = product.without_surplus_copies([measure.column], neighborhood.k + 1).deferring()
 
     queues = None
     if len(product.hubs) >= neighborhood.min_overlap:

@@ -17,10 +17,11 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemesh.functions.formulas import FLOAT_NOISE
 from tastemesh.plans.cells import EXPANDED, TERM, Cells
 from tastemesh.plans.limits import Limits
-from tastemesh.plans.skew import lookup
-from tastemesh.plans.staging import stage
+from tastemesh.plans.skew import enriched, lookup, top_per_group
+from tastemesh.plans.staging import stage, stage_measured
 from tastemesh.plans.tiling import LINK, Links, Reduction, Tiling, deferred, expanded
 
 # Only the busiest links are treated as hubs; all others are multiplied out in tiles.
@@ -56,18 +57,32 @@ class Product:
     def with_left(self, left: DataFrame) -> "Product":
         return Product(left, self.right, self.hubs, self._kinship)
 
+    def without_surplus_copies(self, values: Sequence[str], keep: int) -> "Product":
+        """The product with only the `keep` smallest of any cols that agree in all links and `values`.
+
+        Such copies tie in every row, so the others cannot enter a list of fewer than `keep`
+        places. They are looked for only if several hubs suggest that there are very many.
+        """
+        if len(self._busiest_links) < 2:
+            return self
+        entry = [*LINK, *(F.rint(F.col(name) / FLOAT_NOISE) for name in values)]
+        halves = (F.bit_xor(F.xxhash64(F.lit(seed), *entry)) for seed in range(2))
+        cols = stage(self.right.groupBy("col").agg(F.struct(*halves).alias("content")))
+        kept = top_per_group(cols, ["content"], ["col"], keep)
+        surplus, found = stage_measured(cols.select("col").join(kept, "col", "left_anti"))
+        if not found["count"]:
+            return self
+        return Product(self.left, enriched(self.right, surplus, "col", "*", how="left_anti"), self.hubs, self._kinship)
+
     def deferring(self, condition: Column | None = None) -> "Product":
         """The product in which left entries that meet `condition` (by default, terms) defer their hub.
 
         The condition sees the entries on hubs only, with `hub` counting from the busiest, so it
         may use a window over `row`.
         """
-        limits = Limits.of(self.left.sparkSession)
-        threshold = max(limits.hub_terms, limits.hub_ratio * (self._links.left_entries + self._links.right_entries))
-        if self._links.busiest <= threshold:
+        hubs = self._busiest_links
+        if not hubs:
             return self
-        busy = self._links.table.where((F.col("lane") == 0) & (F.col("terms") > threshold))
-        hubs = [link.via for link in busy.orderBy(F.desc("terms"), "via").take(MAX_HUBS)]
         defers = F.col("role") == TERM if condition is None else condition
         on_hubs = self.left.where(_is_on(hubs)).withColumn("hub", _number_in(hubs))
         on_hubs = on_hubs.withColumn("hub", F.when(defers, F.col("hub")).otherwise(EXPANDED))
@@ -126,6 +141,16 @@ class Product:
         left = self.left if per_row is None else lookup(self.left, per_row, "row", "left")
         return self._tiling.reduce(left, self._shipped, Reduction(reducer, schema), merge)
 
+    @cached_property
+    def _busiest_links(self) -> list[int]:
+        """The `via` of each link that counts as a hub, busiest first."""
+        links, limits = self._links, Limits.of(self.left.sparkSession)
+        threshold = max(limits.hub_terms, limits.hub_ratio * (links.left_entries + links.right_entries))
+        if links.busiest <= threshold:
+            return []
+        busy = links.table.where((F.col("lane") == 0) & (F.col("terms") > threshold))
+        return [link.via for link in busy.orderBy(F.desc("terms"), "via").take(MAX_HUBS)]
+
     @cached_property
     def _shipped(self) -> DataFrame:
         """The right entries; those that tiles will get are accompanied by what the hubs hold for their `col`."""

@@ -112,7 +112,10 @@ def skewed_rows() -> dict[str, list[tuple]]:
         own = rng.sample(movies[2:], rng.choice([0, 0, 1, 1, 2, 6]))
         hits = [movie for movie, share in ((1, 0.55), (2, 0.3)) if rng.random() < share]
         ratings += [(user, movie, stars()) for movie in hits + own + ([] if hits else rng.sample(movies[2:], 2))]
+    copies = range(500, 560)
+    ratings += [(user, movie, 1.0 + movie % 5) for user in copies for movie in (1, 2, 7, 9)]
     held_out = [(user, movie, stars()) for user in users for movie in (rng.choice([1, 2]), rng.choice(movies))]
+    held_out += [(user, rng.choice([7, 8]), stars()) for user in copies]
     held_out += [(5, movie, stars()) for movie in movies[::3]]
     changes = [(user, movie, rng.choice(["rate", "remove"]), stars()) for user, movie, _ in rng.sample(ratings, 25)]
     changes += [(user, movie, "remove", None) for user, movie, _ in ratings if 10 <= user < 14]

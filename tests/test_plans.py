@@ -86,6 +86,14 @@ def test_users_of_one_market_share_their_tiles(spark):
     assert tiles.agg(F.sum("entries")).first()[0] < 4 * pairs.count()
 
 
+def test_a_crowd_of_copied_profiles_is_not_paired_up(spark):
+    session = with_limits(spark, hub_terms=100_000)
+    pairs = staging.stage(session.range(2000 * 15).selectExpr("id div 15 AS user_id", "id % 15 AS item_id"))
+    product = co_raters(pairs, pairs).without_surplus_copies([], keep=4).deferring()
+    assert product.hubs == []
+    assert tuples(product.right.select("col").distinct()) == [(0,), (1,), (2,), (3,)]
+
+
 def test_no_tile_gets_a_whole_hot_user_or_movie(spark):
     session = with_limits(spark, tile_terms=2000, row_terms=500)
     ids = session.range(1, 10_001)

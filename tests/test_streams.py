@@ -6,11 +6,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tastemesh.queries import inputs, sql, streams
+from tastemesh.sources.lines import stream_lines
 from tastemesh.sources.tables import stream_table
 from tastemesh.streaming.ratings import RatingChanges, RatingFiles, UserProfiles
 from tastemesh.streaming.serving import DailyErrors, PersonalRecommendations, Predictions, TrendingMovies
 from tastemesh.streaming.similarity import JaccardSimilarities
-from tests.support import assert_same_rows, run_sql, sql_row
+from tests.support import assert_same_rows, run_sql, sql_row, tuples
 
 # For each job: the table it reads, what else it needs, and its final result.
 JOBS = {
@@ -69,3 +70,20 @@ def test_final_result(job_type, outcome, tables):
     if job_type in REJECTED:
         expected = sql_row(f"SELECT count(*) AS n FROM {REJECTED[job_type]}", tables["awkward"])
         assert job.quarantine.read().count() == expected["n"]
+
+
+def test_a_running_job_picks_up_text_files_as_they_land(spark, tmp_path):
+    landing = tmp_path / "landing"
+    (landing / "dataset=train").mkdir(parents=True)
+    job = RatingFiles(spark, str(tmp_path / "job"))
+    running = job.start(stream_lines(spark, str(landing), ["dataset string"]), interval="200 milliseconds")
+    try:
+        # The broken line is made up for this test.
+        for name, text in (("a.tsv", "1\t2\t4\nbroken\n"), ("b.tsv", "1\t2\t3\n5\t2\t1\n")):
+            (tmp_path / name).write_text(text)
+            (landing / "dataset=train" / name).hardlink_to(tmp_path / name)
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert tuples(job.result()) == [("train", 1, 2, 4.0, 2), ("train", 5, 2, 1.0, 1)]
+    assert tuples(job.quarantine.read()) == [("a.tsv", "broken", "too_few_fields")]
