@@ -237,7 +237,8 @@ class Tiling:
 
         spread = {"hub": F.lit(EXPANDED), "copies": F.lit(1), "block": self._block_of("via")}
         probes = left.where(is_probe).withColumns(spread)
-        terms = folded.select(*LINK, "row", "copies", "left.*").join(probes["row", "block"].distinct(), "row", "left")
-        terms = terms.withColumn("block", F.coalesce("block", self._block_of("row")))
+        unprobed = folded.select("row").join(probes.select("row").distinct(), "row", "left_anti")
+        blocks = probes.select("row", "block").union(unprobed.withColumn("block", self._block_of("row"))).distinct()
+        terms = lookup(blocks, folded.select(*LINK, "row", "copies", "left.*"), "row")
         right = right.unionByName(folded.select(*LINK, "col", "right.*"))
         return self._reduce_whole(terms.unionByName(probes), right, reduction)
