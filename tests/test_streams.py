@@ -7,11 +7,12 @@ from pyspark.errors import StreamingQueryException
 
 from tastemesh.queries import inputs, sql, streams
 from tastemesh.sources.lines import stream_lines
+from tastemesh.sources.store import APPEND, UPSERT
 from tastemesh.sources.tables import stream_table
 from tastemesh.streaming.ratings import RatingChanges, RatingFiles, UserProfiles
 from tastemesh.streaming.serving import DailyErrors, PersonalRecommendations, Predictions, TrendingMovies
 from tastemesh.streaming.similarity import JaccardSimilarities
-from tests.support import assert_same_rows, run_sql, sql_row, tuples
+from tests.support import assert_same_rows, run_sql, sql_row, stopping_at, tuples
 
 # For each job: the table it reads, what else it needs, and its final result.
 JOBS = {
@@ -72,6 +73,18 @@ def test_final_result(job_type, outcome, tables):
         assert job.quarantine.read().count() == expected["n"]
 
 
+@pytest.mark.parametrize(
+    ("job_type", "last_write"), [(JaccardSimilarities, ("rated", APPEND)), (UserProfiles, ("profiles", UPSERT))]
+)
+def test_a_stop_between_the_writes_of_one_batch(spark, tables, tmp_path, job_type, last_write):
+    name, loaders, statement = JOBS[job_type]
+    folder = tables["small"]
+    job = job_type(spark, str(tmp_path), *(load(spark, folder) for load in loaders))
+    with stopping_at(*last_write):
+        job.catch_up(stream_table(spark, folder, name))
+    assert_same_rows(job.catch_up(stream_table(spark, folder, name)).toArrow(), run_sql(statement, folder))
+
+
 def test_a_running_job_picks_up_text_files_as_they_land(spark, tmp_path):
     landing = tmp_path / "landing"
     (landing / "dataset=train").mkdir(parents=True)
