@@ -1,10 +1,9 @@
 """The graph that neighbour lists span: hubs, communities and influence; and the dense core of the ratings."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial, reduce
-from itertools import count, cycle
+from itertools import cycle
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +12,7 @@ from tastemesh.functions.shapes import as_rows, record, total
 from tastemesh.operators.features import rating_counts
 from tastemesh.operators.ratings import PAIR
 from tastemesh.operators.similarity import neighbor_rows
-from tastemesh.plans.limits import Limits
+from tastemesh.plans.components import connected_components
 from tastemesh.plans.skew import lookup, lookup_each
 from tastemesh.plans.staging import stage, stage_measured
 
@@ -68,51 +67,6 @@ def communities(users: DataFrame, lists: DataFrame, min_similarity: float = 0.3)
     return lookup(members, named, "component").drop("component")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Each linked `node` with its `component`, which is one of the nodes in it.
-
-    In each pass every node moves to whichever of itself and its neighbours has the lowest hash,
-    and nodes that meet are merged. Even long chains shrink by a constant factor per pass. Only a
-    remainder of checked size is finished in one task.
-    """
-    limit, merges = Limits.of(links.sparkSession).task_edges, []
-    for attempt in count():
-        links, size = stage_measured(links)
-        if size["count"] <= limit:
-            break
-        ends = links.select(as_rows(record(node=F.col(x), other=F.col(y)) for x in "ab" for y in "ab"))
-        lowest = F.min_by("other", F.xxhash64("other", F.lit(attempt))).alias("target")
-        targets = stage(ends.groupBy("node").agg(lowest))
-        merges.append(targets)
-        for end in "ab":
-            links = lookup(links.withColumnRenamed(end, "node"), targets, "node")
-            links = links.drop("node").withColumnRenamed("target", end)
-        links = links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-    components = links.coalesce(1).mapInArrow(_finish_components, "node bigint, component bigint")
-    for targets in reversed(merges):
-        merged = lookup(targets, components.withColumnRenamed("node", "target"), "target", "left")
-        components = stage(merged.select("node", F.coalesce("component", "target").alias("component")))
-    return components
-
-
-def _finish_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find over the few links that are left."""
-    parents: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parents[root(a)] = root(b)
-    if parents:
-        yield pa.record_batch({"node": list(parents), "component": [root(node) for node in parents]})
-
-
 def influence(users: DataFrame, lists: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank over the neighbour lists, with positive similarities as weights.
 

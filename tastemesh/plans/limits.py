@@ -17,8 +17,7 @@ class Limits:
     hub_ratio: how many times a hub's multiplications must also outnumber the input rows.
     hot_rows: rows of one join key above which the key is salted.
     small_bytes: input size up to which a join needs no search for hot keys.
-    broadcast_bytes: size of the files behind a lookup table up to which it is broadcast.
-    task_edges: links up to which a contracted graph is finished in one task.
+    broadcast_bytes: measured size of a table's rows, uncompressed, up to which it is broadcast.
     """
 
     tile_terms: int = 8_000_000
@@ -28,7 +27,6 @@ class Limits:
     hot_rows: int = 500_000
     small_bytes: int = 64 * 2**20
     broadcast_bytes: int = 8 * 2**20
-    task_edges: int = 200_000
 
     @classmethod
     def of(cls, spark: SparkSession) -> "Limits":

@@ -8,21 +8,29 @@ from pyspark.sql import functions as F
 
 from tastemesh.plans.limits import Limits
 from tastemesh.plans.staging import stage, stage_measured
+from tastemesh.sources import filesystem
 
 # The table of hot keys is broadcast, so its length is bounded; lesser keys join unsalted.
 MAX_HOT_KEYS = 100_000
 MAX_SALTS = 100_000
 SAMPLES_PER_HOT_KEY = 100
+MAX_SMALL_FILES = 256
+HASHED_ROW_BYTES = 48
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
+def _is_small(rows: DataFrame) -> bool:
+    """Whether `rows` come from a few small files, so that reading or joining them needs no care."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    if not 0 < len(files) <= MAX_SMALL_FILES:
+        return False
+    return sum(filesystem.file_size(spark, uri) for uri in files) <= Limits.of(spark).small_bytes
 
 
-def _is_broadcastable(table: DataFrame) -> bool:
-    """Whether the files behind a table, which filters or aggregates them, are small enough to broadcast it."""
-    return _input_bytes(table) <= Limits.of(table.sparkSession).broadcast_bytes
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Stage a table and measure its rows, uncompressed; only within `broadcast_bytes` is it marked for broadcast."""
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + HASHED_ROW_BYTES
+    staged, size = stage_measured(table, compact=True, bytes=F.sum(row_bytes))
+    return F.broadcast(staged) if (size["bytes"] or 0) <= Limits.of(table.sparkSession).broadcast_bytes else staged
 
 
 def salt_table(loads: DataFrame, keys: Sequence[str], tasks: Column) -> DataFrame | None:
@@ -35,9 +43,9 @@ def salt_table(loads: DataFrame, keys: Sequence[str], tasks: Column) -> DataFram
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The salt table for joining `rows` on `keys`, estimated from a sample."""
-    limits = Limits.of(rows.sparkSession)
-    if _input_bytes(rows) <= limits.small_bytes:
+    if _is_small(rows):
         return None
+    limits = Limits.of(rows.sparkSession)
     fraction = min(1.0, SAMPLES_PER_HOT_KEY / limits.hot_rows)
     sampled = rows.select(*keys).sample(fraction, seed=1).groupBy(*keys).count()
     return salt_table(sampled, keys, F.col("count") / (fraction * limits.hot_rows))
@@ -64,33 +72,28 @@ def salted_join(
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join possibly skewed `rows` to a `table` with few rows per key.
 
-    A table of checked size is broadcast. Otherwise large `rows` are read once more to find and
-    salt their hot keys, so they should be cheap or staged.
+    Large `rows` are read once more to find and salt their hot keys, so they should be cheap or
+    staged. Whether the table is broadcast is left to Spark.
     """
-    return _lookup(rows, table, [keys] if isinstance(keys, str) else list(keys), how, keys_from=rows)
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    return salted_join(rows, table, keys, hot_keys(rows, keys), how)
 
 
 def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
     """A `lookup` in several tables, each under the name of its key."""
     joined = rows
     for key, table in tables.items():
-        joined = _lookup(joined, table, [key], how, keys_from=rows)
+        joined = salted_join(joined, table, [key], hot_keys(rows, [key]), how)
     return joined
 
 
-def _lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str, keys_from: DataFrame) -> DataFrame:
-    if _is_broadcastable(table):
-        return rows.join(F.broadcast(table), keys, how)
-    return salted_join(rows, table, keys, hot_keys(keys_from, keys), how)
-
-
 def enriched(rows: DataFrame, table: DataFrame, key: str, *columns: Column | str, how: str = "inner") -> DataFrame:
     """The `columns` of staged `rows` joined to a staged `table`, in a form that is cheap to read repeatedly.
 
-    A table of checked size is broadcast at each reading; beyond that size the join is staged.
+    Small inputs are joined anew at each reading; larger ones once, into a staged table.
     """
     joined = lookup(rows, table, key, how).select(*columns)
-    return joined if _is_broadcastable(table) else stage(joined)
+    return joined if _is_small(rows) and _is_small(table) else stage(joined)
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:

@@ -5,7 +5,6 @@ true size, so that only tables which really are small get broadcast.
 """
 
 import re
-import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -19,21 +18,22 @@ from pyspark.sql import functions as F
 
 from tastemesh.sources import filesystem
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _run_folders: dict[tuple[str, str], str] = {}
 _run_folders_lock = Lock()
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    """The folder named by `spark.checkpoint.dir`. A local session that names none uses its warehouse."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
     if not re.fullmatch(r"local(\[.*])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tastemesh-"))
-    return context.getCheckpointDir()
+    return spark.conf.get("spark.sql.warehouse.dir")
 
 
 def _run_folder(spark: SparkSession) -> str:
@@ -60,19 +60,37 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(token)
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and return them as a table without lineage."""
+@contextmanager
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
+def stage(rows: DataFrame, compact: bool = False) -> DataFrame:
+    """Compute `rows` now and return them as a table without lineage.
+
+    `compact` saves disk in jobs that move whole texts: the table is compressed harder, and the
+    shuffle files behind it go at once instead of at some later garbage collection.
+    """
     spark = rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
+    if compact:
+        with _shuffles_freed(spark):
+            rows.write.parquet(path, compression="zstd")
+    else:
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def stage_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+def stage_measured(rows: DataFrame, compact: bool = False, **aggregates: Column) -> tuple[DataFrame, dict]:
     """Stage `rows`, and get their `count` and the given aggregates from the same pass."""
     observation = Observation()
     named = [column.alias(name) for name, column in aggregates.items()]
-    staged = stage(rows.observe(observation, F.count("*").alias("count"), *named))
+    staged = stage(rows.observe(observation, F.count("*").alias("count"), *named), compact)
     return staged, observation.get
 
 

@@ -3,13 +3,16 @@
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import lru_cache
+from urllib.parse import unquote
 from uuid import uuid4
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
-def _open(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def _open(spark: SparkSession | SparkContext, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -28,6 +31,17 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(location)
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes of a file that `DataFrame.inputFiles` names. They are remembered, so use them for planning only."""
+    return _file_size(spark.sparkContext, unquote(uri))
+
+
+@lru_cache(maxsize=10_000)
+def _file_size(context: SparkContext, path: str) -> int:
+    filesystem, location = _open(context, path)
+    return filesystem.getFileStatus(location).getLen()
+
+
 def any_match(spark: SparkSession, pattern: str) -> bool:
     filesystem, location = _open(spark, pattern)
     return len(filesystem.globStatus(location) or []) > 0
@@ -39,6 +53,17 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in filesystem.globStatus(pattern) or [])
 
 
+def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the non-empty files that Spark has just written to a folder the suffix of their real format."""
+    filesystem, location = _open(spark, folder)
+    files = filesystem.listStatusIterator(location)
+    while files.hasNext():
+        file = files.next()
+        if (path := file.getPath().toString()).endswith(old) and file.getLen():
+            if not filesystem.rename(file.getPath(), _open(spark, path.removesuffix(old) + new)[1]):
+                raise OSError(f"{path} could not be renamed.")
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a new folder in `parent` that goes away when the application ends."""
     path = f"{parent.rstrip('/')}/tastemesh-{uuid4().hex}"
