@@ -1,8 +1,11 @@
 import os
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from pathlib import Path
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from tastemesh.session import build_session
 from tests import sample_data
@@ -24,9 +27,36 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def plan_recording():
+    """Let `recorded_plans` see each DataFrame that is written or collected, in the batches of streams too."""
+    from tests.support import RECORDED_PLANS, plan_of
+
+    def recording(action):
+        def record_and_act(frame):
+            if (plans := RECORDED_PLANS.get()) is not None:
+                plans.append(plan_of(frame))
+            return action(frame)
+
+        return record_and_act
+
+    def in_this_context(writer, process, register=DataStreamWriter.foreachBatch):
+        context = copy_context()
+        return register(writer, lambda *batch: context.run(process, *batch))
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "write", property(recording(DataFrame.write.fget)))
+        for name in ("collect", "count", "toArrow"):
+            patch.setattr(DataFrame, name, recording(getattr(DataFrame, name)))
+        patch.setattr(DataStreamWriter, "foreachBatch", in_this_context)
+        yield
+
+
 @pytest.fixture(scope="session")
 def tables(tmp_path_factory) -> dict[str, str]:
     """Data folders by name: two of the supplied ones, and three that the tests build."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.")
     supplied = Path(os.environ["TEST_DATA_DIR"])
     folders = {"small": str(supplied / "sf0.001"), "medium": str(supplied / "sf0.01")}
     built = {

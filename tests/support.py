@@ -3,6 +3,7 @@
 import math
 import sys
 from contextlib import contextmanager
+from contextvars import ContextVar
 from unittest.mock import patch
 
 import duckdb
@@ -15,6 +16,7 @@ from tastemesh.sources.tables import SCHEMAS
 
 # One step in the ninth decimal, by which the float sums of two engines may differ.
 TOLERANCE = 1.5e-9
+RECORDED_PLANS: ContextVar[list[str] | None] = ContextVar("recorded_plans", default=None)
 
 
 def sql_of(query) -> str | None:
@@ -57,6 +59,20 @@ def stopping_at(table_name: str, stopped_kind: str = FULL):
         yield
 
 
+def plan_of(frame) -> str:
+    return frame._jdf.queryExecution().sparkPlan().toString()
+
+
+@contextmanager
+def recorded_plans():
+    """The physical plans of everything that the enclosed code stages, stores or collects."""
+    token = RECORDED_PLANS.set(plans := [])
+    try:
+        yield plans
+    finally:
+        RECORDED_PLANS.reset(token)
+
+
 def tuples(frame) -> list[tuple]:
     return sorted(map(tuple, frame.collect()), key=lambda row: [(value is not None, value) for value in row])
 

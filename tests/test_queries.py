@@ -1,17 +1,24 @@
 """Every query against the SQL that states its result, on awkward input and on none at all."""
 
+import re
+
 import pytest
 
+from tastemesh.plans.staging import stage
 from tastemesh.queries.catalog import QUERIES
-from tests.support import assert_same_rows, run_sql, sql_of
+from tests.support import assert_same_rows, recorded_plans, run_sql, sql_of
+
+
+def unscalable_operators(plans: list[str]) -> list[str]:
+    return re.findall("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", "".join(plans))
 
 
 @pytest.fixture(scope="module")
 def compute(spark, tables):
     def run(query, folder):
-        frame = query(spark, tables[folder])
-        plan = frame._jdf.queryExecution().executedPlan().toString()
-        return frame.toArrow(), plan, sql_of(query) and run_sql(sql_of(query), tables[folder])
+        with recorded_plans() as plans:
+            rows = query(spark, tables[folder]).toArrow()
+        return rows, plans, sql_of(query) and run_sql(sql_of(query), tables[folder])
 
     return run
 
@@ -19,10 +26,15 @@ def compute(spark, tables):
 @pytest.mark.parametrize("query", QUERIES.values())
 @pytest.mark.parametrize("folder", ["awkward", "empty"])
 def test_query(query, folder, outcome):
-    actual, plan, expected = outcome
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in plan
+    actual, plans, expected = outcome
+    assert not unscalable_operators(plans)
     if folder == "awkward":
         assert actual.num_rows > 0
     if sql_of(query):
         assert_same_rows(actual, expected)
+
+
+def test_a_cross_join_cannot_hide_behind_a_staged_table(spark):
+    with recorded_plans() as plans:
+        stage(spark.range(2).crossJoin(spark.range(2).toDF("other"))).toArrow()
+    assert unscalable_operators(plans)
