@@ -11,12 +11,14 @@ import numpy as np
 from tastemesh.llm.batches import bounds_of, owners, ranges
 
 BLOCK_DOCS = 16
+# A block's maximum is charged to all its documents, which is only close if many of them are in the list.
+LONG_LIST_SHARE = 0.25
 
 
 class Shard:
     """Posting lists, one after the other and each sorted by document, with the `impact` of every posting.
 
-    A list with a posting per block of documents or more is *long* and gets a maximum per block.
+    A *long* list, which holds a large share of the documents, gets a maximum per block of them.
     In a shorter list each posting is a block of its own, whose maximum is its impact.
     Each contribution is rounded to a whole number, so scores do not depend on the order of adding.
     """
@@ -27,7 +29,7 @@ class Shard:
         self.n_scored = 0
 
         n_blocks = n_docs // BLOCK_DOCS + 1
-        self._is_long = list_lengths >= n_blocks
+        self._is_long = list_lengths >= LONG_LIST_SHARE * n_docs
         self._long_number = np.cumsum(self._is_long) - 1
         postings = ranges(self._starts[:-1][self._is_long], list_lengths[self._is_long])
         lists = owners(bounds_of(list_lengths[self._is_long])).astype(np.int64)
