@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from tastemesh.llm.batches import as_strings
 from tastemesh.llm.columns import WORD, document_key, fingerprint, lines_of, packed, unpacked, without_lines
 from tastemesh.llm.edit_distance import within_edits
+from tastemesh.llm.joins import join_side
 from tastemesh.llm.tiles import BLOCK_TEXTS, group_members, map_tiles, route_of
 from tastemesh.plans.components import connected_components
-from tastemesh.plans.skew import broadcast_if_small, lookup
 from tastemesh.plans.staging import stage
 
 
@@ -49,15 +49,15 @@ def dedup_lines(
     `n_removed_lines`, which replaces an input column of that name.
     """
     lines = _lines(docs)
-    classes = broadcast_if_small(line_classes(lines, max_edits, min_fuzzy_chars, block_texts))
+    classes = join_side(line_classes(lines, max_edits, min_fuzzy_chars, block_texts))
     classed = lines.withColumn("node", fingerprint("text")).drop("text").join(classes, "node", "left")
     line_class = F.coalesce("component", "node").alias("class")
     places = stage(classed.select(line_class, "doc_id", "document", "line_no"), compact=True)
 
     place = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "document", "line_no")
     firsts = places.groupBy("class").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    repeats = lookup(places, firsts, "class").where("document != first.document OR line_no != first.line_no")
-    removed = broadcast_if_small(repeats.groupBy("document").agg(F.collect_set("line_no").alias("removed")))
+    repeats = places.join(join_side(firsts), "class").where("document != first.document OR line_no != first.line_no")
+    removed = join_side(repeats.groupBy("document").agg(F.collect_set("line_no").alias("removed")))
 
     rows = packed(docs, document_key().alias("document")).join(removed, "document", "left")
     n_removed = F.coalesce(F.array_size("removed"), F.lit(0)).cast("bigint")

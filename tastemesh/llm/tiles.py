@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tastemesh.llm.batches import run_bounds, slices, whole_groups
 from tastemesh.llm.columns import fingerprint
+from tastemesh.llm.joins import join_side
 from tastemesh.plans.skew import broadcast_if_small
 from tastemesh.plans.staging import stage
 
@@ -33,10 +34,10 @@ def route_of(text: Column | str) -> Column:
 
 def group_members(indexed: DataFrame, probing: DataFrame) -> DataFrame:
     """Each `route` that shares a `key` with another, and its `groups`. Texts must probe their own indexed keys."""
-    leaders = indexed.groupBy("key").agg(F.min("route").alias("group"))
+    leaders = join_side(indexed.groupBy("key").agg(F.min("route").alias("group")))
     followers = probing.join(leaders, "key").where("route != group")
     members = followers.select("group", F.explode(F.array("route", "group")).alias("route")).distinct()
-    return stage(members.groupBy("route").agg(F.collect_list("group").alias("groups")), compact=True)
+    return join_side(members.groupBy("route").agg(F.collect_list("group").alias("groups")))
 
 
 def map_tiles(
