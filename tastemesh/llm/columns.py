@@ -23,9 +23,9 @@ def fingerprint(text: Column | str) -> Column:
     return F.unhex(F.substring(F.sha2(text, 256), 1, 2 * FINGERPRINT_BYTES))
 
 
-def document_key() -> Column:
+def document_key(text_fingerprint: str | None = None) -> Column:
     """Identifies a row by its `text` and `doc_id`, so that joins stay right when ids are null or repeated."""
-    return F.concat(fingerprint(or_empty("text")), F.concat_ws("", "doc_id").cast("binary"))
+    return F.concat(text_fingerprint or fingerprint(or_empty("text")), F.concat_ws("", "doc_id").cast("binary"))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -21,7 +21,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tastemesh.llm import batches, dom
 from tastemesh.llm.columns import or_empty
 from tastemesh.llm.dom import Block, Region
-from tastemesh.plans.skew import broadcast_if_small, lookup
+from tastemesh.llm.joins import join_side
+from tastemesh.plans.skew import broadcast_if_small
 from tastemesh.plans.staging import stage
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
@@ -57,9 +58,9 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.5, use_marks:
     # Pages with the same nodes share one list of importances, and a site has few such layouts.
     laid_out = parsed.withColumn("layout", F.col("regions.node"))
     layouts = laid_out.select("layout").distinct().select(F.xxhash64("layout").alias("layout_id"), "layout")
-    places = stage(layouts.select("layout_id", F.explode(F.array_distinct("layout")).alias("node")), compact=True)
+    places = layouts.select("layout_id", F.explode(F.array_distinct("layout")).alias("node"))
     nodes = F.collect_list(F.struct("node", "n_styles", "presentation", "content")).alias("nodes")
-    rated = broadcast_if_small(lookup(places, style_tree(parsed), "node").groupBy("layout_id").agg(nodes))
+    rated = broadcast_if_small(places.join(join_side(style_tree(parsed)), "node").groupBy("layout_id").agg(nodes))
 
     joined = laid_out.withColumn("layout_id", F.xxhash64("layout")).join(rated, "layout_id")
     prune = partial(_prune_pages, min_importance=min_importance)

@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.llm import batches
-from tastemesh.llm.columns import fingerprint, id_and_text, or_empty, packed
+from tastemesh.llm.columns import document_key, fingerprint, id_and_text, packed
+from tastemesh.llm.joins import join_side
 from tastemesh.llm.signature_tree import similar_pairs
 from tastemesh.llm.tiles import BLOCK_TEXTS, group_members, lowest_linked, map_tiles, route_of
 from tastemesh.plans.components import connected_components
-from tastemesh.plans.skew import broadcast_if_small, lookup, top_per_group
-from tastemesh.plans.staging import stage
+from tastemesh.plans.skew import top_per_group
+from tastemesh.plans.staging import stage, stage_measured
 
 # So many of the most repeated shingles are broadcast, at 16 bytes each, and come last in the order.
 MAX_COMMON_SHINGLES = 250_000
@@ -45,7 +46,7 @@ def jaccard_components(
     rows included). Other columns are ignored.
     """
     sets, classes = _classes(docs, width, percent, block_texts)
-    return lookup(sets.select("doc_id", "node", "n_shingles"), classes, "node", "left").select(
+    return sets.join(classes, "node", "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),
@@ -60,12 +61,19 @@ def drop_near_duplicates(
 
     The smallest id stays; null ids come last, and of equal ids one stays. Rows without words all stay.
     """
-    _, classes = _classes(docs, width, percent, block_texts)
-    rows = packed(docs, F.col("doc_id"), fingerprint(or_empty("text")).alias("node"))
-    rows = rows.join(broadcast_if_small(classes.drop("n_links")), "node", "left")
-    firsts = rows.where("component IS NOT NULL AND doc_id <=> component_id")
-    chosen = top_per_group(firsts, ["component"], ["node"], 1)
-    return rows.where("component IS NULL").select("row.*").union(chosen.select("row.*"))
+    sets, classes = _classes(docs, width, percent, block_texts)
+    members = sets.join(classes, "node").groupBy("component", "doc_id", document_key("node").alias("document"))
+    members = stage(members.agg(F.count("*").alias("n_rows")), compact=True)
+    firsts = top_per_group(members, ["component"], [F.asc_nulls_last("doc_id"), "document"], 1)
+    firsts, found = stage_measured(firsts, repeated=F.count_if(F.col("n_rows") > 1))
+
+    rows = packed(docs, document_key().alias("document"))
+    unwanted = members.join(firsts.where("n_rows = 1"), "document", "left_anti").select("document")
+    kept = rows.join(join_side(unwanted), "document", "left_anti")
+    if found["repeated"]:
+        # No key tells the rows of a repeated first document apart, so all of them left and one comes back.
+        kept = kept.union(rows.join(firsts.where("n_rows > 1"), "document", "left_semi").dropDuplicates(["document"]))
+    return kept.select("row.*")
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -114,7 +122,7 @@ def _classes(docs: DataFrame, width: int, percent: int, block_texts: int) -> tup
     placed = linked.join(connected_components(links.where("a != b")), "node", "left")
     placed = stage(placed.withColumn("component", F.coalesce("component", "node")))
     names = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return sets, lookup(placed, names, "component").drop("first_id")
+    return sets, placed.join(join_side(names), "component").drop("first_id")
 
 
 def _common_shingles(texts: DataFrame, width: int) -> Broadcast:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.llm.columns import WORD, fingerprint, let, lines_of, or_empty, packed, unpacked, without_lines, words_of
+from tastemesh.llm.joins import join_side
 from tastemesh.plans.skew import broadcast_if_small
 from tastemesh.plans.staging import stage
 
@@ -127,12 +128,12 @@ def _boilerplate(docs: DataFrame, rules: QualityRules) -> DataFrame:
     n_documents = F.count_distinct(F.xxhash64("document"))
     hosts = lines.groupBy("host").agg(n_documents.alias("n_in_host"))
     counts = lines.groupBy("host", "line").agg(n_documents.alias("n")).where(F.col("n") > rules.max_line_documents)
-    frequent = counts.join(hosts, "host").where(F.col("n") > rules.max_line_share * F.col("n_in_host"))
+    frequent = counts.join(join_side(hosts), "host").where(F.col("n") > rules.max_line_share * F.col("n_in_host"))
 
     hits = lines.join(broadcast_if_small(frequent.select("host", "line")), ["host", "line"])
     found = hits.groupBy("host", "document").agg(F.collect_set(F.struct("line_no", "n_words")).alias("lines"))
     removed = (F.col("lines.line_no").alias("removed"), _total(F.col("lines.n_words")).alias("n_removed_words"))
-    return broadcast_if_small(found.select("host", "document", *removed))
+    return join_side(found.select("host", "document", *removed))
 
 
 def _total(numbers: Column) -> Column:

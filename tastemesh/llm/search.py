@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from tastemesh.functions.shapes import total
 from tastemesh.llm import batches
 from tastemesh.llm.columns import id_and_text, or_empty
+from tastemesh.llm.joins import join_side
 from tastemesh.llm.wand import Shard
-from tastemesh.plans.skew import lookup, top_per_group
+from tastemesh.plans.skew import top_per_group
 from tastemesh.plans.staging import stage, stage_measured
 
 # Postings are the numbers of documents within the shard, and term frequencies, in list order.
@@ -77,7 +78,8 @@ class InvertedIndex:
         parsed = texts.mapInArrow(_query_terms, "query_id bigint, terms array<string>")
         numbered = parsed.withColumn("query", F.monotonically_increasing_id())
         parsed, size = stage_measured(numbered, compact=True, terms=total(F.size("terms")))
-        uses = lookup(parsed.select("query", "query_id", F.explode("terms").alias("term")), self.term_weights(), "term")
+        uses = parsed.select("query", "query_id", F.explode("terms").alias("term"))
+        uses = uses.join(join_side(self.term_weights()), "term")
         weighted = uses.groupBy("query", "query_id").agg(F.collect_list(F.struct("term", "weight")).alias("asked"))
 
         n_blocks = max(1, ceil(size["terms"] / block_terms))

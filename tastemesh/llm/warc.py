@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tastemesh.llm import batches, warc_format
 from tastemesh.llm.columns import or_empty, packed, unpacked
+from tastemesh.llm.joins import join_side
 from tastemesh.plans.skew import broadcast_if_small
 from tastemesh.sources import filesystem
 
@@ -96,7 +97,7 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     # Other records point at themselves, which keeps them from piling up under one null key.
     rows = packed(records, F.coalesce("refers_to_record", "record_id").alias("target"))
     return unpacked(
-        rows.join(originals, "target", "left"),
+        rows.join(join_side(originals), "target", "left"),
         **{name: F.when(is_revisit, F.col("original")[name]).otherwise(F.col("row")[name]) for name in columns},
         refers_to=F.when(is_revisit, F.col("original.page_id")),
     )
