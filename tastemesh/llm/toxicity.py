@@ -3,7 +3,8 @@
 A document is toxic if any of its sentences is, so its score is the noisy-or of theirs. Fitting
 that to the labels of whole documents teaches a logistic model which sentences are to blame. Its
 features are byte n-grams of words, which carry over to inflected forms, and its weights are
-never negative: harmless words around an insult cannot dilute it.
+never negative: harmless words around an insult cannot dilute it. A sentence without any telling
+n-gram has no chance at all, so mere length never makes a document toxic.
 """
 
 from collections.abc import Iterator
@@ -25,10 +26,12 @@ from tastemesh.plans.staging import stage, stage_measured
 SENTENCE_END = r"""[.!?…。！？]["')\]”»]*\s*$|\n"""
 # At most eight bytes, so that an n-gram is its own 64-bit key.
 GRAM_BYTES = range(4, 9)
-MIN_CONTEXTS = 3
-MIN_LIFT = 4
-STEPS, LEARNING_RATE = 300, 0.1
-L1_PENALTY, L2_PENALTY = 0.2, 0.2
+# A feature must be so many times as frequent in toxic documents, with this log-likelihood ratio against chance.
+MIN_LIFT, MIN_SURPRISE = 4, 9
+STEPS, LEARNING_RATE = 300, 0.3
+PENALTY = 5.0
+# The logit of a sentence without evidence. It is fixed, so that the penalty means the same on any sample.
+BIAS = -3.0
 THRESHOLD = 0.5
 
 
@@ -54,18 +57,18 @@ class Sentences(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted `grams` with their `weights`, and the `bias`: the logit of a sentence without any of them."""
+    """The sorted `grams` with their `weights`, and the `leak`: the hazard that no sentence explains."""
 
     grams: np.ndarray
     weights: np.ndarray
-    bias: float
+    leak: float
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: `doc_id`, `score` from 0 to 1, `predicted` (1 from 0.5) and the `offending` sentences.
 
         These have a `start` and `end` in characters and a `score`. They are those that reach 0.5 on
-        their own or, in a predicted document without any, the highest. A null or empty text scores
-        0; ids, repeated rows and other columns play no part.
+        their own or, in a predicted document without any, the highest. A null or empty text gets
+        the lowest score, that of the leak; ids, repeated rows and other columns play no part.
         """
         schema = "doc_id bigint, score double, offending array<struct<start: bigint, end: bigint, score: double>>"
         scored = id_and_text(docs).mapInArrow(self._score_batches, schema)
@@ -77,9 +80,9 @@ class ToxicityModel:
             starts, bounds, terms, sentence_of_term = Sentences.of(batch["text"])
             owners, features = _features_of(terms.distinct, self.grams)
             term_weights = np.bincount(owners, self.weights[features], len(terms.distinct))
-            hazards = np.logaddexp(0, self.bias + np.bincount(sentence_of_term, term_weights[terms.codes], len(starts)))
+            hazards = _hazards(np.bincount(sentence_of_term, term_weights[terms.codes], len(starts)))
             text = batches.owners(bounds)
-            scores, highest = _chance(np.bincount(text, hazards, len(batch))), np.zeros(len(batch))
+            scores, highest = _chance(self.leak + np.bincount(text, hazards, len(batch))), np.zeros(len(batch))
             np.maximum.at(highest, text, hazards)
             stands_out = (_chance(hazards) >= THRESHOLD) | (hazards == highest[text])
             blamed = np.flatnonzero(stands_out & (scores[text] >= THRESHOLD))
@@ -103,26 +106,36 @@ def fit_toxicity(
     with several is toxic if any says so. Without toxic examples every text scores near 0.
     """
     sample, class_weights = _training_sample(id_and_text(docs), labels, max_rows_per_class)
-    grams = _telling_grams(sample, max_features)
-    schema = "toxic boolean, n_sentences bigint, sentences array<int>, features array<int>"
-    bags = sample.mapInArrow(partial(_bags, grams=grams), schema).toArrow()
-    weights, bias = _maximise_likelihood(bags, class_weights, len(grams))
-    return ToxicityModel(grams[weights > 0], weights[weights > 0], bias)
+    grams, lifts = _telling_grams(sample, max_features)
+    schema = "order bigint, toxic boolean, sentences array<int>, features array<int>"
+    bags = sample.withColumn("order", F.xxhash64("text", "toxic")).mapInArrow(partial(_bags, grams=grams), schema)
+    # In a fixed order the sums come out the same to the last bit, however the sample was partitioned.
+    weights, leak = _maximise_likelihood(bags.toArrow().sort_by("order"), class_weights, lifts)
+    return ToxicityModel(grams[weights > 0], weights[weights > 0], leak)
+
+
+def _hazards(evidence: np.ndarray) -> np.ndarray:
+    """The hazard of a logistic model with this sum of weights, less the hazard that it has without any."""
+    return np.logaddexp(0, BIAS + evidence) - np.logaddexp(0, BIAS)
 
 
 def _chance(hazards: np.ndarray) -> np.ndarray:
     """The probability `p` of a hazard `-log(1 - p)`. Under noisy-or, hazards add up."""
-    return -np.expm1(-hazards.astype(float))
+    return -np.expm1(-hazards)
 
 
 def _grams_of(terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The byte n-grams of the terms, each between two spaces, and before them the number of their term."""
+    """The byte n-grams of the terms, each between two spaces, and before them the number of their term.
+
+    No n-gram stops just short of the last space. So a stem that goes on differs from the bare word.
+    """
     space, nothing = (pa.scalar(text, terms.type) for text in (" ", ""))
     data, bounds = batches.raw_bytes(pc.binary_join_element_wise(space, terms, space, nothing))
     owners = batches.owners(bounds)
     windows = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
     masks = np.array([256**size - 1 for size in GRAM_BYTES], np.uint64)
-    places, sizes = np.nonzero((bounds[owners + 1] - np.arange(len(data)))[:, None] >= np.array(GRAM_BYTES))
+    room, lengths = (bounds[owners + 1] - np.arange(len(data)))[:, None], np.array(GRAM_BYTES)
+    places, sizes = np.nonzero((room == lengths) | (room > lengths + 1))
     return owners[places], (windows[places] & masks[sizes]).view(np.int64)
 
 
@@ -147,8 +160,8 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> tuple
     return stage(sample.select("text", "toxic").distinct(), compact=True), weights / weights.min()
 
 
-def _telling_grams(sample: DataFrame, limit: int) -> np.ndarray:
-    """The n-grams that toxic documents overuse most significantly.
+def _telling_grams(sample: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams that toxic documents overuse most significantly, sorted, and by what factor they do.
 
     A word counts once per distinct word before it, so copies and shared passages add no evidence.
     """
@@ -179,13 +192,15 @@ def _telling_grams(sample: DataFrame, limit: int) -> np.ndarray:
     def surprise(count: Column, share: float) -> Column:
         return F.coalesce(count * F.log(count / ((toxic + clean) * share)), F.lit(0))
 
-    overused = grams.where((toxic >= MIN_CONTEXTS) & (toxic / toxic_share >= MIN_LIFT * clean / (1 - toxic_share)))
-    best = overused.orderBy(F.desc(surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share)), "gram")
-    return np.sort(best.limit(limit).select("gram").toArrow()["gram"].to_numpy())
+    lift = toxic / toxic_share / ((clean + 0.5) / (1 - toxic_share))
+    rated = grams.withColumns({"lift": lift, "test": surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share)})
+    overused = rated.where((F.col("lift") >= MIN_LIFT) & (F.col("test") >= MIN_SURPRISE))
+    best = overused.orderBy(F.desc("test"), "gram").limit(limit).toArrow().sort_by("gram")
+    return best["gram"].to_numpy(), best["lift"].to_numpy()
 
 
 def _bags(rows: Iterator[pa.RecordBatch], grams: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Per document: its number of sentences, and the features that occur with the number of their sentence."""
+    """Per document: the features that occur, each with the number of their sentence."""
     for batch in batches.slices(rows):
         _, bounds, terms, sentence_of_term = Sentences.of(batch["text"])
         owners, features = _features_of(terms.distinct, grams)
@@ -194,38 +209,44 @@ def _bags(rows: Iterator[pa.RecordBatch], grams: np.ndarray) -> Iterator[pa.Reco
         numbers = (sentence_of_term - bounds[batches.owners(terms.bounds)]).astype(np.int32)
         yield pa.record_batch(
             {
+                "order": batch["order"],
                 "toxic": batch["toxic"],
-                "n_sentences": np.diff(bounds),
                 "sentences": batches.lists(np.repeat(numbers, np.diff(term_bounds)), term_bounds[terms.bounds]),
                 "features": batches.lists(found.flatten(), term_bounds[terms.bounds]),
             }
         )
 
 
-def _maximise_likelihood(bags: pa.Table, class_weights: np.ndarray, n_features: int) -> tuple[np.ndarray, float]:
-    """Projected Adam on the penalised noisy-or likelihood. Sentences without features are only counted."""
-    toxic, n_sentences = bags["toxic"].to_numpy(), bags["n_sentences"].to_numpy()
-    features, numbers = (pc.list_flatten(bags[name]).to_numpy() for name in ("features", "sentences"))
-    bag_of_use = batches.owners(batches.bounds_of(pc.list_value_length(bags["features"]).to_numpy()))
-    sentence_bounds = batches.run_bounds(batches.bounds_of(n_sentences)[bag_of_use] + numbers)
+def _maximise_likelihood(bags: pa.Table, class_weights: np.ndarray, lifts: np.ndarray) -> tuple[np.ndarray, float]:
+    """The weights and the leak, by projected Adam on the noisy-or likelihood.
+
+    The n-grams of a word rise and fall together, so each takes only its share of a step. A penalty
+    draws it towards that share of its log lift. Drawn towards 0, an insult would be forgotten
+    whenever others happened to explain its documents.
+    """
+    toxic, n_features = bags["toxic"].to_numpy(), len(lifts)
+    features, numbers = (pc.list_flatten(bags[name]).to_numpy().astype(np.intp) for name in ("features", "sentences"))
+    bag_of_use = pc.list_parent_indices(bags["features"]).to_numpy()
+    sentence_bounds = batches.run_bounds(bag_of_use << 32 | numbers)
     sentence, bag = batches.owners(sentence_bounds).astype(np.intp), bag_of_use[sentence_bounds[:-1]]
-    features, n_plain = features.astype(np.intp), n_sentences - np.bincount(bag, minlength=len(bags))
+    company = np.bincount(features, np.diff(sentence_bounds)[sentence], n_features)
+    shares = np.append((np.bincount(features, minlength=n_features) + 1) / (company + 1), 1)
+    prior = shares[:-1] * np.log(lifts)
 
-    def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
-        hazards = np.logaddexp(0, bias + np.bincount(sentence, weights[features], len(bag)))
-        plain_hazard = np.logaddexp(0, bias)
-        totals = np.bincount(bag, hazards, len(bags)) + n_plain * plain_hazard
+    def gradient(weights: np.ndarray, log_leak: float) -> np.ndarray:
+        evidence = np.bincount(sentence, weights[features], len(bag))
+        totals = np.exp(log_leak) + np.bincount(bag, _hazards(evidence), len(bags))
         by_bag = np.where(toxic, -class_weights[1] * np.exp(-totals) / _chance(totals), class_weights[0])
-        by_sentence = by_bag[bag] * _chance(hazards)
-        by_weight = np.bincount(features, by_sentence[sentence], n_features) + L1_PENALTY + L2_PENALTY * weights
-        # The last term stands for one more clean document, and decides when there are no examples.
-        return np.append(by_weight, by_sentence.sum() + (by_bag @ n_plain + 1) * _chance(plain_hazard))
+        by_sentence = by_bag[bag] / (1 + np.exp(-BIAS - evidence))
+        by_weight = np.bincount(features, by_sentence[sentence], n_features) + PENALTY * (weights - prior)
+        # The leak also answers to one imagined clean document, which decides when there are no examples.
+        return np.append(by_weight, (by_bag.sum() + 1) * np.exp(log_leak))
 
-    values, lowest = np.append(np.zeros(n_features), -8.0), np.append(np.zeros(n_features), -16.0)
-    mean = square = np.zeros(n_features + 1)
+    values, lowest = np.append(prior, BIAS), np.append(np.zeros(n_features), 4 * BIAS)
+    mean = square = np.zeros(len(values))
     for step in range(1, STEPS + 1):
         slope = gradient(values[:-1], values[-1])
         mean, square = 0.8 * mean + 0.2 * slope, 0.9 * square + 0.1 * slope**2
         direction = mean / (1 - 0.8**step) / (np.sqrt(square / (1 - 0.9**step)) + 1e-12)
-        values = np.maximum(values - LEARNING_RATE * min(1, 2 - 2 * step / STEPS) * direction, lowest)
-    return values[:-1], float(values[-1])
+        values = np.maximum(values - LEARNING_RATE * min(1, 2 - 2 * step / STEPS) * shares * direction, lowest)
+    return values[:-1], float(np.exp(values[-1]))

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from tastemesh.llm.toxicity import ToxicityModel, fit_toxicity
+from tastemesh.llm.toxicity import BIAS, ToxicityModel, fit_toxicity
 from tests.llm.support import awkward_rows, frame, ordered, prose
 from tests.support import tuples
 
@@ -45,16 +45,18 @@ def test_an_insult_is_found_at_the_end_of_a_long_text(spark, model):
 
 
 def test_sentences_combine_by_noisy_or(spark):
-    # Every sentence is toxic with probability 1/5, and with the word "no" with probability 1/2.
-    model = ToxicityModel(np.array([int.from_bytes(b" no ", "little")]), np.log([4.0]), np.log(1 / 4))
-    row = model.score(frame(spark, [(1, "Oh. Ah, NO!\nnot now")])).first()
-    assert row.score == pytest.approx(1 - 0.8 * 0.5 * 0.8)
-    assert [tuple(span) for span in row.offending] == [(4, 12, pytest.approx(0.5))]
+    # "no" makes a sentence toxic with probability 1/3 and "ha" with 3/5; the leak has 1/10.
+    grams = np.array([int.from_bytes(word, "little") for word in (b" ha ", b" no ")])
+    weights = np.log((1 + np.exp(BIAS)) / np.array([2 / 5, 2 / 3]) - 1) - BIAS
+    row = ToxicityModel(grams, weights, -np.log(0.9)).score(frame(spark, [(1, "Oh. Ah, HA!\nno way")])).first()
+    assert row.score == pytest.approx(1 - 0.9 * 2 / 5 * 2 / 3)
+    assert [tuple(span) for span in row.offending] == [(4, 12, pytest.approx(3 / 5))]
 
 
 def test_awkward_rows(spark, model):
-    scored = tuples(model.score(frame(spark, awkward_rows())).selectExpr("doc_id", "predicted", "score = 0"))
-    assert scored == ordered((doc_id, 0, not text) for doc_id, text in awkward_rows())
+    scored = model.score(frame(spark, awkward_rows()))
+    assert tuples(scored.select("doc_id", "predicted")) == ordered((doc_id, 0) for doc_id, _ in awkward_rows())
+    assert tuples(scored.where("doc_id IN (9001, 9002)").select("score")) == [(-np.expm1(-model.leak),)] * 2
 
 
 def test_without_examples_nothing_is_toxic(spark):
