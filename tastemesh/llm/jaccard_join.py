@@ -29,6 +29,8 @@ from tastemesh.plans.staging import stage, stage_measured
 
 # So many of the most repeated shingles are broadcast, at 16 bytes each, and come last in the order.
 MAX_COMMON_SHINGLES = 250_000
+PREFIXES = """doc_id bigint, node binary, route bigint,
+    n_shingles bigint, n_indexed int, needed int, prefix array<bigint>"""
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -106,13 +108,14 @@ def _classes(docs: DataFrame, width: int, percent: int, block_texts: int) -> tup
     texts = id_and_text(docs)
     prefixes = partial(_prefixes, width=width, percent=percent, common=_common_shingles(texts, width))
     named = texts.select("doc_id", fingerprint("text").alias("node"), route_of("text"), "text")
-    schema = "doc_id bigint, node binary, route bigint, n_shingles bigint, n_indexed int, prefix array<bigint>"
-    sets = stage(named.mapInArrow(prefixes, schema), compact=True)
+    sets = stage(named.mapInArrow(prefixes, PREFIXES), compact=True)
 
     members = group_members(
         indexed=sets.select("route", F.explode(F.slice("prefix", 1, F.col("n_indexed"))).alias("key")),
         probing=sets.select("route", F.explode("prefix").alias("key")),
     )
+    needs = sets.groupBy("route").agg(F.min("needed").alias("needed"))
+    members = members.join(needs, "route").where("n_keys >= needed")
     join = partial(_join_tiles, width=width, percent=percent)
     links = stage(map_tiles(texts, members, join, "a binary, b binary, partners bigint", block_texts), compact=True)
 
@@ -143,20 +146,30 @@ def _common_shingles(texts: DataFrame, width: int) -> Broadcast:
 
 
 def _prefixes(rows: Iterator[pa.RecordBatch], width: int, percent: int, common: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Each text's rarest shingles. A similar text that is no larger has one of them among its first `n_indexed`."""
+    """Each text's rarest shingles. A similar text that is no larger has some of them among its first `n_indexed`.
+
+    The prefixes are a little longer than one common shingle would take. With each further place one
+    more is `needed`, which rules out texts that share only a phrase or a short passage with others.
+    """
+
+    def surplus(sizes: np.ndarray) -> np.ndarray:
+        return sizes * percent * (100 - percent) // 30_000
+
     shingles, counts = common.value
     for batch in batches.slices(rows):
         sets = shingle_sets(batch["text"], width)
         sizes = np.array([len(values) for values in sets])
-        n_probing = np.minimum(sizes * (100 - percent) // 100 + 1, sizes)
-        n_indexed = np.minimum(sizes * (100 - percent) // (100 + percent) + 1, sizes)
+        n_probing = np.minimum(sizes * (100 - percent) // 100 + 1 + surplus(sizes), sizes)
+        n_indexed = np.minimum(sizes * (100 - percent) // (100 + percent) + 1 + surplus(sizes), sizes)
+        needed = 1 + surplus(sizes * percent // 100)
         prefixes = []
         for values, length in zip(sets, n_probing):
             places = np.searchsorted(shingles, values)
             prefixes.append(values[np.argsort(counts[places] * (shingles[places] == values), kind="stable")[:length]])
         prefix = batches.lists(np.concatenate(prefixes), batches.bounds_of(n_probing))
         kept = {name: batch[name] for name in ("doc_id", "node", "route")}
-        yield pa.record_batch(kept | {"n_shingles": sizes, "n_indexed": n_indexed.astype(np.int32), "prefix": prefix})
+        lengths = {"n_shingles": sizes, "n_indexed": n_indexed.astype(np.int32), "needed": needed.astype(np.int32)}
+        yield pa.record_batch(kept | lengths | {"prefix": prefix})
 
 
 def _join_tiles(batch: pa.RecordBatch, tile_rows: list[slice], width: int, percent: int) -> pa.RecordBatch:

@@ -33,11 +33,14 @@ def route_of(text: Column | str) -> Column:
 
 
 def group_members(indexed: DataFrame, probing: DataFrame) -> DataFrame:
-    """Each `route` that shares a `key` with another, and its `groups`. Texts must probe their own indexed keys."""
+    """Each `route` that shares a `key` with another, its `groups`, and its number of such keys as `n_keys`.
+
+    Texts must probe their own indexed keys too.
+    """
     leaders = join_side(indexed.groupBy("key").agg(F.min("route").alias("group")))
     followers = probing.join(leaders, "key").where("route != group")
-    members = followers.select("group", F.explode(F.array("route", "group")).alias("route")).distinct()
-    return join_side(members.groupBy("route").agg(F.collect_list("group").alias("groups")))
+    members = followers.select("key", "group", F.explode(F.array("route", "group")).alias("route")).distinct()
+    return members.groupBy("route").agg(F.collect_set("group").alias("groups"), F.count("*").alias("n_keys"))
 
 
 def map_tiles(
@@ -52,7 +55,7 @@ def map_tiles(
     A row is a distinct `text` with its fingerprint as `node`, its number of `copies`, the tile's
     `group`, all `groups` of the text, its `block`, and whether the tile is `across` two blocks.
     """
-    routed = texts.select("text", route_of("text")).join(members, "route")
+    routed = texts.select("text", route_of("text")).join(join_side(members.select("route", "groups")), "route")
     distinct = routed.groupBy(fingerprint("text").alias("node"), "text", "groups").agg(F.count("*").alias("copies"))
     room = F.greatest(F.octet_length("text") / BYTES_PER_TEXT, F.lit(1)).cast("bigint")
     seats = stage(distinct.withColumn("room", room), compact=True).withColumn("group", F.explode("groups"))
