@@ -18,6 +18,7 @@ class Limits:
     hot_rows: rows of one join key above which the key is salted.
     small_bytes: input size up to which a join needs no search for hot keys.
     broadcast_bytes: measured size of a table's rows, uncompressed, up to which it is broadcast.
+    part_rows: rows in one part of a stored table, the unit in which it is read for a few keys.
     """
 
     tile_terms: int = 8_000_000
@@ -27,6 +28,7 @@ class Limits:
     hot_rows: int = 500_000
     small_bytes: int = 64 * 2**20
     broadcast_bytes: int = 8 * 2**20
+    part_rows: int = 1_000_000
 
     @classmethod
     def of(cls, spark: SparkSession) -> "Limits":

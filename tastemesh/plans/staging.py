@@ -94,6 +94,15 @@ def stage_measured(rows: DataFrame, compact: bool = False, **aggregates: Column)
     return staged, observation.get
 
 
+def stage_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what `compute` returns, and free all that it staged on the way."""
+    path = scratch_path(spark)
+    with scratch_scope(spark):
+        rows = compute()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent steps at the same time, so that one fills the cores that another leaves idle."""
     with ThreadPoolExecutor(len(steps)) as pool:

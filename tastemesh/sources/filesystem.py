@@ -42,6 +42,19 @@ def _file_size(context: SparkContext, path: str) -> int:
     return filesystem.getFileStatus(location).getLen()
 
 
+def folder_size(spark: SparkSession, path: str) -> int:
+    filesystem, location = _open(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not taken yet."""
+    filesystem, location = _open(spark, path)
+    target = _open(spark, new_path)[1]
+    if filesystem.exists(target) or not filesystem.rename(location, target):
+        raise OSError(f"{path} could not be renamed to {new_path}.")
+
+
 def any_match(spark: SparkSession, pattern: str) -> bool:
     filesystem, location = _open(spark, pattern)
     return len(filesystem.globStatus(location) or []) > 0
@@ -60,8 +73,7 @@ def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> Non
     while files.hasNext():
         file = files.next()
         if (path := file.getPath().toString()).endswith(old) and file.getLen():
-            if not filesystem.rename(file.getPath(), _open(spark, path.removesuffix(old) + new)[1]):
-                raise OSError(f"{path} could not be renamed.")
+            rename(spark, path, path.removesuffix(old) + new)
 
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:

@@ -1,29 +1,47 @@
 """JSON output: one small report file, or a folder with one document per user."""
 
 import json
+from datetime import UTC, datetime
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemesh.sources import filesystem
-from tastemesh.sources.store import StoredTable
 
-MOVIE_LIST = "array<struct<item_id: bigint, title: string, prediction: double>>"
+CURRENT = "current"
+
+
+def as_json(report: dict) -> str:
+    return json.dumps(report, indent=2, allow_nan=False)
 
 
 def write_report(spark: SparkSession, path: str, report: dict) -> None:
     """Publish a report of a few numbers as one JSON file, which takes the place of an earlier one."""
-    filesystem.publish_text(spark, path, json.dumps(report, indent=2, allow_nan=False) + "\n")
+    filesystem.publish_text(spark, path, as_json(report) + "\n")
+
+
+def export_documents(documents: DataFrame, path: str) -> DataFrame:
+    """Publish one JSON document per row in `<path>/current`, and return them as read back.
+
+    They are written under a draft name first. The earlier export is kept under a name that starts
+    with an underscore, which readers skip; only between the two renames is there no `current`.
+    """
+    spark, current = documents.sparkSession, f"{path}/{CURRENT}"
+    stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+    documents.write.json(draft := f"{path}/_draft-{stamp}")
+    if filesystem.any_match(spark, filesystem.escape_glob(current)):
+        filesystem.rename(spark, current, f"{path}/_superseded-{stamp}")
+    filesystem.rename(spark, draft, current)
+    return spark.read.schema(documents.schema).json(filesystem.escape_glob(current))
 
 
 def movie_list(included: Column | None = None) -> Column:
-    """An aggregate that packs a user's few ranked rows into a `MOVIE_LIST`."""
+    """An aggregate that packs a user's few ranked rows into a list of `item_id`, `title` and `prediction`."""
     entry = F.struct("rank", F.struct("item_id", "title", "prediction").alias("movie"))
     return F.sort_array(F.collect_list(entry if included is None else F.when(included, entry)))["movie"]
 
 
 def export_recommendations(lists: DataFrame, path: str) -> DataFrame:
-    """Replace the export under `path` by one JSON document per user, and return it as read back."""
-    documents = lists.groupBy("user_id").agg(movie_list().alias("recommendations"))
-    export = StoredTable(lists.sparkSession, path, f"user_id bigint, recommendations {MOVIE_LIST}", file_format="json")
-    return export.replace(documents).read()
+    """Export one JSON document per user with their list of `recommendations`; see `export_documents`."""
+    return export_documents(lists.groupBy("user_id").agg(movie_list().alias("recommendations")), path)

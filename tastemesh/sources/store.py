@@ -7,36 +7,43 @@ and may be removed by a retention rule. A table takes one writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tastemesh.plans.limits import Limits
 from tastemesh.plans.skew import lookup
+from tastemesh.plans.staging import scratch_scope, stage_measured
 from tastemesh.sources import filesystem
 
 FULL, APPEND, UPSERT = "full", "append", "upsert"
-FOLDER_NAME = re.compile(rf"(\d+)-({FULL}|{APPEND}|{UPSERT})-([\w.-]*)-[0-9a-f]{{8}}")
+FOLDER_NAME = re.compile(rf"(\d+)-({FULL}|{APPEND}|{UPSERT})-([\w.-]*)-[0-9a-f]{{8}}(?:-in(\d+))?")
+# The label of a write that takes the place of all writes from this number on.
+FOLDING = re.compile(r"folded-since-(\d+)")
 
-# After this many partial writes the table is written whole again, which keeps reads cheap.
+# Beyond this many partial writes the latest are folded into one, which keeps reads cheap.
 MAX_PARTIAL_WRITES = 16
+MAX_PARTS = 2**16
 
 
 class Version(NamedTuple):
     number: int
     kind: str
     label: str
+    parts: int
     path: str
 
 
 def versions(spark: SparkSession, path: str) -> list[Version]:
     """The finished writes in a folder, oldest first."""
     names = filter(None, map(FOLDER_NAME.fullmatch, filesystem.finished_folders(spark, path)))
-    return sorted(Version(int(name[1]), name[2], name[3], f"{path}/{name[0]}") for name in names)
+    return sorted(Version(int(name[1]), name[2], name[3], int(name[4] or 1), f"{path}/{name[0]}") for name in names)
 
 
 def next_version_path(spark: SparkSession, path: str, kind: str = FULL, label: str = "") -> str:
@@ -54,17 +61,22 @@ def fingerprint(rows: DataFrame) -> str:
     return f"{count}.{int(checksum or 0) % 2**64:x}"
 
 
+@dataclass(frozen=True)
 class StoredTable:
     """A table with a fixed `schema` under `path`; upserts replace all rows that share its `keys`.
 
     A write may carry a `label`, such as a batch number. A label is written at most once, and
     `read(before=label)` gives the table as that write found it, so repeating a step is harmless.
+
+    With `parted_by`, which must be one of the keys if there are any, each write is split by a hash
+    of that column into parts of about `part_rows`, and `matching` opens only the parts it needs.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = (), file_format: str = "parquet"
-    ):
-        self.spark, self.path, self.schema, self.keys, self.file_format = spark, path, schema, list(keys), file_format
+    spark: SparkSession
+    path: str
+    schema: str
+    keys: Sequence[str] = ()
+    parted_by: str | None = None
 
     def exists(self, before: str = "") -> bool:
         return bool(self._current(before))
@@ -74,25 +86,25 @@ class StoredTable:
 
     def read(self, before: str = "") -> DataFrame:
         """The rows in force; none if nothing was written yet."""
-        current = self._current(before)
-        upserts = [version for version in current[1:] if version.kind == UPSERT]
-        if not upserts:
-            return self._load(self.schema, *current)
+        return self._in_force(self._current(before))
 
-        def history(written: list[Version]) -> DataFrame:
-            schema = f"{self.schema}, deleted boolean"
-            parts = (self._load(schema, version).withColumn("version", F.lit(version.number)) for version in written)
-            return reduce(DataFrame.union, parts)
+    def matching(self, wanted: DataFrame, before: str = "") -> DataFrame:
+        """The rows in force whose `parted_by` column has a value that it has in the staged `wanted` rows."""
+        current, touched = self._current(before), None
+        if any(version.parts > 1 for version in current):
+            touched = [row.part for row in wanted.select(self._part(MAX_PARTS)).distinct().collect()]
+        values = wanted.select(self.parted_by).distinct()
+        return self._conform(lookup(self._in_force(current, touched), values, self.parted_by, "left_semi"))
 
-        replaced = history(upserts).groupBy(*self.keys).agg(F.max("version").alias("replaced_in"))
-        rows = lookup(history(current).where("deleted IS NOT TRUE"), replaced, self.keys, "left")
-        return rows.where("replaced_in IS NULL OR version >= replaced_in").drop("deleted", "version", "replaced_in")
+    def written(self, label: str) -> DataFrame:
+        """What the write of this label brought: its rows, and its deleted keys as rows with `deleted` set."""
+        return self._load([version for version in versions(self.spark, self.path) if version.label == label])
 
     def replace(self, rows: DataFrame, label: str = "") -> "StoredTable":
         return self._write(self._conform(rows), FULL, label)
 
     def append(self, rows: DataFrame, label: str = "") -> "StoredTable":
-        return self._write(self._conform(rows), APPEND, label)
+        return self._write(self._conform(rows), APPEND, label)._fold()
 
     def upsert(self, rows: DataFrame, deleted: DataFrame | None = None, label: str = "") -> "StoredTable":
         """Remove the rows whose keys occur in `rows` or `deleted`, then add `rows`."""
@@ -102,29 +114,78 @@ class StoredTable:
         if deleted is not None:
             markers = deleted.select(*self.keys, F.lit(True).alias("deleted"))
             changes = changes.unionByName(markers, allowMissingColumns=True)
-        self._write(changes, UPSERT, label)
-        return self.replace(self.read()) if len(self._current()) > MAX_PARTIAL_WRITES else self
+        return self._write(changes, UPSERT, label)._fold()
+
+    def _fold(self) -> "StoredTable":
+        """Fold the latest writes, back to one that outweighs them all; so large writes are seldom rewritten."""
+        current = self._current()
+        if len(current) <= MAX_PARTIAL_WRITES:
+            return self
+        sizes = [filesystem.folder_size(self.spark, version.path) for version in current]
+        start = len(current) - 2
+        while start and (sizes[start - 1] <= sum(sizes[start:]) or len({own.kind for own in current[start:]}) > 1):
+            start -= 1
+        rows, label = self._in_force(current[start:]), f"folded-since-{current[start].number}"
+        if not start:
+            return self.replace(rows)
+        if current[start].kind == APPEND:
+            return self.append(rows, label)
+        return self.upsert(rows, self._load(current[start:]).select(*self.keys).distinct(), label)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)))
 
+    def _part(self, parts: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.parted_by).cast("bigint")), parts).alias("part")
+
     def _current(self, before: str = "") -> list[Version]:
-        """The latest full write and those after it."""
+        """The latest full write and those after it that were not folded since."""
         current: list[Version] = []
         for version in versions(self.spark, self.path):
             if before and version.label == before:
                 break
             if version.kind == FULL:
-                current.clear()
+                current = []
+            elif folding := FOLDING.fullmatch(version.label):
+                current = [earlier for earlier in current if earlier.number < int(folding[1])]
             current.append(version)
         return current
 
-    def _load(self, schema: str, *written: Version) -> DataFrame:
-        paths = [filesystem.escape_glob(version.path) for version in written]
-        return self.spark.read.load(paths, self.file_format, schema)
+    def _in_force(self, current: list[Version], touched: Collection[int] | None = None) -> DataFrame:
+        def history(written: list[Version]) -> DataFrame:
+            parts = (self._load([version], touched).withColumn("version", F.lit(version.number)) for version in written)
+            return reduce(DataFrame.union, parts)
+
+        upserts = [version for version in current if version.kind == UPSERT]
+        if not upserts:
+            return self._load(current, touched).drop("deleted")
+        replaced = history(upserts).groupBy(*self.keys).agg(F.max("version").alias("replaced_in"))
+        rows = lookup(history(current).where("deleted IS NOT TRUE"), replaced, self.keys, "left")
+        return self._conform(rows.where("replaced_in IS NULL OR version >= replaced_in"))
+
+    def _load(self, written: Sequence[Version], touched: Collection[int] | None = None) -> DataFrame:
+        paths = []
+        for version in written:
+            path = filesystem.escape_glob(version.path)
+            if touched is None or version.parts == 1:
+                paths.append(path)
+                continue
+            path += f"/part={{{','.join(sorted({str(part % version.parts) for part in touched}))}}}"
+            if filesystem.any_match(self.spark, path):
+                paths.append(path)
+        return self.spark.read.load(paths, "parquet", f"{self.schema}, deleted boolean", recursiveFileLookup=True)
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> "StoredTable":
-        if not self.has(label):
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.save(next_version_path(self.spark, self.path, kind, label), self.file_format)
+        if self.has(label) and not FOLDING.fullmatch(label):
+            return self
+        path, parts = next_version_path(self.spark, self.path, kind, label), 1
+        with scratch_scope(self.spark):
+            if self.parted_by:
+                rows, size = stage_measured(rows)
+                parts = min(2 ** (size["count"] // Limits.of(self.spark).part_rows).bit_length(), MAX_PARTS)
+            writer = rows.write
+            if parts > 1:
+                writer = rows.select("*", self._part(parts)).hint("rebalance", "part").write.partitionBy("part")
+                path += f"-in{parts}"
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
         return self

@@ -28,14 +28,13 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session", autouse=True)
-def plan_recording():
-    """Let `recorded_plans` see each DataFrame that is written or collected, in the batches of streams too."""
-    from tests.support import RECORDED_PLANS, plan_of
+def frame_recording():
+    """Let `recorded_frames` see each DataFrame that is written or collected, in the batches of streams too."""
+    from tests.support import RECORDER
 
     def recording(action):
         def record_and_act(frame):
-            if (plans := RECORDED_PLANS.get()) is not None:
-                plans.append(plan_of(frame))
+            RECORDER.get()(frame)
             return action(frame)
 
         return record_and_act

@@ -2,6 +2,7 @@
 
 import math
 import sys
+from collections.abc import Callable
 from contextlib import contextmanager
 from contextvars import ContextVar
 from unittest.mock import patch
@@ -16,7 +17,7 @@ from tastemesh.sources.tables import SCHEMAS
 
 # One step in the ninth decimal, by which the float sums of two engines may differ.
 TOLERANCE = 1.5e-9
-RECORDED_PLANS: ContextVar[list[str] | None] = ContextVar("recorded_plans", default=None)
+RECORDER: ContextVar[Callable] = ContextVar("recorder", default=lambda frame: None)
 
 
 def sql_of(query) -> str | None:
@@ -59,18 +60,19 @@ def stopping_at(table_name: str, stopped_kind: str = FULL):
         yield
 
 
-def plan_of(frame) -> str:
-    return frame._jdf.queryExecution().sparkPlan().toString()
-
-
 @contextmanager
-def recorded_plans():
-    """The physical plans of everything that the enclosed code stages, stores or collects."""
-    token = RECORDED_PLANS.set(plans := [])
+def recorded_frames(describe: Callable):
+    """A description of each DataFrame that the enclosed code stages, stores or collects."""
+    descriptions: list = []
+    token = RECORDER.set(lambda frame: descriptions.append(describe(frame)))
     try:
-        yield plans
+        yield descriptions
     finally:
-        RECORDED_PLANS.reset(token)
+        RECORDER.reset(token)
+
+
+def recorded_plans():
+    return recorded_frames(lambda frame: frame._jdf.queryExecution().sparkPlan().toString())
 
 
 def tuples(frame) -> list[tuple]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tastemesh.sources import store
 from tastemesh.sources.reports import write_report
 from tastemesh.sources.store import StoredTable
-from tests.support import tuples
+from tests.support import tuples, with_limits
 
 SCHEMA = "id bigint, value string"
 
@@ -62,6 +62,31 @@ def test_many_upserts_are_folded_into_one_write(spark, table, rows, monkeypatch)
     assert tuples(table.read(before="batch2")) == [(0, "v1"), (1, "new"), (2, "new")]
 
 
+@pytest.mark.parametrize("write", ["append", "upsert"])
+def test_small_writes_are_folded_without_rewriting_a_large_one(spark, table, rows, monkeypatch, write):
+    monkeypatch.setattr(store, "MAX_PARTIAL_WRITES", 2)
+    table.replace(spark.range(50_000).withColumn("value", F.lit("old")))
+    for number in range(4):
+        deleted = {"deleted": rows((number, None))} if write == "upsert" else {}
+        getattr(table, write)(rows((-1, f"v{number}")), **deleted, label=f"batch{number}")
+    assert [version.kind for version in store.versions(spark, table.path)].count(store.FULL) == 1
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
+    appended = [(-1, f"v{number}") for number in range(4)] + [(number, "old") for number in range(5)]
+    assert tuples(table.read().where("id < 5")) == (appended if write == "append" else [(-1, "v3"), (4, "old")])
+
+
+def test_matching_rows_come_from_their_parts_alone(spark, tmp_path):
+    session = with_limits(spark, part_rows=100)
+    table = StoredTable(session, str(tmp_path / "a [table]"), SCHEMA, ["id"], "id")
+    table.replace(session.range(3000).withColumn("value", F.lit("old")))
+    table.upsert(session.range(5, 300).withColumn("value", F.lit("new")), deleted=session.range(4, 5), label="change")
+    found = table.matching(session.range(3, 6))
+    assert tuples(found) == [(3, "old"), (5, "new")]
+    assert len(found.inputFiles()) <= 6 < 32 <= len(table.read().inputFiles())
+    assert tuples(table.matching(session.range(4, 6), before="change")) == [(4, "old"), (5, "old")]
+    assert tuples(table.matching(session.range(0))) == []
+
+
 def test_a_report_takes_the_place_of_the_earlier_one(spark, tmp_path):
     path = tmp_path / "reports" / "report.json"
     for report in ({"long": list(range(100))}, {"é": None}):
