@@ -10,9 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tastemesh.jobs import reports
 from tastemesh.queries.catalog import QUERIES
 from tastemesh.session import build_session
+from tastemesh.sources.lines import has_one_owner
+from tastemesh.sources.reports import as_json
 from tastemesh.sources.store import StoredTable
 
 SHOWN_ROWS = 20
+DOCUMENTS = {
+    reports.similarity_report: reports.similarity_document,
+    reports.knn_report: reports.knn_document,
+    reports.personal_recommender: reports.personal_document,
+}
 
 
 def run_query(spark: SparkSession, name: str, tables: str, output: str | None = None) -> DataFrame:
@@ -67,7 +74,15 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(_parser().parse_args(argv))
     job = arguments.pop("job")
-    job(build_session(), **arguments).show(SHOWN_ROWS, truncate=False)
+    result = job(spark := build_session(), **arguments)
+    if job is reports.personal_recommender:
+        is_one_document = has_one_owner(spark, arguments["personal_path"], arguments.get("owner"))
+    else:
+        is_one_document = job in DOCUMENTS
+    if is_one_document:
+        print(as_json(DOCUMENTS[job](result)))
+    else:
+        result.show(SHOWN_ROWS, truncate=False)
 
 
 if __name__ == "__main__":

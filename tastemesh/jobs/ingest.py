@@ -11,6 +11,7 @@ from tastemesh.operators.ratings import PAIR, invalid_ratings, latest_ratings, w
 from tastemesh.plans.skew import lookup
 from tastemesh.plans.staging import concurrently, stage_measured
 from tastemesh.sources import filesystem, lines
+from tastemesh.sources.lines import LineSource
 from tastemesh.sources.store import StoredTable, next_version_path
 from tastemesh.sources.tables import RATING_LOG
 
@@ -33,18 +34,19 @@ def admit(parsed: DataFrame, what: str, quarantine_path: str, expected_lines: in
     return staged
 
 
-def import_rating_files(spark: SparkSession, path: str, folder: str, labels: Sequence[str] = ()) -> DataFrame:
+def import_rating_files(spark: SparkSession, path: LineSource, folder: str, labels: Sequence[str] = ()) -> DataFrame:
     """Read rating files into the tables `ratings` and `quarantine` in `folder`; returns every line's outcome."""
     text = lines.read_lines(spark, path, labels)
     if "dataset" not in text.columns:
         text = text.withColumn("dataset", F.lit(None).cast("string"))
-    parsed = admit(lines.parse_rating_lines(text), path, f"{folder}/quarantine")
+    parsed = admit(lines.parse_rating_lines(text), "rating files", f"{folder}/quarantine")
     StoredTable(spark, f"{folder}/ratings", FILE_RATINGS).replace(parsed.where("accepted"))
     return parsed.select("file_name", "dataset", *PAIR, "rating", "status")
 
 
-def import_personal_files(text: DataFrame, folder: str) -> DataFrame:
-    """Parse the lines of personal files, with a table `quarantine` in `folder`; returns every line's outcome."""
+def import_personal_files(spark: SparkSession, path: LineSource, folder: str, owner: int | None = None) -> DataFrame:
+    """Read personal files, with a table `quarantine` in `folder`; returns every line's outcome."""
+    text = lines.read_personal_lines(spark, path, owner)
     parsed = admit(lines.parse_personal_lines(text), "personal files", f"{folder}/quarantine")
     return parsed.select("file_name", *PAIR, "title", "rating", "accepted")
 

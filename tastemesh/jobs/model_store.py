@@ -7,7 +7,7 @@ from tastemesh.operators.features import RatingMatrix, user_means
 from tastemesh.operators.measures import Neighborhood
 from tastemesh.operators.model import KnnModel, users_with_lists
 from tastemesh.operators.similarity import neighbor_lists
-from tastemesh.plans.staging import concurrently
+from tastemesh.plans.staging import concurrently, scratch_scope
 from tastemesh.sources.store import StoredTable
 
 STORED_K = 300
@@ -33,23 +33,26 @@ def build_model(ratings: DataFrame, folder: str, build: str, k: int = STORED_K)
 
     Running the same build again writes only the tables that are missing. All others derive from
     the stored deviations, so they fit together even if the ratings have changed in the meantime.
+    So naming an earlier build rolls back to it.
     """
     spark = ratings.sparkSession
     parts = _parts(spark, folder, build)
-    if not parts["deviations"].exists():
-        parts["deviations"].replace(RatingMatrix(ratings).entries)
-    entries = parts["deviations"].read()
 
     def writer(name: str, compute):
         return lambda: parts[name].exists() or parts[name].replace(compute())
 
-    concurrently(
-        spark,
-        writer("global_mean", lambda: entries.agg(F.avg("rating").alias("global_mean"))),
-        writer("user_means", lambda: user_means(entries)),
-        writer("neighbors", lambda: neighbor_lists(entries, Neighborhood(k=k))),
-    )
-    _published(spark, folder).replace(parts["global_mean"].read().withColumn("build", F.lit(build)), label=build)
+    with scratch_scope(spark):
+        writer("deviations", lambda: RatingMatrix(ratings).entries)()
+        entries = parts["deviations"].read()
+        concurrently(
+            spark,
+            writer("global_mean", lambda: entries.agg(F.avg("rating").alias("global_mean"))),
+            writer("user_means", lambda: user_means(entries)),
+            writer("neighbors", lambda: neighbor_lists(entries, Neighborhood(k=k))),
+        )
+    pointer = _published(spark, folder)
+    if pointer.read().where(F.col("build") == build).isEmpty():
+        pointer.replace(parts["global_mean"].read().withColumn("build", F.lit(build)))
     return load_model(spark, folder)
 
 

@@ -1,12 +1,13 @@
 """The three end-to-end jobs: from text files to a table of results and, on request, a JSON report.
 
-Each fails if an input doesn't have the expected number of lines. Rejected lines go to
-`quarantine_path`; by default that lies beside the report, or in scratch space if there is none.
+An input is the path of a file or folder, or a table of such lines. A job fails if one doesn't have
+the expected number of lines. Rejected lines go to `quarantine_path`; by default that lies beside
+the report, or in scratch space if there is none.
 """
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemesh.functions.shapes import as_rows, record
@@ -16,36 +17,31 @@ from tastemesh.operators.evaluation import BASELINE_MAE, Split
 from tastemesh.operators.features import RatingMatrix
 from tastemesh.operators.prediction import STANDARD_METHODS
 from tastemesh.operators.ratings import highest_ratings
-from tastemesh.plans.staging import concurrently, scratch_path, stage
+from tastemesh.plans.staging import concurrently, scratch_path, stage, stage_alone
 from tastemesh.sources import lines
-from tastemesh.sources.reports import MOVIE_LIST, movie_list, write_report
-from tastemesh.sources.store import StoredTable
+from tastemesh.sources.lines import LineSource
+from tastemesh.sources.reports import export_documents, movie_list, write_report
 
 
 def _quarantine(spark: SparkSession, quarantine_path: str | None, report_path: str | None) -> str:
     return quarantine_path or (f"{report_path.rstrip('/')}.rejected" if report_path else scratch_path(spark))
 
 
-def _read_ratings(spark: SparkSession, path: str, quarantine_path: str, expected_lines: int | None) -> DataFrame:
-    parsed = lines.parse_rating_lines(lines.read_lines(spark, path))
-    return highest_ratings(admit(parsed, path, quarantine_path, expected_lines))
+def _read_ratings(spark: SparkSession, name: str, path: LineSource, expected: int | None, quarantine: str) -> DataFrame:
+    parsed = lines.parse_rating_lines(lines.read_lines(spark, path).select("file_name", "line"))
+    return highest_ratings(admit(parsed, name, f"{quarantine}/{name}", expected))
 
 
-def _read_split(
-    spark: SparkSession, train: tuple[str, int | None], test: tuple[str, int | None], quarantine_path: str
-) -> Split:
-    """Both sides are given as a path and the expected number of lines."""
-    readers = (
-        partial(_read_ratings, spark, path, f"{quarantine_path}/{name}", expected_lines)
-        for name, (path, expected_lines) in (("train", train), ("test", test))
-    )
+def _read_split(spark: SparkSession, quarantine: str, **sides: tuple[LineSource, int | None]) -> Split:
+    """The sides `train` and `test` are each given as an input and its expected number of lines."""
+    readers = (partial(_read_ratings, spark, name, *side, quarantine) for name, side in sides.items())
     return Split(*concurrently(spark, *readers))
 
 
 def similarity_report(
     spark: SparkSession,
-    train_path: str,
-    test_path: str,
+    train_path: LineSource,
+    test_path: LineSource,
     report_path: str | None = None,
     *,
     train_lines: int | None = None,
@@ -55,7 +51,7 @@ def similarity_report(
 ) -> DataFrame:
     """One row: the errors of cosine and Jaccard predictions, and the size of the similarity computation."""
     quarantine = _quarantine(spark, quarantine_path, report_path)
-    split = _read_split(spark, (train_path, train_lines), (test_path, test_lines), quarantine)
+    split = _read_split(spark, quarantine, train=(train_path, train_lines), test=(test_path, test_lines))
     methods = {name: STANDARD_METHODS[name] for name in ("cosine", "jaccard")}
     errors, stats = concurrently(
         spark,
@@ -72,21 +68,24 @@ def similarity_report(
         *("corated_min", "corated_max", "corated_mean", "corated_stddev", "similarity_bytes"),
     )
     if report_path:
-        row = result.first()
-        report = {
-            "cosine": {"mae": row.cosine_mae, "minus_baseline": row.cosine_minus_baseline},
-            "jaccard": {"mae": row.jaccard_mae, "minus_cosine": row.jaccard_minus_cosine},
-            "similarities": {"computations": row.similarity_computations, "bytes": row.similarity_bytes},
-            "corated_movies": {name: row[f"corated_{name}"] for name in ("min", "max", "mean", "stddev")},
-        }
-        write_report(spark, report_path, report)
+        write_report(spark, report_path, similarity_document(result))
     return result
 
 
+def similarity_document(result: DataFrame) -> dict:
+    row = result.first()
+    return {
+        "cosine": {"mae": row.cosine_mae, "minus_baseline": row.cosine_minus_baseline},
+        "jaccard": {"mae": row.jaccard_mae, "minus_cosine": row.jaccard_minus_cosine},
+        "similarities": {"computations": row.similarity_computations, "bytes": row.similarity_bytes},
+        "corated_movies": {name: row[f"corated_{name}"] for name in ("min", "max", "mean", "stddev")},
+    }
+
+
 def knn_report(
     spark: SparkSession,
-    train_path: str,
-    test_path: str,
+    train_path: LineSource,
+    test_path: LineSource,
     report_path: str | None = None,
     *,
     train_lines: int | None = None,
@@ -97,7 +96,7 @@ def knn_report(
 ) -> DataFrame:
     """One row per neighbourhood size: its error and storage, and the smallest size that beats the baseline."""
     quarantine = _quarantine(spark, quarantine_path, report_path)
-    split = _read_split(spark, (train_path, train_lines), (test_path, test_lines), quarantine)
+    split = _read_split(spark, quarantine, train=(train_path, train_lines), test=(test_path, test_lines))
     methods = evaluation.sized_neighborhoods(sizing.SWEEP_KS)
     sizes = evaluation.mean_errors(split, methods).select(
         as_rows(record(k=method.k, mae=F.col(name)) for name, method in methods.items()),
@@ -114,20 +113,23 @@ def knn_report(
     )
     result = stage(result)
     if report_path:
-        rows = sorted(result.collect())
-        report = {
-            "neighborhoods": [{"k": row.k, "mae": row.mae, "min_bytes": row.min_bytes} for row in rows],
-            "lowest_k_beating_baseline": {"k": rows[0].lowest_k, "minus_baseline": rows[0].lowest_k_minus_baseline},
-            "memory": {"ram_bytes": ram_bytes, "users_in_ram": rows[0].users_in_ram},
-        }
-        write_report(spark, report_path, report)
+        write_report(spark, report_path, knn_document(result))
     return result
 
 
+def knn_document(result: DataFrame) -> dict:
+    rows = sorted(result.collect())
+    return {
+        "neighborhoods": [{"k": row.k, "mae": row.mae, "min_bytes": row.min_bytes} for row in rows],
+        "lowest_k_beating_baseline": {"k": rows[0].lowest_k, "minus_baseline": rows[0].lowest_k_minus_baseline},
+        "memory": {"ram_bytes": rows[0].ram_bytes, "users_in_ram": rows[0].users_in_ram},
+    }
+
+
 def personal_recommender(
     spark: SparkSession,
-    ratings_path: str,
-    personal_path: str,
+    ratings_path: LineSource,
+    personal_path: LineSource,
     report_path: str | None = None,
     *,
     owner: int | None = None,
@@ -137,26 +139,30 @@ def personal_recommender(
 ) -> DataFrame:
     """Each owner's five best unrated movies for k=30 and k=300.
 
-    `personal_path` holds the files of one `owner`, or a `user_id=<owner>` folder for each owner.
-    The report is a stored table of JSON lines with one document per owner.
+    For a single personal file or a named `owner`, the report is one JSON file. For the lines of
+    several owners it is the folder `<report_path>/current`, with one JSON document per owner.
     """
     quarantine = _quarantine(spark, quarantine_path, report_path)
 
     def read_base() -> RatingMatrix:
-        return RatingMatrix(_read_ratings(spark, ratings_path, f"{quarantine}/ratings", rating_lines))
+        return RatingMatrix(_read_ratings(spark, "ratings", ratings_path, rating_lines, quarantine))
 
     def read_owners() -> DataFrame:
         parsed = lines.parse_personal_lines(lines.read_personal_lines(spark, personal_path, owner))
-        return stage(personal.owner_movies(admit(parsed, personal_path, f"{quarantine}/personal", personal_lines)))
+        return stage(personal.owner_movies(admit(parsed, "personal", f"{quarantine}/personal", personal_lines)))
 
-    lists = stage(personal.recommend_to_owners(*concurrently(spark, read_base, read_owners)))
-    if report_path:
-        per_k = (movie_list(F.col("k") == k).alias(f"top_with_k{k}") for k in personal.PERSONAL_KS)
-        personal_reports(spark, report_path).replace(lists.groupBy("user_id").agg(*per_k))
+    lists = stage_alone(spark, lambda: personal.recommend_to_owners(*concurrently(spark, read_base, read_owners)))
+    if report_path and lines.has_one_owner(spark, personal_path, owner):
+        write_report(spark, report_path, personal_document(lists))
+    elif report_path:
+        export_documents(lists.groupBy("user_id").agg(*_list_per_k()), report_path)
     return lists
 
 
-def personal_reports(spark: SparkSession, path: str) -> StoredTable:
-    """The JSON documents that `personal_recommender` writes."""
-    fields = ["user_id bigint", *(f"top_with_k{k} {MOVIE_LIST}" for k in personal.PERSONAL_KS)]
-    return StoredTable(spark, path, ", ".join(fields), file_format="json")
+def personal_document(lists: DataFrame) -> dict:
+    """The lists of a single owner."""
+    return lists.agg(*_list_per_k()).first().asDict(recursive=True)
+
+
+def _list_per_k() -> list[Column]:
+    return [movie_list(F.col("k") == k).alias(f"top_with_k{k}") for k in personal.PERSONAL_KS]

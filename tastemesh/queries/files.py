@@ -1,7 +1,5 @@
 """Queries on the delivered text files, whose lines are archived in `rating_lines` and `personal_lines`."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,6 @@ from tastemesh.operators.measures import Neighborhood
 from tastemesh.operators.similarity import neighbor_lists, neighbor_rows
 from tastemesh.plans.staging import concurrently, scratch_path
 from tastemesh.queries import inputs, sql
-from tastemesh.sources.lines import read_lines, restore_files
 from tastemesh.sources.tables import read_table
 
 _FILE_MODEL = sql.model(sql.file_ratings("dataset = 'train'"), sql.file_ratings("dataset = 'test'"))
@@ -24,14 +21,9 @@ _PERSONAL_MODEL = sql.model(
 )
 
 
-def _restored(spark: SparkSession, data_dir: str, table: str, *labels: str) -> str:
-    return restore_files(read_table(spark, data_dir, table), scratch_path(spark), labels)
-
-
-def _restored_split(spark: SparkSession, data_dir: str) -> list[str]:
+def _split_lines(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     lines = read_table(spark, data_dir, "rating_lines")
-    sides = (lines.where(F.col("dataset") == dataset) for dataset in ingest.DATASETS)
-    return concurrently(spark, *(partial(restore_files, side, scratch_path(spark)) for side in sides))
+    return [lines.where(F.col("dataset") == dataset) for dataset in ingest.DATASETS]
 
 
 SIMILARITY_REPORT_JOB_SQL = f"""{_FILE_MODEL}
@@ -45,7 +37,7 @@ FROM {sql.CORATED_STATS}, (SELECT {sql.MAE} AS cosine_mae FROM {sql.PREDICTIONS[
 def similarity_report_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """From train and test files to a report on cosine and Jaccard error and on the cost of similarities."""
     report_path = f"{output or scratch_path(spark)}/report.json"
-    return reports.similarity_report(spark, *_restored_split(spark, data_dir), report_path)
+    return reports.similarity_report(spark, *_split_lines(spark, data_dir), report_path)
 
 
 KNN_REPORT_JOB_SQL = f"""{_FILE_MODEL}, errors AS {sql.sweep("cosine")}
@@ -58,7 +50,7 @@ FROM errors, (SELECT min(k) AS lowest_k, min_by(mae, k) - 0.7669 AS lowest_k_min
 def knn_report_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """From train and test files to a report on the error and storage of each neighbourhood size."""
     report_path = f"{output or scratch_path(spark)}/report.json"
-    return reports.knn_report(spark, *_restored_split(spark, data_dir), report_path)
+    return reports.knn_report(spark, *_split_lines(spark, data_dir), report_path)
 
 
 PERSONAL_RECOMMENDER_JOB_SQL = _PERSONAL_MODEL + sql.union(
@@ -71,12 +63,8 @@ PERSONAL_RECOMMENDER_JOB_SQL = _PERSONAL_MODEL + sql.union(
 
 def personal_recommender_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """From rating files and personal files to each owner's five best unrated movies, for two values of k."""
-    paths = concurrently(
-        spark,
-        partial(_restored, spark, data_dir, "rating_lines"),
-        partial(_restored, spark, data_dir, "personal_lines", "user_id"),
-    )
-    return reports.personal_recommender(spark, *paths, f"{output or scratch_path(spark)}/report")
+    lines = (read_table(spark, data_dir, name) for name in ("rating_lines", "personal_lines"))
+    return reports.personal_recommender(spark, *lines, f"{output or scratch_path(spark)}/report")
 
 
 READ_RATINGS_TSV_SQL = f"FROM {sql.RATING_LINES}"
@@ -84,9 +72,7 @@ READ_RATINGS_TSV_SQL = f"FROM {sql.RATING_LINES}"
 
 def read_ratings_tsv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every line of the rating files as a typed rating, or with the reason why it is none."""
-    path = _restored(spark, data_dir, "rating_lines", "dataset", "file_name")
-    labels = ["dataset string", "file_name string"]
-    return ingest.import_rating_files(spark, path, output or scratch_path(spark), labels)
+    return ingest.import_rating_files(spark, read_table(spark, data_dir, "rating_lines"), output or scratch_path(spark))
 
 
 READ_OPTIONAL_RATINGS_CSV_SQL = f"SELECT * EXCLUDE (line) FROM {sql.PERSONAL_LINES}"
@@ -94,9 +80,8 @@ READ_OPTIONAL_RATINGS_CSV_SQL = f"SELECT * EXCLUDE (line) FROM {sql.PERSONAL_LIN
 
 def read_optional_ratings_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every line of the personal files as movie, title and optional rating, or marked as not accepted."""
-    path = _restored(spark, data_dir, "personal_lines", "user_id", "file_name")
-    lines = read_lines(spark, path, ["user_id bigint", "file_name string"])
-    return ingest.import_personal_files(lines, output or scratch_path(spark))
+    lines = read_table(spark, data_dir, "personal_lines")
+    return ingest.import_personal_files(spark, lines, output or scratch_path(spark))
 
 
 ROW_COUNT_CHECK_SQL = """

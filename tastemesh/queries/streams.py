@@ -2,13 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemesh.jobs.model_store import build_model
-from tastemesh.operators.measures import DEFAULT_K
 from tastemesh.plans.staging import scratch_path
 from tastemesh.queries import inputs, sql
 from tastemesh.queries.recommendation import RECOMMEND_WITH_TITLES_SQL
-from tastemesh.sources.lines import restore_files, stream_lines
-from tastemesh.sources.tables import read_table, stream_table
+from tastemesh.sources.tables import stream_table
 from tastemesh.streaming.ratings import RatingChanges, RatingFiles, UserProfiles
 from tastemesh.streaming.serving import DailyErrors, PersonalRecommendations, Predictions, TrendingMovies
 from tastemesh.streaming.similarity import JaccardSimilarities
@@ -22,11 +19,9 @@ SELECT dataset, user_id, item_id, max(rating) AS rating, count(*) AS n_lines
 FROM {sql.RATING_LINES} WHERE status = 'ok' GROUP BY ALL"""
 
 
-def stream_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A typed rating table, kept current as tab-separated files land in a folder."""
-    landing = restore_files(read_table(spark, data_dir, "rating_lines"), scratch_path(spark), ["dataset", "file_name"])
-    lines = stream_lines(spark, landing, ["dataset string", "file_name string"])
-    return RatingFiles(spark, scratch_path(spark)).catch_up(lines)
+def stream_rating_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """A typed rating table, kept current as the lines of tab-separated files arrive."""
+    return RatingFiles(spark, output or scratch_path(spark)).catch_up(stream_table(spark, data_dir, "rating_lines"))
 
 
 STREAM_RATING_CHANGES_SQL = f"""
@@ -69,9 +64,8 @@ FROM {_REQUESTS} JOIN {sql.PREDICTIONS["knn"]} USING (user_id, item_id)"""
 
 def stream_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Answers from a stored neighbour model to a stream of requests."""
-    folder = output or scratch_path(spark)
-    model = build_model(inputs.train(spark, data_dir), f"{folder}/model", "serving", DEFAULT_K)
-    return Predictions(spark, folder, model).catch_up(stream_table(spark, data_dir, "test_ratings"))
+    job = Predictions(spark, output or scratch_path(spark), inputs.model(spark, data_dir))
+    return job.catch_up(stream_table(spark, data_dir, "test_ratings"))
 
 
 STREAM_DAILY_MAE_SQL = f"""{sql.model(test=f"(SELECT DISTINCT user_id, item_id FROM {_DATED_RATINGS})")}

@@ -14,7 +14,9 @@ from tastemesh.functions.shapes import with_costly
 from tastemesh.sources import filesystem
 
 LINE_SCHEMA = "line string"
-LINES_PER_WRITER = 1_000_000
+
+# The path of a text file or folder, or its lines as a table: `file_name`, `line` and any labels.
+type LineSource = str | DataFrame
 
 # Movie, title and optional rating. A title is quoted, with inner quotes doubled, or has no comma.
 PERSONAL_LINE = r'\A([^,]*+),( *+"(?:[^"]++|"")*+" *+| *+(?!")[^,]*+)(?:,([^,]*+))?\z'
@@ -26,11 +28,13 @@ def _with_file_name(lines: DataFrame) -> DataFrame:
     return named.fillna("")
 
 
-def read_lines(spark: SparkSession, path: str, labels: Sequence[str] = ()) -> DataFrame:
-    """Every `line` of a text file or of a folder of them, with its `file_name`.
+def read_lines(spark: SparkSession, path: LineSource, labels: Sequence[str] = ()) -> DataFrame:
+    """Every `line` of a text file or of a folder of them, with its `file_name`. A table of lines is taken as it is.
 
     `labels`, such as `"user_id bigint"`, are columns whose values stand in `name=value` folders.
     """
+    if isinstance(path, DataFrame):
+        return path
     schema = ", ".join([LINE_SCHEMA, *labels])
     if not labels or filesystem.any_match(spark, f"{path}/*=*"):
         return _with_file_name(spark.read.schema(schema).text(path))
@@ -49,23 +53,19 @@ def stream_lines(
     return _with_file_name(reader.text(path))
 
 
-def read_personal_lines(spark: SparkSession, path: str, owner: int | None = None) -> DataFrame:
-    """The lines of one `owner`'s files, or of many owners' files in `user_id=<owner>` folders.
+def has_one_owner(spark: SparkSession, path: LineSource, owner: int | None = None) -> bool:
+    """Whether personal lines belong to one person: an `owner` is named, or they are a single file."""
+    return owner is not None or (isinstance(path, str) and filesystem.is_file(spark, path))
+
+
+def read_personal_lines(spark: SparkSession, path: LineSource, owner: int | None = None) -> DataFrame:
+    """The lines of one `owner`, by default user 0, or of several owners with their `user_id`.
 
-    A single file needs no owner; it then belongs to user 0.
+    Several owners come in `user_id=<owner>` folders or, better if they are many, as a table of lines.
     """
-    if owner is None and not filesystem.is_file(spark, path):
-        return read_lines(spark, path, ["user_id bigint"])
-    return read_lines(spark, path).withColumn("user_id", F.lit(owner or 0).cast("bigint"))
-
-
-def restore_files(lines: DataFrame, folder: str, labels: Sequence[str] = ()) -> str:
-    """Write archived lines, unchanged, as text files into a new folder, so that a file job can be replayed."""
-    if labels:
-        writers = lines.sparkSession.sparkContext.defaultParallelism
-        lines = lines.repartition(writers, *labels, F.floor(F.col("line_no") / LINES_PER_WRITER))
-    lines.select("line", *labels).write.partitionBy(*labels).text(folder)
-    return filesystem.escape_glob(folder)
+    if has_one_owner(spark, path, owner):
+        return read_lines(spark, path).withColumn("user_id", F.lit(owner or 0).cast("bigint"))
+    return read_lines(spark, path, ["user_id bigint"])
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The batch jobs on real files: reports, quarantines, reruns and resumption after a stop."""
 
 import json
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -9,7 +10,8 @@ from tastemesh.__main__ import main
 from tastemesh.jobs import ingest, model_store, refresh, reports
 from tastemesh.operators.checks import DeliveryError
 from tastemesh.operators.similarity import neighbor_rows
-from tastemesh.queries import files, inputs, maintenance, sql
+from tastemesh.plans.staging import scratch_path, scratch_scope
+from tastemesh.queries import files, inputs, maintenance, recommendation, sql
 from tastemesh.sources import lines
 from tastemesh.sources.reports import export_recommendations
 from tastemesh.sources.store import UPSERT, StoredTable
@@ -37,7 +39,7 @@ def run_command(spark, *arguments: str) -> None:
         main(arguments)
 
 
-def test_similarity_report(spark, paths, tmp_path):
+def test_similarity_report(spark, paths, tmp_path, capsys):
     run_command(spark, "similarity", "--train", paths["train"], "--test", paths["test"], "--json", paths["report"])
     assert json.loads((tmp_path / "report").read_text()) == {
         "cosine": close_to({"mae": 0.330485, "minus_baseline": 0.330485 - 0.7669}),
@@ -45,6 +47,7 @@ def test_similarity_report(spark, paths, tmp_path):
         "similarities": {"computations": 25, "bytes": 184},
         "corated_movies": close_to({"min": 0, "max": 3, "mean": 1.72, "stddev": 0.775629}),
     }
+    assert capsys.readouterr().out == (tmp_path / "report").read_text()
     assert rejected(spark, f"{paths['report']}.rejected/test") == [("test", "user\titem\trating", "bad_id")]
 
 
@@ -62,19 +65,37 @@ def test_a_wrong_line_count_stops_the_job_before_it_reports(spark, paths, tmp_pa
     assert not (tmp_path / "report").exists()
 
 
-def test_personal_report(spark, paths):
+def test_one_owner_gets_one_json_file(spark, paths, tmp_path):
     inputs_and_report = ("--data", paths["train"], "--personal", paths["personal"], "--json", paths["report"])
     run_command(spark, "recommend", *inputs_and_report, "--personal-lines", "6")
-    (document,) = reports.personal_reports(spark, paths["report"]).read().collect()
-    assert [movie.title for movie in document.top_with_k30] == ["Four, The", "Five", "Six"]
-    assert [movie.prediction for movie in document.top_with_k300] == close_to([4.404121, 3, 3])
+    document = json.loads((tmp_path / "report").read_text())
+    assert [movie["title"] for movie in document["top_with_k30"]] == ["Four, The", "Five", "Six"]
+    assert [movie["prediction"] for movie in document["top_with_k300"]] == close_to([4.404121, 3, 3])
     assert rejected(spark, f"{paths['report']}.rejected/personal") == [("personal", "item,title,rating", "malformed")]
 
 
+def test_many_owners_get_one_document_each_in_few_files(spark, tables, tmp_path):
+    for _ in range(2):
+        owners = tuples(files.personal_recommender_job(spark, tables["awkward"], str(tmp_path)).select("user_id"))
+    assert tuples(spark.read.json(f"{tmp_path}/report/current").select("user_id")) == sorted(set(owners))
+    assert len(list(tmp_path.glob("report/current/*.json"))) == 1
+    names = {name for name, _, _ in rejected(spark, f"{tmp_path}/report.rejected/ratings")}
+    assert "007 train=%2F+ü🎬.tsv" in names
+
+
+def test_a_table_of_lines_gives_one_outcome_per_row(spark, tmp_path):
+    # Made-up lines that a text file could not hold unchanged.
+    rows = [("a.tsv", "\ufeff1\t2\t3"), ("a.tsv", "1\t2\t3\r"), ("b.tsv", "1\t2\t3\t0\r4\t5\t1")]
+    table = spark.createDataFrame(rows, "file_name string, line string")
+    outcomes = ingest.import_rating_files(spark, table, str(tmp_path)).select("file_name", "status")
+    assert tuples(outcomes) == [("a.tsv", "bad_id"), ("a.tsv", "bad_rating"), ("b.tsv", "ok")]
+
+
 def test_a_new_export_replaces_the_earlier_one(spark, tmp_path):
     for user in (1, 2):
         lists = spark.createDataFrame([(user, 2, 8, None, 3.0), (user, 1, 9, "", 4.5)], refresh.RECOMMENDATIONS)
         assert tuples(export_recommendations(lists, str(tmp_path))) == [(user, [(9, "", 4.5), (8, None, 3.0)])]
+        assert tuples(spark.read.json(f"{tmp_path}/current").select("user_id")) == [(user,)]
 
 
 def test_invalid_ratings_go_to_quarantine_and_cleaning_again_changes_nothing(spark, tables, tmp_path):
@@ -114,6 +135,19 @@ def test_a_stopped_model_build_stays_hidden_and_resumes(spark, tables, tmp_path)
     assert_same_rows(model.users.toArrow(), run_sql(maintenance.BUILD_KNN_MODEL_SQL, tables["small"]))
 
 
+def test_building_an_earlier_model_again_rolls_back_to_it(spark, tables, tmp_path):
+    folders = (tables["small"], tables["skewed"], tables["small"])
+    first, second, third = (maintenance.build_knn_model(spark, folder, str(tmp_path)).count() for folder in folders)
+    assert third == first != second
+
+
+def test_a_job_that_ends_in_a_stored_table_leaves_no_scratch_tables(spark, tables, tmp_path):
+    with scratch_scope(spark):
+        scratch = Path(scratch_path(spark).removeprefix("file:")).parent
+        assert recommendation.recommend_top_n(spark, tables["small"], str(tmp_path)).count() > 0
+        assert list(scratch.iterdir()) == []
+
+
 def test_feeds_may_be_merged_in_any_order_and_again(spark, tables, tmp_path):
     feed = read_table(spark, tables["awkward"], "rating_updates")
     store = refresh.RatingStore(spark, str(tmp_path)).open(inputs.train(spark, tables["awkward"]))
