@@ -1,5 +1,6 @@
 """Means, deviations and unit vectors: the form in which ratings are compared."""
 
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -55,10 +56,11 @@ class RatingMatrix:
         features = (_deviation().alias("deviation"), F.try_divide(_deviation(), "norm").alias("unit"))
         return enriched(self.ratings, self.users, "user_id", *PAIR, "rating", "n_ratings", "mean_rating", *features)
 
-    def prepared(self) -> "RatingMatrix":
-        """Derive the entries now, so that they outlast any scratch scope in which the matrix is used later."""
-        _ = self.entries
-        return self
+    def limited_to(self, entries: DataFrame) -> "RatingMatrix":
+        """The same users and means with only these of the entries, for work that needs no others."""
+        limited = copy(self)
+        limited.entries = entries
+        return limited
 
     def rounded_profiles(self) -> DataFrame:
         return self.users.withColumn("norm", rounded(F.col("norm")))

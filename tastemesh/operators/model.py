@@ -14,6 +14,7 @@ from tastemesh.plans.skew import lookup
 from tastemesh.plans.staging import stage
 
 LISTS = ("neighbor_ids", "similarities")
+MODEL_USERS = "user_id bigint, mean_rating double, neighbor_ids array<bigint>, similarities array<double>"
 
 
 def users_with_lists(means: DataFrame, lists: DataFrame) -> DataFrame:

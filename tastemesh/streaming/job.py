@@ -23,8 +23,9 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
-    def table(self, name: str, schema: str, keys: Sequence[str] = ()) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, keys)
+    def table(self, name: str, schema: str, keys: Sequence[str] = (), parted_by: str | None = None) -> StoredTable:
+        """A table of this job. Those in which batches look up rows are parted, so that they read little else."""
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, keys, parted_by)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, including any state that Spark keeps."""

@@ -8,7 +8,6 @@ from tastemesh.jobs.refresh import RatingStore
 from tastemesh.operators import updates
 from tastemesh.operators.features import RatingMatrix
 from tastemesh.operators.ratings import PAIR
-from tastemesh.plans.skew import lookup
 from tastemesh.sources.lines import parse_rating_lines, rejected_lines
 from tastemesh.streaming.job import StreamJob
 
@@ -16,6 +15,7 @@ from tastemesh.streaming.job import StreamJob
 class RatingFiles(StreamJob):
     """From a stream of lines with their `dataset`: each pair's highest rating and its number of lines."""
 
+    output_mode = "update"
     KEY = ["dataset", *PAIR]
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -25,14 +25,15 @@ class RatingFiles(StreamJob):
         self.quarantine = self.table("quarantine", REJECTED_LINES)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return parse_rating_lines(stream)
+        """The running totals, which Spark keeps by key, of the pairs that a batch touches; and its rejected lines."""
+        parsed = parse_rating_lines(stream)
+        pairs = parsed.where("accepted").groupBy(*self.KEY)
+        totals = pairs.agg(F.max("rating").alias("rating"), F.count("*").alias("n_lines"))
+        return totals.unionByName(rejected_lines(parsed), allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        arrived = batch.where("accepted").select(*self.KEY, "rating", F.lit(1).alias("n_lines"))
-        stored = self.ratings.read(before=label).join(arrived.select(*self.KEY).distinct(), self.KEY, "left_semi")
-        totals = (F.max("rating").alias("rating"), F.sum("n_lines").alias("n_lines"))
-        self.ratings.upsert(arrived.unionByName(stored).groupBy(*self.KEY).agg(*totals), label=label)
-        self.quarantine.append(rejected_lines(batch), label)
+        self.ratings.upsert(batch.where("status IS NULL"), label=label)
+        self.quarantine.append(batch.where("status IS NOT NULL"), label)
 
     def result(self) -> DataFrame:
         return self.ratings.read()
@@ -76,7 +77,7 @@ class UserProfiles(StreamJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         # A new mean moves all of a user's deviations, so their profile is computed afresh.
         senders = updates.valid_changes(batch).select("user_id").distinct()
-        ratings = lookup(self.store.merge(batch).ratings(), senders, "user_id", "left_semi")
+        ratings = self.store.merge(batch, label).ratings(senders)
         self.profiles.upsert(RatingMatrix(ratings).rounded_profiles(), deleted=senders, label=label)
 
     def result(self) -> DataFrame:

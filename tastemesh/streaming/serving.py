@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 from tastemesh.functions.dates import utc_day
 from tastemesh.functions.formulas import LIKED_RATING
 from tastemesh.jobs.ingest import REJECTED_LINES
-from tastemesh.jobs.refresh import RECOMMENDATIONS
+from tastemesh.jobs.refresh import OPENING, RECOMMENDATIONS, VECTORS
 from tastemesh.operators import personal
 from tastemesh.operators.evaluation import abs_error
 from tastemesh.operators.features import RatingMatrix
 from tastemesh.operators.measures import DEFAULT_K
-from tastemesh.operators.model import KnnModel
+from tastemesh.operators.model import MODEL_USERS, KnnModel
 from tastemesh.operators.ratings import PAIR, has_ids
 from tastemesh.operators.recommendation import LIST_LENGTH
 from tastemesh.operators.updates import valid_changes
-from tastemesh.plans.skew import lookup, top_per_group
+from tastemesh.plans.skew import top_per_group
 from tastemesh.plans.staging import stage
 from tastemesh.sources.lines import parse_personal_lines, rejected_lines
 from tastemesh.streaming.job import StreamJob
@@ -26,12 +26,27 @@ def _dated_ratings(feed: DataFrame) -> DataFrame:
     return valid_changes(feed).dropna(subset=["rating", "rated_at"]).withColumn("rated_on", utc_day(F.col("rated_at")))
 
 
-class Predictions(StreamJob):
-    """From a stream of requests: one answer for each that names a user and a movie."""
+class ModelJob(StreamJob):
+    """A stream that predicts from a fixed model, of which it stores a parted copy on its first start."""
 
     def __init__(self, spark: SparkSession, folder: str, model: KnnModel):
         super().__init__(spark, folder)
-        self.model = model
+        votes = "user_id bigint, item_id bigint, rating double, deviation double"
+        self.users = self.table("model_users", MODEL_USERS, parted_by="user_id").replace(model.users, OPENING)
+        self.votes = self.table("model_votes", votes, parted_by="item_id").replace(model.deviations, OPENING)
+        mean = spark.range(1).select(F.lit(model.global_mean).alias("global_mean"))
+        (self.global_mean,) = self.table("model_mean", "global_mean double").replace(mean, OPENING).read().first()
+
+    def predict(self, batch: DataFrame) -> DataFrame:
+        """Predictions from the lists of the batch's users and the ratings of its movies alone."""
+        return KnnModel(self.users.matching(batch), self.votes.matching(batch), self.global_mean).predict(batch)
+
+
+class Predictions(ModelJob):
+    """From a stream of requests: one answer for each that names a user and a movie."""
+
+    def __init__(self, spark: SparkSession, folder: str, model: KnnModel):
+        super().__init__(spark, folder, model)
         schema = "user_id bigint, item_id bigint, rated_at timestamp, prediction double, basis string"
         self.answers = self.table("answers", schema)
 
@@ -39,20 +54,19 @@ class Predictions(StreamJob):
         return stream.where(has_ids()).select(*PAIR, "rated_at")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self.answers.append(self.model.predict(batch), label)
+        self.answers.append(self.predict(batch), label)
 
     def result(self) -> DataFrame:
         return self.answers.read()
 
 
-class DailyErrors(StreamJob):
+class DailyErrors(ModelJob):
     """From the feed: a fixed model's error on the ratings of each day, to tell when it needs rebuilding."""
 
     SUMS = ("n_ratings", "n_unknown_user", "error")
 
     def __init__(self, spark: SparkSession, folder: str, model: KnnModel):
-        super().__init__(spark, folder)
-        self.model = model
+        super().__init__(spark, folder, model)
         schema = "rated_on date, n_ratings bigint, n_unknown_user bigint, error double"
         self.days = self.table("days", schema, ["rated_on"])
 
@@ -61,7 +75,7 @@ class DailyErrors(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         unknown = (F.col("basis") == "global_mean").cast("int")
-        arrived = self.model.predict(batch).select("rated_on", F.lit(1), unknown, abs_error("prediction"))
+        arrived = self.predict(batch).select("rated_on", F.lit(1), unknown, abs_error("prediction"))
         stored = self.days.read(before=label).join(batch.select("rated_on").distinct(), "rated_on", "left_semi")
         days = stored.union(arrived).groupBy("rated_on").agg(*(F.sum(name).alias(name) for name in self.SUMS))
         self.days.upsert(days, label=label)
@@ -75,8 +89,10 @@ class PersonalRecommendations(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, base: RatingMatrix, k: int = DEFAULT_K):
         super().__init__(spark, folder)
-        self.base, self.k = base.prepared(), k
-        self.listed = self.table("listed", "user_id bigint, item_id bigint, title string, rating double", ["user_id"])
+        self.base, self.k = base, k
+        self.raters = self.table("raters", VECTORS, parted_by="item_id").replace(base.entries, OPENING)
+        listed = "user_id bigint, item_id bigint, title string, rating double"
+        self.listed = self.table("listed", listed, ["user_id"], "user_id")
         self.lists = self.table("lists", RECOMMENDATIONS, ["user_id"])
         self.quarantine = self.table("quarantine", REJECTED_LINES)
 
@@ -86,9 +102,10 @@ class PersonalRecommendations(StreamJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         arrived = batch.where("accepted").select(*PAIR, "title", "rating")
         owners = arrived.select("user_id").distinct()
-        earlier = lookup(self.listed.read(before=label), owners, "user_id", "left_semi")
+        earlier = self.listed.matching(arrived, before=label)
         listed = stage(personal.owner_movies(arrived.unionByName(earlier)))
-        self.lists.upsert(personal.recommend_to_owners(self.base, listed, [self.k]), deleted=owners, label=label)
+        base = self.base.limited_to(stage(self.raters.matching(listed)))
+        self.lists.upsert(personal.recommend_to_owners(base, listed, [self.k]), deleted=owners, label=label)
         self.listed.upsert(listed, label=label)
         self.quarantine.append(rejected_lines(batch), label)
 

@@ -9,7 +9,7 @@ from tastemesh.operators.features import rating_counts
 from tastemesh.operators.ratings import PAIR, rated_pairs
 from tastemesh.operators.similarity import co_raters
 from tastemesh.plans.cells import Cells
-from tastemesh.plans.skew import lookup, lookup_each
+from tastemesh.plans.skew import lookup_each
 from tastemesh.plans.staging import stage
 from tastemesh.streaming.job import StreamJob
 
@@ -28,32 +28,28 @@ def _gains(cells: Cells) -> dict:
 class JaccardSimilarities(StreamJob):
     """From a stream of ratings: the shared movies and the similarity of each pair, smaller id first.
 
-    Only counts are stored. One new rating changes all similarities of its user, but only the
-    counts with the other raters of that movie.
+    One new rating changes all similarities of its user, but only the counts with the other raters
+    of that movie. So a batch reads the raters of its movies and appends what each pair gains; a
+    pair's count is the sum of its rows in `counts`.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.rated = self.table("rated", "user_id bigint, item_id bigint")
-        self.counts = self.table("counts", COUNTS, USERS)
+        self.rated = self.table("rated", "user_id bigint, item_id bigint", parted_by="item_id")
+        self.counts = self.table("counts", COUNTS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return rated_pairs(stream)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        earlier = lookup(self.rated.read(before=label), batch.select("item_id").distinct(), "item_id", "left_semi")
         new = batch.withColumn("is_new", F.lit(1))
-        raters = new.unionByName(stage(earlier).withColumn("is_new", F.lit(0)))
-        counts = co_raters(new, raters, "is_new").reduce(_gains, COUNTS)
-        if self.counts.exists(before=label):
-            gains = stage(counts)
-            stored = self.counts.read(before=label).join(gains, USERS, "left_semi")
-            counts = stored.union(gains).groupBy(*USERS).agg(F.sum("n_corated").alias("n_corated"))
-        self.counts.upsert(counts, label=label)
+        raters = new.unionByName(stage(self.rated.matching(batch, before=label)).withColumn("is_new", F.lit(0)))
+        self.counts.append(co_raters(new, raters, "is_new").reduce(_gains, COUNTS), label)
         self.rated.append(batch.select(*PAIR), label)
 
     def result(self) -> DataFrame:
         sizes = stage(rating_counts(self.rated.read(), "user_id"))
-        pairs = lookup_each(self.counts.read(), {user: sizes.toDF(user, f"{user}_size") for user in USERS})
+        counts = self.counts.read().groupBy(*USERS).agg(F.sum("n_corated").alias("n_corated"))
+        pairs = lookup_each(counts, {user: sizes.toDF(user, f"{user}_size") for user in USERS})
         similarity = jaccard_of(F.col("n_corated"), F.col("user_id_size"), F.col("neighbor_id_size"))
         return pairs.select(*USERS, "n_corated", similarity.alias("similarity"))

@@ -85,6 +85,13 @@ def test_a_stop_between_the_writes_of_one_batch(spark, tables, tmp_path, job_typ
     assert_same_rows(job.catch_up(stream_table(spark, folder, name)).toArrow(), run_sql(statement, folder))
 
 
+def test_a_query_carries_on_in_its_output_folder(spark, tables, tmp_path):
+    for _ in range(2):
+        result = streams.stream_rating_files(spark, tables["small"], str(tmp_path))
+    assert_same_rows(result.toArrow(), run_sql(streams.STREAM_RATING_FILES_SQL, tables["small"]))
+    assert len(list(tmp_path.glob("checkpoint/commits/[0-9]"))) == len(list(tmp_path.glob("ratings/*"))) == 1
+
+
 def test_a_running_job_picks_up_text_files_as_they_land(spark, tmp_path):
     landing = tmp_path / "landing"
     (landing / "dataset=train").mkdir(parents=True)
