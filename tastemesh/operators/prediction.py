@@ -17,7 +17,7 @@ from tastemesh.operators.ratings import PAIR
 from tastemesh.operators.similarity import as_raters, as_rows_of_users, neighbor_lists
 from tastemesh.plans.cells import PROBE, Cells
 from tastemesh.plans.product import Product
-from tastemesh.plans.skew import lookup, lookup_each
+from tastemesh.plans.skew import enriched, lookup, lookup_each
 from tastemesh.plans.staging import stage
 
 VOTERS_LANE = 1
@@ -111,7 +111,8 @@ def weighted_deviations(
         probes = probes.withColumn("lane", F.lit(VOTERS_LANE))
         ballots = as_raters(voters, "deviation").withColumn("lane", F.lit(VOTERS_LANE))
         right = right.unionByName(ballots, allowMissingColumns=True)
-    left = as_rows_of_users(askers, *columns).unionByName(probes, allowMissingColumns=True)
+    asking = enriched(askers, stage(targets.select("user_id").distinct()), "user_id", "*", how="left_semi")
+    left = as_rows_of_users(asking, *columns).unionByName(probes, allowMissingColumns=True)
     product = Product(left, right)
     ks = [neighborhood.k for neighborhood in neighborhoods.values()]
     if all(ks):

@@ -77,8 +77,9 @@ class Tile:
 
         hubs = np.repeat(index["hub"].to_numpy(), sizes)
         riders = np.flatnonzero(hubs != EXPANDED)
-        self.hub_entries = np.full((max(hubs.max(), self.left["hub"].max()) + 1, len(self.col_ids)), -1, np.int32)
-        self.hub_entries[hubs[riders], self.col_codes[riders]] = riders
+        keys = hubs[riders].astype(np.int64) * len(self.col_ids) + self.col_codes[riders]
+        keys, firsts = np.unique(keys, return_index=True)
+        self.riders, self.rider_index = riders[firsts], pd.Index(keys)
 
     def batches(self) -> Iterator["Cells"]:
         """The cells of the tile in batches of whole rows."""
@@ -158,8 +159,9 @@ class Cells:
             return Pairs(tile, len(self.row), *expanded)
         first, last = (np.searchsorted(self._row_codes, tile.row_codes[deferred], side) for side in ("left", "right"))
         cell, left = _ranges(first, last - first), np.repeat(deferred, last - first)
-        right = tile.hub_entries[tile.left["hub"][left], self._col_codes[cell]]
-        looked_up = (index[right >= 0] for index in (cell, left, right))
+        hub = tile.left["hub"][left].astype(np.int64)
+        rider = tile.rider_index.get_indexer(hub * len(tile.col_ids) + self._col_codes[cell])
+        looked_up = (cell[rider >= 0], left[rider >= 0], tile.riders[rider[rider >= 0]])
         return Pairs(tile, len(self.row), *map(np.concatenate, zip(expanded, looked_up)))
 
     def of_row(self, name: str) -> np.ndarray:

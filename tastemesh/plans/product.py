@@ -24,9 +24,6 @@ from tastemesh.plans.skew import enriched, lookup, top_per_group
 from tastemesh.plans.staging import stage, stage_measured
 from tastemesh.plans.tiling import LINK, Links, Reduction, Tiling, deferred, expanded
 
-# Only the busiest links are treated as hubs; all others are multiplied out in tiles.
-MAX_HUBS = 10
-
 
 def _with_defaults(entries: DataFrame, **defaults: int) -> DataFrame:
     missing = {name: F.lit(value) for name, value in defaults.items() if name not in entries.columns}
@@ -65,22 +62,33 @@ class Product:
         """
         if len(self._busiest_links) < 2:
             return self
-        entry = [*LINK, *(F.rint(F.col(name) / FLOAT_NOISE) for name in values)]
-        halves = (F.bit_xor(F.xxhash64(F.lit(seed), *entry)) for seed in range(2))
-        cols = stage(self.right.groupBy("col").agg(F.struct(*halves).alias("content")))
-        kept = top_per_group(cols, ["content"], ["col"], keep)
-        surplus, found = stage_measured(cols.select("col").join(kept, "col", "left_anti"))
+        entries = self.right.select("col", *LINK, *(F.rint(F.col(name) / FLOAT_NOISE).alias(name) for name in values))
+        entries = entries.select("col", F.struct(*LINK, *values).alias("entry"))
+        content = F.struct(F.count("*").alias("size"), F.bit_xor(F.xxhash64("entry")).alias("hash")).alias("content")
+        cols = stage(entries.groupBy("col").agg(content))
+        crowds = cols.groupBy("content").agg(F.min("col").alias("first"), F.count("*").alias("n"))
+        suspects = lookup(cols, crowds.where(F.col("n") > keep), "content").select("col", "first", "content.size")
+        suspects, found = stage_measured(suspects)
+        if not found["count"]:
+            return self
+
+        # Hashes only name the suspects. A copy has every one of its entries in the first col of its crowd.
+        listed = stage(lookup(entries, suspects, "col"))
+        shared = lookup(listed, listed.where("col = first").select("first", "entry"), ["first", "entry"], "left_semi")
+        copies = stage(shared.groupBy("col", "first", "size").count().where("count = size"))
+        kept = top_per_group(copies, ["first"], ["col"], keep)
+        surplus, found = stage_measured(copies.select("col").join(kept, "col", "left_anti"))
         if not found["count"]:
             return self
         return Product(self.left, enriched(self.right, surplus, "col", "*", how="left_anti"), self.hubs, self._kinship)
 
-    def deferring(self, condition: Column | None = None) -> "Product":
+    def deferring(self, condition: Column | None = None, most: int | None = None) -> "Product":
         """The product in which left entries that meet `condition` (by default, terms) defer their hub.
 
         The condition sees the entries on hubs only, with `hub` counting from the busiest, so it
-        may use a window over `row`.
+        may use a window over `row`. With `most`, further hubs are multiplied out like other links.
         """
-        hubs = self._busiest_links
+        hubs = self._busiest_links[:most]
         if not hubs:
             return self
         defers = F.col("role") == TERM if condition is None else condition
@@ -136,20 +144,24 @@ class Product:
         `merge` combines what the reducer gave for the slices of heavy rows. The columns of
         `per_row` are added to the left entries of their `row`. A reducer must not read the link
         of a term. If rows have several probes it must report per probe, because a very long
-        cell is shown again to each part of them.
+        cell is shown again to each part of them. The terms of such a cell arrive as means, so a
+        reducer must be linear in their right floats, and use those that both sides have as a product.
         """
         left = self.left if per_row is None else lookup(self.left, per_row, "row", "left")
         return self._tiling.reduce(left, self._shipped, Reduction(reducer, schema), merge)
 
     @cached_property
     def _busiest_links(self) -> list[int]:
-        """The `via` of each link that counts as a hub, busiest first."""
+        """The `via` of each link that counts as a hub, busiest first.
+
+        A hub's pairs outnumber all entries, so there are fewer hubs than the square root of their number.
+        """
         links, limits = self._links, Limits.of(self.left.sparkSession)
-        threshold = max(limits.hub_terms, limits.hub_ratio * (links.left_entries + links.right_entries))
+        threshold = max(limits.hub_terms, max(limits.hub_ratio, 1) * (links.left_entries + links.right_entries))
         if links.busiest <= threshold:
             return []
         busy = links.table.where((F.col("lane") == 0) & (F.col("terms") > threshold))
-        return [link.via for link in busy.orderBy(F.desc("terms"), "via").take(MAX_HUBS)]
+        return [link.via for link in busy.orderBy(F.desc("terms"), "via").select("via").collect()]
 
     @cached_property
     def _shipped(self) -> DataFrame:

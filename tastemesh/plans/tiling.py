@@ -4,14 +4,14 @@ Rows are packed into blocks, and each block receives the postings (the right ent
 that its rows use. Two kinds of rows need more:
 
 * A heavy row, such as an account that rated most movies, is sliced by `col` over many tiles.
-* Where such a row meets an equally long col, a single cell has too many terms. Spark then counts
-  the terms with equal values, of which a scale of stars allows few, and each kind enters once.
+* Where such a row meets an equally long col, a single cell has too many terms. Spark then adds
+  them up by partial aggregation, and the tile gets their mean and their number.
 """
 
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -58,6 +58,24 @@ def _postings(right: DataFrame, *more_keys: str) -> DataFrame:
     return right.groupBy(*keys).agg(*(entries[name].alias(name) for name in values))
 
 
+def _mean_terms(pairs: DataFrame) -> DataFrame:
+    """Fold the terms (structs `left` and `right`) of each cell that differ only in the size of their right floats.
+
+    Of a float that both sides have, the product moves to the right and the left one becomes 1.
+    """
+    left, right = F.col("left"), F.col("right")
+    floats = [name for name, kind in pairs.select("right.*").dtypes if kind == "double"]
+    values = {name: right[name] for name in floats}
+    for name in set(floats) & set(pairs.select("left.*").columns):
+        values[name] *= F.col("left")[name]
+        left = left.withField(name, F.lit(1.0))
+    signs = reduce(lambda fields, name: fields.withField(name, F.signum(values[name])), floats, right)
+    kinds = pairs.groupBy("row", "col", left.alias("like"), signs.alias("signs"))
+    counted = kinds.agg(F.count("*").alias("copies"), *(F.avg(value).alias(name) for name, value in values.items()))
+    means = reduce(lambda fields, name: fields.withField(name, F.col(name)), floats, F.col("signs"))
+    return counted.select("row", "col", F.col("like").alias("left"), means.alias("right"), "copies")
+
+
 @dataclass(frozen=True)
 class Reduction:
     """A function from a batch of cells to arrays, one for each column of `schema`."""
@@ -224,7 +242,7 @@ class Tiling:
         return reduction.apply(entries, postings, tile)
 
     def _reduce_long_cells(self, left: DataFrame, right: DataFrame, reduction: Reduction) -> DataFrame:
-        """Replace equal terms by one with a number of `copies`, and spread the probes by their link."""
+        """Replace like terms by their mean with a number of `copies`, and spread the probes by their link."""
 
         def packed(entries: DataFrame, owner: str, name: str) -> DataFrame:
             values = entries.drop(*LINK, owner, "hub", "block").columns
@@ -232,8 +250,8 @@ class Tiling:
 
         is_probe = F.col("role") == PROBE
         pairs = lookup(packed(left.where(~is_probe), "row", "left"), packed(right, "col", "right"), LINK)
-        counted = pairs.groupBy("row", "col", "left", "right").agg(F.count("*").alias("copies"))
-        folded = stage(counted.withColumns({"via": F.monotonically_increasing_id(), "lane": F.lit(FOLDED_LANE)}))
+        own_link = {"via": F.monotonically_increasing_id(), "lane": F.lit(FOLDED_LANE)}
+        folded = stage(_mean_terms(pairs).withColumns(own_link))
 
         spread = {"hub": F.lit(EXPANDED), "copies": F.lit(1), "block": self._block_of("via")}
         probes = left.where(is_probe).withColumns(spread)

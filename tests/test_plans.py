@@ -1,15 +1,19 @@
 """Staging, salting and the shape of the physical plans."""
 
 from types import SimpleNamespace
+from unittest.mock import patch
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tastemesh.operators.similarity import co_raters
+from tastemesh.operators.features import RatingMatrix
+from tastemesh.operators.measures import Neighborhood
+from tastemesh.operators.similarity import co_raters, neighbor_lists
 from tastemesh.plans import skew, staging
 from tastemesh.queries import inputs, similarity
 from tastemesh.sources import filesystem
-from tests.support import tuples, with_limits
+from tests.support import assert_same_rows, tuples, with_limits
 
 
 def plan_of(frame) -> str:
@@ -109,3 +113,52 @@ def test_no_tile_gets_a_whole_hot_user_or_movie(spark):
     largest, terms = loads.agg(F.max("entries"), F.sum("terms")).first()
     assert terms == 2 * 10_000 + 3 * (10_000 + 2)
     assert largest < 2 * 2000
+
+
+def test_profiles_whose_hashes_collide_are_not_taken_for_copies(spark):
+    session = with_limits(spark, hub_terms=1000, hub_ratio=0)
+    shared = session.range(400).selectExpr("id div 2 AS user_id", "id % 2 AS item_id")
+    pairs = staging.stage(shared.union(session.range(200).selectExpr("id", "2 + id div 150")))
+    with patch("tastemesh.plans.product.F.bit_xor", lambda _: F.lit(0)):
+        product = co_raters(pairs, pairs).without_surplus_copies([], keep=2)
+    assert tuples(product.right.select("col").distinct()) == [(user,) for user in (0, 1, *range(150, 200))]
+
+
+def test_twelve_blockbusters_are_all_deferred_and_neighbours_stay_exact(spark):
+    def lists(session, n_hubs: int):
+        movie = "IF(id % 2 = 0, id div 2 % 12, 100 + pmod(hash(id), 900)) AS item_id"
+        ratings = session.range(2400).selectExpr("id div 2 AS user_id", movie, "1D + pmod(hash(-id), 5) AS rating")
+        entries = RatingMatrix(ratings).entries
+        assert len(co_raters(entries, entries).deferring().hubs) == n_hubs
+        return neighbor_lists(entries, Neighborhood(k=3)).toArrow()
+
+    assert_same_rows(lists(with_limits(spark, hub_terms=2000, hub_ratio=0), 12), lists(spark, 0))
+
+
+def test_two_bulk_accounts_with_free_decimals_meet_in_no_single_tile(spark):
+    session = with_limits(spark, tile_terms=2000, row_terms=500)
+    entries = session.range(20_000).selectExpr("id % 2 AS user_id", "id div 2 AS item_id", "sin(id) AS x")
+
+    def dots(cells) -> dict:
+        terms = cells.terms
+        loads = [len(terms.tile.left["row"])] * len(cells.row)
+        return {"row": cells.row, "col": cells.col, "dot": terms.sum(terms.left("x") * terms.right("x")), "load": loads}
+
+    cells = tuples(co_raters(entries, entries, "x").reduce(dots, "row bigint, col bigint, dot double, load bigint"))
+    vectors = np.sin(np.arange(20_000)).reshape(-1, 2)
+    assert [dot for _, _, dot, _ in cells] == pytest.approx((vectors.T @ vectors).ravel())
+    assert max(load for *_, load in cells) < 20
+
+
+def test_a_table_is_broadcast_by_the_size_of_its_rows_and_not_of_its_files(spark):
+    session = with_limits(spark, broadcast_bytes=100_000)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for width, is_broadcast in ((10, True), (10_000, False)):
+        table = skew.broadcast_if_small(session.range(100).withColumn("text", F.repeat(F.lit("x"), width)))
+        assert ("Broadcast" in plan_of(session.range(1000).join(table, "id"))) == is_broadcast
+
+
+def test_a_local_session_without_a_checkpoint_folder_uses_its_warehouse():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "warehouse"}, sparkContext=context)
+    assert staging.shared_folder(session) == "warehouse"
