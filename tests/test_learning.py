@@ -1,19 +1,27 @@
 """Fitted weights against direct solutions of the same least-squares problems."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from tastemesh.functions.formulas import rounded_array
+from tastemesh.learning import next_movies
+from tastemesh.learning.als import Factorizer
 from tastemesh.learning.blend import Blend
 from tastemesh.learning.clusters import taste_clusters
-from tastemesh.learning.neighbor_weights import APPEAL_SHRINKAGE, learn_weights
-from tastemesh.learning.next_movies import likely_next_movies
-from tastemesh.operators.approximate import predict_from_sampled_raters
+from tastemesh.learning.neighbor_weights import APPEAL_SHRINKAGE, learn_weights, predict_with_weights
+from tastemesh.learning.next_movies import choice_factors, highest_products, likely_next_movies
+from tastemesh.operators.approximate import approximate_neighbors, predict_from_sampled_raters
 from tastemesh.operators.features import RatingMatrix
+from tastemesh.operators.ratings import PAIR
+from tastemesh.plans.staging import stage
 from tastemesh.queries import inputs, learning, prediction, similarity, sql
 from tests.sample_data import HIGHEST, LOWEST
-from tests.support import assert_same_rows, run_sql, with_limits
+from tests.support import assert_same_rows, run_sql, tuples, with_limits
 
 
 def test_the_blend_is_least_squares_even_with_equal_inputs(spark, tmp_path):
@@ -57,10 +65,61 @@ def test_next_movies_stay_in_the_users_circle_and_end_only_with_the_candidates(s
     assert lists.groupby("user_id")["score"].is_monotonic_decreasing.all()
 
 
+def test_next_movies_are_the_best_of_all_candidates_for_every_user(spark, tables):
+    session = with_limits(spark, tile_terms=200**2)
+    pairs = stage(inputs.train_pairs(session, tables["medium"]))
+    users, items = choice_factors(pairs)
+    found = tuples(highest_products(users, items, pairs, 5).drop("score"))
+
+    (user_ids, user_factors), (item_ids, item_factors) = (map(np.array, zip(*tuples(side))) for side in (users, items))
+    scores, rated = rounded_array(user_factors @ item_factors.T), pairs.toPandas()
+    scores[user_ids.searchsorted(rated["user_id"]), item_ids.searchsorted(rated["item_id"])] = -np.inf
+    best = item_ids[np.argsort(-scores, kind="stable")[:, :5]]
+    assert found == [(user, rank, item) for user, own in zip(user_ids, best) for rank, item in enumerate(own, 1)]
+
+
+def test_users_leave_once_no_later_block_can_reach_their_list(spark):
+    session = with_limits(spark, tile_terms=10**2)
+    users = session.range(3).selectExpr("id AS user_id", "array(1F, id * 1F) AS user_factors")
+    items = session.range(1, 2000).selectExpr("id AS item_id", "array(float(1 / id), 0F) AS item_factors")
+    with patch.object(next_movies, "_score_blocks", wraps=next_movies._score_blocks) as waves:
+        lists = highest_products(users, items, session.sql("SELECT 0L AS user_id, 1L AS item_id"), 1)
+    assert tuples(lists) == [(0, 1, 2, 0.5), (1, 1, 1, 1.0), (2, 1, 1, 1.0)]
+    assert waves.call_count == 1
+
+
+@pytest.mark.parametrize("confidence", [None, 5.0])
+def test_factors_solve_their_equations_however_busy_keys_are_split(spark, tables, confidence):
+    def fitted(session) -> list[np.ndarray]:
+        ratings = stage(inputs.train(session, tables["skewed"]))
+        factorizer = Factorizer(ratings, *(ratings.select(key).distinct() for key in PAIR), ratings["rating"])
+        return [np.array([row[1] for row in tuples(side)]) for side in factorizer.factorize(3, 0.1, 2, confidence)]
+
+    split = with_limits(spark, small_bytes=0, hot_rows=50)
+    split.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    users, items = fitted(spark)
+    assert np.vstack(fitted(split)) == pytest.approx(np.vstack([users, items]), abs=1e-5)
+
+    ratings = inputs.train(spark, tables["skewed"]).toPandas().pivot(index="user_id", columns="item_id")["rating"]
+    for found, values in zip(users, ratings.to_numpy(float)):
+        rated = ~np.isnan(values)
+        weighted = items.T * (1 + confidence * rated if confidence else rated)
+        expected = np.linalg.solve(weighted @ items + 0.1 * rated.sum() * np.eye(3), weighted @ np.nan_to_num(values))
+        assert found == pytest.approx(expected, abs=1e-4)
+
+
+def test_no_user_would_move_to_another_cluster(spark, tables):
+    entries = inputs.matrix(spark, tables["small"]).entries
+    clusters = taste_clusters(entries).toPandas().set_index("user_id")["cluster_id"].sort_index()
+    vectors = entries.dropna().toPandas().pivot(index="user_id", columns="item_id", values="unit").fillna(0)
+    centres = vectors.groupby(clusters).sum().T
+    assert (vectors @ (centres / np.linalg.norm(centres, axis=0))).idxmax(axis=1).tolist() == clusters.tolist()
+
+
 def test_clusters_part_opposite_tastes_and_leave_out_users_without_one(spark):
     fans = [(user, movie, 5.0 if (user + movie) % 2 else 1.0) for user in range(-3, 3) for movie in (LOWEST, 1, 2)]
     ratings = spark.createDataFrame([*fans, (9, 1, 3.3), (9, 2, 3.3)], "user_id bigint, item_id bigint, rating double")
-    clusters = taste_clusters(RatingMatrix(ratings).entries, iterations=1).toPandas()
+    clusters = taste_clusters(RatingMatrix(ratings).entries).toPandas()
     assert sorted(clusters.groupby("cluster_id")["user_id"].agg(sorted)) == [[-3, -1, 1], [-2, 0, 2]]
 
 
@@ -83,6 +142,29 @@ def test_neighbor_weights_solve_each_users_ridge_regression(spark, tables):
         assert found.loc[user].loc[listed["neighbor_id"], "weight"].tolist() == pytest.approx(expected, abs=1e-8)
 
 
+def test_fitted_weights_predict_better_than_none(spark, tables):
+    model, test = inputs.model(spark, tables["medium"]), stage(inputs.test(spark, tables["medium"]))
+    weightless = predict_with_weights(model, model.voters.withColumn("weight", F.lit(0.0)), test)
+    fitted = learning.learned_weight_predictions(spark, tables["medium"])
+    errors = [rows.selectExpr("avg(abs(prediction - rating))").first()[0] for rows in (fitted, weightless)]
+    assert errors[0] < errors[1] - 0.01
+
+
+def test_approximate_neighbors_keep_their_recall_on_dense_ratings(spark):
+    rng, n_users = np.random.default_rng(4), 5000
+    movies = np.argsort(rng.exponential(size=(n_users, 400)) * np.arange(1, 401) ** 0.8)[:, :30].ravel()
+    table = {"user_id": np.repeat(np.arange(n_users), 30), "item_id": movies}
+    ratings = spark.createDataFrame(pa.table(table | {"rating": rng.integers(1, 6, len(movies)) * 1.0}))
+    entries = RatingMatrix(ratings).entries
+    found = approximate_neighbors(entries).toArrow()
+
+    vectors = entries.toArrow().to_pandas().pivot(index="user_id", columns="item_id", values="unit").fillna(0)
+    cosines = vectors.to_numpy() @ vectors.to_numpy().T - 2 * np.eye(n_users)
+    users, similarities = found["user_id"].to_numpy(), found["similarity"].to_numpy()
+    assert np.abs(similarities - cosines[users, found["neighbor_id"].to_numpy()]).max() < 1e-9
+    assert (similarities >= np.sort(cosines)[users, -30] - 1e-9).sum() >= 0.8 * 30 * n_users
+
+
 def test_sampling_changes_nothing_without_blockbusters(spark, tables):
     split = inputs.split(spark, tables["awkward"])
     exact = run_sql(prediction.PREDICT_COSINE_SQL, tables["awkward"]).drop_columns("weighted_deviation")
