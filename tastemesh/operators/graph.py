@@ -2,14 +2,12 @@
 
 from collections.abc import Sequence
 from functools import partial, reduce
-from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions.formulas import jaccard_of
 from tastemesh.functions.shapes import as_rows, record, total
-from tastemesh.operators.features import rating_counts
 from tastemesh.operators.ratings import PAIR
 from tastemesh.operators.similarity import neighbor_rows
 from tastemesh.plans.components import connected_components
@@ -112,17 +110,16 @@ def _walk(nodes: DataFrame, held: DataFrame, names: Sequence[str], damping: floa
 def dense_core(ratings: DataFrame, min_user_ratings: int = 20, min_item_ratings: int = 5) -> DataFrame:
     """The largest part of the ratings in which every user and every movie has enough of them.
 
-    Users and movies drop out in turn. Only the counts are rewritten, never the ratings: those of
-    the dropped side are looked up once and taken off the counts of the other side.
+    In each turn, all users and all movies with too few drop out, and only the ratings that are left
+    are kept for the next.
     """
-    ratings = stage(ratings)
-    enough = {"user_id": F.col("n_ratings") >= min_user_ratings, "item_id": F.col("n_ratings") >= min_item_ratings}
-    counts = {key: rating_counts(ratings, key) for key in PAIR}
-    for turn, (key, other) in enumerate(cycle([PAIR, PAIR[::-1]])):
-        staged, found = stage_measured(counts[key], dropped=F.count_if(~enough[key]))
-        counts[key] = staged.where(enough[key])
-        if turn and not found["dropped"]:
-            return lookup_each(ratings, counts, "left_semi").select(*ratings.columns)
-        lost = rating_counts(lookup(ratings, stage(staged.where(~enough[key])), key, "left_semi"), other, "lost")
-        remaining = (F.col("n_ratings") - F.coalesce("lost", F.lit(0))).alias("n_ratings")
-        counts[other] = counts[other].join(lost, other, "left").select(other, remaining)
+    needed = dict(zip(PAIR, (min_user_ratings, min_item_ratings)))
+    owners = as_rows(record(key=key, id=F.col(key), needed=least) for key, least in needed.items())
+    while True:
+        ratings = stage(ratings)
+        counts = ratings.select(owners).groupBy("key", "id", "needed").count()
+        weak, found = stage_measured(counts.where("count < needed"))
+        if not found["count"]:
+            return ratings
+        leaving = {key: weak.where(F.col("key") == key).select(F.col("id").alias(key)) for key in PAIR}
+        ratings = lookup_each(ratings, leaving, "left_anti").select(*ratings.columns)
