@@ -5,6 +5,7 @@ User 4 rates everything alike, movie 5 has no train rating, and user 6 is unknow
 
 import pytest
 
+from tastemesh.learning.neighbor_weights import predict_with_weights
 from tastemesh.operators import evaluation, sizing
 from tastemesh.operators.checks import require_one_prediction
 from tastemesh.operators.measures import COSINE, JACCARD, Neighborhood
@@ -90,6 +91,13 @@ def test_movies_that_nobody_rated_stay_candidates_and_tie_by_id(spark, split):
     assert tuples(lists.where("user_id = 1")) == [(1, 1, 4, close_to(4.404121)), (1, 2, 5, 3.0)]
 
 
+def test_learned_weights_scale_the_neighbours_residuals(spark, split):
+    # Movie 4 has the deviations 1, -1 and 0.5, so its shrunk appeal is 0.5 / 6.
+    weights = spark.createDataFrame([(1, 2, 0.3), (1, 5, 0.6)], "user_id bigint, neighbor_id bigint, weight double")
+    row = predict_with_weights(KnnModel.fit(split.train), weights, split.test.where("user_id = 1")).first()
+    assert row.prediction == close_to(3 + 2 * (1 / 12 + 0.3 * 11 / 12 + 0.6 * 5 / 12))
+
+
 @pytest.mark.parametrize(
     "predictions",
     [TEST[1:], TEST + TEST[:1], [*TEST, (9, 9, 3.0)], [*TEST[1:], (1, 4, None)]],
