@@ -31,7 +31,7 @@ def similarity_distribution(entries: DataFrame) -> DataFrame:
     """Per `bucket` from -10 to 9: its unordered user pairs, those sharing one movie, and the mean shared."""
     is_first = F.row_number().over(Window.partitionBy("row").orderBy("hub")) == 1
     product = co_raters(varied(entries), varied(entries), "unit").deferring(is_first).marking_deferred()
-    tallies = product.reduce(_tally, ", ".join(["bucket int", *(f"{name} bigint" for name in SUMS)]))
+    tallies = product.reduce(_tally, ", ".join(["bucket int", *(f"{name} bigint" for name in SUMS)]), linear=["unit"])
     if product.hubs:
         tallies = tallies.union(_blockbuster_pairs(product))
     ordered_pairs = tallies.groupBy("bucket").agg(*(F.sum(name).alias(name) for name in SUMS))

@@ -132,6 +132,7 @@ def weighted_deviations(
         ", ".join(["row bigint", "via bigint", *(f"{name} double" for name in sums)]),
         merge=lambda parts: parts.groupBy("row", "via").agg(*(F.sum(name).alias(name) for name in sums)),
         per_row=last_places,
+        linear=["unit", "deviation"],
     )
     means = (F.try_divide(f"{name}_votes", f"{name}_weight").alias(name) for name in neighborhoods)
     return votes.select(F.col("row").alias("user_id"), F.col("via").alias("item_id"), *means)

@@ -55,7 +55,7 @@ def similarities(entries: DataFrame, measure: Measure = COSINE, both_directions:
 
     usable = entries.where(F.col(measure.column).isNotNull())
     product = co_raters(usable, usable, measure.column)
-    return product.reduce(pairs, "user_id bigint, neighbor_id bigint, similarity double")
+    return product.reduce(pairs, "user_id bigint, neighbor_id bigint, similarity double", linear=["unit"])
 
 
 def neighbor_lists(
@@ -83,7 +83,7 @@ def neighbor_lists(
     def scorer(cells: Cells) -> dict:
         return {"score": neighborhood.similarity(cells, newcomers)}
 
-    lists = best_cells(product, scorer, neighborhood.k, queues=queues)
+    lists = best_cells(product, scorer, neighborhood.k, queues=queues, linear=["unit"])
     return lists.withColumnsRenamed({"row": "user_id", "col": "neighbor_ids", "score": "similarities"})
 
 

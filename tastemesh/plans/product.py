@@ -138,17 +138,20 @@ class Product:
         schema: str,
         merge: Callable[[DataFrame], DataFrame] = lambda parts: parts,
         per_row: DataFrame | None = None,
+        linear: Sequence[str] = (),
     ) -> DataFrame:
         """Hand every cell to `reducer` once; it returns the columns of `schema` as arrays.
 
         `merge` combines what the reducer gave for the slices of heavy rows. The columns of
         `per_row` are added to the left entries of their `row`. A reducer must not read the link
         of a term. If rows have several probes it must report per probe, because a very long
-        cell is shown again to each part of them. The terms of such a cell arrive as means, so a
-        reducer must be linear in their right floats, and use those that both sides have as a product.
+        cell is shown again to each part of them.
+
+        The terms of such a cell are folded where their values are equal. They need not be equal in
+        the `linear` columns: those that the reducer only sums, as a product if both sides have them.
         """
         left = self.left if per_row is None else lookup(self.left, per_row, "row", "left")
-        return self._tiling.reduce(left, self._shipped, Reduction(reducer, schema), merge)
+        return self._tiling.reduce(left, self._shipped, Reduction(reducer, schema, linear), merge)
 
     @cached_property
     def _busiest_links(self) -> list[int]:

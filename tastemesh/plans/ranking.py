@@ -64,13 +64,18 @@ def merge_lists(lists: DataFrame, k: int) -> DataFrame:
 
 
 def best_cells(
-    product: Product, scorer: Scorer, k: int, details: Sequence[str] = (), queues: Queues | None = None
+    product: Product,
+    scorer: Scorer,
+    k: int,
+    details: Sequence[str] = (),
+    queues: Queues | None = None,
+    linear: Sequence[str] = (),
 ) -> DataFrame:
     """Per `row`, arrays of `col`, `score` and the `details` of its best cells; ties go to the smaller col."""
     if k < 1:
         raise ValueError(f"A list needs at least one place, not {k}.")
     if queues is None:
-        return _rank_tiles(product, scorer, k, details)
+        return _rank_tiles(product, scorer, k, details, linear)
 
     readers, settled = queues.readers, []
     stride = math.ceil(2 * k / HEAD_SAMPLES)
@@ -78,7 +83,7 @@ def best_cells(
         heads, frontiers = _heads(queues.entries, stride)
         seeds = readers.select(*(name for name in readers.columns if name in product.left.columns)).drop("hub")
         seeded = product.extended(seeds.withColumn("role", F.lit(SEED)), heads, slightly=not settled)
-        lists = stage(_rank_tiles(seeded, scorer, k, details))
+        lists = stage(_rank_tiles(seeded, scorer, k, details, linear))
         uncertain, found = stage_measured(_uncertain_rows(lists, k, readers, frontiers, queues.ceiling))
         if not found["count"]:
             return reduce(DataFrame.unionByName, settled, lists)
@@ -88,7 +93,7 @@ def best_cells(
         stride *= HEAD_GROWTH
 
 
-def _rank_tiles(product: Product, scorer: Scorer, k: int, details: Sequence[str]) -> DataFrame:
+def _rank_tiles(product: Product, scorer: Scorer, k: int, details: Sequence[str], linear: Sequence[str]) -> DataFrame:
     values = ["col", "score", *details]
 
     def best_of_rows(cells: Cells) -> dict:
@@ -100,7 +105,7 @@ def _rank_tiles(product: Product, scorer: Scorer, k: int, details: Sequence[str]
         return {"row": cells.row[best[starts]], **lists}
 
     schema = ", ".join(["row bigint", "col array<bigint>", *(f"{name} array<double>" for name in values[1:])])
-    return product.reduce(best_of_rows, schema, merge=lambda parts: merge_lists(parts, k))
+    return product.reduce(best_of_rows, schema, merge=lambda parts: merge_lists(parts, k), linear=linear)
 
 
 def _heads(entries: DataFrame, stride: int) -> tuple[DataFrame, DataFrame]:

@@ -9,7 +9,7 @@ that its rows use. Two kinds of rows need more:
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -58,13 +58,13 @@ def _postings(right: DataFrame, *more_keys: str) -> DataFrame:
     return right.groupBy(*keys).agg(*(entries[name].alias(name) for name in values))
 
 
-def _mean_terms(pairs: DataFrame) -> DataFrame:
-    """Fold the terms (structs `left` and `right`) of each cell that differ only in the size of their right floats.
+def _mean_terms(pairs: DataFrame, linear: Sequence[str]) -> DataFrame:
+    """Fold the terms (structs `left` and `right`) of each cell that differ only in the size of `linear` values.
 
-    Of a float that both sides have, the product moves to the right and the left one becomes 1.
+    Of such a value that both sides have, the product moves to the right and the left one becomes 1.
     """
     left, right = F.col("left"), F.col("right")
-    floats = [name for name, kind in pairs.select("right.*").dtypes if kind == "double"]
+    floats = [name for name, kind in pairs.select("right.*").dtypes if kind == "double" and name in linear]
     values = {name: right[name] for name in floats}
     for name in set(floats) & set(pairs.select("left.*").columns):
         values[name] *= F.col("left")[name]
@@ -82,6 +82,7 @@ class Reduction:
 
     reducer: Callable[[Cells], dict]
     schema: str
+    linear: Sequence[str] = ()
 
     def apply(self, left: DataFrame, postings: DataFrame, tile: list[str]) -> DataFrame:
         reducer, schema = self.reducer, to_arrow_schema(StructType.fromDDL(self.schema))
@@ -251,7 +252,7 @@ class Tiling:
         is_probe = F.col("role") == PROBE
         pairs = lookup(packed(left.where(~is_probe), "row", "left"), packed(right, "col", "right"), LINK)
         own_link = {"via": F.monotonically_increasing_id(), "lane": F.lit(FOLDED_LANE)}
-        folded = stage(_mean_terms(pairs).withColumns(own_link))
+        folded = stage(_mean_terms(pairs, reduction.linear).withColumns(own_link))
 
         spread = {"hub": F.lit(EXPANDED), "copies": F.lit(1), "block": self._block_of("via")}
         probes = left.where(is_probe).withColumns(spread)

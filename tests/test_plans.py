@@ -144,7 +144,8 @@ def test_two_bulk_accounts_with_free_decimals_meet_in_no_single_tile(spark):
         loads = [len(terms.tile.left["row"])] * len(cells.row)
         return {"row": cells.row, "col": cells.col, "dot": terms.sum(terms.left("x") * terms.right("x")), "load": loads}
 
-    cells = tuples(co_raters(entries, entries, "x").reduce(dots, "row bigint, col bigint, dot double, load bigint"))
+    schema = "row bigint, col bigint, dot double, load bigint"
+    cells = tuples(co_raters(entries, entries, "x").reduce(dots, schema, linear=["x"]))
     vectors = np.sin(np.arange(20_000)).reshape(-1, 2)
     assert [dot for _, _, dot, _ in cells] == pytest.approx((vectors.T @ vectors).ravel())
     assert max(load for *_, load in cells) < 20
