@@ -59,7 +59,5 @@ def packed(docs: DataFrame, *columns: Column) -> DataFrame:
 
 def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     """The input columns of `packed` rows and the results, which replace input columns of the same name."""
-    row = F.col("row")
-    for name, result in results.items():
-        row = row.withField(name, result)
-    return rows.select(row.alias("row")).select("row.*")
+    kept = {name.lower(): F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names}
+    return rows.select(*(kept | {name: result.alias(name) for name, result in results.items()}).values())
