@@ -1,7 +1,7 @@
 """A page as a tree of regions with blocks of text. Broken markup is read as browsers roughly would, in linear time."""
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from html import unescape
 from typing import NamedTuple
 
@@ -60,12 +60,14 @@ class Region(NamedTuple):
 
     node: stands for its host and its path, so that like regions of different pages merge.
     style: stands for the sequence of its block-level children.
+    is_part: it is one of several like siblings, such as the sections of an article.
     """
 
     node: int
     parent: int
     style: int
     mark: int
+    is_part: bool = False
 
 
 class Block(NamedTuple):
@@ -110,7 +112,8 @@ class _Builder:
     def __init__(self, site: int):
         self._regions = [Region(site, -1, 0, PLAIN)]
         self._children: dict[int, list[str]] = defaultdict(list)
-        self._siblings: Counter = Counter()
+        self._siblings: dict[tuple[int, str], list[int]] = defaultdict(list)
+        self._with_prose: set[int] = set()
         self._open = [_Element("", 0, 0, False)]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._blocks: list[Block] = []
@@ -152,8 +155,12 @@ class _Builder:
 
     def finish(self) -> tuple[list[Region], list[Block]]:
         self._flush()
-        styles = (stable_hash(" ".join(self._children[index])) for index in range(len(self._regions)))
-        return [region._replace(style=style) for region, style in zip(self._regions, styles)], self._blocks
+        series = (own for (_, label), own in self._siblings.items() if len(own) > 1 and label not in ("div", "td"))
+        parts = set().union(*series)
+        return [
+            region._replace(style=stable_hash(" ".join(self._children[index])), is_part=index in parts)
+            for index, region in enumerate(self._regions)
+        ], self._blocks
 
     def _enter(self, parent: int, name: str, attributes: dict[str, str]) -> int:
         """The region of a new block-level element. Numbers in classes and ids tend to name the page and are ignored."""
@@ -161,11 +168,15 @@ class _Builder:
         words = {word.lower() for word in NAME_WORD.findall(names)} if attributes else set()
         label = ".".join([name, *sorted(words)])
         self._children[parent].append(label)
-        if name not in LAYOUT and not words and "role" not in attributes:
+        if name in ("p", "h1"):
+            self._with_prose.add(parent)
+        # Amid prose, a table holds data and does not lay out the page.
+        is_text = name not in LAYOUT or (name in ("figure", "table", "td") and parent in self._with_prose)
+        if is_text and not words and "role" not in attributes:
             return parent
         if name in LAYOUT:
-            self._siblings[parent, label] += 1
-            label += str(min(self._siblings[parent, label], MAX_ORDINAL))
+            (siblings := self._siblings[parent, label]).append(len(self._regions))
+            label += str(min(len(siblings), MAX_ORDINAL))
         mark = self._mark(name, attributes.get("role", "").lower(), words)
         self._regions.append(Region(stable_hash(label, self._regions[parent].node), parent, 0, mark))
         return len(self._regions) - 1

@@ -30,7 +30,11 @@ HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+
 ATTENUATION = 0.9
 # Entropies are taken as if so many more pages had other text, so that two or three pages prove little.
 UNSEEN_PAGES = 2
-REGION = pa.struct({"node": pa.int64(), "parent": pa.int32(), "style": pa.int64(), "mark": pa.int8()})
+# The share of a site's important text that makes a branch the article, with and without the title in it.
+TITLED_SHARE, UNTITLED_SHARE = 0.25, 0.5
+REGION = pa.struct(
+    {"node": pa.int64(), "parent": pa.int32(), "style": pa.int64(), "mark": pa.int8(), "is_part": pa.bool_()}
+)
 BLOCK = pa.struct({"region": pa.int32(), "text": pa.string(), "plain_chars": pa.int32(), "is_title": pa.bool_()})
 PAGE = pa.schema(
     {
@@ -59,7 +63,7 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.5, use_marks:
     laid_out = parsed.withColumn("layout", F.col("regions.node"))
     layouts = laid_out.select("layout").distinct().select(F.xxhash64("layout").alias("layout_id"), "layout")
     places = layouts.select("layout_id", F.explode(F.array_distinct("layout")).alias("node"))
-    nodes = F.collect_list(F.struct("node", "n_styles", "presentation", "content")).alias("nodes")
+    nodes = F.collect_list(F.struct("node", "n_styles", "presentation", "content", "bulk")).alias("nodes")
     rated = broadcast_if_small(places.join(join_side(style_tree(parsed)), "node").groupBy("layout_id").agg(nodes))
 
     joined = laid_out.withColumn("layout_id", F.xxhash64("layout")).join(rated, "layout_id")
@@ -69,8 +73,9 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.5, use_marks:
 
 
 def style_tree(parsed: DataFrame) -> DataFrame:
-    """Per `node`: its `n_pages` and `n_styles`, and two importances from 0 to 1.
+    """Per `node`: its `n_pages`, `n_styles` and `bulk`, and two importances from 0 to 1.
 
+    bulk: its characters per page, links and titles aside.
     presentation: the entropy of its styles over its pages.
     content: one less the entropy with which each of its texts spreads over its pages, averaged by
         length. Link text counts as telling nothing. Null if it never holds text itself.
@@ -86,9 +91,10 @@ def style_tree(parsed: DataFrame) -> DataFrame:
         summed(1).alias("n_pages"), F.count("*").alias("n_styles"), summed(F.log("n")).alias("sameness")
     )
     blocks = parsed.select("page", F.col("regions.node").alias("nodes"), F.inline("blocks")).selectExpr(
-        "page", "nodes[region] AS node", "xxhash64(text) AS text", "length(text) AS chars", "plain_chars"
+        "page", "nodes[region] AS node", "xxhash64(text) AS text", "length(text) AS chars", "plain_chars", "is_title"
     )
-    texts = counted(blocks, "text", "chars", "plain_chars").agg(
+    texts = counted(blocks, "text", "chars", "plain_chars", "is_title").agg(
+        summed(F.expr("IF(is_title, 0, plain_chars)")).alias("body_chars"),
         summed(F.col("chars")).alias("chars"),
         summed(F.col("plain_chars")).alias("plain_chars"),
         summed(F.col("plain_chars") * F.log("n")).alias("spread"),
@@ -97,6 +103,7 @@ def style_tree(parsed: DataFrame) -> DataFrame:
         "node",
         "n_pages",
         "n_styles",
+        "body_chars / n_pages AS bulk",
         "1 - coalesce(try_divide(sameness, n_pages * ln(n_pages)), 0) AS presentation",
         f"(plain_chars - spread / ln(n_pages + {UNSEEN_PAGES})) / chars AS content",
     )
@@ -121,7 +128,7 @@ def _prune_pages(rows: Iterator[pa.RecordBatch], min_importance: float) -> Itera
         regions, by_node = [Region(**region) for region in regions], {node["node"]: node for node in nodes}
         rated = [by_node[region.node] for region in regions]
         kept = _important(regions, [Block(**block) for block in blocks], rated, min_importance)
-        return "\n".join(block.text for block in _main_branch(regions, kept))
+        return "\n".join(block.text for block in _main_branch(regions, kept, rated))
 
     for batch in rows:
         pages = zip(batch["regions"], batch["blocks"], batch["nodes"])
@@ -176,21 +183,29 @@ def _outside_furniture(regions: Sequence[Region], blocks: list[Block]) -> list[B
     return [block for block in blocks if not furniture[block.region]]
 
 
-def _main_branch(regions: Sequence[Region], blocks: list[Block]) -> list[Block]:
-    """The blocks of the landmark around the title or the longest block.
+def _main_branch(regions: Sequence[Region], blocks: list[Block], nodes: Sequence[dict]) -> list[Block]:
+    """The blocks of the landmark around the title, or around the region in which the site has most text.
 
-    Without a landmark, those of the smallest branch with the title and a quarter of the other text.
+    Without a landmark, those of the smallest whole branch there that has several blocks and a good
+    share of the site's text. That leaves out unmarked comments, even where they outgrow the article.
     """
     if not blocks:
         return []
+    n_blocks, bulk = [0] * len(regions), [0.0] * len(regions)
+    for block in blocks:
+        n_blocks[block.region] += 1
+    # Regions that were merged into one node share its bulk.
+    for index in {regions[block.region].node: block.region for block in blocks}.values():
+        bulk[index] = nodes[index]["bulk"]
     in_landmark = _inherited(regions, [region.mark == dom.LANDMARK for region in regions])
-    anchor = max(blocks, key=lambda block: (block.is_title, in_landmark[block.region], block.plain_chars))
-    chars = _plain_chars(regions, [block for block in blocks if not block.is_title])
+    anchor = max(blocks, key=lambda block: (block.is_title, in_landmark[block.region], bulk[block.region]))
+    n_blocks, bulk = (_gathered(regions, values, add) for values in (n_blocks, bulk))
+    enough = bulk[0] * (TITLED_SHARE if anchor.is_title else UNTITLED_SHARE)
 
     def is_main(index: int) -> bool:
         if in_landmark[anchor.region]:
             return regions[index].mark == dom.LANDMARK
-        return index == 0 or (anchor.is_title and 4 * chars[index] >= chars[0])
+        return index == 0 or (n_blocks[index] > 1 and bulk[index] >= enough and not regions[index].is_part)
 
     main = anchor.region
     while not is_main(main):

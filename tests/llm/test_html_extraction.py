@@ -56,6 +56,16 @@ def test_marks_decide_where_everything_varies_or_a_page_is_alone(spark):
     check(spark, pages)
 
 
+def test_unmarked_comments_go_but_sections_and_data_tables_stay(spark):
+    comments = "<div class=y>" + "<div class=z><p>Reader {number}<p>{other}</div>" * 4 + "</div>"
+    pages = site("titled.example", "<div class=x><h1>{title}</h1>{body}</div>" + comments, 0, 20)
+    pages += site("untitled.example", "<div class=x><h2>{title}</h2>{body}</div>" + comments, 100, 20)
+    with_table = site("table.example", "<div><h1>{title}</h1>{body}<table><tr><td>Yes<td>No</table></div>", 200, 20)
+    pages += [(*page[:3], f"{page[3]}\nYes\nNo") for page in with_table]
+    sections = "<section><h1>Title</h1><p>The first and longer part</section><section><p>The rest</section>"
+    check(spark, [*pages, (300, None, sections, "Title\nThe first and longer part\nThe rest")])
+
+
 def test_awkward_rows(spark):
     long_text = prose(random.Random(8), 100_000)
     pages = [(1, "https://a.example/", None, ""), (2, None, "", ""), (None, None, "Only text", "Only text")]
