@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 
 from tastemesh.sources import filesystem
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+COMPACT_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 _run_folders: dict[tuple[str, str], str] = {}
 _run_folders_lock = Lock()
@@ -61,25 +64,28 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Whichever thread changes a setting puts it back, so overlapping uses leave the session as it was."""
+    before = {name: old for name, value in settings.items() if (old := spark.conf.get(name)) != value}
+    for name in before:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        for name, old in before.items():
+            spark.conf.set(name, old)
 
 
 def stage(rows: DataFrame, compact: bool = False) -> DataFrame:
     """Compute `rows` now and return them as a table without lineage.
 
-    `compact` saves disk in jobs that move whole texts: the table is compressed harder, and the
-    shuffle files behind it go at once instead of at some later garbage collection.
+    `compact` saves disk and memory in jobs that move whole texts: the table is compressed harder,
+    Python gets smaller batches, and shuffle files go at once instead of at a later garbage collection.
     """
     spark = rows.sparkSession
     path = scratch_path(spark)
     if compact:
-        with _shuffles_freed(spark):
+        with _settings(spark, COMPACT_SETTINGS):
             rows.write.parquet(path, compression="zstd")
     else:
         rows.write.parquet(path)
