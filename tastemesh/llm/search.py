@@ -25,10 +25,10 @@ from tastemesh.llm.wand import Shard
 from tastemesh.plans.skew import top_per_group
 from tastemesh.plans.staging import stage, stage_measured
 
-# Postings are the numbers of documents within the shard, and term frequencies, in list order.
+# Postings are the numbers of documents within the shard, and term frequencies, in list order. Each
+# of the two is stored as little-endian unsigned integers of the least width that fits.
 SHARD = """shard int, total_length bigint, doc_ids array<bigint>, doc_lengths array<int>,
     terms array<string>, list_lengths array<int>, posting_docs binary, posting_counts binary"""
-POSTING_TYPE = np.dtype("<i4")
 # Scores are added up in whole multiples of this, which is exact and makes equal documents tie exactly.
 SCORE_UNIT = 2.0**-30
 
@@ -43,7 +43,7 @@ class InvertedIndex:
     total_length: int
 
     @classmethod
-    def build(cls, docs: DataFrame, shard_bytes: int = 16 * 2**20) -> "InvertedIndex":
+    def build(cls, docs: DataFrame, shard_bytes: int = 7 * 2**20) -> "InvertedIndex":
         """Index every row's `text`, about `shard_bytes` to a shard. Terms are runs of letters and digits in lower case.
 
         Null and empty texts count as documents but match nothing. Rows with null or repeated ids are
@@ -93,7 +93,7 @@ class InvertedIndex:
         run = partial(_search_lane, k=k, k1=k1, b=b, mean_length=self.total_length / max(self.n_docs, 1))
         found = queries_first.mapInArrow(run, "query bigint, query_id bigint, doc_id bigint, score double")
         best = top_per_group(found, ["query"], [F.desc("score"), F.asc_nulls_last("doc_id")], k)
-        return best.select("query_id", "rank", "doc_id", "score")
+        return stage(best.select("query_id", "rank", "doc_id", "score"), compact=True)
 
 
 def _index_shards(rows: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -115,11 +115,18 @@ def _index_shards(rows: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[
         yield pa.record_batch(
             {"shard": pa.array([number], pa.int32()), "total_length": [len(terms.codes)]}
             | row
-            | {"posting_docs": [(postings % len(docs)).astype(POSTING_TYPE).tobytes()]}
-            | {"posting_counts": [counts.astype(POSTING_TYPE).tobytes()]}
+            | {"posting_docs": [_narrowest(postings % len(docs))], "posting_counts": [_narrowest(counts)]}
         )
 
 
+def _narrowest(numbers: np.ndarray) -> bytes:
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)).newbyteorder("<")).tobytes()
+
+
+def _widened(stored: pa.Buffer, count: int) -> np.ndarray:
+    return np.frombuffer(stored, f"<u{len(stored) // count if count else 1}").astype(np.intp)
+
+
 def _query_terms(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches.slices(rows):
         terms = batches.terms_of(batches.cut(batch["text"]))
@@ -146,10 +153,11 @@ def _search_lane(
 
 
 def _open_shard(row: pa.StructScalar, k1: float, b: float, mean_length: float) -> Shard:
-    docs, counts = (np.frombuffer(row[name].as_buffer(), POSTING_TYPE) for name in ("posting_docs", "posting_counts"))
+    lengths, stored = row["list_lengths"].values.to_numpy(), (row[f"posting_{name}"] for name in ("docs", "counts"))
+    docs, counts = (_widened(numbers.as_buffer(), lengths.sum()) for numbers in stored)
     damping = k1 * (1 - b + b * row["doc_lengths"].values.to_numpy() / mean_length)
     impacts = counts * (k1 + 1) / (counts + damping[docs])
-    return Shard(len(damping), row["list_lengths"].values.to_numpy(), docs, impacts)
+    return Shard(len(damping), lengths, docs, impacts)
 
 
 class _QueryBlock:
