@@ -129,16 +129,16 @@ def is_space(data: np.ndarray) -> np.ndarray:
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
 
 
-def after_spaces(data: np.ndarray) -> np.ndarray:
+def after_spaces(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """Marks the first byte of each word, so that a piece is a word with the white space after it."""
     spaces = is_space(data)
     return np.roll(spaces, 1) & ~spaces
 
 
-def cut(texts: pa.Array, marks: Callable[[np.ndarray], np.ndarray] = after_spaces) -> Pieces:
+def cut(texts: pa.Array, marks: Callable[[np.ndarray, np.ndarray], np.ndarray] = after_spaces) -> Pieces:
     """Cut before the bytes that `marks` picks, and between texts. No byte is lost and no piece is empty."""
     data, text_bounds = raw_bytes(texts)
-    marked = np.append(marks(data), True)
+    marked = np.append(marks(data, text_bounds), True)
     marked[text_bounds] = True
     starts = np.flatnonzero(marked)
     encoded = binaries(data, starts).dictionary_encode()

@@ -61,11 +61,16 @@ class WordwiseEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text's ids among them."""
-        pieces = batches.cut(texts, lambda data: batches.is_space(data) & self._starts_word[np.roll(data, -1)])
+        pieces = batches.cut(texts, self._before_words)
         encoded = pa.array(self._ids_of(batches.as_strings(pieces.distinct)), pa.large_binary())
         data, bounds = batches.raw_bytes(encoded.take(pieces.codes))
         return data.view(ID_TYPE), bounds[pieces.bounds] // ID_TYPE.itemsize
 
+    def _before_words(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+        starts_word = np.append(self._starts_word[data], False)
+        starts_word[text_bounds] = False
+        return batches.is_space(data) & starts_word[1:]
+
     def _ids_of(self, words: list[str]) -> list[bytes]:
         if self._known_bytes > CACHE_BYTES:
             self._known, self._known_bytes = {}, 0

@@ -5,7 +5,7 @@ import json
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -13,7 +13,7 @@ from tastemesh.llm import bpe, tokens
 from tests.llm.support import awkward_rows, frame, ordered
 from tests.support import tuples
 
-TRICKY = [*" \n\t\r 　\u0085\x1ćΣİaA1.", "  ", "'s", "'ll", "</w>", "<|endoftext|>", "<|startoftext|>"]
+TRICKY = [*" \n\t\r 　\u0085\x1ćΣİaA1.", "\n\n", "'s", "'ll", "</w>", "<|endoftext|>", "<|startoftext|>"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -33,6 +33,8 @@ def codec(path):
 
 @settings(max_examples=400, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(TRICKY) | st.text(max_size=3)).map("".join), min_size=1, max_size=4))
+@example(["ends in\n\n", "next", ""])
+@example(["alone\n\n"])
 def test_any_texts_get_the_ids_of_the_library(codec, library, texts):
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
     ids, bounds = codec.encode(pa.array(texts))
