@@ -169,9 +169,9 @@ def _telling_grams(sample: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarra
     def contexts(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches.slices(rows):
             terms = batches.terms_of(batches.cut(batch["text"]))
-            term, before = (terms.distinct.cast(pa.string()).take(np.roll(terms.codes, step)) for step in (0, 1))
-            toxic = batch["toxic"].take(batches.owners(terms.bounds))
-            yield pa.record_batch({"term": term, "before": before, "toxic": toxic})
+            text, term = batches.owners(terms.bounds), terms.distinct.cast(pa.string()).take(terms.codes)
+            before = term.take(np.maximum(np.arange(len(term)) - 1, terms.bounds[text]))
+            yield pa.record_batch({"term": term, "before": before, "toxic": batch["toxic"].take(text)})
 
     def by_gram(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
