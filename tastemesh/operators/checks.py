@@ -44,12 +44,14 @@ def require_one_prediction(test: DataFrame, predictions: DataFrame, names: Itera
 
     Predictions may be null only if the model was not `trained` on any rating.
     """
-    names = list(names)
-    sides = test.select(*PAIR, "rating").unionByName(predictions.drop("rating"), allowMissingColumns=True)
-    matches = (F.count("*") == 2) & (F.count("rating") == 1)
+    is_predicted = F.count("*") == 1
     for name in names:
-        matches &= F.count(name) == int(trained)
-    values = (F.max(name).alias(name) for name in sides.columns if name not in PAIR)
-    pairs = sides.groupBy(*PAIR).agg(matches.alias("matches"), *values)
+        is_predicted &= F.count(name) == int(trained)
+    values = (F.max(name).alias(name) for name in predictions.drop(*PAIR, "rating").columns)
+    # Large predictions arrive partitioned by pair, so only the narrow test ratings are shuffled here.
+    predicted = predictions.groupBy(*PAIR).agg(is_predicted.alias("is_predicted"), *values)
+    is_rated = (F.count("*") == 1) & (F.count("rating") == 1)
+    rated = test.groupBy(*PAIR).agg(is_rated.alias("is_rated"), F.max("rating").alias("rating"))
     message = F.format_string("User %d and movie %d need one rating and one prediction per method.", *PAIR)
-    return pairs.where(F.assert_true("matches", message).isNull()).drop("matches")
+    checked = F.assert_true(F.col("is_rated") & F.col("is_predicted"), message)
+    return rated.join(predicted, PAIR, "full").where(checked.isNull()).drop("is_rated", "is_predicted")
