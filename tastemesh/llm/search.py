@@ -31,6 +31,8 @@ SHARD = """shard int, total_length bigint, doc_ids array<bigint>, doc_lengths ar
     terms array<string>, list_lengths array<int>, posting_docs binary, posting_counts binary"""
 # Scores are added up in whole multiples of this, which is exact and makes equal documents tie exactly.
 SCORE_UNIT = 2.0**-30
+# A long lane prunes better and needs fewer copies of the queries, but costs more when its task is lost.
+SHARDS_PER_LANE = 32
 
 
 @dataclass(frozen=True)
@@ -83,7 +85,8 @@ class InvertedIndex:
         weighted = uses.groupBy("query", "query_id").agg(F.collect_list(F.struct("term", "weight")).alias("asked"))
 
         n_blocks = max(1, ceil(size["terms"] / block_terms))
-        n_lanes = max(1, min(self.n_shards, queries.sparkSession.sparkContext.defaultParallelism))
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        n_lanes = max(1, min(self.n_shards, cores), ceil(self.n_shards / SHARDS_PER_LANE))
         block, lane = (F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in (n_blocks, n_lanes))
         asking = weighted.select("*", F.pmod(F.hash("query"), n_blocks).alias("block"), lane.alias("lane"))
         shards = self.shards.select("*", block.alias("block"), (F.col("shard") % n_lanes).alias("lane"))
