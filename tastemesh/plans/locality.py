@@ -5,7 +5,7 @@ users of one circle, each posting goes to a few blocks instead of to one block p
 guess only costs shuffle volume.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.plans.skew import lookup
@@ -25,11 +25,16 @@ def homes(links: DataFrame, max_circle: int) -> DataFrame:
     sample = stage(links.where(F.pmod(F.xxhash64("row"), F.lit(SAMPLE_ONE_IN)) == 0))
     popular = sample.groupBy("via").agg(F.count("*").alias("size"))
     sized = stage(lookup(sample, popular.where(F.col("size").between(2, max_circle / SAMPLE_ONE_IN)), "via"))
-    anchors = sized.groupBy("row").agg(F.max_by("via", "size").alias("anchor"), F.max("size").alias("anchor_size"))
+    anchors = sized.groupBy("row").agg(_best("via", "size").alias("anchor"), F.max("size").alias("anchor_size"))
 
     met = lookup(sized, anchors, "row").groupBy("via", "size", "anchor", "anchor_size").count()
     common = met.where((F.col("count") > 1) & (F.col("count") >= MIN_SHARE * F.col("size")))
-    labels = stage(common.groupBy("via").agg(F.max_by("anchor", "anchor_size").alias("label")))
+    labels = stage(common.groupBy("via").agg(_best("anchor", "anchor_size").alias("label")))
 
     votes = lookup(links, labels, "via").groupBy("row", "label").count()
-    return votes.groupBy("row").agg(F.max_by("label", "count").alias("home"))
+    return votes.groupBy("row").agg(_best("label", "count").alias("home"))
+
+
+def _best(value: str, by: str) -> Column:
+    """Ties go to the larger value, so that the rows of a circle agree whatever order they arrive in."""
+    return F.max(F.struct(by, value))[value]

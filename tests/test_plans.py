@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tastemesh.operators.features import RatingMatrix
 from tastemesh.operators.measures import Neighborhood
 from tastemesh.operators.similarity import co_raters, neighbor_lists
-from tastemesh.plans import skew, staging
+from tastemesh.plans import locality, skew, staging
 from tastemesh.queries import inputs, similarity
 from tastemesh.sources import filesystem
 from tests.support import assert_same_rows, tuples, with_limits
@@ -90,6 +90,12 @@ def test_users_of_one_market_share_their_tiles(spark):
     assert tiles.agg(F.sum("entries")).first()[0] < 4 * pairs.count()
 
 
+def test_equally_popular_movies_give_a_circle_one_home_in_any_order(spark):
+    links = spark.range(800 * 6).selectExpr("id div 6 AS row", "id div 2400 * 10 + id % 6 AS via")
+    homes = locality.homes(staging.stage(links.orderBy(F.hash("via", "row"))), max_circle=10_000)
+    assert tuples(homes.groupBy("home").count()) == [(5, 400), (15, 400)]
+
+
 def test_a_crowd_of_copied_profiles_is_not_paired_up(spark):
     session = with_limits(spark, hub_terms=100_000)
     pairs = staging.stage(session.range(2000 * 15).selectExpr("id div 15 AS user_id", "id % 15 AS item_id"))
