@@ -2,6 +2,7 @@
 
 The tables are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, toxic) and
 `pages` (page_id, url, html). Where an operator's output is bulky, the query reports digests of it.
+A `*_SQL` constant states the result of the query before it by brute force, in DuckDB's dialect.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,15 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2048
 N_FOLDS = 5
 
+# Rows are numbered because ids may be null or repeated.
+DOCUMENT_WORDS_SQL = r"""
+texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id, coalesce(source, '') AS host, coalesce(text, '') AS text,
+        regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS word_list, len(word_list) AS n_words
+    FROM documents
+),
+words AS (SELECT row_no, n_words, unnest(word_list) AS word, generate_subscripts(word_list, 1) AS place FROM texts)"""
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -33,6 +43,32 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_components(read_corpus_table(spark, data_dir), width=3, percent=90)
 
 
+NEAR_DUPLICATE_COMPONENTS_SQL = f"""
+WITH RECURSIVE {DOCUMENT_WORDS_SQL},
+spelled AS (
+    SELECT row_no, concat_ws(' ', word, lead(word, 1) OVER own, lead(word, 2) OVER own) AS shingle
+    FROM words WINDOW own AS (PARTITION BY row_no ORDER BY place) QUALIFY place = 1 OR place + 2 <= n_words
+),
+shingles AS MATERIALIZED (
+    SELECT DISTINCT row_no, translate(shingle, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS shingle
+    FROM spelled
+),
+sizes AS (SELECT row_no, doc_id, count(shingle) AS size FROM texts LEFT JOIN shingles USING (row_no) GROUP BY ALL),
+pairs AS (
+    SELECT x.row_no AS a, y.row_no AS b, count(*) AS shared
+    FROM shingles x JOIN shingles y USING (shingle) WHERE x.row_no <> y.row_no GROUP BY ALL
+),
+links AS MATERIALIZED (
+    SELECT a, b FROM pairs JOIN sizes x ON x.row_no = a JOIN sizes y ON y.row_no = b
+    WHERE 100 * shared >= 90 * (x.size + y.size - shared)
+),
+reached AS (SELECT row_no, doc_id FROM texts UNION SELECT b, doc_id FROM reached JOIN links ON a = row_no)
+SELECT doc_id, size AS n_shingles,
+    (SELECT min(doc_id) FROM reached WHERE reached.row_no = sizes.row_no) AS component_id,
+    (SELECT count(*) FROM links WHERE a = row_no) AS n_links
+FROM sizes"""
+
+
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
     docs = read_corpus_table(spark, data_dir)
@@ -55,6 +91,20 @@ def archive_round_trip(spark: SparkSession, data_dir: str, archive_dir: str | No
     return warc.resolve_revisits(records, *digests).select("page_id", *digests, "record_type", "refers_to")
 
 
+ARCHIVE_ROUND_TRIP_SQL = """
+WITH payloads AS (
+    SELECT page_id, url, strlen(coalesce(html, '')) AS payload_bytes, sha1(coalesce(html, '')) AS payload_digest
+    FROM pages
+),
+records AS (
+    SELECT *, payload_bytes >= 1000 AND rank() OVER alike > 1 AS is_revisit, first(page_id) OVER alike AS response_id
+    FROM payloads WINDOW alike AS (PARTITION BY payload_digest ORDER BY page_id DESC NULLS LAST, url DESC NULLS LAST)
+)
+SELECT page_id, payload_bytes, payload_digest,
+    if(is_revisit, 'revisit', 'response') AS record_type, if(is_revisit, response_id, NULL) AS refers_to
+FROM records"""
+
+
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each page, without the template around it."""
     return extract_main_text(read_corpus_table(spark, data_dir, "pages"))
@@ -106,3 +156,40 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics, its boilerplate within its source, and whether it is kept."""
     judged = apply_quality_rules(read_corpus_table(spark, data_dir))
     return judged.select("doc_id", *STATISTICS, "base_failed", "kept", "n_removed_lines", "n_removed_words")
+
+
+QUALITY_VERDICTS_SQL = rf"""
+WITH {DOCUMENT_WORDS_SQL},
+phrases AS (
+    SELECT row_no, place,
+        string_agg(word, ' ') OVER (PARTITION BY row_no ORDER BY place ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING) AS five
+    FROM words QUALIFY place + 4 <= n_words
+),
+repeated AS (SELECT row_no, place FROM phrases QUALIFY count(*) OVER (PARTITION BY row_no, five) > 1),
+covered AS (SELECT row_no, unnest(range(place, place + 5)) AS place FROM repeated),
+lines AS (
+    SELECT *, len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) AS line_words,
+        lower(regexp_replace(line, '[^\pL\pM\pN]+', '', 'g')) AS normalised
+    FROM (SELECT row_no, host, sha256(text) AS digest, unnest(string_split(text, chr(10))) AS line FROM texts)
+    WHERE line_words > 0
+),
+removed AS (
+    SELECT row_no, line_words FROM lines WHERE regexp_matches(line, '[\pL\pN]')
+    QUALIFY count(DISTINCT digest) OVER (PARTITION BY host, normalised)
+        > greatest(4, 0.005 * count(DISTINCT digest) OVER (PARTITION BY host))
+),
+measured AS (
+    SELECT doc_id, n_words,
+        length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+        len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols,
+        (SELECT count(*) - count(DISTINCT line) FROM lines WHERE row_no = own.row_no) AS n_dup_lines,
+        (SELECT count(DISTINCT place) FROM covered WHERE row_no = own.row_no) AS n_repeat_words,
+        (SELECT count(*) FROM removed WHERE row_no = own.row_no) AS n_removed_lines,
+        (SELECT coalesce(sum(line_words), 0)::BIGINT FROM removed WHERE row_no = own.row_no) AS n_removed_words
+    FROM texts own
+)
+SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+    n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed,
+    NOT base_failed AND 100 * (n_words - n_removed_words) >= greatest(100 * 10, 20 * n_words) AS kept,
+    n_removed_lines, n_removed_words
+FROM measured"""
