@@ -18,11 +18,15 @@ from tastemesh.llm.secret_scan import PATTERNS, scan_secrets
 from tastemesh.llm.tokens import tokenizer_path
 from tastemesh.llm.toxicity import fit_toxicity
 from tastemesh.plans.staging import scratch_path, stage
+from tastemesh.sources.filesystem import file_size
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2048
 N_FOLDS = 5
+# The usual size of a Parquet row group, and the least compressed text that is worth a task of its own.
+ROW_GROUP_BYTES = 128 * 2**20
+MIN_TASK_BYTES = 2**20
 
 # Rows are numbered because ids may be null or repeated.
 DOCUMENT_WORDS_SQL = r"""
@@ -35,7 +39,13 @@ words AS (SELECT row_no, n_words, unnest(word_list) AS word, generate_subscripts
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """The whole table. A lone file of one row group would keep a single core busy, so its rows are dealt out."""
+    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    files = table.inputFiles()
+    if len(files) != 1 or (size := file_size(spark, files[0])) > ROW_GROUP_BYTES:
+        return table
+    n_tasks = min(size // MIN_TASK_BYTES, spark.sparkContext.defaultParallelism)
+    return table.repartition(n_tasks) if n_tasks > 1 else table
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,21 @@ def docs(folder) -> list[tuple]:
     return rows_of(folder, "documents", "doc_id", "text")
 
 
+def test_only_a_lone_small_file_is_dealt_out(spark, folder, docs, tmp_path, monkeypatch):
+    def is_dealt_out(data_dir) -> bool:
+        return "Repartition" in queries.read_corpus_table(spark, data_dir)._jdf.queryExecution().analyzed().toString()
+
+    monkeypatch.setattr(queries, "MIN_TASK_BYTES", 1000)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    queries.read_corpus_table(spark, folder).write.parquet(str(tmp_path / "documents.parquet"))
+    copy = queries.read_corpus_table(spark, str(tmp_path))
+    assert len(copy.inputFiles()) == 4
+    assert tuples(copy.select("doc_id", "text")) == docs
+    assert is_dealt_out(folder) and not is_dealt_out(tmp_path)
+    monkeypatch.setattr(queries, "ROW_GROUP_BYTES", 1000)
+    assert not is_dealt_out(folder)
+
+
 def test_near_duplicate_components(spark, folder, docs):
     sets, _, classes = test_jaccard_join.brute_force(docs, 3, 90)
     expected = [(doc_id, len(sets[row]), docs[min(classes[row])][0]) for row, (doc_id, _) in enumerate(docs)]
