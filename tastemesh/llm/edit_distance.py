@@ -2,6 +2,9 @@
 
 from collections import defaultdict
 
+# A wide band is slow, so close strings get the chance to pass in a narrow one.
+NARROW_LIMIT = 256
+
 
 def within_edits(a: str, b: str, limit: int) -> bool:
     """Whether at most `limit` insertions, deletions and substitutions of characters turn `a` into `b`."""
@@ -12,6 +15,8 @@ def within_edits(a: str, b: str, limit: int) -> bool:
     for _ in range(2):
         start = _common_start(a, b)
         a, b = a[start:][::-1], b[start:][::-1]
+    if len(a) - len(b) <= NARROW_LIMIT < limit < len(a) and _band_stays_within(a, b, NARROW_LIMIT):
+        return True
     return len(a) <= limit or _band_stays_within(a, b, limit)
 
 

@@ -2,54 +2,51 @@
 
 This is a segment-partition join (Pass-Join; Li, Deng, Wang and Feng, 2011). A line is split into
 one segment more than the edits allowed, so a similar line contains one of them untouched, and at
-nearly the same place. Segments are indexed by the length of their line, and each line probes the
-indexes of its own and slightly shorter lengths. Spark joins hashes of the segments to bring
-lines together (`tiles`); each tile then probes the segments themselves and verifies the hits.
+nearly the same place. Lines that share a segment so (`segments`) are brought together (`tiles`);
+each tile then probes the segments themselves and verifies the hits.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.llm.batches import as_strings
+from tastemesh.llm.batches import as_strings, owners
 from tastemesh.llm.columns import WORD, document_key, fingerprint, lines_of, packed, unpacked, without_lines
 from tastemesh.llm.edit_distance import within_edits
 from tastemesh.llm.joins import join_side
-from tastemesh.llm.tiles import BLOCK_TEXTS, group_members, map_tiles, route_of
+from tastemesh.llm.segments import EditLimit, segment_groups, window_hashes
+from tastemesh.llm.tiles import BLOCK_TEXTS, map_tiles
 from tastemesh.plans.components import connected_components
 from tastemesh.plans.staging import stage
 
-
-class Probe(NamedTuple):
-    """Look for this `segment` of the lines that are `shorter` by so much, `shift` places from where they have it."""
-
-    shorter: int
-    segment: int
-    shift: int
+PROFILE_BITS = 8
 
 
 def dedup_lines(
-    docs: DataFrame, max_edits: int = 2, min_fuzzy_chars: int = 30, block_texts: int = BLOCK_TEXTS
+    docs: DataFrame,
+    max_edits: int = 2,
+    min_fuzzy_chars: int = 30,
+    block_texts: int = BLOCK_TEXTS,
+    edit_percent: int = 5,
 ) -> DataFrame:
     """Keep only the first line of each class of similar lines in the corpus.
 
     Lines end at line feeds. Two are similar if they are equal, or if both have `min_fuzzy_chars`
-    characters and at most `max_edits` edits lie between them; a class is what chains of similar
-    lines connect. Blank lines always stay. The first line is that of the smallest `doc_id` and
-    then the earliest there. Null ids come last, different texts under one id are ordered by their
-    fingerprints, and rows with equal id and text are one document and get the same result.
+    characters and the edits between them are at most `max_edits` or `edit_percent` of the shorter
+    one's length, whichever is more; a class is what chains of similar lines connect. Blank lines
+    always stay. The first line is that of the smallest `doc_id` and then the earliest there. Null
+    ids come last, different texts under one id are ordered by their fingerprints, and rows with
+    equal id and text are one document and get the same result.
 
     Returns every input row and column, with the remaining `text` (null stays null) and
     `n_removed_lines`, which replaces an input column of that name.
     """
     lines = _lines(docs)
-    classes = join_side(line_classes(lines, max_edits, min_fuzzy_chars, block_texts))
+    classes = join_side(line_classes(lines, EditLimit(max_edits, edit_percent), min_fuzzy_chars, block_texts))
     classed = lines.withColumn("node", fingerprint("text")).drop("text").join(classes, "node", "left")
     line_class = F.coalesce("component", "node").alias("class")
     places = stage(classed.select(line_class, "doc_id", "document", "line_no"), compact=True)
@@ -64,76 +61,76 @@ def dedup_lines(
     return unpacked(rows, text=without_lines(F.col("row.text"), F.col("removed")), n_removed_lines=n_removed)
 
 
-def line_classes(lines: DataFrame, max_edits: int, min_chars: int, block_texts: int = BLOCK_TEXTS) -> DataFrame:
-    """The fingerprint (`node`) and `component` of each `text` that is within `max_edits` of a different one."""
-    if not 0 <= max_edits < min_chars:
+def line_classes(lines: DataFrame, limit: EditLimit, min_chars: int, block_texts: int = BLOCK_TEXTS) -> DataFrame:
+    """The fingerprint (`node`) and `component` of each `text` that is within the `limit` of a different one."""
+    if not (0 <= limit.least < min_chars and 0 <= limit.percent < 100):
         raise ValueError("Lines that are compared need more characters than the edits allowed.")
-    long_lines = lines.select("text", F.length("text").alias("length")).where(F.col("length") >= min_chars)
-    routed = long_lines.select("*", route_of("text"))
-
-    def keys(probes: Sequence[Probe]) -> DataFrame:
-        hashes = F.array(*(_segment_key(probe, max_edits + 1) for probe in probes))
-        return routed.select("route", F.explode(hashes).alias("key"))
-
-    own_segments = [Probe(0, segment, 0) for segment in range(max_edits + 1)]
-    members = group_members(indexed=keys(own_segments), probing=keys(probes_for(max_edits)))
-    join = partial(_join_tiles, max_edits=max_edits)
-    links = map_tiles(long_lines, members, join, "a binary, b binary", block_texts)
+    long_lines = stage(lines.select("text").where(F.length("text") >= min_chars).distinct(), compact=True)
+    members = segment_groups(long_lines, limit, min_chars)
+    links = map_tiles(long_lines, members, partial(_join_tiles, limit=limit), "a binary, b binary", block_texts)
     return connected_components(stage(links, compact=True))
 
 
-def probes_for(max_edits: int) -> list[Probe]:
-    """The fewest probes that find every similar line: segment `i` need only match with at most `i` edits before it."""
-    return [
-        Probe(shorter, segment, shift)
-        for shorter in range(max_edits + 1)
-        for segment in range(max_edits + 1)
-        for shift in range(-segment, segment + 1)
-        if abs(shorter - shift) <= max_edits - segment
-    ]
-
-
 def _lines(docs: DataFrame) -> DataFrame:
     keyed = docs.select("doc_id", document_key().alias("document"), "text")
     lines = keyed.select("doc_id", "document", F.posexplode(lines_of(F.col("text"))).alias("line_no", "text"))
     return lines.where(F.col("text").rlike(WORD))
 
 
-def _segment_key(probe: Probe, n_segments: int) -> Column:
-    length = F.col("length").cast("bigint") - probe.shorter
-    start, end = ((length * edge / n_segments).cast("int") for edge in (probe.segment, probe.segment + 1))
-    return F.xxhash64(length, F.lit(probe.segment), F.substring("text", start + probe.shift + 1, end - start))
-
-
-def _join_tiles(batch: pa.RecordBatch, tile_rows: list[slice], max_edits: int) -> pa.RecordBatch:
+def _join_tiles(batch: pa.RecordBatch, tile_rows: list[slice], limit: EditLimit) -> pa.RecordBatch:
     """A link from each line to the line that stands for its class within the tile."""
-    lines, probes, roots = as_strings(batch["text"]), probes_for(max_edits), np.arange(len(batch))
+    lines, roots = as_strings(batch["text"]), np.arange(len(batch))
+    lengths = np.fromiter(map(len, lines), np.int64, len(lines))
     # Lines of one side are not compared here: in a tile across two blocks, each block is a side.
-    sides = np.where(batch["across"].to_numpy(zero_copy_only=False), batch["block"].to_numpy(), roots).tolist()
-    for rows in tile_rows:
-        roots[rows] = np.add(_class_roots(lines[rows], sides[rows], probes, max_edits), rows.start)
+    sides = np.where(batch["across"].to_numpy(zero_copy_only=False), batch["block"].to_numpy(), roots)
+    memberships = zip(batch["group"].to_numpy(), batch["groups"].to_numpy(zero_copy_only=False))
+    lower = np.array([set(groups[groups < group].tolist()) for group, groups in memberships])
+    for tile in tile_rows:
+        rows = tile.start + lengths[tile].argsort()
+        roots[rows] = rows[_class_roots([lines[row] for row in rows], lengths[rows], sides[rows], lower[rows], limit)]
     linked = np.flatnonzero(roots != np.arange(len(batch)))
     return pa.record_batch({"a": batch["node"].take(linked), "b": batch["node"].take(roots[linked])})
 
 
-def _class_roots(lines: Sequence[str], sides: Sequence[int], probes: Sequence[Probe], max_edits: int) -> list[int]:
-    """Shortest first, each line probes the index and then enters it. Lines of one class need no verifying."""
-    roots, classes = list(range(len(lines))), [[row] for row in range(len(lines))]
-    index: dict[tuple[int, int, str], list[int]] = defaultdict(list)
-
-    def key(line: str, shorter: int, segment: int, shift: int) -> tuple[int, int, str]:
-        length = len(line) - shorter
-        start, end = length * segment // (max_edits + 1), length * (segment + 1) // (max_edits + 1)
-        return length, segment, line[start + shift : end + shift]
-
-    for row, line in sorted(enumerate(lines), key=lambda numbered: len(numbered[1])):
-        for other in {other for probe in probes for other in index.get(key(line, *probe), ())}:
-            is_open = roots[other] != roots[row] and sides[other] != sides[row]
-            if is_open and within_edits(line, lines[other], max_edits):
-                small, large = sorted((roots[row], roots[other]), key=lambda root: len(classes[root]))
-                for member in classes[small]:
-                    roots[member] = large
-                classes[large] += classes[small]
-        for segment in range(max_edits + 1):
-            index[key(line, 0, segment, 0)].append(row)
+def _class_roots(
+    lines: Sequence[str], lengths: np.ndarray, sides: np.ndarray, lower_groups: np.ndarray, limit: EditLimit
+) -> np.ndarray:
+    """Shortest first, each line meets the earlier ones that are long enough.
+
+    Lines of one class need no verifying, and two lines that share a lower group are verified there.
+    """
+    roots, edits, profiles = np.arange(len(lines)), limit.of(lengths), _profiles(lines)
+    for row, first in enumerate((lengths + edits).searchsorted(lengths).tolist()):
+        if first == row:
+            continue
+        # An edit takes at most two pairs of characters out of a line and puts at most two in.
+        close = np.abs(profiles[first:row] - profiles[row]).sum(axis=1) <= 4 * edits[first:row]
+        others = first + (close & (sides[first:row] != sides[row])).nonzero()[0]
+        while len(others):
+            other, others = others[-1], others[:-1]
+            pair = lines[other], lines[row], int(edits[other])
+            if lower_groups[row].isdisjoint(lower_groups[other]) and _shares_segment(*pair) and within_edits(*pair):
+                roots[roots == roots[row]] = roots[other]
+                others = others[roots[others] != roots[row]]
     return roots
+
+
+def _profiles(lines: Sequence[str]) -> np.ndarray:
+    """Per line, a histogram of the hashes of its pairs of adjacent characters."""
+    hashes, bounds = window_hashes(lines, 2)
+    cells = (owners(bounds) << PROFILE_BITS) + (hashes >> np.uint64(64 - PROFILE_BITS)).view(np.int64)
+    counts = np.bincount(cells, minlength=len(lines) << PROFILE_BITS).astype(np.int32)
+    # The pair that starts at a line's last character reaches beyond the line.
+    counts[cells[bounds[1:] - 1]] -= 1
+    return counts.reshape(len(lines), -1)
+
+
+def _shares_segment(shorter: str, longer: str, edits: int) -> bool:
+    """Segment `i` of the shorter line need only match with at most `i` edits before it and the others after it."""
+    gap = len(longer) - len(shorter)
+    for segment in range(edits + 1):
+        start, end = len(shorter) * segment // (edits + 1), len(shorter) * (segment + 1) // (edits + 1)
+        left, right = max(-segment, gap - edits + segment), min(segment, gap + edits - segment)
+        if longer.find(shorter[start:end], start + left, end + right) >= 0:
+            return True
+    return False

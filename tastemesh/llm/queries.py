@@ -88,7 +88,7 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the lines that repeat an earlier one within two edits."""
+    """Each document's text without the lines that repeat an earlier one within two edits or 5% of the length."""
     return dedup_lines(read_corpus_table(spark, data_dir).select("doc_id", "text"))
 
 

@@ -25,6 +25,7 @@ def test_the_chain_packs_what_every_stage_left(spark, tmp_path):
         13: f"{texts[5]}\n{texts[1]}!",
         14: f"{texts[2]} and some more",
         15: f"{texts[6]} password: hunter2hunter2",
+        16: texts[3].replace(" ", "\t"),
     }
     frame(spark, [(*row, "en", "web", 0) for row in raw.items()], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     left = {n: texts[n] for n in range(5)} | {13: texts[5], 15: f"{texts[6]} password: [SECRET]"}
@@ -37,7 +38,7 @@ def test_the_chain_packs_what_every_stage_left(spark, tmp_path):
     ("name", "lost_ids"),
     [
         ("quality_rules", {9001, 9002, 9003, 9004, 9005}),
-        ("line_dedup", set()),
+        ("line_dedup", {9007}),
         ("near_duplicates", {9005, 9007}),
         ("secret_scan", set()),
         ("packing", set()),

@@ -7,9 +7,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tastemesh.llm import segments
 from tastemesh.llm.edit_distance import within_edits
 from tastemesh.llm.line_dedup import dedup_lines
-from tests.llm.support import awkward_rows, classes_of, frame, mutated, ordered
+from tests.llm.support import awkward_rows, classes_of, frame, mutated, ordered, prose
 from tests.support import tuples
 
 
@@ -57,12 +58,42 @@ def test_only_the_first_line_of_each_class_stays(spark, max_edits, block_texts):
     assert tuples(result) == [(start, "\n".join(own), 7 - len(own)) for start, own in kept.items()]
 
 
+def test_a_long_line_with_one_replaced_word_is_a_repeat(spark):
+    # The lines and their damage are made up for the test.
+    text = prose(random.Random(6), 200)
+    line, short = f"{text[:200]} yesterday {text[200:389]}", text[400:440]
+    at_limit, beyond = ("".join(mark if n % 20 == 7 else own for n, own in enumerate(line)) for mark in "#%")
+    lines = [line, line.replace("yesterday", "now"), at_limit, f"%{beyond[1:]}", short, f"###{short[3:]}"]
+    result = dedup_lines(frame(spark, list(enumerate(lines)))).select("doc_id", "n_removed_lines")
+    assert tuples(result) == list(enumerate([0, 1, 1, 0, 0, 0]))
+
+
+@pytest.mark.parametrize(("percent", "shard_segments"), [(5, segments.SHARD_SEGMENTS), (12, 40)])
+def test_the_limit_grows_with_the_shorter_line(spark, monkeypatch, percent, shard_segments):
+    monkeypatch.setattr(segments, "SHARD_SEGMENTS", shard_segments)
+    rng, alphabet, rows, expected = random.Random(7), list("abcdé字🙂"), [], []
+    for length in range(30, 330):
+        line, edits = rng.choices(alphabet, k=length), max(2, length * percent // 100)
+        # Evenly spread edits leave few segments whole, and push those as far as they can go.
+        copy, n_edits, kinds = list(line), edits + (length % 3 == 0), rng.choices([(0, "#"), (1, "#"), (1, "")], k=2)
+        for segment in sorted(rng.sample(range(edits + 1), n_edits), reverse=True):
+            place, (dropped, added) = segment * (length // (edits + 1)) + 1, kinds[2 * segment > edits]
+            copy[place : place + dropped] = added
+        a, b = "".join(line), "".join(copy)
+        shorter = min(len(a), len(b))
+        rows.append((length, f"{a}\n{b}"))
+        expected.append((length, int(shorter >= 30 and edit_distance(a, b) <= max(2, shorter * percent // 100))))
+    assert tuples(dedup_lines(frame(spark, rows), edit_percent=percent).select("doc_id", "n_removed_lines")) == expected
+
+
 def test_awkward_rows(spark):
     rows = awkward_rows()
     long_line = dict(rows)[9007]
     repeats = [(9100, f"x{long_line}y"), (None, "One"), (9101, "One")]
     result = dedup_lines(frame(spark, rows + repeats)).select("doc_id", "text", "n_removed_lines", "removed")
-    expected = [(*row, 0) for row in rows] + [(doc_id, "", 1) for doc_id, _ in repeats]
+    # The long line is four edits from that of document -9008, which comes first.
+    expected = [(*row, 0) for row in rows if row[0] != 9007] + [(9007, "", 1)]
+    expected += [(doc_id, "", 1) for doc_id, _ in repeats]
     assert tuples(result) == ordered((*row, "extra removed") for row in expected)
 
 
