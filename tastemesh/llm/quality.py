@@ -28,6 +28,8 @@ class QualityRules:
     max_line_documents, max_line_share: a line is boilerplate if more than this number, and more
         than this share, of the host's documents have it.
     min_remaining_percent: share of its words that must be left without the boilerplate.
+    max_long_line_documents, long_line_chars: a line with so many letters and digits is boilerplate
+        in more than this number of documents, however small their share of a large host is.
     """
 
     min_words: int = 10
@@ -35,6 +37,8 @@ class QualityRules:
     max_line_documents: int = 4
     max_line_share: float = 0.005
     min_remaining_percent: int = 20
+    max_long_line_documents: int = 10
+    long_line_chars: int = 20
 
 
 def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source") -> DataFrame:
@@ -122,13 +126,17 @@ def _boilerplate(docs: DataFrame, rules: QualityRules) -> DataFrame:
     """Per `host` and `document` with boilerplate: the numbers of the lines `removed`, and `n_removed_words`."""
     split = docs.select("host", "document", F.posexplode(lines_of(F.col("text"))).alias("line_no", "text"))
     normalised = F.lower(F.regexp_replace("text", PUNCTUATION_OR_SPACE, ""))
-    measures = {"line": F.xxhash64(normalised), "n_words": F.size(words_of(F.col("text")))}
+    is_long = F.length(normalised) >= rules.long_line_chars
+    measures = {"line": F.xxhash64(normalised), "is_long": is_long, "n_words": F.size(words_of(F.col("text")))}
     lines = stage(split.where(F.col("text").rlike(r"[\p{L}\p{N}]")).withColumns(measures).drop("text"), compact=True)
 
     n_documents = F.count_distinct(F.xxhash64("document"))
     hosts = lines.groupBy("host").agg(n_documents.alias("n_in_host"))
-    counts = lines.groupBy("host", "line").agg(n_documents.alias("n")).where(F.col("n") > rules.max_line_documents)
-    frequent = counts.join(join_side(hosts), "host").where(F.col("n") > rules.max_line_share * F.col("n_in_host"))
+    n = F.col("n")
+    counts = lines.groupBy("host", "line", "is_long").agg(n_documents.alias("n")).where(n > rules.max_line_documents)
+    above_count = F.col("is_long") & (n > rules.max_long_line_documents)
+    above_share = n > rules.max_line_share * F.col("n_in_host")
+    frequent = counts.join(join_side(hosts), "host").where(above_count | above_share)
 
     hits = lines.join(broadcast_if_small(frequent.select("host", "line")), ["host", "line"])
     found = hits.groupBy("host", "document").agg(F.collect_set(F.struct("line_no", "n_words")).alias("lines"))

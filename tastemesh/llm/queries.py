@@ -187,6 +187,7 @@ removed AS (
     SELECT row_no, line_words FROM lines WHERE regexp_matches(line, '[\pL\pN]')
     QUALIFY count(DISTINCT digest) OVER (PARTITION BY host, normalised)
         > greatest(4, 0.005 * count(DISTINCT digest) OVER (PARTITION BY host))
+        OR (length(normalised) >= 20 AND count(DISTINCT digest) OVER (PARTITION BY host, normalised) > 10)
 ),
 measured AS (
     SELECT doc_id, n_words,

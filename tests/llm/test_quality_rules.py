@@ -46,6 +46,14 @@ def test_frequent_lines_go_and_depleted_documents_are_rejected(spark):
     assert apply_quality_rules(docs, QualityRules(max_line_share=1.0)).where("n_removed_lines > 0").isEmpty()
 
 
+def test_a_long_line_goes_from_a_large_host_even_below_the_share(spark):
+    footer, quote = "Printed by the gardening desk, all rights reserved.", "A sentence that a few articles quote."
+    endings = [footer] * 11 + [quote] * 10 + ["Introduction"] * 20 + ["Log in"] * 21
+    rows = [(n, f"Article {n}\n{endings[n] if n < len(endings) else ''}", "portal") for n in range(4000)]
+    result = apply_quality_rules(frame(spark, rows, SCHEMA)).where("n_removed_lines > 0")
+    assert tuples(result.select("doc_id", "text")) == [(n, f"Article {n}") for n in (*range(11), *range(41, 62))]
+
+
 def test_no_plan_runs_python(spark, tables):
     with recorded_plans() as plans:
         apply_quality_rules(spark.read.parquet(f"{tables['small']}/documents.parquet")).toArrow()
