@@ -28,7 +28,10 @@ PATTERNS = {
     "access": (r"AKIA[A-Z0-9]+", 16),
     "hex": (r"[0-9a-f]{32,}", 32),
 }
-CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
+CANDIDATE = r"[A-Za-z0-9+/_-]{16,}"
+# A key may be only a part of such a run, as in a path: between `/` and `+`, between `-` and `_`, or between any two.
+PARTS = (r"[A-Za-z0-9_-]{16,}", r"[A-Za-z0-9+/]{16,}", r"[A-Za-z0-9]{16,}")
+# The lengths at which a new band begins.
 LENGTH_BANDS = (20, 24, 32, 48, 64, 128)
 # The p-values that may serve as the bar. Tokens below the first are never flagged.
 BARS = (0.001, 0.002, 0.005, 0.01, 0.02, 0.05, 0.1, 0.2, 0.3, 0.5)
@@ -84,8 +87,10 @@ def calibrate(docs: DataFrame, false_discovery_rate: float) -> dict[tuple[str, i
         for batch in rows:
             yield from_tuples([grade for token in as_strings(batch["token"]) if (grade := _grade(token))], GRADE)
 
-    tokens = docs.select(F.explode_outer(F.regexp_extract_all("text", F.lit(CANDIDATE), 0)).alias("token"))
-    graded = tokens.dropna().distinct().mapInArrow(grade_all, from_arrow_schema(GRADE))
+    runs = docs.select(F.explode_outer(F.regexp_extract_all("text", F.lit(CANDIDATE), 0)).alias("run")).dropna()
+    parts = (F.regexp_extract_all("run", F.lit(part), 0) for part in PARTS)
+    tokens = runs.select(F.explode(F.concat(F.array("run"), *parts)).alias("token"))
+    graded = tokens.distinct().mapInArrow(grade_all, from_arrow_schema(GRADE))
     histograms: dict[tuple[str, int], list[int]] = defaultdict(lambda: [0] * (len(BARS) + 1))
     for encoding, band, passed, count in graded.groupBy(*GRADE.names).count().collect():
         histograms[encoding, band][passed] = count
@@ -115,14 +120,22 @@ def find_spans(text: str, bars: Mapping[tuple[str, int], int]) -> list[Span]:
             if end - start >= min_length:
                 spans.append(Span(kind, start, end))
                 covered[start:end] = b"\1" * (end - start)
-    for match in re.finditer(CANDIDATE, text):
-        if covered.find(0, *match.span()) >= 0 and (grade := _grade(match[0])):
+    for start, end in _candidates(text):
+        if covered.find(0, start, end) >= 0 and (grade := _grade(text[start:end])):
             encoding, band, passed = grade
             if passed >= bars.get((encoding, band), 1):
-                spans.append(Span(f"random_{encoding}", *match.span()))
+                spans.append(Span(f"random_{encoding}", start, end))
+                covered[start:end] = b"\1" * (end - start)
     return sorted(spans, key=lambda span: span.start)
 
 
+def _candidates(text: str) -> Iterator[tuple[int, int]]:
+    """The start and end of each run and then of its parts, longest first."""
+    for run in re.finditer(CANDIDATE, text):
+        parts = {match.span() for part in PARTS for match in re.compile(part).finditer(text, *run.span())}
+        yield from sorted(parts | {run.span()}, key=lambda span: (span[0] - span[1], span))
+
+
 def _grade(token: str) -> tuple[str, int, int] | None:
     """A token's encoding, its length band and the number of bars that it passes; None without an encoding."""
     if (encoding := infer_encoding(token)) is None:

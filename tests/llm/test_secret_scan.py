@@ -55,6 +55,27 @@ def test_each_test_catches_its_kind_of_order(test, token):
     assert battery(token, "hex")[test] < 0.001
 
 
+@pytest.mark.parametrize(
+    ("before", "key", "after"),
+    [
+        ("https://example.com/v1/web-hooks/", RANDOM, ""),
+        ("/services/notifications/subscriptions/", RANDOM, "/settings"),
+        ("com/v1/web-hooks/", f"{RANDOM[:12]}_{RANDOM[12:]}", "/send"),
+        ("live_key-", f"{RANDOM[:12]}+{RANDOM[12:]}", "-old"),
+        ("bare ", RANDOM[:16], " key"),
+    ],
+)
+def test_short_keys_and_keys_within_longer_runs_are_covered(before, key, after):
+    spans = find_spans(before + key + after, {})
+    assert any(span.start <= len(before) and len(before + key) <= span.end for span in spans)
+
+
+def test_parts_of_runs_count_towards_the_bars_and_are_redacted(spark):
+    docs = frame(spark, [(1, f"See web-hooks/for/my_{RANDOM}.")])
+    assert ("base62", 2) in calibrate(docs, 0.05)
+    assert redact_secrets(docs).first().text.endswith("[SECRET].")
+
+
 def test_words_names_and_numbers_are_left_alone():
     text = """Donaudampfschifffahrtsgesellschaft state-of-the-art-of-2024-edition /usr/local/lib/python3/site-packages
         AbstractSingletonProxyFactoryBean MAX_RETRIES_BEFORE_GIVING_UP 314159265358979323846264338"""
