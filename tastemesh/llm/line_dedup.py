@@ -2,8 +2,8 @@
 
 This is a segment-partition join (Pass-Join; Li, Deng, Wang and Feng, 2011). A line is split into
 one segment more than the edits allowed, so a similar line contains one of them untouched, and at
-nearly the same place. Lines that share a segment so (`segments`) are brought together (`tiles`);
-each tile then probes the segments themselves and verifies the hits.
+nearly the same place. Lines that share a segment so (`segments`), and not by mere chance (`sketches`),
+are brought together (`tiles`); each tile then probes the segments themselves and verifies the hits.
 """
 
 from collections.abc import Sequence
@@ -14,16 +14,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemesh.functions.shapes import total
 from tastemesh.llm.batches import as_strings, owners
 from tastemesh.llm.columns import WORD, document_key, fingerprint, lines_of, packed, unpacked, without_lines
 from tastemesh.llm.edit_distance import within_edits
 from tastemesh.llm.joins import join_side
 from tastemesh.llm.segments import EditLimit, segment_groups, window_hashes
-from tastemesh.llm.tiles import BLOCK_TEXTS, map_tiles
+from tastemesh.llm.sketches import likely_members
+from tastemesh.llm.tiles import BLOCK_TEXTS, map_tiles, route_of
 from tastemesh.plans.components import connected_components
-from tastemesh.plans.staging import stage
+from tastemesh.plans.staging import stage, stage_measured
 
 PROFILE_BITS = 8
+# A step that shuffles more than this share of the distinct lines' size, and more than so many bytes, runs in waves.
+WAVE_SHARE = 0.75
+MIN_WAVE_BYTES = 128 * 2**20
 
 
 def dedup_lines(
@@ -65,9 +70,15 @@ def line_classes(lines: DataFrame, limit: EditLimit, min_chars: int, block_texts
     """The fingerprint (`node`) and `component` of each `text` that is within the `limit` of a different one."""
     if not (0 <= limit.least < min_chars and 0 <= limit.percent < 100):
         raise ValueError("Lines that are compared need more characters than the edits allowed.")
-    long_lines = stage(lines.select("text").where(F.length("text") >= min_chars).distinct(), compact=True)
+    distinct = lines.select("text").where(F.length("text") >= min_chars).distinct()
+    measured = distinct.select("text", route_of("text"), F.length("text").cast("bigint").alias("length"))
+    long_lines, size = stage_measured(measured, compact=True, chars=total("length"))
+    wave_bytes = max(MIN_WAVE_BYTES, int(WAVE_SHARE * size["chars"]))
+
     members = segment_groups(long_lines, limit, min_chars)
-    links = map_tiles(long_lines, members, partial(_join_tiles, limit=limit), "a binary, b binary", block_texts)
+    members = likely_members(long_lines, members, limit, block_texts, wave_bytes)
+    compare = partial(_join_tiles, limit=limit)
+    links = map_tiles(long_lines, members, compare, "a binary, b binary", block_texts, wave_bytes)
     return connected_components(stage(links, compact=True))
 
 

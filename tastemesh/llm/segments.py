@@ -27,6 +27,8 @@ ZONES = 4
 SHARD_SEGMENTS = 2_000_000
 LANE = ("band", "shard")
 HASH_BASE = 0x9E3779B97F4A7C15
+# Few rows at a time keep their hashes in the processor's cache.
+CACHED_ROWS = 512
 
 
 class EditLimit(NamedTuple):
@@ -103,8 +105,7 @@ def _join_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def runs() -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             bounds = reduce(np.union1d, (run_bounds(batch[name].to_numpy()) for name in (*LANE, "probes")))
-            # Few rows at a time keep their hashes in the processor's cache.
-            for start, end in pairwise(np.union1d(bounds, np.arange(0, len(batch), 512))):
+            for start, end in pairwise(np.union1d(bounds, np.arange(0, len(batch), CACHED_ROWS))):
                 yield batch.slice(start, end - start)
 
     for _, lane in groupby(runs(), lambda run: [run[name][0].as_py() for name in LANE]):

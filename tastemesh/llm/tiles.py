@@ -8,14 +8,17 @@ a text travels a few times at most, and a text without possible partners not at
 A group that is too heavy for one task is dealt into blocks, and each two blocks form a *tile*.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemesh.functions.shapes import total
 from tastemesh.llm.batches import run_bounds, slices, whole_groups
 from tastemesh.llm.columns import fingerprint
 from tastemesh.llm.joins import join_side
@@ -25,6 +28,10 @@ from tastemesh.plans.staging import stage
 BLOCK_TEXTS = 1024
 # A longer text takes up the room of several, so that a block is bounded in bytes as well.
 BYTES_PER_TEXT = 2048
+# What a shuffled row takes besides its text.
+ROW_BYTES = 48
+
+Comparison = Callable[[pa.RecordBatch, list[slice]], pa.RecordBatch]
 
 
 def route_of(text: Column | str) -> Column:
@@ -46,9 +53,10 @@ def group_members(indexed: DataFrame, probing: DataFrame) -> DataFrame:
 def map_tiles(
     texts: DataFrame,
     members: DataFrame,
-    compare: Callable[[pa.RecordBatch, list[slice]], pa.RecordBatch],
+    compare: Comparison,
     schema: str,
     block_texts: int = BLOCK_TEXTS,
+    wave_bytes: int | None = None,
 ) -> DataFrame:
     """Call `compare` with batches of whole tiles and the rows of each tile.
 
@@ -57,26 +65,49 @@ def map_tiles(
     """
     routed = texts.select("text", route_of("text")).join(join_side(members.select("route", "groups")), "route")
     distinct = routed.groupBy(fingerprint("text").alias("node"), "text", "groups").agg(F.count("*").alias("copies"))
-    room = F.greatest(F.octet_length("text") / BYTES_PER_TEXT, F.lit(1)).cast("bigint")
-    seats = stage(distinct.withColumn("room", room), compact=True).withColumn("group", F.explode("groups"))
+    seats = stage(distinct, compact=True)
+    return map_groups(seats, compare, schema, block_texts, wave_bytes, "text", ["copies", "groups"])
+
+
+def map_groups(
+    nodes: DataFrame,
+    compare: Comparison,
+    schema: str,
+    block_texts: int,
+    wave_bytes: int | None,
+    payload: str,
+    details: Sequence[str],
+) -> DataFrame:
+    """Like `map_tiles`, for staged rows of a `node`, its `groups`, a string or binary `payload` and `details`.
 
-    blocks = F.least(F.ceil(F.sum("room") / block_texts), F.count("*")).alias("blocks")
+    With `wave_bytes`, the tiles take turns, so that only about so much shuffle is on disk at a time.
+    """
+    size = F.octet_length(payload).cast("bigint")
+    seats = nodes.withColumn("group", F.explode("groups"))
+    room = F.greatest(size / BYTES_PER_TEXT, F.lit(1)).cast("bigint")
+    blocks = F.least(F.ceil(F.sum(room) / block_texts), F.count("*")).alias("blocks")
     heavy = broadcast_if_small(seats.groupBy("group").agg(blocks).where("blocks > 1"))
-    dealt = (
-        seats.join(heavy, "group", "left")
-        .fillna({"blocks": 1})
-        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    )
+    seats = seats.join(heavy, "group", "left").fillna({"blocks": 1})
+
+    dealt = seats.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     tile = F.xxhash64("group", F.least("block", "other"), F.greatest("block", "other")).alias("tile")
-    rows = dealt.select(tile, "node", "text", "copies", "group", "groups", "block", F.expr("block != other AS across"))
+    rows = dealt.select(tile, "node", payload, *details, "group", "block", "blocks", F.expr("block != other AS across"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(slices(batches), "tile"):
+        for batch in whole_groups(slices(batches, payload), "tile"):
             bounds = np.union1d(run_bounds(batch["tile"].to_numpy()), run_bounds(batch["group"].to_numpy()))
             yield compare(batch, [slice(start, end) for start, end in pairwise(bounds.tolist())])
 
-    return rows.repartition("tile").sortWithinPartitions("tile", "group").mapInArrow(run, schema)
+    def compared(wave: DataFrame) -> DataFrame:
+        return wave.repartition("tile").sortWithinPartitions("tile", "group").mapInArrow(run, schema)
+
+    shuffled = seats.agg(total((size + ROW_BYTES) * F.col("blocks")))
+    n_waves = ceil(shuffled.first()[0] / wave_bytes) if wave_bytes else 1
+    if n_waves <= 1:
+        return compared(rows)
+    waves = (rows.where(F.pmod("tile", F.lit(n_waves)) == wave) for wave in range(n_waves))
+    return reduce(DataFrame.union, (stage(compared(wave), compact=True) for wave in waves))
 
 
 def lowest_linked(n: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:

@@ -2,12 +2,13 @@
 
 import random
 from itertools import combinations
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tastemesh.llm import segments
+from tastemesh.llm import line_dedup, segments, sketches
 from tastemesh.llm.edit_distance import within_edits
 from tastemesh.llm.line_dedup import dedup_lines
 from tests.llm.support import awkward_rows, classes_of, frame, mutated, ordered, prose
@@ -86,6 +87,24 @@ def test_the_limit_grows_with_the_shorter_line(spark, monkeypatch, percent, shar
     assert tuples(dedup_lines(frame(spark, rows), edit_percent=percent).select("doc_id", "n_removed_lines")) == expected
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.text("abé🙂", min_size=1, max_size=40), st.integers(0, 3), st.randoms())
+def test_an_edit_changes_few_bits_of_a_sketch(a, n_edits, rng):
+    b = "".join(mutated(rng, list(a), n_edits, list("abé🙂"))) or "a"
+    first, second = map(int.from_bytes, sketches.sketches_of([a, b]).to_pylist())
+    assert (first ^ second).bit_count() <= 2 * sketches.GRAM * edit_distance(a, b)
+
+
+def test_lines_that_only_share_a_phrase_reach_no_tile(spark):
+    # The lines are made up for the test.
+    rng, phrase = random.Random(8), "as has often been said here and elsewhere, "
+    lines = [phrase + "".join(rng.choices("abcdefghijklmnop ", k=160)) for _ in range(300)]
+    docs = frame(spark, list(enumerate([*lines, lines[7][:-3]])))
+    with patch.object(line_dedup, "map_tiles", wraps=line_dedup.map_tiles) as tiled:
+        assert tuples(dedup_lines(docs).where("n_removed_lines > 0").select("doc_id")) == [(300,)]
+    assert tuples(tiled.call_args.args[1].selectExpr("size(groups)")) == [(1,), (1,)]
+
+
 def test_awkward_rows(spark):
     rows = awkward_rows()
     long_line = dict(rows)[9007]
