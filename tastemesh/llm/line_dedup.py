@@ -75,7 +75,7 @@ def line_classes(lines: DataFrame, limit: EditLimit, min_chars: int, block_texts
     long_lines, size = stage_measured(measured, compact=True, chars=total("length"))
     wave_bytes = max(MIN_WAVE_BYTES, int(WAVE_SHARE * size["chars"]))
 
-    members = segment_groups(long_lines, limit, min_chars)
+    members = segment_groups(long_lines, limit, min_chars, wave_bytes)
     members = likely_members(long_lines, members, limit, block_texts, wave_bytes)
     compare = partial(_join_tiles, limit=limit)
     links = map_tiles(long_lines, members, compare, "a binary, b binary", block_texts, wave_bytes)

@@ -4,28 +4,29 @@ A line indexes one segment more than its allowed edits, so a similar line that i
 contains one of them untouched. With many edits it may start at almost any character, and a key
 per character would be too much to shuffle. So pieces of text travel instead and are hashed where
 they arrive: in a *lane*, which serves one band of line lengths and one zone along the lines.
+The lanes take turns in waves, so that the shuffle on disk stays in proportion to the lines.
 """
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import groupby, pairwise
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.llm.batches import as_strings, bounds_of, owners, ranges, run_bounds, slices
-from tastemesh.llm.tiles import route_of
-from tastemesh.plans.staging import stage
+from tastemesh.llm.tiles import ROW_BYTES
+from tastemesh.plans.staging import stage, stage_measured
 
 BAND_RATIO = 1.1
-# Zones are joined one after the other, so only one zone's shuffle is on disk at a time.
-ZONES = 4
-# A larger index is dealt into shards, and each shard meets all probes of its lane.
+# A band with more segments is cut into zones, and a single zone with more into shards, which each meet all its probes.
 SHARD_SEGMENTS = 2_000_000
-LANE = ("band", "shard")
+LANE = ("band", "lane")
 HASH_BASE = 0x9E3779B97F4A7C15
 # Few rows at a time keep their hashes in the processor's cache.
 CACHED_ROWS = 512
@@ -49,37 +50,50 @@ class EditLimit(NamedTuple):
         return F.greatest(F.floor(fitting), F.lit(1))
 
 
-def segment_groups(lines: DataFrame, limit: EditLimit, min_chars: int) -> DataFrame:
-    """The `route` and `groups` of each staged, distinct `text` with a possible partner. Similar lines share a group."""
-    length, edits, width = F.col("length"), F.col("edits"), F.col("width")
-    measured = lines.select("text", route_of("text"), F.length("text").cast("bigint").alias("length"))
-    measured = measured.withColumn("edits", limit.column(length))
-    indexing = measured.withColumn("band", _band(length))
+def segment_groups(lines: DataFrame, limit: EditLimit, min_chars: int, wave_bytes: int) -> DataFrame:
+    """The `route` and `groups` of each line with a possible partner. Similar lines share a group.
+
+    `lines` is a staged table of each distinct `text` with its `route` and `length`.
+    """
+    length, edits, width, zones, shards = map(F.col, ("length", "edits", "width", "zones", "shards"))
     reach = F.sequence(_band(F.greatest(length - edits, F.lit(min_chars))), _band(length))
+    visits = lines.withColumn("edits", limit.column(length)).withColumn("band", F.explode(reach))
+    at_home = F.col("band") == _band(length)
 
     shortest = F.greatest(F.floor(F.pow(BAND_RATIO, "band")), F.lit(min_chars))
     longest = F.ceil(F.pow(BAND_RATIO, F.col("band") + 1))
-    bands = indexing.groupBy("band").agg(F.ceil(F.sum(edits + 1) / (ZONES * SHARD_SEGMENTS)).alias("shards"))
-    bands = bands.withColumns({"width": limit.segment_width(shortest), "segments": limit.column(longest) + 1})
-    bands = F.broadcast(stage(bands, compact=True))
-    indexing = indexing.join(bands, "band").withColumn("shard", F.pmod("route", "shards"))
-    probing = measured.withColumn("band", F.explode(reach)).join(bands, "band")
-    probing = probing.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-
-    def pieces(rows: DataFrame, start: Column, end: Column, probes: bool) -> DataFrame:
-        piece = {"text": F.substring("text", (start + 1).cast("int"), (end - start).cast("int")), "start": start}
-        rows = rows.where(start < end).withColumns(piece | {"probes": F.lit(int(probes))})
-        return rows.select(*LANE, "probes", "route", "length", "edits", "width", *piece)
-
-    def meetings(zone: int) -> DataFrame:
-        start, end = (F.floor(F.col("segments") * edge / ZONES) * width for edge in (zone, zone + 1))
-        own = pieces(indexing, start, F.least(end, (edits + 1) * width), probes=False)
+    needed = F.ceil(F.sum(F.when(at_home, edits + 1)) / SHARD_SEGMENTS).alias("needed")
+    per_zone = F.sum(1.5 * edits + ROW_BYTES).alias("per_zone")
+    bands = (
+        visits.groupBy("band")
+        .agg(needed, per_zone, F.sum(length).alias("chars"))
+        .where("needed > 0")
+        .withColumns({"width": limit.segment_width(shortest), "segments": limit.column(longest) + 1})
+        .withColumn("zones", F.least("needed", "segments"))
+        .withColumn("shards", F.ceil(F.col("needed") / zones))
+    )
+    shuffled = F.sum((F.col("chars") + F.col("per_zone") * zones) * shards)
+    bands, size = stage_measured(bands, compact=True, bytes=shuffled, lanes=F.sum(zones * shards))
+    n_waves = min(ceil(size["bytes"] / wave_bytes), size["lanes"]) if size["count"] else 1
+    visits = visits.join(F.broadcast(bands), "band")
+
+    def meetings(wave: int) -> DataFrame:
+        first, last = F.pmod(wave - F.col("band"), F.lit(n_waves)), zones * shards - 1
+        rows = visits.where(first <= last).withColumn("lane", F.explode(F.sequence(first, last, F.lit(n_waves))))
+        zone, shard = F.col("lane") % zones, F.floor(F.col("lane") / zones)
+        start, end = (F.floor(F.col("segments") * edge / zones) * width for edge in (zone, zone + 1))
+        n_own = F.when(at_home & (F.pmod("route", shards) == shard), F.least(end / width, edits + 1) - start / width)
         # In a line that is no shorter, each step to the left takes a second edit to make up for it.
-        near = pieces(probing.where(start < end), F.greatest(start - F.floor(edits / 2), F.lit(0)), end + edits, True)
-        lanes = own.union(near).repartition(*LANE).sortWithinPartitions(*LANE, "probes")
-        return stage(lanes.mapInArrow(_join_lanes, "route bigint, group bigint"), compact=True)
-
-    followers = reduce(DataFrame.union, map(meetings, range(ZONES)))
+        near = F.greatest(start - F.floor(edits / 2), F.lit(0))
+        text = F.substring("text", (near + 1).cast("int"), (end + edits - near).cast("int")).alias("text")
+        numbers = {name: F.col(name) for name in (*LANE, "length", "edits", "width")}
+        numbers |= {"start": near, "own_start": start, "n_own": F.greatest(n_own, F.lit(0))}
+        pieces = rows.select("route", text, *(value.cast("int").alias(name) for name, value in numbers.items()))
+        lanes = pieces.repartition(*LANE).withColumn("guest", (F.col("n_own") == 0).cast("tinyint"))
+        found = lanes.sortWithinPartitions(*LANE, "guest").mapInArrow(_join_lanes, "route bigint, group bigint")
+        return stage(found, compact=True)
+
+    followers = reduce(DataFrame.union, map(meetings, range(n_waves)))
     members = followers.select("group", F.explode(F.array("route", "group")).alias("route"))
     return members.groupBy("route").agg(F.collect_set("group").alias("groups"))
 
@@ -100,57 +114,62 @@ def _band(length: Column) -> Column:
 
 
 def _join_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The indexed pieces of a lane come first. Only their segments are held; the probes stream past."""
+    """The pieces with segments of their own come first and are held; the guests stream past. All of them probe."""
 
     def runs() -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            bounds = reduce(np.union1d, (run_bounds(batch[name].to_numpy()) for name in (*LANE, "probes")))
+            bounds = reduce(np.union1d, (run_bounds(batch[name].to_numpy()) for name in (*LANE, "guest")))
             for start, end in pairwise(np.union1d(bounds, np.arange(0, len(batch), CACHED_ROWS))):
                 yield batch.slice(start, end - start)
 
     for _, lane in groupby(runs(), lambda run: [run[name][0].as_py() for name in LANE]):
         index = None
-        for probes, own_runs in groupby(lane, lambda run: run["probes"][0].as_py()):
-            if not probes:
-                index = _SegmentIndex(own_runs)
-            elif index:
-                yield from filter(len, map(index.followers, own_runs))
+        for are_guests, pieces in groupby(lane, lambda run: run["guest"][0].as_py()):
+            if not are_guests:
+                pieces = list(pieces)
+                index = _SegmentIndex(pieces)
+            if index:
+                yield from filter(len, map(index.followers, pieces))
 
 
 class _SegmentIndex:
     """For each distinct segment: the least route that has it, and the range of its places and of its lines' lengths."""
 
-    def __init__(self, batches: Iterator[pa.RecordBatch]):
+    def __init__(self, batches: Sequence[pa.RecordBatch]):
         keys, routes, places, lengths = map(np.concatenate, zip(*map(self._segments, batches)))
         order = np.argsort(keys)
         starts = run_bounds(keys[order])[:-1]
-        self.keys, self.leaders = keys[order[starts]], np.minimum.reduceat(routes[order], starts)
-        self.first, self.last = (end.reduceat(places[order], starts) for end in (np.minimum, np.maximum))
-        self.shortest, self.longest = (end.reduceat(lengths[order], starts) for end in (np.minimum, np.maximum))
+        keys, self.leaders = keys[order[starts]], np.minimum.reduceat(routes[order], starts)
+        places, lengths = places[order], lengths[order]
+        self.first, self.last = (end.reduceat(places, starts) for end in (np.minimum, np.maximum))
+        self.shortest, self.longest = (end.reduceat(lengths, starts) for end in (np.minimum, np.maximum))
+        self.keys = pd.Index(keys)
         # A table of the keys' leading bits turns most probes away without a search.
-        bits = len(self.keys).bit_length() + 4
+        bits = len(keys).bit_length() + 3
         self.shift, self.present = np.uint64(64 - bits), np.zeros(2**bits, bool)
-        self.present[self.keys >> self.shift] = True
+        self.present[keys >> self.shift] = True
 
     @staticmethod
     def _segments(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         width = batch["width"][0].as_py()
         hashes, bounds = window_hashes(as_strings(batch["text"]), width)
-        rows = owners(bounds // width)
-        places = ranges(batch["start"].to_numpy() // width, np.diff(bounds) // width) * width
-        return hashes[::width].copy(), batch["route"].to_numpy()[rows], places, batch["length"].to_numpy()[rows]
+        counts = batch["n_own"].to_numpy()
+        rows, places = owners(bounds_of(counts)), ranges(batch["own_start"].to_numpy() // width, counts) * width
+        route, length, start = (batch[name].to_numpy()[rows] for name in ("route", "length", "start"))
+        return hashes[bounds[rows] + places - start], route, places.astype(np.int32), length
 
     def followers(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """Each probing `route` with the leader, as `group`, of every segment that it has within reach."""
-        width = batch["width"][0].as_py()
+        width, routes = batch["width"][0].as_py(), batch["route"].to_numpy()
         hashes, bounds = window_hashes(as_strings(batch["text"]), width)
-        hits = np.flatnonzero(self.present[(hashes >> self.shift).view(np.int64)])
-        slots = np.minimum(np.searchsorted(self.keys, hashes[hits]), len(self.keys) - 1)
-        rows = np.searchsorted(bounds, hits, "right") - 1
-        route, length, edits, start = (batch[name].to_numpy()[rows] for name in ("route", "length", "edits", "start"))
+        hits = np.flatnonzero(self.present.take((hashes >> self.shift).view(np.int64)))
+        slots, rows = self.keys.get_indexer(hashes[hits]), owners(hits.searchsorted(bounds))
+        led = (slots >= 0) & (self.leaders[slots] != routes[rows]) & (hits + width <= bounds[rows + 1])
+        hits, slots, rows = hits[led], slots[led], rows[led]
+
+        length, edits, start = (batch[name].to_numpy()[rows] for name in ("length", "edits", "start"))
         place = start + hits - bounds[rows]
-        found = (self.keys[slots] == hashes[hits]) & (hits + width <= bounds[rows + 1]) & (self.leaders[slots] != route)
-        found &= (self.first[slots] - edits // 2 <= place) & (place <= self.last[slots] + edits)
-        found &= (self.shortest[slots] <= length) & (length <= self.longest[slots] + edits)
-        pairs = set(zip(route[found].tolist(), self.leaders[slots[found]].tolist()))
+        found = (self.first[slots] - edits // 2 <= place) & (place - edits <= self.last[slots])
+        found &= (self.shortest[slots] <= length) & (length - edits <= self.longest[slots])
+        pairs = set(zip(routes[rows[found]].tolist(), self.leaders[slots[found]].tolist()))
         return pa.record_batch(list(np.array(list(pairs), np.int64).reshape(-1, 2).T), ["route", "group"])

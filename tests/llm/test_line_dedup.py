@@ -12,7 +12,7 @@ from tastemesh.llm import line_dedup, segments, sketches
 from tastemesh.llm.edit_distance import within_edits
 from tastemesh.llm.line_dedup import dedup_lines
 from tests.llm.support import awkward_rows, classes_of, frame, mutated, ordered, prose
-from tests.support import tuples
+from tests.support import recorded_plans, tuples
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -105,6 +105,20 @@ def test_lines_that_only_share_a_phrase_reach_no_tile(spark):
     assert tuples(tiled.call_args.args[1].selectExpr("size(groups)")) == [(1,), (1,)]
 
 
+def test_large_shuffles_run_in_waves_with_the_same_result(spark, monkeypatch):
+    # The lines and their damage are made up for the test.
+    rng, alphabet = random.Random(9), list("abcdefgh ")
+    originals = [rng.choices(alphabet, k=length) for length in (50, 90, 200, 210)]
+    docs = frame(spark, list(enumerate("".join(mutated(rng, line, 1, alphabet)) for line in originals * 12)))
+    monkeypatch.setattr(segments, "SHARD_SEGMENTS", 10)
+    monkeypatch.setattr(line_dedup, "MIN_WAVE_BYTES", 3000)
+    with recorded_plans() as plans:
+        result = dedup_lines(docs, block_texts=2).select("doc_id", "n_removed_lines")
+    assert tuples(result) == [(n, int(n >= 4)) for n in range(48)]
+    assert sum("_join_lanes" in plan for plan in plans) > 4
+    assert sum("hashpartitioning(tile" in plan and "copies" in plan for plan in plans) > 1
+
+
 def test_awkward_rows(spark):
     rows = awkward_rows()
     long_line = dict(rows)[9007]
