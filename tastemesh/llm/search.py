@@ -7,7 +7,7 @@ does not depend on its shard, and the best of each shard (`wand`) merge into the
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from math import ceil
 
 import numpy as np
@@ -52,7 +52,7 @@ class InvertedIndex:
         documents like all others. Other columns are ignored.
         """
         shards = id_and_text(docs).mapInArrow(partial(_index_shards, shard_bytes=shard_bytes), SHARD)
-        return cls.of_shards(stage(shards, compact=True))
+        return cls.of_shards(stage(shards, compact=True, wide=True))
 
     @classmethod
     def of_shards(cls, shards: DataFrame) -> "InvertedIndex":
@@ -74,7 +74,8 @@ class InvertedIndex:
         repeated query ids each get their own list.
 
         Queries go in blocks of about `block_terms` terms. Each block meets the shards in a few lanes,
-        and within a lane a query's threshold carries over from one shard to the next.
+        and within a lane a query's threshold carries over from one shard to the next. The blocks take
+        turns, so only one shuffled copy of the index is on disk at a time.
         """
         texts = queries.select(F.col("query_id").cast("bigint"), or_empty("text").alias("text"))
         parsed = texts.mapInArrow(_query_terms, "query_id bigint, terms array<string>")
@@ -87,16 +88,21 @@ class InvertedIndex:
         n_blocks = max(1, ceil(size["terms"] / block_terms))
         cores = queries.sparkSession.sparkContext.defaultParallelism
         n_lanes = max(1, min(self.n_shards, cores), ceil(self.n_shards / SHARDS_PER_LANE))
-        block, lane = (F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in (n_blocks, n_lanes))
-        asking = weighted.select("*", F.pmod(F.hash("query"), n_blocks).alias("block"), lane.alias("lane"))
-        shards = self.shards.select("*", block.alias("block"), (F.col("shard") % n_lanes).alias("lane"))
-        rows = asking.unionByName(shards, allowMissingColumns=True)
-        task = F.col("block") * n_lanes + F.col("lane")
-        queries_first = rows.repartitionById(n_blocks * n_lanes, task).sortWithinPartitions("shard")
         run = partial(_search_lane, k=k, k1=k1, b=b, mean_length=self.total_length / max(self.n_docs, 1))
-        found = queries_first.mapInArrow(run, "query bigint, query_id bigint, doc_id bigint, score double")
-        best = top_per_group(found, ["query"], [F.desc("score"), F.asc_nulls_last("doc_id")], k)
-        return stage(best.select("query_id", "rank", "doc_id", "score"), compact=True)
+        if n_blocks > 1:
+            weighted = stage(weighted, compact=True)
+
+        def answers(block: int) -> DataFrame:
+            asking = weighted.where(F.pmod(F.hash("query"), n_blocks) == block)
+            asking = asking.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
+            shards = self.shards.withColumn("lane", F.col("shard") % n_lanes)
+            rows = asking.unionByName(shards, allowMissingColumns=True)
+            queries_first = rows.repartitionById(n_lanes, "lane").sortWithinPartitions("shard")
+            found = queries_first.mapInArrow(run, "query bigint, query_id bigint, doc_id bigint, score double")
+            best = top_per_group(found, ["query"], [F.desc("score"), F.asc_nulls_last("doc_id")], k)
+            return stage(best.select("query_id", "rank", "doc_id", "score"), compact=True)
+
+        return reduce(DataFrame.union, map(answers, range(n_blocks)))
 
 
 def _index_shards(rows: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -142,17 +148,17 @@ def _query_terms(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _search_lane(
     rows: Iterator[pa.RecordBatch], k: int, k1: float, b: float, mean_length: float
 ) -> Iterator[pa.RecordBatch]:
-    """Rows are a block of queries and then shards, of which one at a time is opened."""
-    waiting, block = [], None
+    """Rows are a block of queries, which are condensed as they arrive, and then shards, opened one at a time."""
+    parts: list[_QueryBlock] = []
     for batch in rows:
         n_queries = batch["shard"].null_count
         if n_queries:
-            waiting.append(batch.select(["query", "query_id", "asked"]).take(np.arange(n_queries)))
-        for row in batch.slice(n_queries).to_struct_array() if waiting else ():
-            block = block or _QueryBlock(pa.concat_batches(waiting), k)
-            block.search(_open_shard(row, k1, b, mean_length), row["terms"].values, row["doc_ids"].values)
-    if block:
-        yield block.results()
+            parts.append(_QueryBlock(batch.slice(0, n_queries), k))
+        for row in batch.slice(n_queries).to_struct_array() if parts else ():
+            shard = _open_shard(row, k1, b, mean_length)
+            for part in parts:
+                part.search(shard, row["terms"].values, row["doc_ids"].values)
+    yield from (part.results() for part in parts)
 
 
 def _open_shard(row: pa.StructScalar, k1: float, b: float, mean_length: float) -> Shard:
@@ -168,16 +174,20 @@ class _QueryBlock:
 
     def __init__(self, queries: pa.RecordBatch, k: int):
         terms, weights = queries["asked"].flatten().flatten()
-        self._queries, self._k = queries, k
-        self._terms, self._weights = terms.dictionary_encode(), weights.to_numpy() / SCORE_UNIT
+        # Only copies are kept, with each distinct term and its weight once, so that the batch can be freed.
+        self._queries, self._k = queries.select(["query", "query_id"]).take(np.arange(len(queries))), k
+        self._terms = terms.dictionary_encode()
+        self._weights = np.empty(len(self._terms.dictionary))
+        self._weights[self._terms.indices.to_numpy()] = weights.to_numpy() / SCORE_UNIT
         self._bounds = batches.bounds_of(queries["asked"].value_lengths().to_numpy())
         self._hits: list[list[tuple]] = [[] for _ in range(len(queries))]
         self._best = np.ones((len(queries), k))
 
     def search(self, shard: Shard, terms: pa.Array, doc_ids: pa.Array) -> None:
-        lists = pc.index_in(self._terms.dictionary, terms).fill_null(-1).to_numpy()[self._terms.indices.to_numpy()]
+        codes = self._terms.indices.to_numpy()
+        lists = pc.index_in(self._terms.dictionary, terms).fill_null(-1).to_numpy()[codes]
         bounds = batches.bounds_of(lists >= 0)[self._bounds]
-        weights, lists = self._weights[lists >= 0], lists[lists >= 0]
+        weights, lists = self._weights[codes[lists >= 0]], lists[lists >= 0]
         ids, id_ranks = doc_ids.to_pylist(), pc.rank(doc_ids).to_numpy()
         for query, hits in enumerate(self._hits):
             own = slice(bounds[query], bounds[query + 1])

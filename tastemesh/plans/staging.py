@@ -22,6 +22,13 @@ COMPACT_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
+# Parquet otherwise buffers at least 100 rows, and a reader takes up to 4,096 rows of a row group at once.
+WIDE_ROW_OPTIONS = {
+    "parquet.block.size": str(4 * 2**20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+    "parquet.block.row.count.limit": "4",
+}
 
 _run_folders: dict[tuple[str, str], str] = {}
 _run_folders_lock = Lock()
@@ -76,19 +83,21 @@ def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, old)
 
 
-def stage(rows: DataFrame, compact: bool = False) -> DataFrame:
+def stage(rows: DataFrame, compact: bool = False, wide: bool = False) -> DataFrame:
     """Compute `rows` now and return them as a table without lineage.
 
     `compact` saves disk and memory in jobs that move whole texts: the table is compressed harder,
     Python gets smaller batches, and shuffle files go at once instead of at a later garbage collection.
+    `wide` rows, of megabytes each, are written and later read a few at a time.
     """
     spark = rows.sparkSession
     path = scratch_path(spark)
+    writer = rows.write.options(**WIDE_ROW_OPTIONS) if wide else rows.write
     if compact:
         with _settings(spark, COMPACT_SETTINGS):
-            rows.write.parquet(path, compression="zstd")
+            writer.parquet(path, compression="zstd")
     else:
-        rows.write.parquet(path)
+        writer.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -5,10 +5,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import regex
 
-from tastemesh.llm.search import InvertedIndex
+from tastemesh.llm.search import InvertedIndex, _search_lane
 from tastemesh.llm.wand import Shard
 from tests.llm.support import awkward_rows, frame, ordered, prose
 from tests.support import tuples
@@ -63,6 +65,28 @@ def test_bounds_spare_most_documents():
     assert shard.n_scored < n_docs / 4
 
 
+def test_shards_are_stored_to_be_read_a_few_at_a_time(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    index = InvertedIndex.build(session.range(0, 30, 1, 1).selectExpr("id AS doc_id", "'word' AS text"), shard_bytes=1)
+    (stored,) = (pq.read_metadata(uri.removeprefix("file:")) for uri in index.shards.inputFiles())
+    assert index.n_shards == 30
+    assert max(stored.row_group(n).num_rows for n in range(stored.num_row_groups)) <= 4
+
+
+def test_a_lane_does_not_hold_on_to_the_batches_of_its_queries():
+    asked, held = [[{"term": f"term{n}", "weight": 1.0} for n in range(500)]] * 50, []
+
+    def arriving():
+        for _ in range(10):
+            ids, no_shard = pa.array(range(50)), pa.nulls(50, pa.int32())
+            yield pa.record_batch({"query": ids, "query_id": ids, "asked": asked, "shard": no_shard})
+            held.append(pa.total_allocated_bytes())
+
+    assert not any(map(len, _search_lane(arriving(), 10, 1.2, 0.75, 1.0)))
+    assert held[-1] - held[0] < 3 * pa.array(asked).nbytes
+
+
 def test_empty_tables_find_nothing(spark):
     some = [(1, "word")]
     for docs, queries in (([], some), ([(1, None)], some), (some, [])):
