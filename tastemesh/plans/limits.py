@@ -12,6 +12,7 @@ class Limits:
     """Each field can be set on the session as `spark.tastemesh.<field>`.
 
     tile_terms: multiplications in one tile of a sparse product, which also bounds its input.
+    tile_entries: left entries in one tile, and entries of both sides that a task unpacks at a time.
     row_terms: multiplications of one product row above which the row is sliced over tiles.
     hub_terms: multiplications through one movie or user above which it counts as a hub.
     hub_ratio: how many times a hub's multiplications must also outnumber the input rows.
@@ -23,6 +24,7 @@ class Limits:
     """
 
     tile_terms: int = 8_000_000
+    tile_entries: int = 500_000
     row_terms: int = 1_000_000
     hub_terms: int = 100_000_000
     hub_ratio: int = 64
@@ -32,6 +34,11 @@ class Limits:
     part_rows: int = 1_000_000
     wave_rows: int = 10_000_000
 
+    @property
+    def entry_terms(self) -> int:
+        """The multiplications whose room in a tile one left entry takes up."""
+        return max(1, self.tile_terms // self.tile_entries)
+
     @classmethod
     def of(cls, spark: SparkSession) -> "Limits":
         return cls(*(int(spark.conf.get(PREFIX + field.name, str(field.default))) for field in fields(cls)))

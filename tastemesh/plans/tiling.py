@@ -144,6 +144,7 @@ class Tiling:
 
     def __init__(self, left: DataFrame, links: Links, kinship: DataFrame):
         self._links, self._limits = links, Limits.of(left.sparkSession)
+        self._load = links.terms + links.left_entries * self._limits.entry_terms
         self._n_blocks = self._count_blocks(left.sparkSession.sparkContext.defaultParallelism)
         self._partitions = min(self._n_blocks, MAX_PARTITIONS)
         self._placement: DataFrame | None = None
@@ -174,7 +175,7 @@ class Tiling:
 
     def _count_blocks(self, cores: int) -> int:
         """Enough blocks to respect the tile size and, given enough work, to fill every wave of tasks."""
-        needed = math.ceil(self._links.work / self._limits.tile_terms)
+        needed = math.ceil(self._load / self._limits.tile_terms)
         return max(1, needed, min(cores * math.ceil(needed / cores), math.ceil(self._links.work / MIN_TASK_TERMS)))
 
     def _block_of(self, key: str) -> Column:
@@ -188,13 +189,14 @@ class Tiling:
         return rows.withColumn("slices", F.lit(1) if self._links.fit_one_tile() else F.pow(2, doublings).cast("int"))
 
     def _packed(self, rows: DataFrame) -> DataFrame:
-        """Line the rows up by `home` and cut the line into blocks of equal work.
+        """Line the rows up by `home` and cut the line into blocks of equal load.
 
         Raters of one blockbuster have about the same, large work, so that comes first in the order.
         """
         tier = F.floor(F.col("work") * WORK_TIERS / self._limits.row_terms)
-        lined_up = running_total(rows, [tier, "home", "row"], F.ceil(F.col("work") / F.col("slices")), "filled")
-        return lined_up.withColumn("block", ((F.col("filled") - 1) / self._links.work * self._n_blocks).cast("int"))
+        load = F.col("work") + F.col("length") * (self._limits.entry_terms - 1)
+        lined_up = running_total(rows, [tier, "home", "row"], F.ceil(load / F.col("slices")), "filled")
+        return lined_up.withColumn("block", ((F.col("filled") - 1) / self._load * self._n_blocks).cast("int"))
 
     def _packable(self, right: DataFrame) -> DataFrame:
         """The right entries on links that a whole row can use, found by the shorter list of links."""

@@ -5,6 +5,7 @@ from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tastemesh.operators.features import RatingMatrix
@@ -169,3 +170,16 @@ def test_a_local_session_without_a_checkpoint_folder_uses_its_warehouse():
     context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
     session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "warehouse"}, sparkContext=context)
     assert staging.shared_folder(session) == "warehouse"
+
+
+def test_entries_with_few_terms_each_do_not_crowd_a_tile(spark):
+    session = with_limits(spark, tile_entries=1000)
+    pairs = staging.stage(session.range(10_000).selectExpr("id AS user_id", "id AS item_id"))
+
+    def load(cells) -> dict:
+        return {"task": [TaskContext.get().partitionId()], "entries": [len(cells.row)]}
+
+    loads = co_raters(pairs, pairs).reduce(load, "task bigint, entries bigint")
+    entries = [count for _, count in tuples(loads.groupBy("task").sum("entries"))]
+    assert sum(entries) == 10_000
+    assert max(entries) < 1200
