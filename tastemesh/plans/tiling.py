@@ -32,6 +32,9 @@ FOLDED_LANE = -1
 MAX_PARTITIONS = 200_000
 MIN_TASK_TERMS = 250_000
 
+# A slice of a row is reduced in one piece, so it may hold only this share of a tile's entries.
+SLICE_SHARE = 0.25
+
 # Finding related rows pays off only with many tiles, and postings that many rows use.
 MIN_TILES_TO_GROUP = 48
 MIN_USES_TO_GROUP = 24
@@ -185,7 +188,10 @@ class Tiling:
         """Each row's `length`, its `work`, and the number of `slices` that this needs, a power of two."""
         sized = lookup(expanded(left).select("row", *LINK), self._links.table.select(*LINK, "n_right"), LINK)
         rows = sized.groupBy("row").agg(F.count("*").alias("length"), F.sum(F.col("n_right") + 1).alias("work"))
-        doublings = F.greatest(F.ceil(F.log2(F.col("work") / self._limits.row_terms)), F.lit(0))
+        terms, entries = self._limits.row_terms, SLICE_SHARE * self._limits.tile_entries
+        # In a slice of a very long row, nearly every term comes with an entry of its own.
+        room = F.when(F.col("length") > entries, min(terms, entries)).otherwise(terms)
+        doublings = F.greatest(F.ceil(F.log2(F.col("work") / room)), F.lit(0))
         return rows.withColumn("slices", F.lit(1) if self._links.fit_one_tile() else F.pow(2, doublings).cast("int"))
 
     def _packed(self, rows: DataFrame) -> DataFrame:

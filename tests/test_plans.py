@@ -183,3 +183,17 @@ def test_entries_with_few_terms_each_do_not_crowd_a_tile(spark):
     entries = [count for _, count in tuples(loads.groupBy("task").sum("entries"))]
     assert sum(entries) == 10_000
     assert max(entries) < 1200
+
+
+def test_a_very_long_row_is_sliced_by_its_entries(spark):
+    session = with_limits(spark, tile_terms=10_000, tile_entries=4000)
+    others = staging.stage(session.range(8000).selectExpr("id AS user_id", "id AS item_id"))
+
+    def load(cells) -> dict:
+        return {"entries": [len(cells.terms.tile.left["row"])], "cells": [len(cells.row)]}
+
+    bulk = staging.stage(others.selectExpr("0L AS user_id", "item_id"))
+    loads = co_raters(bulk, others).reduce(load, "entries bigint, cells bigint")
+    largest, cells = loads.agg(F.max("entries"), F.sum("cells")).first()
+    assert cells == 8000
+    assert largest <= 1000
