@@ -197,3 +197,15 @@ def test_a_very_long_row_is_sliced_by_its_entries(spark):
     largest, cells = loads.agg(F.max("entries"), F.sum("cells")).first()
     assert cells == 8000
     assert largest <= 1000
+
+
+def test_postings_that_few_rows_share_are_unpacked_in_parts(spark):
+    session = with_limits(spark, tile_entries=1000)
+    raters = staging.stage(session.range(10_000).selectExpr("id AS user_id", "id % 100 AS item_id"))
+
+    def load(cells) -> dict:
+        return {"row": cells.row, "col": cells.col, "held": [len(cells.terms.tile.right["col"])] * len(cells.row)}
+
+    cells = tuples(co_raters(raters.where("user_id < 100"), raters).reduce(load, "row bigint, col bigint, held bigint"))
+    assert [cell[:2] for cell in cells] == sorted((user % 100, user) for user in range(10_000))
+    assert max(held for *_, held in cells) <= 1000
