@@ -45,19 +45,21 @@ class Span(NamedTuple):
     end: int
 
 
-def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
+def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.05, whole_matches: bool = False) -> DataFrame:
     """Add the `spans` of the secrets in each row's `text`, replacing any column of that name.
 
     A span has a `kind`, and a `start` and `end` in characters. Kinds are those of `PATTERNS`, which
     may overlap each other, and `random_<encoding>` for tokens that no pattern covers. Spans are sorted
     by start and then in that order of kinds. A null or empty text has none. Every row is kept, and a
     token counts once towards the bars, however often it is repeated.
+
+    The span of an assignment is its value; with `whole_matches` it starts at the name, such as `password`.
     """
     bars = calibrate(docs, false_discovery_rate)
 
     @F.arrow_udf(from_arrow_type(SPANS))
     def spans(texts: pa.Array) -> pa.Array:
-        return pa.array([find_spans(text.as_py(), bars) for text in texts], SPANS)
+        return pa.array([find_spans(text.as_py(), bars, whole_matches) for text in texts], SPANS)
 
     return docs.withColumn("spans", spans(or_empty("text")))
 
@@ -112,13 +114,13 @@ def bars_to_pass(counts: Sequence[int], false_discovery_rate: float) -> int:
     return len(BARS)
 
 
-def find_spans(text: str, bars: Mapping[tuple[str, int], int]) -> list[Span]:
+def find_spans(text: str, bars: Mapping[tuple[str, int], int], whole_matches: bool = False) -> list[Span]:
     spans, covered = [], bytearray(len(text))
     for kind, (pattern, min_length) in PATTERNS.items():
         for match in re.finditer(pattern, text):
             start, end = match.span(match.re.groups)
             if end - start >= min_length:
-                spans.append(Span(kind, start, end))
+                spans.append(Span(kind, match.start() if whole_matches else start, end))
                 covered[start:end] = b"\1" * (end - start)
     for start, end in _candidates(text):
         if covered.find(0, start, end) >= 0 and (grade := _grade(text[start:end])):

@@ -1,9 +1,11 @@
 """Patterns, the randomness battery and its bars. Every credential here is made up for the test."""
 
 import random
+from hashlib import sha256
 
 import pytest
 
+from tastemesh.llm.queries import secret_spans
 from tastemesh.llm.randomness import ENCODINGS, battery, infer_encoding, randomness
 from tastemesh.llm.secret_scan import calibrate, find_spans, redact_secrets, scan_secrets
 from tests.llm.support import awkward_rows, frame, ordered
@@ -106,3 +108,9 @@ def test_scanning_and_redacting_keep_every_row_and_column(spark):
     cleaned = [*awkward_rows(), (1, f"{'word ' * 200_000}token='[SECRET]' and [SECRET].")]
     assert tuples(redact_secrets(docs).select("doc_id", "text")) == ordered(cleaned)
     assert scan_secrets(frame(spark, [])).collect() == []
+
+
+def test_the_report_lists_an_assignment_from_its_name_on(spark, tmp_path):
+    frame(spark, [(1, f'🙂 API_Key" : "{HEX}" token=short')]).write.parquet(f"{tmp_path}/documents.parquet")
+    spans = "assign:2:46,hex:14:46"
+    assert tuples(secret_spans(spark, str(tmp_path))) == [(1, 1, 0, 1, sha256(spans.encode()).hexdigest(), spans)]
