@@ -1,9 +1,15 @@
 """Whether two strings are within a few edits, by a bit-parallel walk along the diagonal band."""
 
 from collections import defaultdict
+from collections.abc import Sequence
+
+import numpy as np
 
 # A wide band is slow, so close strings get the chance to pass in a narrow one.
 NARROW_LIMIT = 256
+# Eight bytes hold so many bits from any bit of the first on.
+WORD_BAND = 57
+SYMBOLS = 64
 
 
 def within_edits(a: str, b: str, limit: int) -> bool:
@@ -58,3 +64,52 @@ def _band_stays_within(longer: str, shorter: str, limit: int) -> bool:
         rises = (right_falls | ~(level >> 1 | right_rises)) & band
         falls = level >> 1 & right_rises
     return True
+
+
+def maybe_within_edits(texts: Sequence[str], shorter: np.ndarray, longer: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """For many pairs of text numbers at once: False where the two are certainly more than their limit apart.
+
+    This is the walk of `_band_stays_within` with one machine word per pair. Characters are folded
+    into a few symbols, which can only lower a distance. Pairs whose band exceeds the word all pass.
+    """
+    passed, pairs = np.ones(len(limits), bool), np.flatnonzero(limits < WORD_BAND)
+    if not len(pairs):
+        return passed
+    used, numbers = np.unique(np.append(shorter[pairs], longer[pairs]), return_inverse=True)
+    symbols, words = _symbol_places([texts[number] for number in used])
+    lengths, width = np.array([len(texts[number]) for number in used]), len(symbols)
+    shorter, longer = numbers.reshape(2, -1)
+    gaps = lengths[longer] - lengths[shorter]
+    spare = limits[pairs] - gaps
+    # Each step above the main diagonal takes a second edit to make up for it.
+    above = np.maximum(spare, 0) // 2
+    band, one = np.uint64(2**WORD_BAND - 1), np.uint64(1)
+    falls, goals = (one << above.astype(np.uint64)) - one, one << (above + gaps).astype(np.uint64)
+    rises, origins = band ^ falls, longer * SYMBOLS * width + WORD_BAND - above
+
+    for column in range(width):
+        if column % 16 == 0:
+            passed[pairs[spare < 0]] = False
+            going = (spare >= 0) & (column < lengths[shorter])
+            state = (pairs, shorter, spare, origins, goals, rises, falls)
+            pairs, shorter, spare, origins, goals, rises, falls = (values[going] for values in state)
+            ends = lengths[shorter]
+            if not len(pairs):
+                break
+        places = origins + (symbols[WORD_BAND + column].astype(np.int64) % SYMBOLS * width + column)[shorter]
+        matches = words[places >> 3] >> (places & 7).view(np.uint64)
+        level = ((((matches & rises) + rises) ^ rises) | matches | falls) & band
+        spare -= (level & goals == 0) & (column < ends)
+        right_rises, right_falls = falls | ~(level | rises), rises & level
+        level >>= one
+        rises, falls = (right_falls | ~(level | right_rises)) & band, level & right_rises
+    return passed
+
+
+def _symbol_places(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols by place and text, with padding; and a bit by text, symbol and place, as a word from each byte on."""
+    symbols = np.full((len(texts), (max(map(len, texts)) + 3 * WORD_BAND) // 8 * 8), SYMBOLS, np.uint8)
+    for row, text in zip(symbols, texts):
+        row[WORD_BAND : WORD_BAND + len(text)] = np.frombuffer(text.encode("utf-32-le"), "<u4") % SYMBOLS
+    bits = np.stack([np.packbits(symbols == symbol, axis=1, bitorder="little") for symbol in range(SYMBOLS)], axis=1)
+    return symbols.T.copy(), np.ndarray(bits.size - 7, "<u8", bits, strides=(1,))

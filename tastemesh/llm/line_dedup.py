@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tastemesh.functions.shapes import total
 from tastemesh.llm.batches import as_strings, owners
 from tastemesh.llm.columns import WORD, document_key, fingerprint, lines_of, packed, unpacked, without_lines
-from tastemesh.llm.edit_distance import within_edits
+from tastemesh.llm.edit_distance import maybe_within_edits, within_edits
 from tastemesh.llm.joins import join_side
 from tastemesh.llm.segments import EditLimit, segment_groups, window_hashes
 from tastemesh.llm.sketches import likely_members
@@ -26,6 +26,9 @@ from tastemesh.plans.components import connected_components
 from tastemesh.plans.staging import stage, stage_measured
 
 PROFILE_BITS = 8
+# The least number of pairs that is worth sifting together, and the number at which no more are awaited.
+MIN_SIFTED_PAIRS = 64
+MAX_WAITING_PAIRS = 16_384
 # A step that shuffles more than this share of the distinct lines' size, and more than so many bytes, runs in waves.
 WAVE_SHARE = 0.75
 MIN_WAVE_BYTES = 128 * 2**20
@@ -109,20 +112,42 @@ def _class_roots(
     """Shortest first, each line meets the earlier ones that are long enough.
 
     Lines of one class need no verifying, and two lines that share a lower group are verified there.
+    A line that misses once mostly misses again, so its other pairs wait to be sifted many at a time.
     """
     roots, edits, profiles = np.arange(len(lines)), limit.of(lengths), _profiles(lines)
+    waiting: list[tuple[int, int]] = []
+
+    def join(other: int, row: int) -> bool:
+        pair = lines[other], lines[row], int(edits[other])
+        if roots[other] != roots[row] and _shares_segment(*pair) and within_edits(*pair):
+            roots[roots == roots[row]] = roots[other]
+        return roots[other] == roots[row]
+
+    def join_waiting() -> None:
+        if len(waiting) >= MIN_SIFTED_PAIRS:
+            pairs = np.array(waiting)
+            pairs = pairs[roots[pairs[:, 0]] != roots[pairs[:, 1]]]
+            waiting[:] = pairs[maybe_within_edits(lines, *pairs.T, edits[pairs[:, 0]])].tolist()
+        while waiting:
+            join(*waiting.pop())
+
     for row, first in enumerate((lengths + edits).searchsorted(lengths).tolist()):
         if first == row:
             continue
         # An edit takes at most two pairs of characters out of a line and puts at most two in.
         close = np.abs(profiles[first:row] - profiles[row]).sum(axis=1) <= 4 * edits[first:row]
         others = first + (close & (sides[first:row] != sides[row])).nonzero()[0]
+        is_due = lower_groups[row].isdisjoint
         while len(others):
             other, others = others[-1], others[:-1]
-            pair = lines[other], lines[row], int(edits[other])
-            if lower_groups[row].isdisjoint(lower_groups[other]) and _shares_segment(*pair) and within_edits(*pair):
-                roots[roots == roots[row]] = roots[other]
+            if is_due(lower_groups[other]):
+                if not join(other, row):
+                    break
                 others = others[roots[others] != roots[row]]
+        waiting.extend((other, row) for other in others.tolist() if is_due(lower_groups[other]))
+        if len(waiting) >= MAX_WAITING_PAIRS:
+            join_waiting()
+    join_waiting()
     return roots
 
 

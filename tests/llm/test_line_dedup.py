@@ -4,12 +4,13 @@ import random
 from itertools import combinations
 from unittest.mock import patch
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tastemesh.llm import line_dedup, segments, sketches
-from tastemesh.llm.edit_distance import within_edits
+from tastemesh.llm.edit_distance import WORD_BAND, maybe_within_edits, within_edits
 from tastemesh.llm.line_dedup import dedup_lines
 from tests.llm.support import awkward_rows, classes_of, frame, mutated, ordered, prose
 from tests.support import recorded_plans, tuples
@@ -39,6 +40,32 @@ def test_the_band_follows_edits_that_lie_far_apart():
         assert within_edits(a, b, distance) and not (distance and within_edits(a, b, distance - 1))
 
 
+def test_sifting_many_pairs_agrees_with_the_full_matrix():
+    rng, texts, cases = random.Random(4), [], []
+    for _ in range(200):
+        a = rng.choices("abc字", k=rng.choice([0, 1, 16, 40, 130]))
+        b = mutated(rng, a, rng.randrange(40), list("abc字"))[rng.choice([0, 25]) :] + ["z"] * rng.choice([0, 25, 54])
+        texts += sorted(("".join(a), "".join(b)), key=len)
+        distance = edit_distance(*texts[-2:])
+        for limit in {0, max(distance - 1, 0), distance, WORD_BAND - 1}:
+            cases.append((len(texts) - 2, len(texts) - 1, limit, distance <= limit or limit >= WORD_BAND))
+    *pairs, expected = np.array(cases).T
+    assert maybe_within_edits(texts, *pairs).tolist() == expected.tolist()
+
+
+def test_a_crowd_of_near_misses_is_not_verified_pair_by_pair():
+    # The lines and their damage are made up for the test.
+    rng, alphabet, limit = random.Random(5), list("abcd"), segments.EditLimit(2, 5)
+    original = rng.choices(alphabet, k=200)
+    lines = sorted(("".join(mutated(rng, original, 13, alphabet)) for _ in range(120)), key=len)
+    rows, lengths = range(len(lines)), np.array([len(line) for line in lines])
+    near = [(a, b) for a, b in combinations(rows, 2) if within_edits(lines[a], lines[b], len(lines[a]) // 20)]
+    with patch.object(line_dedup, "within_edits", wraps=within_edits) as verified:
+        roots = line_dedup._class_roots(lines, lengths, np.array(rows), np.array([set() for _ in rows]), limit)
+    assert near and classes_of(rows, enumerate(roots.tolist())) == classes_of(rows, near)
+    assert verified.call_count < 2 * len(lines)
+
+
 @pytest.mark.parametrize(("max_edits", "block_texts"), [(2, 1024), (3, 4)])
 def test_only_the_first_line_of_each_class_stays(spark, max_edits, block_texts):
     rng, alphabet, lines = random.Random(3), list("abcé字🙂"), []
