@@ -1,6 +1,6 @@
 """Helpers for tasks that work on Arrow batches of texts without a Python step per word."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 SLICE_BYTES = 4 * 2**20
 ASCII_SPACES = " \t\n\v\f\r"
 NOT_A_TERM = r"[^\pL\pM\pN]+"
+HASH_BASE = 0x9E3779B5
+# Few rows at a time keep their hashes in the processor's cache.
+CACHED_ROWS = 512
 
 
 def per_worker[T](spark: SparkSession, build: Callable[..., T], *arguments) -> Callable[[], T]:
@@ -158,6 +161,18 @@ def terms_of(words: Pieces) -> Pieces:
     return Pieces(terms.dictionary, found.flatten().to_numpy(), starts, bounds[words.bounds])
 
 
+def window_hashes(texts: Sequence[str], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """A 32-bit hash of the `width` characters from each place of the joined texts, and the bounds of the texts."""
+    codes = np.frombuffer("".join([*texts, " " * (width - 1)]).encode("utf-32-le"), np.uint32)
+    hashes, spare, covered = codes * np.uint32(HASH_BASE), np.empty_like(codes), 1
+    while covered < width:
+        step = min(covered, width - covered)
+        longer = np.multiply(hashes[:-step], np.uint32(pow(HASH_BASE, covered, 2**32)), spare[: len(hashes) - step])
+        longer += hashes[step:]
+        hashes, spare, covered = longer, hashes, covered + step
+    return hashes, bounds_of(np.fromiter(map(len, texts), np.int64, len(texts)))
+
+
 def as_strings(values: pa.Array) -> list:
     """Like `to_pylist` for strings and binaries, but many times faster."""
     return values.to_numpy(zero_copy_only=False).tolist()

@@ -15,12 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions.shapes import total
-from tastemesh.llm.batches import as_strings, owners
+from tastemesh.llm.batches import as_strings, owners, window_hashes
 from tastemesh.llm.columns import WORD, document_key, fingerprint, lines_of, packed, unpacked, without_lines
-from tastemesh.llm.edit_distance import maybe_within_edits, within_edits
+from tastemesh.llm.edit_distance import EditLimit, maybe_within_edits, within_edits
 from tastemesh.llm.joins import join_side
-from tastemesh.llm.segments import EditLimit, segment_groups, window_hashes
-from tastemesh.llm.sketches import likely_members
+from tastemesh.llm.segments import segment_groups
+from tastemesh.llm.sketches import likely_members, sketch_of
 from tastemesh.llm.tiles import BLOCK_TEXTS, map_tiles, route_of
 from tastemesh.plans.components import connected_components
 from tastemesh.plans.staging import stage, stage_measured
@@ -74,7 +74,8 @@ def line_classes(lines: DataFrame, limit: EditLimit, min_chars: int, block_texts
     if not (0 <= limit.least < min_chars and 0 <= limit.percent < 100):
         raise ValueError("Lines that are compared need more characters than the edits allowed.")
     distinct = lines.select("text").where(F.length("text") >= min_chars).distinct()
-    measured = distinct.select("text", route_of("text"), F.length("text").cast("bigint").alias("length"))
+    length = F.length("text").cast("bigint").alias("length")
+    measured = distinct.select("text", route_of("text"), length, sketch_of("text"))
     long_lines, size = stage_measured(measured, compact=True, chars=total("length"))
     wave_bytes = max(MIN_WAVE_BYTES, int(WAVE_SHARE * size["chars"]))
 
@@ -154,7 +155,7 @@ def _class_roots(
 def _profiles(lines: Sequence[str]) -> np.ndarray:
     """Per line, a histogram of the hashes of its pairs of adjacent characters."""
     hashes, bounds = window_hashes(lines, 2)
-    cells = (owners(bounds) << PROFILE_BITS) + (hashes >> np.uint64(64 - PROFILE_BITS)).view(np.int64)
+    cells = (owners(bounds) << PROFILE_BITS) + (hashes >> np.uint32(32 - PROFILE_BITS))
     counts = np.bincount(cells, minlength=len(lines) << PROFILE_BITS).astype(np.int32)
     # The pair that starts at a line's last character reaches beyond the line.
     counts[cells[bounds[1:] - 1]] -= 1

@@ -5,13 +5,15 @@ contains one of them untouched. With many edits it may start at almost any chara
 per character would be too much to shuffle. So pieces of text travel instead and are hashed where
 they arrive: in a *lane*, which serves one band of line lengths and one zone along the lines.
 The lanes take turns in waves, so that the shuffle on disk stays in proportion to the lines.
+
+Chance matches grow with the square of the corpus, so a lane compares the lines' `sketches` where
+it finds a match. Only a segment of very many lines leaves that to the tiles of its group.
 """
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import groupby, pairwise
 from math import ceil
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -19,7 +21,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.llm.batches import as_strings, bounds_of, owners, ranges, run_bounds, slices
+from tastemesh.llm.batches import (
+    CACHED_ROWS,
+    as_strings,
+    bounds_of,
+    owners,
+    ranges,
+    run_bounds,
+    slices,
+    sorted_distinct,
+    window_hashes,
+)
+from tastemesh.llm.edit_distance import EditLimit
+from tastemesh.llm.sketches import are_close, folded
 from tastemesh.llm.tiles import ROW_BYTES
 from tastemesh.plans.staging import stage, stage_measured
 
@@ -27,33 +41,15 @@ BAND_RATIO = 1.1
 # A band with more segments is cut into zones, and a single zone with more into shards, which each meet all its probes.
 SHARD_SEGMENTS = 2_000_000
 LANE = ("band", "lane")
-HASH_BASE = 0x9E3779B97F4A7C15
-# Few rows at a time keep their hashes in the processor's cache.
-CACHED_ROWS = 512
-
-
-class EditLimit(NamedTuple):
-    """The edits allowed to a line: this `percent` of its characters, rounded down, but at `least` so many."""
-
-    least: int
-    percent: int
-
-    def of(self, lengths: np.ndarray) -> np.ndarray:
-        return np.maximum(self.least, lengths * self.percent // 100)
-
-    def column(self, length: Column) -> Column:
-        return F.greatest(F.lit(self.least), F.floor(length * self.percent / 100))
-
-    def segment_width(self, length: Column) -> Column:
-        """A width at which every line of this length or more holds one segment more than its edits."""
-        fitting = F.least(length / (self.least + 1), 100 * length / (length * self.percent + 100))
-        return F.greatest(F.floor(fitting), F.lit(1))
+# A probe is compared with the lines that have its segment if they are no more than these.
+MAX_COMPARED_LINES = 64
+BATCH_PAIRS = 2**16
 
 
 def segment_groups(lines: DataFrame, limit: EditLimit, min_chars: int, wave_bytes: int) -> DataFrame:
     """The `route` and `groups` of each line with a possible partner. Similar lines share a group.
 
-    `lines` is a staged table of each distinct `text` with its `route` and `length`.
+    `lines` is a staged table of each distinct `text` with its `route`, `length` and `sketch`.
     """
     length, edits, width, zones, shards = map(F.col, ("length", "edits", "width", "zones", "shards"))
     reach = F.sequence(_band(F.greatest(length - edits, F.lit(min_chars))), _band(length))
@@ -63,7 +59,7 @@ def segment_groups(lines: DataFrame, limit: EditLimit, min_chars: int, wave_byte
     shortest = F.greatest(F.floor(F.pow(BAND_RATIO, "band")), F.lit(min_chars))
     longest = F.ceil(F.pow(BAND_RATIO, F.col("band") + 1))
     needed = F.ceil(F.sum(F.when(at_home, edits + 1)) / SHARD_SEGMENTS).alias("needed")
-    per_zone = F.sum(1.5 * edits + ROW_BYTES).alias("per_zone")
+    per_zone = F.sum(1.5 * edits + F.octet_length("sketch") + ROW_BYTES).alias("per_zone")
     bands = (
         visits.groupBy("band")
         .agg(needed, per_zone, F.sum(length).alias("chars"))
@@ -88,27 +84,16 @@ def segment_groups(lines: DataFrame, limit: EditLimit, min_chars: int, wave_byte
         text = F.substring("text", (near + 1).cast("int"), (end + edits - near).cast("int")).alias("text")
         numbers = {name: F.col(name) for name in (*LANE, "length", "edits", "width")}
         numbers |= {"start": near, "own_start": start, "n_own": F.greatest(n_own, F.lit(0))}
-        pieces = rows.select("route", text, *(value.cast("int").alias(name) for name, value in numbers.items()))
+        integers = (value.cast("int").alias(name) for name, value in numbers.items())
+        pieces = rows.select("route", text, "sketch", *integers)
         lanes = pieces.repartition(*LANE).withColumn("guest", (F.col("n_own") == 0).cast("tinyint"))
         found = lanes.sortWithinPartitions(*LANE, "guest").mapInArrow(_join_lanes, "route bigint, group bigint")
         return stage(found, compact=True)
 
-    followers = reduce(DataFrame.union, map(meetings, range(n_waves)))
-    members = followers.select("group", F.explode(F.array("route", "group")).alias("route"))
+    members = reduce(DataFrame.union, map(meetings, range(n_waves)))
     return members.groupBy("route").agg(F.collect_set("group").alias("groups"))
 
 
-def window_hashes(texts: Sequence[str], width: int) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of the `width` characters from each place of the joined texts, and the bounds of the texts."""
-    codes = np.frombuffer("".join([*texts, " " * (width - 1)]).encode("utf-32-le"), np.uint32)
-    hashes, covered = codes * np.uint64(HASH_BASE), 1
-    while covered < width:
-        step = min(covered, width - covered)
-        hashes = hashes[:-step] * np.uint64(pow(HASH_BASE, covered, 2**64)) + hashes[step:]
-        covered += step
-    return hashes, bounds_of(np.fromiter(map(len, texts), np.int64, len(texts)))
-
-
 def _band(length: Column) -> Column:
     return F.floor(F.log(BAND_RATIO, length))
 
@@ -130,46 +115,120 @@ def _join_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 index = _SegmentIndex(pieces)
             if index:
                 yield from filter(len, map(index.followers, pieces))
+        if index and index.is_met.any():
+            yield index.met_lines()
+
+
+def _filter_bits(keys: np.ndarray) -> np.ndarray:
+    return np.uint32(1) << (keys & 31) | np.uint32(1) << (keys >> 5 & 31)
 
 
 class _SegmentIndex:
-    """For each distinct segment: the least route that has it, and the range of its places and of its lines' lengths."""
+    """The segments of the held lines. Equal ones lie together in a *slot*, which belongs to one group."""
 
     def __init__(self, batches: Sequence[pa.RecordBatch]):
-        keys, routes, places, lengths = map(np.concatenate, zip(*map(self._segments, batches)))
-        order = np.argsort(keys)
-        starts = run_bounds(keys[order])[:-1]
-        keys, self.leaders = keys[order[starts]], np.minimum.reduceat(routes[order], starts)
-        places, lengths = places[order], lengths[order]
-        self.first, self.last = (end.reduceat(places, starts) for end in (np.minimum, np.maximum))
-        self.shortest, self.longest = (end.reduceat(lengths, starts) for end in (np.minimum, np.maximum))
+        held = pa.Table.from_batches(batches)
+        self.routes, self.lengths, self.edits = (held[name].to_numpy() for name in ("route", "length", "edits"))
+        self.sketches = folded(held["sketch"].combine_chunks())
+        keys, places = map(np.concatenate, zip(*map(self._segments, batches)))
+        # Sorting key and number as one word is faster than an argsort.
+        numbered = np.sort(keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64))
+        keys, order = (numbered >> 32).astype(np.uint32), numbered.astype(np.uint32)
+        self.lines, self.places = owners(bounds_of(held["n_own"].to_numpy()))[order], places[order]
+        self.is_met = np.zeros(len(order), bool)
+
+        bounds = run_bounds(keys).astype(np.int32)
+        self.starts, self.sizes, keys = bounds[:-1], np.diff(bounds), keys[bounds[:-1]]
+        self.first, self.last = self._extremes(self.places)
+        self.shortest, self.longest = self._extremes(self.lengths[self.lines])
+        self.groups = self._groups()
         self.keys = pd.Index(keys)
-        # A table of the keys' leading bits turns most probes away without a search.
-        bits = len(keys).bit_length() + 3
-        self.shift, self.present = np.uint64(64 - bits), np.zeros(2**bits, bool)
-        self.present[keys >> self.shift] = True
+        self.first_routes = self.routes[self.lines[self.starts]]
+        # A Bloom filter, with both bits of a key in one word, turns most probes away without a search.
+        bits = max(len(keys).bit_length() - 1, 1)
+        self.shift, self.present = np.uint32(32 - bits), np.zeros(2**bits, np.uint32)
+        np.bitwise_or.at(self.present, keys >> self.shift, _filter_bits(keys))
 
     @staticmethod
-    def _segments(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    def _segments(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         width = batch["width"][0].as_py()
         hashes, bounds = window_hashes(as_strings(batch["text"]), width)
         counts = batch["n_own"].to_numpy()
         rows, places = owners(bounds_of(counts)), ranges(batch["own_start"].to_numpy() // width, counts) * width
-        route, length, start = (batch[name].to_numpy()[rows] for name in ("route", "length", "start"))
-        return hashes[bounds[rows] + places - start], route, places.astype(np.int32), length
+        return hashes[(bounds[:-1] - batch["start"].to_numpy())[rows] + places], places.astype(np.int32)
+
+    def _extremes(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.minimum.reduceat(values, self.starts), np.maximum.reduceat(values, self.starts)
+
+    def _groups(self) -> np.ndarray:
+        """For each slot, the line that names its group.
+
+        Any naming is right. A slot's line of the least route leads it, and a leader yields to a lesser
+        one that it is close to, so that the many slots of a crowd of near copies come to few groups.
+        """
+        by_route = np.argsort(self.routes).astype(np.int32)
+        ranks, names = np.argsort(by_route).astype(np.int32)[self.lines], np.arange(len(by_route), dtype=np.int32)
+        leaders = np.minimum.reduceat(ranks, self.starts)
+        led_by = np.repeat(leaders, self.sizes)
+        links = sorted_distinct(ranks[ranks != led_by].astype(np.int64) * len(names) + led_by[ranks != led_by])
+        led, leading = np.divmod(links, len(names))
+        close = are_close(self.sketches, by_route[led], self.sketches, by_route[leading], self.edits[by_route[led]])
+        np.minimum.at(names, led[close], leading[close].astype(np.int32))
+        return by_route[names[names]][leaders]
 
     def followers(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        """Each probing `route` with the leader, as `group`, of every segment that it has within reach."""
+        """Each probing `route` with the `group` of every slot in which it may have a similar line."""
+        rows, slots, places = self._hits(batch)
+        joins = self.sizes[slots] > MAX_COMPARED_LINES
+        if not joins.all():
+            joins[~joins] = self._meet(batch, rows[~joins], slots[~joins], places[~joins])
+        return self._seats(batch["route"].to_numpy(), rows[joins], slots[joins])
+
+    def met_lines(self) -> pa.RecordBatch:
+        """Each held `route` with the `group` of every slot in which a probe was close to it."""
+        met = np.flatnonzero(self.is_met)
+        return self._seats(self.routes, self.lines[met], self.starts.searchsorted(met, "right") - 1)
+
+    def _hits(self, batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        """The row, slot and place of each window that is within reach of equal segments, its own alone aside."""
         width, routes = batch["width"][0].as_py(), batch["route"].to_numpy()
         hashes, bounds = window_hashes(as_strings(batch["text"]), width)
-        hits = np.flatnonzero(self.present.take((hashes >> self.shift).view(np.int64)))
-        slots, rows = self.keys.get_indexer(hashes[hits]), owners(hits.searchsorted(bounds))
-        led = (slots >= 0) & (self.leaders[slots] != routes[rows]) & (hits + width <= bounds[rows + 1])
-        hits, slots, rows = hits[led], slots[led], rows[led]
+        wanted = _filter_bits(hashes)
+        hits = np.flatnonzero(self.present.take(hashes >> self.shift, mode="wrap") & wanted == wanted)
+        slots = self.keys.get_indexer(hashes[hits])
+        hits, slots = hits[slots >= 0], slots[slots >= 0]
+        rows = owners(hits.searchsorted(bounds))
+        shared = (self.sizes[slots] > 1) | (self.first_routes[slots] != routes[rows])
+        hits, slots, rows = hits[shared], slots[shared], rows[shared]
 
         length, edits, start = (batch[name].to_numpy()[rows] for name in ("length", "edits", "start"))
         place = start + hits - bounds[rows]
         found = (self.first[slots] - edits // 2 <= place) & (place - edits <= self.last[slots])
         found &= (self.shortest[slots] <= length) & (length - edits <= self.longest[slots])
-        pairs = set(zip(routes[rows[found]].tolist(), self.leaders[slots[found]].tolist()))
-        return pa.record_batch(list(np.array(list(pairs), np.int64).reshape(-1, 2).T), ["route", "group"])
+        found &= hits + width <= bounds[rows + 1]
+        return rows[found], slots[found], place[found]
+
+    def _meet(self, batch: pa.RecordBatch, rows: np.ndarray, slots: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Whether each hit is close to another line of its slot, whose segment is then marked as met."""
+        probing, rows = np.unique(rows, return_inverse=True)
+        routes, lengths = (batch[name].to_numpy()[probing] for name in ("route", "length"))
+        sketches = folded(batch["sketch"].take(probing), self.sketches.shape[1])
+        sizes, is_close = self.sizes[slots], np.zeros(len(rows), bool)
+        for start, end in pairwise(run_bounds(bounds_of(sizes)[:-1] // BATCH_PAIRS)):
+            segment = ranges(self.starts[slots[start:end]], sizes[start:end])
+            hit = np.repeat(np.arange(start, end), sizes[start:end])
+            line, row = self.lines[segment], rows[hit]
+            edits, gap, shift = self.edits[line], lengths[row] - self.lengths[line], places[hit] - self.places[segment]
+            near = (0 <= gap) & (np.abs(shift) + np.abs(gap - shift) <= edits) & (self.routes[line] != routes[row])
+            near = np.flatnonzero(near)
+            # Long lines meet in many segments, and are compared once.
+            pairs, pair = np.unique(row[near] * len(self.routes) + line[near], return_inverse=True)
+            row, line = np.divmod(pairs, len(self.routes))
+            close = near[are_close(self.sketches, line, sketches, row, self.edits[line])[pair]]
+            is_close[hit[close]] = self.is_met[segment[close]] = True
+        return is_close
+
+    def _seats(self, routes: np.ndarray, rows: np.ndarray, slots: np.ndarray) -> pa.RecordBatch:
+        seats = sorted_distinct(rows.astype(np.int64) * len(self.routes) + self.groups[slots])
+        rows, groups = np.divmod(seats, len(self.routes))
+        return pa.record_batch({"route": routes[rows], "group": self.routes[groups]})

@@ -1,22 +1,30 @@
 """Dropping the lines that share a segment only by chance, before any text has to travel.
 
 The larger a corpus, the more of a line's phrases occur elsewhere, and the more groups it is in.
-So the groups first compare *sketches*: the parity of a line's number of grams in each of some hash
+So lines first compare *sketches*: the parity of a line's number of grams in each of some hash
 buckets. An edit takes at most `GRAM` grams out of a line and puts at most as many in, so lines
 whose sketches differ in more bits than their edits can explain are certainly not similar.
 """
 
-from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.llm.batches import as_strings, binaries, bounds_of, ranges, raw_bytes, run_bounds, slices
-from tastemesh.llm.segments import CACHED_ROWS, EditLimit, window_hashes
+from tastemesh.llm.batches import (
+    CACHED_ROWS,
+    as_strings,
+    binaries,
+    bounds_of,
+    ranges,
+    raw_bytes,
+    run_bounds,
+    window_hashes,
+)
+from tastemesh.llm.edit_distance import EditLimit
 from tastemesh.llm.tiles import lowest_linked, map_groups
 from tastemesh.plans.staging import stage
 
@@ -32,18 +40,21 @@ def likely_members(
     lines: DataFrame, members: DataFrame, limit: EditLimit, block_texts: int, wave_bytes: int
 ) -> DataFrame:
     """The `route` and new `groups` of the members that may have a similar line. Similar lines still share a group."""
-    sketches = lines.mapInArrow(_sketches, "route bigint, length bigint, sketch binary")
+    sketches = lines.select("route", "length", "sketch")
     seats = stage(sketches.join(members.hint("merge"), "route").withColumnRenamed("route", "node"), compact=True)
     compare = partial(_close_members, limit=limit)
     close = map_groups(seats, compare, "route bigint, group bigint", block_texts, wave_bytes, "sketch", ["length"])
     return close.groupBy("route").agg(F.collect_set("group").alias("groups"))
 
 
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        texts = as_strings(batch["text"])
-        parts = [sketches_of(texts[start : start + CACHED_ROWS]) for start in range(0, len(texts), CACHED_ROWS)]
-        yield batch.select(["route", "length"]).append_column("sketch", pa.concat_arrays(parts).cast(pa.binary()))
+def sketch_of(text: str) -> Column:
+    """The `sketch` of a column without null or empty texts."""
+
+    def sketched(texts: pa.Array) -> pa.Array:
+        runs = (as_strings(texts.slice(start, CACHED_ROWS)) for start in range(0, len(texts), CACHED_ROWS))
+        return pa.chunked_array(map(sketches_of, runs), pa.large_binary()).combine_chunks().cast(pa.binary())
+
+    return F.arrow_udf(sketched, "binary")(text).alias("sketch")
 
 
 def sketches_of(texts: list[str]) -> pa.Array:
@@ -55,8 +66,30 @@ def sketches_of(texts: list[str]) -> pa.Array:
     lengths = np.diff(bounds)
     sizes = 1 << np.ceil(np.log2(np.maximum(MIN_BITS_PER_CHAR * lengths, MIN_BITS))).astype(np.int64)
     starts = bounds_of(sizes)
-    bits = ((hashes >> np.uint64(32)).view(np.int64) & np.repeat(sizes - 1, lengths)) + np.repeat(starts[:-1], lengths)
-    return binaries(np.packbits(np.bincount(bits, minlength=starts[-1]).astype(np.uint8) & 1), starts // 8)
+    # The leading bits are the best mixed, and a sketch is folded by the trailing ones.
+    hashes ^= hashes >> np.uint32(16)
+    hashes &= np.repeat((sizes - 1).astype(np.uint32), lengths)
+    counts = np.zeros(starts[-1], np.uint8)
+    np.add.at(counts, np.repeat(starts[:-1], lengths) + hashes, np.uint8(1))
+    return binaries(np.packbits(counts & 1), starts // 8)
+
+
+def folded(sketches: pa.Array, width: int | None = None) -> np.ndarray:
+    """The sketches as rows of `width` words, by default as many as the shortest has."""
+    data, bounds = raw_bytes(sketches)
+    sizes = np.diff(bounds) // 8
+    return _folded(data.view(np.uint64), bounds[:-1] // 8, sizes, width or sizes.min())
+
+
+def are_close(
+    sketches: np.ndarray, rows: np.ndarray, others: np.ndarray, other_rows: np.ndarray, edits: np.ndarray
+) -> np.ndarray:
+    """For pairs of rows of folded sketches: False where the lines are certainly more than their `edits` apart."""
+    differences, step = np.empty(len(rows), np.int64), COMPARED_WORDS // sketches.shape[1] + 1
+    for part in (slice(start, start + step) for start in range(0, len(rows), step)):
+        words = sketches.take(rows[part], axis=0) ^ others.take(other_rows[part], axis=0)
+        differences[part] = np.bitwise_count(words).sum(axis=1, dtype=np.int64)
+    return differences <= 2 * GRAM * edits
 
 
 def _close_members(batch: pa.RecordBatch, tile_rows: list[slice], limit: EditLimit) -> pa.RecordBatch:
@@ -86,11 +119,11 @@ def _close_members(batch: pa.RecordBatch, tile_rows: list[slice], limit: EditLim
 
 def _folded(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, width: int) -> np.ndarray:
     """The sketches as rows of `width` words."""
-    folded = np.empty((len(starts), width), np.uint64)
+    rows = np.empty((len(starts), width), np.uint64)
     for size in np.unique(sizes):
         own = words[starts[sizes == size, None] + np.arange(size)]
-        folded[sizes == size] = np.bitwise_xor.reduce(own.reshape(len(own), -1, width), axis=1)
-    return folded
+        rows[sizes == size] = np.bitwise_xor.reduce(own.reshape(len(own), -1, width), axis=1)
+    return rows
 
 
 def _chains(sketches: np.ndarray, places: np.ndarray, edits: np.ndarray, sides: np.ndarray) -> np.ndarray:
@@ -103,8 +136,7 @@ def _chains(sketches: np.ndarray, places: np.ndarray, edits: np.ndarray, sides:
         longer = np.repeat(np.arange(start, end), counts[start:end])
         wanted = (sides[shorter] != sides[longer]) & (roots[shorter] != roots[longer])
         shorter, longer = shorter[wanted], longer[wanted]
-        differences = np.bitwise_count(sketches.take(shorter, axis=0) ^ sketches.take(longer, axis=0))
-        close = differences.sum(axis=1, dtype=np.int64) <= 2 * GRAM * edits[shorter]
+        close = are_close(sketches, shorter, sketches, longer, edits[shorter])
         if close.any():
             roots = lowest_linked(len(roots), roots[shorter[close]], roots[longer[close]])[roots]
     return roots

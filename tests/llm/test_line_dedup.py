@@ -132,6 +132,30 @@ def test_lines_that_only_share_a_phrase_reach_no_tile(spark):
     assert tuples(tiled.call_args.args[1].selectExpr("size(groups)")) == [(1,), (1,)]
 
 
+def removed_and_seats(spark, lines: list[str]) -> tuple[list[int], int]:
+    """The lines that go, and the number of places in groups that the search for segments hands out."""
+    with patch.object(line_dedup, "likely_members", wraps=line_dedup.likely_members) as sifted:
+        removed = dedup_lines(frame(spark, list(enumerate(lines)))).where("n_removed_lines > 0").select("doc_id")
+    return [n for (n,) in tuples(removed)], sifted.call_args.args[1].selectExpr("explode(groups)").count()
+
+
+def test_chance_matches_of_rare_phrases_join_no_group(spark):
+    # The lines are made up for the test.
+    rng = random.Random(10)
+    phrases = ["".join(rng.choices("abcdefghijklmnop ", k=40)) for _ in range(200)]
+    lines = ["".join(rng.sample(phrases, 6)) for _ in range(1000)]
+    removed, seats = removed_and_seats(spark, [*lines, lines[7][:-3]])
+    assert removed == [1000] and seats <= 2 * 13
+
+
+def test_a_crowd_of_near_copies_comes_to_few_groups(spark):
+    # The lines and their damage are made up for the test.
+    rng, alphabet = random.Random(11), list("abcdefghijklmnop ")
+    original = rng.choices(alphabet, k=425)
+    removed, seats = removed_and_seats(spark, ["".join(mutated(rng, original, 6, alphabet)) for _ in range(600)])
+    assert removed == list(range(1, 600)) and seats <= 2 * 600
+
+
 def test_large_shuffles_run_in_waves_with_the_same_result(spark, monkeypatch):
     # The lines and their damage are made up for the test.
     rng, alphabet = random.Random(9), list("abcdefgh ")
