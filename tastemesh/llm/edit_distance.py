@@ -8,6 +8,8 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Up to so many edits, following each diagonal takes fewer steps than walking the band.
+DIAGONAL_LIMIT = 64
 # A wide band is slow, so close strings get the chance to pass in a narrow one.
 NARROW_LIMIT = 256
 # Eight bytes hold so many bits from any bit of the first on.
@@ -42,6 +44,8 @@ def within_edits(a: str, b: str, limit: int) -> bool:
     for _ in range(2):
         start = _common_start(a, b)
         a, b = a[start:][::-1], b[start:][::-1]
+    if limit <= DIAGONAL_LIMIT:
+        return len(a) <= limit or _diagonals_reach_the_end(a, b, limit)
     if len(a) - len(b) <= NARROW_LIMIT < limit < len(a) and _band_stays_within(a, b, NARROW_LIMIT):
         return True
     return len(a) <= limit or _band_stays_within(a, b, limit)
@@ -55,6 +59,29 @@ def _common_start(a: str, b: str) -> int:
     return low
 
 
+def _diagonals_reach_the_end(longer: str, shorter: str, limit: int) -> bool:
+    """Ukkonen's algorithm: edit by edit, how far into `shorter` each diagonal gets that can still lead to the end."""
+    gap, end = len(longer) - len(shorter), len(shorter)
+    # The paddings match nothing, and negative diagonals count from the end of `reach`.
+    own, other = [*shorter] + [0] * (limit + 1), [*longer] + [1] * (2 * limit + 1)
+    reach = [-1] + [-2] * (2 * limit + 2)
+    for edits in range(limit + 1):
+        lowest = max(-edits, gap - limit + edits)
+        below = reach[lowest - 1]
+        for diagonal in range(lowest, min(edits, gap + limit - edits) + 1):
+            place, below, above = below, reach[diagonal], reach[diagonal + 1]
+            if below >= place:
+                place = below + 1
+            if above >= place:
+                place = above + 1
+            while own[place] == other[place + diagonal]:
+                place += 1
+            reach[diagonal] = place
+        if reach[gap] >= end:
+            return True
+    return False
+
+
 def _band_stays_within(longer: str, shorter: str, limit: int) -> bool:
     """Hyyrö's banded form of Myers' algorithm.
 

@@ -31,6 +31,15 @@ def test_the_band_agrees_with_the_full_matrix(a, b, limit):
     assert within_edits(a, b, limit) == (edit_distance(a, b) <= limit)
 
 
+@settings(max_examples=1500, deadline=None)
+@given(st.text("abé", max_size=40), st.integers(0, 8), st.randoms())
+def test_the_walk_for_many_edits_agrees_with_the_full_matrix(a, n_edits, rng):
+    b = "".join(mutated(rng, list(f"{a}b"), n_edits, list("abé")))
+    distance = edit_distance(a, b)
+    with patch("tastemesh.llm.edit_distance.DIAGONAL_LIMIT", -1):
+        assert within_edits(a, b, distance) and not (distance and within_edits(a, b, distance - 1))
+
+
 def test_the_band_follows_edits_that_lie_far_apart():
     rng = random.Random(2)
     for _ in range(300):
