@@ -12,6 +12,7 @@ from tastemesh.functions.formulas import rounded_array
 from tastemesh.learning import next_movies
 from tastemesh.learning.als import Factorizer
 from tastemesh.learning.blend import Blend
+from tastemesh.learning.blocks import RatingBlocks
 from tastemesh.learning.clusters import taste_clusters
 from tastemesh.learning.neighbor_weights import APPEAL_SHRINKAGE, learn_weights, predict_with_weights
 from tastemesh.learning.next_movies import choice_factors, highest_products, likely_next_movies
@@ -21,7 +22,7 @@ from tastemesh.operators.ratings import PAIR
 from tastemesh.plans.staging import stage
 from tastemesh.queries import inputs, learning, prediction, similarity, sql
 from tests.sample_data import HIGHEST, LOWEST
-from tests.support import assert_same_rows, run_sql, tuples, with_limits
+from tests.support import assert_same_rows, recorded_plans, run_sql, tuples, with_limits
 
 
 def test_the_blend_is_least_squares_even_with_equal_inputs(spark, tmp_path):
@@ -108,6 +109,21 @@ def test_factors_solve_their_equations_however_busy_keys_are_split(spark, tables
         assert found == pytest.approx(expected, abs=1e-4)
 
 
+def circles_of_ratings(session):
+    """Four circles of 100 users and 20 movies, a user who rated every movie and a movie that everyone rated."""
+    circles = session.range(8000).selectExpr("id div 20 AS user_id", "id div 20 % 4 + id % 20 * 4 AS item_id")
+    busy = session.range(-1, 80).selectExpr("-1L", "id").union(session.range(400).selectExpr("id", "-1L"))
+    return stage(circles.union(busy).withColumn("value", F.pmod(F.xxhash64(*PAIR), F.lit(5)) - 2.0))
+
+
+def test_a_vector_travels_once_to_each_of_few_blocks(spark):
+    ratings = circles_of_ratings(with_limits(spark, tile_entries=2000, hot_rows=200))
+    with RatingBlocks(ratings).sides() as sides:
+        sent = {kind: side.vectors(F.lit(0)).selectExpr("explode(readers)").count() for kind, side in sides.items()}
+        assert sides["user"].n_blocks == 9
+    assert sent["item"] <= 4 * 81 and sent["user"] <= 6 * 401
+
+
 def test_no_user_would_move_to_another_cluster(spark, tables):
     entries = inputs.matrix(spark, tables["small"]).entries
     clusters = taste_clusters(entries).toPandas().set_index("user_id")["cluster_id"].sort_index()
@@ -116,6 +132,14 @@ def test_no_user_would_move_to_another_cluster(spark, tables):
     assert (vectors @ (centres / np.linalg.norm(centres, axis=0))).idxmax(axis=1).tolist() == clusters.tolist()
 
 
+def test_clustering_joins_no_ratings_while_it_iterates(spark):
+    entries = circles_of_ratings(spark).where("user_id < 24").withColumnRenamed("value", "unit")
+    with recorded_plans() as plans:
+        clusters = taste_clusters(entries)
+    assert not any("Join" in plan for plan in plans)
+    assert clusters.count() == 25
+
+
 def test_clusters_part_opposite_tastes_and_leave_out_users_without_one(spark):
     fans = [(user, movie, 5.0 if (user + movie) % 2 else 1.0) for user in range(-3, 3) for movie in (LOWEST, 1, 2)]
     ratings = spark.createDataFrame([*fans, (9, 1, 3.3), (9, 2, 3.3)], "user_id bigint, item_id bigint, rating double")
