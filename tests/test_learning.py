@@ -124,6 +124,19 @@ def test_a_vector_travels_once_to_each_of_few_blocks(spark):
     assert sent["item"] <= 4 * 81 and sent["user"] <= 6 * 401
 
 
+@pytest.mark.parametrize("confidence", [None, 5.0])
+def test_factors_do_not_depend_on_the_blocks_and_need_no_join_of_ratings(spark, confidence):
+    def fitted(session) -> np.ndarray:
+        ratings = circles_of_ratings(session)
+        factorizer = Factorizer(ratings, *(ratings.select(key).distinct() for key in PAIR), ratings["value"])
+        with recorded_plans() as plans:
+            sides = factorizer.factorize(3, 0.1, 1, confidence)
+        assert not any("Join" in plan and "value#" in plan for plan in plans)
+        return np.array([row[1] for side in sides for row in tuples(side)])
+
+    assert fitted(with_limits(spark, tile_entries=2000, hot_rows=50)) == pytest.approx(fitted(spark), abs=1e-5)
+
+
 def test_no_user_would_move_to_another_cluster(spark, tables):
     entries = inputs.matrix(spark, tables["small"]).entries
     clusters = taste_clusters(entries).toPandas().set_index("user_id")["cluster_id"].sort_index()
