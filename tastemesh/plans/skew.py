@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastemesh.plans.limits import Limits
@@ -26,6 +26,11 @@ def _is_small(rows: DataFrame) -> bool:
     return sum(filesystem.file_size(spark, uri) for uri in files) <= Limits.of(spark).small_bytes
 
 
+def fits_broadcast(spark: SparkSession, n_rows: int) -> bool:
+    """Whether a hash table of so many narrow rows stays within `broadcast_bytes`."""
+    return n_rows * HASHED_ROW_BYTES <= Limits.of(spark).broadcast_bytes
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Stage a table and measure its rows, uncompressed; only within `broadcast_bytes` is it marked for broadcast."""
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + HASHED_ROW_BYTES

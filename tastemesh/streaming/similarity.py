@@ -5,16 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemesh.functions.formulas import jaccard_of
-from tastemesh.operators.features import rating_counts
-from tastemesh.operators.ratings import PAIR, rated_pairs
+from tastemesh.operators.features import with_sizes
+from tastemesh.operators.ratings import rated_pairs
 from tastemesh.operators.similarity import co_raters
 from tastemesh.plans.cells import Cells
-from tastemesh.plans.skew import lookup_each
-from tastemesh.plans.staging import stage
+from tastemesh.plans.skew import fits_broadcast, hot_keys, salted_join
+from tastemesh.plans.staging import stage, stage_measured
 from tastemesh.streaming.job import StreamJob
 
 USERS = ["user_id", "neighbor_id"]
-COUNTS = "user_id bigint, neighbor_id bigint, n_corated bigint"
+COUNTS = "user_id bigint, neighbor_id bigint, n_corated bigint, n_ratings bigint"
 
 
 def _gains(cells: Cells) -> dict:
@@ -22,7 +22,25 @@ def _gains(cells: Cells) -> dict:
     both_new = cells.terms.sum(cells.terms.right("is_new")).astype(np.int64)
     gain = cells.terms.counts - both_new * (cells.row >= cells.col)
     row, col = cells.row[gain > 0], cells.col[gain > 0]
-    return {"user_id": np.minimum(row, col), "neighbor_id": np.maximum(row, col), "n_corated": gain[gain > 0]}
+    sizes = np.zeros_like(gain)
+    sizes[cells.terms.cell] = cells.terms.left("n_ratings") + cells.terms.right("n_ratings")
+    users = {"user_id": np.minimum(row, col), "neighbor_id": np.maximum(row, col)}
+    return users | {"n_corated": gain[gain > 0], "n_ratings": sizes[gain > 0]}
+
+
+def _as_stored(gains: DataFrame) -> DataFrame:
+    """The similarities of pairs that have a single gain, whose `n_ratings` are still current."""
+    similarity = F.col("n_corated") / (F.col("n_ratings") - F.col("n_corated"))
+    return gains.select(*USERS, "n_corated", similarity.alias("similarity"))
+
+
+def _added_up(gains: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The similarities of any pairs. Busy users are looked for in the gains, so that these are added up only once."""
+    pairs = gains.groupBy(*USERS).agg(F.sum("n_corated").alias("n_corated"))
+    for user in USERS:
+        pairs = salted_join(pairs, sizes.toDF(user, f"{user}_size"), [user], hot_keys(gains, [user]))
+    similarity = jaccard_of(F.col("n_corated"), F.col("user_id_size"), F.col("neighbor_id_size"))
+    return pairs.select(*USERS, "n_corated", similarity.alias("similarity"))
 
 
 class JaccardSimilarities(StreamJob):
@@ -31,25 +49,36 @@ class JaccardSimilarities(StreamJob):
     One new rating changes all similarities of its user, but only the counts with the other raters
     of that movie. So a batch reads the raters of its movies and appends what each pair gains; a
     pair's count is the sum of its rows in `counts`.
+
+    A rating is kept with the `n_ratings` that its user had in its batch, and a gain with those of both
+    users together. Until one of the two returns in another batch, that one row is all that the pair needs.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.rated = self.table("rated", "user_id bigint, item_id bigint", parted_by="item_id")
+        self.rated = self.table("rated", "user_id bigint, item_id bigint, n_ratings bigint", parted_by="item_id")
         self.counts = self.table("counts", COUNTS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return rated_pairs(stream)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        new = batch.withColumn("is_new", F.lit(1))
+        new = with_sizes(batch).withColumn("is_new", F.lit(1))
         raters = new.unionByName(stage(self.rated.matching(batch, before=label)).withColumn("is_new", F.lit(0)))
-        self.counts.append(co_raters(new, raters, "is_new").reduce(_gains, COUNTS), label)
-        self.rated.append(batch.select(*PAIR), label)
+        self.counts.append(co_raters(new, raters, "is_new", "n_ratings").reduce(_gains, COUNTS), label)
+        self.rated.append(new, label)
 
     def result(self) -> DataFrame:
-        sizes = stage(rating_counts(self.rated.read(), "user_id"))
-        counts = self.counts.read().groupBy(*USERS).agg(F.sum("n_corated").alias("n_corated"))
-        pairs = lookup_each(counts, {user: sizes.toDF(user, f"{user}_size") for user in USERS})
-        similarity = jaccard_of(F.col("n_corated"), F.col("user_id_size"), F.col("neighbor_id_size"))
-        return pairs.select(*USERS, "n_corated", similarity.alias("similarity"))
+        returned = ~F.count("*").eqNullSafe(F.min("n_ratings"))
+        users = self.rated.read().groupBy("user_id").agg(F.count("*").alias("size"), returned.alias("returned"))
+        users, found = stage_measured(users, returned=F.count_if("returned"))
+        gains, sizes = self.counts.read(), users.drop("returned")
+        if not found["returned"]:
+            return _as_stored(gains)
+        if not fits_broadcast(self.spark, found["returned"]):
+            return _added_up(gains, sizes)
+        for user in USERS:
+            marks = users.where("returned").drop("size").toDF(user, f"{user}_returned")
+            gains = gains.join(F.broadcast(marks), user, "left")
+        is_final = F.isnull("user_id_returned") & F.isnull("neighbor_id_returned")
+        return _as_stored(gains.where(is_final)).union(_added_up(gains.where(~is_final), sizes))
