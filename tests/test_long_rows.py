@@ -38,3 +38,15 @@ def test_long_and_short_heavy_rows_with_repeated_entries_and_a_hub(spark, defers
         product = product.deferring(product.left["row"] == 0)
         assert product.hubs == [0]
     assert tuples(product.reduce(dots, SCHEMA)) == tuples(terms.groupBy("row", "col").sum("z"))
+
+
+def test_long_tables_in_small_files_are_not_broadcast(spark):
+    session = with_limits(spark, tile_terms=1000, tile_entries=400, broadcast_bytes=10_000)
+    raters = session.range(800).selectExpr("id AS user_id", "id AS item_id", "1D AS x")
+    entries = stage(raters.union(raters.selectExpr("-1L", "item_id", "x")))
+    with recorded_plans() as staged:
+        cells = co_raters(entries, entries, "x").reduce(dots, SCHEMA)
+    assert not any("BroadcastHashJoin" in plan for plan in staged)
+    with recorded_plans() as final:
+        assert tuples(cells.selectExpr("count(*)", "sum(dot)")) == [(3 * 800 + 1, 4 * 800)]
+    assert "ShuffledHashJoin" in final[0]
