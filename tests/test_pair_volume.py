@@ -4,9 +4,11 @@ from itertools import combinations
 
 import pytest
 
+from tastemesh.jobs.refresh import SimilarityStore
 from tastemesh.plans.staging import stage
 from tastemesh.streaming.similarity import JaccardSimilarities
-from tests.support import tuples, with_limits
+from tests.sample_data import LATER, as_table
+from tests.support import recorded_frames, tuples, with_limits
 
 
 def jaccard_rows(rated: list[tuple[int, int]]) -> list[tuple]:
@@ -30,3 +32,16 @@ def test_streamed_pairs_need_no_shuffle_until_a_user_returns(spark, tmp_path, li
     assert not shuffles_after("first", (1, 1), (1, 2), (2, 1), (2, 2), (2, 3), (3, 3))
     assert not shuffles_after("newcomer", (0, 1), (0, 3), (0, 4))
     assert shuffles_after("return", (1, 3), (1, 5), (4, 5), (4, 1))
+
+
+def test_a_refresh_writes_its_pairs_once_and_reports_them_again_on_a_rerun(spark, tmp_path):
+    columns = ("id div 2 AS user_id", "id % 2 AS item_id", "1D + id % 2 * 4 AS rating")
+    ratings = spark.range(6).selectExpr(*columns, "timestamp_seconds(0) AS rated_at")
+    changes = [(0, 0, "rate", 5.0), (0, 1, "rate", 1.0), (2, 0, "remove", None)]
+    feed = as_table("rating_updates", [(number, *change, LATER, LATER) for number, change in enumerate(changes)])
+    store, feed = SimilarityStore(spark, str(tmp_path)).open(ratings), spark.createDataFrame(feed)
+    with recorded_frames(lambda frame: "neighbor_id" in frame.columns) as has_pairs:
+        report = store.refresh(feed)
+    assert sum(has_pairs) == 1
+    assert tuples(report) == tuples(store.refresh(feed)) == [(0, 1, 1.0, -1.0), (0, 2, 1.0, None), (1, 2, 1.0, None)]
+    assert tuples(store.table.read()) == [(0, 1, -1.0)]
