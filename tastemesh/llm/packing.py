@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 from tastemesh.llm import batches
 from tastemesh.llm.bin_plan import plan_bins
 from tastemesh.llm.columns import id_and_text, packed, unpacked
-from tastemesh.llm.tokens import ID_TYPE, WordwiseEncoder, as_binary, load_tokenizer
+from tastemesh.llm.tokens import ID_TYPE, WORDS_PER_CALL, PhrasewiseEncoder, WordwiseEncoder, as_binary, load_tokenizer
 from tastemesh.plans.skew import broadcast_if_small, numbered
 from tastemesh.plans.staging import stage
 
-WORDS_PER_CALL = 4096
 SLOT_COLUMNS = ("length", "first_position", "last_position", "first_sequence", "first_offset", "per_sequence")
 
 
@@ -100,6 +99,8 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 
 def _encoder(definition: str) -> WordwiseEncoder:
     tokenizer = load_tokenizer(definition)
+    if PhrasewiseEncoder.suits(tokenizer):
+        return PhrasewiseEncoder(tokenizer)
 
     def encode_words(words: list[str]) -> Iterator[bytes]:
         for some in batched(words, WORDS_PER_CALL):

@@ -6,12 +6,13 @@ map into memory: `numpy.frombuffer(ids, ID_TYPE)` reads them.
 
 import os
 import struct
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tastemesh.llm import batches
 
@@ -22,6 +23,9 @@ CACHE_BYTES_PER_ENTRY = 150
 SPACE_LEADS = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
 # A text on which tokenizers that do not work word by word give themselves away.
 PROBE = "It's a\tprobe:\n\n 12 naïve  words, 字 and 🙂 "
+WORDS_PER_CALL = 4096
+WORDS_PER_PHRASE = 64
+CLOSING_MARKS = b'.,;:!?)"'
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> Path:
@@ -61,11 +65,14 @@ class WordwiseEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text's ids among them."""
-        pieces = batches.cut(texts, self._before_words)
+        pieces = batches.cut(texts, self._cuts)
         encoded = pa.array(self._ids_of(batches.as_strings(pieces.distinct)), pa.large_binary())
         data, bounds = batches.raw_bytes(encoded.take(pieces.codes))
         return data.view(ID_TYPE), bounds[pieces.bounds] // ID_TYPE.itemsize
 
+    def _cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+        return self._before_words(data, text_bounds)
+
     def _before_words(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         starts_word = np.append(self._starts_word[data], False)
         starts_word[text_bounds] = False
@@ -76,7 +83,66 @@ class WordwiseEncoder:
             self._known, self._known_bytes = {}, 0
         found = list(map(self._known.get, words))
         missing = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(missing, self._encode_words([words[place] for place in missing]), strict=True):
-            found[place] = self._known[words[place]] = ids
-            self._known_bytes += len(words[place]) + len(ids) + CACHE_BYTES_PER_ENTRY
+        new_words = [words[place] for place in missing]
+        new_ids = list(self._encode_words(new_words))
+        for place, ids in zip(missing, new_ids, strict=True):
+            found[place] = ids
+        self._known.update(zip(new_words, new_ids))
+        self._known_bytes += sum(map(len, chain(new_words, new_ids))) + len(missing) * CACHE_BYTES_PER_ENTRY
         return found
+
+
+class PhrasewiseEncoder(WordwiseEncoder):
+    """Hands new words to the tokenizer in phrases, since a call costs about as much as encoding a word.
+
+    The tokens must spell out their text byte for byte, so that their lengths tell where each word
+    ends. Punctuation after a letter is cut off as well, which leaves fewer distinct words.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        added = {n: token.content.encode() for n, token in tokenizer.get_added_tokens_decoder().items()}
+        spellings = {n: token for token, n in tokenizer.get_vocab().items()} | added
+        self._token_bytes = np.zeros(max(spellings) + 1, np.int32)
+        self._token_bytes[list(spellings)] = list(map(len, spellings.values()))
+        self._closes_word = np.zeros(256, dtype=bool)
+        self._closes_word[list(set(CLOSING_MARKS).difference(*added.values()))] = True
+        super().__init__(tokenizer, self._encode_in_phrases)
+
+    @staticmethod
+    def suits(tokenizer: Tokenizer) -> bool:
+        """Whether this is a plain byte-level BPE, which neither adds, drops nor changes a byte."""
+        splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+        added = tokenizer.get_added_tokens_decoder().values()
+        return (
+            tokenizer.normalizer is None
+            and isinstance(splitter, pre_tokenizers.ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and isinstance(model, models.BPE)
+            and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+            and None not in map(model.token_to_id, splitter.alphabet())
+            and not any(token.lstrip or token.rstrip for token in added)
+            and all("!" <= character <= "~" for token in added for character in token.content)
+        )
+
+    def _cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+        cuts = self._before_words(data, text_bounds)
+        before_marks = np.flatnonzero(self._closes_word[data[1:]])
+        lowered = data[before_marks] | 0x20
+        cuts[before_marks[(lowered >= ord("a")) & (lowered <= ord("z"))] + 1] = True
+        return cuts
+
+    def _encode_in_phrases(self, words: list[str]) -> Iterator[bytes]:
+        for some in batched(words, WORDS_PER_CALL):
+            data, bounds = batches.raw_bytes(pa.array(some, pa.large_string()))
+            # Words are joined only where a text could be cut again.
+            follows = self._before_words(data, bounds)[bounds[:-1]]
+            follows[::WORDS_PER_PHRASE] = False
+            starts = np.flatnonzero(~follows).tolist()
+            phrases = ["".join(some[start:end]) for start, end in pairwise([*starts, len(some)])]
+            encoded = self._tokenizer.encode_batch_fast(phrases, add_special_tokens=False)
+            ids = b"".join(as_binary(phrase.ids) for phrase in encoded)
+            token_bounds = batches.bounds_of(self._token_bytes[np.frombuffer(ids, ID_TYPE)])
+            places = np.searchsorted(token_bounds, bounds) * ID_TYPE.itemsize
+            yield from [ids[start:end] for start, end in pairwise(places.tolist())]

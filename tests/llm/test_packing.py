@@ -3,11 +3,14 @@
 import random
 from collections import Counter
 from functools import cache
+from itertools import pairwise
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from tastemesh.llm import bin_plan, packing, tokens
 from tests.llm.support import awkward_rows, frame, ordered, prose
@@ -89,3 +92,34 @@ def test_pieces_that_fit_no_sequence_are_refused(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert packing.pack_documents(frame(spark, []), tokens.tokenizer_path("byte_bpe_50k.json")).collect() == []
+
+
+@cache
+def byte_level(normalizes: bool = False) -> tuple[Tokenizer, tokens.WordwiseEncoder]:
+    library = Tokenizer.from_file(str(tokens.tokenizer_path("byte_bpe_50k.json")))
+    if normalizes:
+        library.normalizer = normalizers.NFD()
+    return library, packing._encoder(library.to_str())
+
+
+# Scraps of text, made up for the test.
+SCRAPS = [*" \n\t\r\x1c\x00\xa0\u3000.,!?)\"'@[aZ7é字🙂", " the", "'s", "'ll", "  ", "ing", "<|endoftext|>", "<|"]
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(SCRAPS), max_size=30).map("".join), min_size=1), st.booleans())
+def test_a_word_keeps_its_ids_whichever_words_are_encoded_with_it(texts, normalizes):
+    library, encoder = byte_level(normalizes)
+    ids, bounds = encoder.encode(pa.array(texts))
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == expected
+
+
+def test_new_words_reach_the_tokenizer_once_and_in_phrases(monkeypatch):
+    library = byte_level()[0]
+    watched = Mock(wraps=library, normalizer=None, pre_tokenizer=library.pre_tokenizer, model=library.model)
+    monkeypatch.setattr(packing, "load_tokenizer", lambda definition: watched)
+    text = "".join(f" {n}th{mark}" for n in range(1000) for mark in ("", ",", "."))
+    assert packing._encoder("").encode(pa.array([text]))[0].tolist() == library.encode(text).ids
+    phrases = [phrase for call in watched.encode_batch_fast.call_args_list for phrase in call.args[0]]
+    assert len(phrases) < 50 and "".join(phrases).count(" 999th") == 1
