@@ -167,6 +167,7 @@ class Tiling:
         self._load = links.terms + links.left_entries * self._limits.entry_terms
         self._n_blocks = self._count_blocks(left.sparkSession.sparkContext.defaultParallelism)
         self._partitions = min(self._n_blocks, MAX_PARTITIONS)
+        self._slice_terms = min(self._limits.row_terms, SLICE_SHARE * self._limits.tile_entries)
         self._placement: DataFrame | None = None
         self.heavy_rows: DataFrame | None = None
 
@@ -187,7 +188,7 @@ class Tiling:
             self._n_rows = most["count"]
             self._paired_entries, self._packed_entries = most["paired"] or 0, most["packed"] or 0
             self._placement = self._packed(rows) if worth_grouping else rows.withColumn("block", self._block_of("row"))
-            self._has_long_rows = (most["length"] or 0) > self._limits.row_terms
+            self._has_long_rows = (most["length"] or 0) > self._slice_terms
             self._has_whole_rows = bool(most["whole"])
             if (most["slices"] or 0) > 1:
                 self.heavy_rows = rows.where("slices > 1").select("row")
@@ -223,7 +224,7 @@ class Tiling:
         rows = sized.groupBy("row").agg(F.count("*").alias("length"), F.sum(F.col("n_right") + 1).alias("work"))
         terms, entries = self._limits.row_terms, SLICE_SHARE * self._limits.tile_entries
         # In a slice of a very long row, nearly every term comes with an entry of its own.
-        room = F.when(F.col("length") > entries, min(terms, entries)).otherwise(terms)
+        room = F.when(F.col("length") > entries, self._slice_terms).otherwise(terms)
         doublings = F.greatest(F.ceil(F.log2(F.col("work") / room)), F.lit(0))
         rows = rows.withColumn("slices", F.lit(1) if self._links.fit_one_tile() else F.pow(2, doublings).cast("int"))
         return rows.withColumn("is_paired", (F.col("slices") > 1) & (F.col("length") > entries))
@@ -266,9 +267,14 @@ class Tiling:
     def _reduce_heavy(self, left: DataFrame, right: DataFrame, reduction: Reduction) -> DataFrame:
         if not self._has_long_rows:
             return self._reduce_sliced(left, right, reduction)
-        long_cols = stage(expanded(right).groupBy("col").count().where(F.col("count") > self._limits.row_terms))
-        short = self._reduce_sliced(left, lookup(right, long_cols, "col", "left_anti"), reduction)
-        long = lookup(expanded(right), long_cols, "col", "left_semi")
+        # Slicing by col cannot split a cell, so any col that would overfill a slice is set aside.
+        lengths = expanded(right).groupBy("col").count()
+        long_cols = [long.col for long in lengths.where(F.col("count") > self._slice_terms).collect()]
+        if not long_cols:
+            return self._reduce_sliced(left, right, reduction)
+        is_long = F.col("col").isNotNull() & F.col("col").isin(long_cols)
+        short = self._reduce_sliced(left, right.where(~is_long), reduction)
+        long = expanded(right).where(is_long)
         return short.unionByName(self._reduce_long_cells(left.drop("is_paired", "entry"), long, reduction))
 
     def _reduce_sliced(self, left: DataFrame, right: DataFrame, reduction: Reduction) -> DataFrame:
