@@ -3,6 +3,7 @@
 import numpy as np
 
 from tastemesh.operators.similarity import co_raters
+from tastemesh.plans.product import Product
 from tastemesh.plans.staging import stage
 from tests.support import tuples, with_limits
 
@@ -21,3 +22,16 @@ def test_the_cell_of_a_bulk_account_with_itself_does_not_overfill_a_slice(spark)
     cells = tuples(co_raters(entries.where("user_id = -1"), entries).reduce(counts, SCHEMA))
     assert [cell[:3] for cell in cells] == [(-1, -1, 800), *((-1, user, 1) for user in range(800))]
     assert max(cell[3] for cell in cells) <= 200
+
+
+def test_rows_that_share_no_postings_get_smaller_tiles(spark):
+    def postings_held(cells) -> dict:
+        return counts(cells) | {"n_held": np.full(len(cells.row), len(cells.terms.tile.right["col"]))}
+
+    session = with_limits(spark, tile_terms=20_000)
+    left = session.range(2000).selectExpr("id AS row", "id AS via")
+    right = session.range(100_000).selectExpr("id div 50 AS via", "id AS col")
+    cells = Product(stage(left), stage(right)).reduce(postings_held, SCHEMA)
+    n_cells, n_right, most_held = cells.selectExpr("count(*)", "count_if(col div 50 = row)", "max(n_held)").first()
+    assert n_cells == n_right == 100_000
+    assert most_held < 10_000
