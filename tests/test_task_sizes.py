@@ -1,11 +1,15 @@
 """What a task holds at once, and the number of tasks, stay within bounds as a product grows."""
 
 import numpy as np
+import pytest
 
+from tastemesh.learning.neighbor_weights import learn_weights
+from tastemesh.operators.features import RatingMatrix
+from tastemesh.operators.model import KnnModel
 from tastemesh.operators.similarity import co_raters
 from tastemesh.plans.product import Product
 from tastemesh.plans.staging import stage
-from tests.support import tuples, with_limits
+from tests.support import assert_same_rows, tuples, with_limits
 
 SCHEMA = "row bigint, col bigint, n_terms bigint, n_held bigint"
 
@@ -35,3 +39,24 @@ def test_rows_that_share_no_postings_get_smaller_tiles(spark):
     n_cells, n_right, most_held = cells.selectExpr("count(*)", "count_if(col div 50 = row)", "max(n_held)").first()
     assert n_cells == n_right == 100_000
     assert most_held < 10_000
+
+
+def test_only_the_equations_of_sliced_users_leave_their_tiles(spark):
+    def weights_and_users_with_equations(session):
+        pairs = session.range(240).selectExpr("id div 4 AS user_id", "id div 4 + id % 4 AS item_id")
+        pairs = pairs.union(session.range(60, 300).selectExpr("-1L", "id"))
+        model = KnnModel.fit(RatingMatrix(pairs.selectExpr("*", "1D + pmod(xxhash64(*), 5) AS rating")), 3)
+        passed_on = []
+
+        def reduce_and_look(product, reducer, schema, merge, reduce=Product.reduce, **options):
+            passed_on.extend(reduce(product, reducer, schema, **options).collect())
+            return reduce(product, reducer, schema, merge, **options)
+
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(Product, "reduce", reduce_and_look)
+            return learn_weights(model, 3).toArrow(), {user for user, numbers in passed_on if len(numbers) > 3}
+
+    whole, nobody = weights_and_users_with_equations(spark)
+    sliced, heavy = weights_and_users_with_equations(with_limits(spark, tile_terms=400, row_terms=100))
+    assert not nobody and -1 in heavy and heavy <= {-1, 57, 58, 59}
+    assert_same_rows(sliced, whole)
