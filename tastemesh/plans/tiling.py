@@ -171,8 +171,9 @@ class Tiling:
         many_tiles = links.terms > MIN_TILES_TO_GROUP * self._limits.tile_terms
         worth_grouping = many_tiles and links.terms > MIN_USES_TO_GROUP * links.used_right_entries
         self._load = links.terms + links.left_entries * self._limits.entry_terms
-        self._n_blocks = self._count_blocks(left.sparkSession.sparkContext.defaultParallelism, worth_grouping)
-        self._partitions = min(self._n_blocks, MAX_PARTITIONS)
+        self._cores = left.sparkSession.sparkContext.defaultParallelism
+        self._n_blocks = self._count_blocks(self._cores, worth_grouping)
+        self._partitions = self._count_tasks(links.left_entries + links.used_right_entries)
         self._slice_terms = min(self._limits.row_terms, SLICE_SHARE * self._limits.tile_entries)
         self._placement: DataFrame | None = None
         self.heavy_rows: DataFrame | None = None
@@ -187,10 +188,12 @@ class Tiling:
                 length=F.max("length"),
                 whole=F.count_if(F.col("slices") == 1),
                 paired=F.sum(F.when(F.col("is_paired"), F.col("length"))),
-                packed=F.sum(F.when((F.col("slices") > 1) & ~F.col("is_paired"), F.col("length"))),
+                packed=F.sum(F.when((F.col("slices") > 1) & ~F.col("is_paired"), F.col("work"))),
+                pairs=F.sum(F.when(F.col("is_paired"), F.col("work"))),
             )
             self._n_rows = most["count"]
-            self._paired_entries, self._packed_entries = most["paired"] or 0, most["packed"] or 0
+            self._paired_entries = most["paired"] or 0
+            self._paired_terms, self._packed_terms = most["pairs"] or 0, most["packed"] or 0
             self._placement = self._packed(rows) if worth_grouping else rows.withColumn("block", self._block_of("row"))
             self._has_long_rows = (most["length"] or 0) > self._slice_terms
             self._has_whole_rows = bool(most["whole"])
@@ -220,6 +223,16 @@ class Tiling:
             needed = max(needed, math.ceil(self._links.terms / (UNSHARED_SHARE * self._limits.tile_terms)))
         return max(1, needed, min(cores * math.ceil(needed / cores), math.ceil(self._links.work / MIN_TASK_TERMS)))
 
+    def _count_tasks(self, entries: int) -> int:
+        """Full waves of tasks for so many entries, at most in proportion to the input.
+
+        Tiles can grow in number with the square of the input, and every task reports to the driver
+        and adds to the blocks of a shuffle. A task therefore takes several tiles, one after the other.
+        """
+        entries = min(entries, self._links.left_entries + self._links.right_entries)
+        waves = max(1, math.ceil(entries / (self._limits.tile_entries * self._cores)))
+        return min(waves * self._cores, self._n_blocks, MAX_PARTITIONS)
+
     def _block_of(self, key: str) -> Column:
         return _bucket(self._n_blocks, key).cast("int")
 
@@ -264,10 +277,10 @@ class Tiling:
         copies = F.least("n_left", F.lit(self._n_blocks))
         return salt_table(self._links.table, LINK, copies / self._limits.tile_terms * F.col("n_right"))
 
-    def _reduce_whole(self, left: DataFrame, right: DataFrame, reduction: Reduction) -> DataFrame:
+    def _reduce_whole(self, left: DataFrame, right: DataFrame, reduction: Reduction, tasks: int = 0) -> DataFrame:
         routes = expanded(left).select(*LINK, "block").distinct()
         postings = salted_join(routes, _postings(right), LINK, self._widely_copied)
-        left, postings = (side.repartitionById(self._partitions, "block") for side in (left, postings))
+        left, postings = (side.repartitionById(tasks or self._partitions, "block") for side in (left, postings))
         return reduction.apply(left, postings, ["block"])
 
     def _reduce_heavy(self, left: DataFrame, right: DataFrame, reduction: Reduction) -> DataFrame:
@@ -287,7 +300,7 @@ class Tiling:
         parts = []
         if self._paired_entries:
             parts.append(self._reduce_paired(left.where("is_paired").drop("is_paired", "block"), right, reduction))
-        if self._packed_entries:
+        if self._packed_terms:
             parts.append(self._reduce_packed(left.where("NOT is_paired").drop("is_paired", "entry"), right, reduction))
         return reduce(DataFrame.unionByName, parts)
 
@@ -297,7 +310,8 @@ class Tiling:
         pairs = lookup(partners, expanded(left), LINK, n_rows=self._paired_entries)
         pairs = pairs.withColumn("slice", _bucket(F.col("slices"), "right.col"))
         pairs = pairs.unionByName(_in_every_slice(deferred(left)), allowMissingColumns=True).drop("slices")
-        return reduction.apply_to_pairs(pairs.repartition(self._partitions, "row", "slice"), ["row", "slice"])
+        tile = ["row", "slice"]
+        return reduction.apply_to_pairs(pairs.repartition(self._count_tasks(self._paired_terms), *tile), tile)
 
     def _reduce_packed(self, left: DataFrame, right: DataFrame, reduction: Reduction) -> DataFrame:
         """Cut the postings by `col`, and send a left entry only to the slices in which it has pairs."""
@@ -309,7 +323,8 @@ class Tiling:
         postings = salted_join(routes, pieces, cut, self._widely_copied)
         entries = salted_join(expanded(left), expanded(pieces).select(*cut, "slice"), cut, self._widely_copied)
         entries = entries.unionByName(_in_every_slice(deferred(left)))
-        entries, postings = (side.repartition(self._partitions, *tile) for side in (entries, postings))
+        tasks = self._count_tasks(self._packed_terms)
+        entries, postings = (side.repartition(tasks, *tile) for side in (entries, postings))
         return reduction.apply(entries, postings, tile)
 
     def _reduce_long_cells(self, left: DataFrame, right: DataFrame, reduction: Reduction) -> DataFrame:
@@ -332,4 +347,4 @@ class Tiling:
         blocks = probes.select("row", "block").union(unprobed.withColumn("block", self._block_of("row"))).distinct()
         terms = lookup(blocks, folded.select(*LINK, "row", "copies", "left.*"), "row")
         right = right.unionByName(folded.select(*LINK, "col", "right.*"))
-        return self._reduce_whole(terms.unionByName(probes), right, reduction)
+        return self._reduce_whole(terms.unionByName(probes), right, reduction, self._count_tasks(self._paired_entries))

@@ -60,3 +60,12 @@ def test_only_the_equations_of_sliced_users_leave_their_tiles(spark):
     sliced, heavy = weights_and_users_with_equations(with_limits(spark, tile_terms=400, row_terms=100))
     assert not nobody and -1 in heavy and heavy <= {-1, 57, 58, 59}
     assert_same_rows(sliced, whole)
+
+
+def test_tasks_grow_with_the_entries_and_not_with_their_pairs(spark):
+    session, cores = with_limits(spark, tile_terms=4000, tile_entries=1000), spark.sparkContext.defaultParallelism
+    raters = stage(session.range(1000).selectExpr("id AS user_id", "0L AS item_id"))
+    cells = co_raters(raters, raters).reduce(counts, SCHEMA).selectExpr("*", "spark_partition_id() AS task")
+    n_terms, n_tasks, most_held = cells.selectExpr("sum(n_terms)", "count(DISTINCT task)", "max(n_held)").first()
+    assert n_terms == 1000**2
+    assert n_tasks <= max(cores, 2) and most_held <= 4 * 4000
